@@ -115,8 +115,9 @@ def _visit_other_cells(housed: DataFrame, k: int, cell_rows: int) -> DataFrame:
     visitors = visitors.join(shards, "cell").withColumn("shard", F.pmod(F.xxhash64("id"), "shards"))
     hosts = housed.select("id", "vector", "cell").join(shards, "cell")
     hosts = hosts.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)))
-    meetings = visitors.groupBy("cell", "shard").cogroup(hosts.groupBy("cell", "shard"))
-    return meetings.applyInArrow(search_visited, f"id bigint, {_FOUND}")
+    # Both sides come from one table, and a cogroup can't tell their columns apart unless they are named anew.
+    visitors, hosts = (side.toDF(*side.columns).groupBy("cell", "shard") for side in (visitors, hosts))
+    return visitors.cogroup(hosts).applyInArrow(search_visited, f"id bigint, {_FOUND}")
 
 
 def _among_copies(points: DataFrame, residents: DataFrame, k: int) -> DataFrame:

@@ -86,10 +86,10 @@ def apply_batch(store: Store, batch: DataFrame) -> None:
     adjusted, _ = run_together(
         store.spark, lambda: materialize(_adjusted_totals(store, changes)), lambda: REVISIONS.upsert(store, changes)
     )
-    stale = adjusted.where("is_stale").select("customer_id")
-    theirs = lookup_join(store.read(BOOKINGS), stale, ["customer_id"], "left_semi", spread_by="booking_id")
-    rebuilt = guest_totals(_current_bookings(theirs, REVISIONS.read(store))).join(stale, "customer_id", "left_semi")
-    TOTALS.upsert(store, adjusted.where("NOT is_stale").drop("is_stale").unionByName(rebuilt))
+    stale = adjusted.where("is_stale").drop(*LARGEST)
+    theirs = lookup_join(store.read(BOOKINGS), stale.select("customer_id"), ["customer_id"], "left_semi", "booking_id")
+    maxima = guest_totals(_current_bookings(theirs, REVISIONS.read(store))).select("customer_id", *LARGEST)
+    TOTALS.upsert(store, adjusted.where("NOT is_stale").unionByName(stale.join(maxima, "customer_id", "left")))
 
 
 def rfm_incremental_update(

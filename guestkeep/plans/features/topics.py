@@ -8,6 +8,7 @@ them. Words that occur in many notes, such as staff's stock phrases, say nothing
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -61,13 +62,13 @@ def note_words(logs: DataFrame) -> DataFrame:
     )
 
 
-def fit_note_model(notes: DataFrame, topics: int, stock_word_share: float, seed: int) -> PipelineModel:
-    """Word counts, topics and tone, fitted on a table of :func:`note_words`."""
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_VOCABULARY, maxDF=stock_word_share)
+def fit_note_model(notes: DataFrame, topics: int, stock_word_share: float, seed: int) -> PipelineModel | None:
+    """Word counts, topics and tone, fitted on a table of :func:`note_words`; none if it has no telling words."""
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_VOCABULARY)
     size, marked = notes.agg(F.count("*"), F.count("is_praise")).collect()[0]
     vocabulary = counter.setMaxDF(max(stock_word_share * size, 2.0)).fit(notes)
     if not vocabulary.vocabulary:
-        raise ValueError("The support notes hold no words to learn from")
+        return None
     counted = materialize(vocabulary.transform(notes).select("features", "is_praise"))
     # Notes are short and mostly about one thing, hence the low concentration. Each step learns from a random
     # part of the notes that is large enough to show every topic.
@@ -99,15 +100,16 @@ def topic_words(model: PipelineModel) -> list[str]:
     return [" ".join(words[index] for index in topic.termIndices) for topic in topics]
 
 
-def guest_note_features(customers: DataFrame, notes: DataFrame, model: PipelineModel) -> DataFrame:
+def guest_note_features(customers: DataFrame, notes: DataFrame, model: PipelineModel | None, topics: int) -> DataFrame:
     """One row per customer with their notes' mean topic shares and tone; null for those without notes."""
-    names = topic_words(model)
-    shares = [f"topic_{number}_share" for number in range(len(names))]
-    read = model.transform(notes).withColumns(
-        {"topics": vector_to_array("topicDistribution"), "tone": 2 * vector_to_array("probability")[1] - 1}
-    )
-    has_topic = F.array_max("topics") > 0
-    per_guest = read.groupBy("customer_id").agg(
+    if model:
+        names, notes = topic_words(model), model.transform(notes)
+        reading = {"topics": vector_to_array("topicDistribution"), "tone": 2 * vector_to_array("probability")[1] - 1}
+    else:
+        names, reading = [""] * topics, {"topics": F.lit([0.0] * topics), "tone": F.lit(0.0)}
+    shares, has_topic = [f"topic_{number}_share" for number in range(topics)], F.array_max("topics") > 0
+    per_guest = notes.withColumns(reading).groupBy("customer_id")
+    per_guest = per_guest.agg(
         F.count("*").alias("note_count"),
         F.avg("tone").alias("mean_tone"),
         F.max(F.struct("logged_at", "tone"))["tone"].alias("latest_tone"),
@@ -137,10 +139,9 @@ def support_log_topics(
     logs = logs_until(SUPPORT_LOGS.read(spark, data_dir), as_of)
     notes = materialize(note_words(logs.repartition(shuffle_partitions(spark), "interaction_id")))
     model = fit_note_model(notes, topics, stock_word_share, seed)
-    features, *_ = run_together(
-        spark,
-        lambda: outputs.save_parquet("note_features", guest_note_features(CUSTOMERS.read(spark, data_dir), notes, model)),
-        lambda: outputs.save_model("note_model", model),
-        lambda: outputs.save_reports(topics=small_frame(spark, enumerate(topic_words(model)), "topic int, words string")),
-    )
-    return features
+    features = guest_note_features(CUSTOMERS.read(spark, data_dir), notes, model, topics)
+    saves = [partial(outputs.save_parquet, "note_features", features)]
+    if model:
+        listing = small_frame(spark, enumerate(topic_words(model)), "topic int, words string")
+        saves += [partial(outputs.save_model, "note_model", model), partial(outputs.save_reports, topics=listing)]
+    return run_together(spark, *saves)[0]

@@ -1,11 +1,18 @@
 """Ways to get a second opinion on a result."""
 
+import itertools
 import math
 import os
+from contextlib import contextmanager
 from numbers import Real
+from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
+import pandas as pd
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from guestkeep.statements import statement
 from tests.samples import INPUT_TABLES
@@ -68,3 +75,63 @@ def pairwise_auc(labels, scores):
 def assert_about(count, mean):
     """A count of random events lies within five standard deviations of its mean."""
     assert abs(count - mean) <= 5 * math.sqrt(mean) + 5
+
+
+def brute_force_neighbours(ids, points, k):
+    """Id, rank, neighbour id and distance, from all pairs."""
+    lines = []
+    for own, point in zip(ids.tolist(), points):
+        distances = np.sqrt(((points - point) ** 2).sum(axis=1))
+        others = [row for row in np.lexsort((ids, distances))[: k + 1] if ids[row] != own][:k]
+        lines += [(own, rank, int(ids[row]), float(distances[row])) for rank, row in enumerate(others, start=1)]
+    return lines
+
+
+class LogisticProblem:
+    """The class-balanced logistic objective of an in-memory table, with the intercept as last coefficient."""
+
+    def __init__(self, features, labels):
+        self.inputs = np.column_stack([np.asarray(features, dtype=float), np.ones(len(labels))])
+        self.signs = 2 * np.asarray(labels) - 1
+        self.weights = len(labels) / (2 * np.bincount(labels))[labels]
+        self.penalised = np.append(np.ones(self.inputs.shape[1] - 1), 0)
+
+    def objective(self, coefficients):
+        losses = np.logaddexp(0, -self.signs * (self.inputs @ coefficients))
+        return self.weights @ losses + self.penalised @ np.square(coefficients) / 2
+
+    def minimiser(self):
+        """By a fixed, generous number of reweighted least-squares steps, solved through QR."""
+        point = np.zeros(self.inputs.shape[1])
+        for _ in range(80):
+            margins = self.signs * (self.inputs @ point)
+            wrong, right = np.exp(-np.logaddexp(0, margins)), np.exp(-np.logaddexp(0, -margins))
+            slope = self.penalised * point - self.inputs.T @ (self.weights * self.signs * wrong)
+            rooted = self.inputs * np.sqrt(self.weights * wrong * right)[:, None]
+            upper = np.linalg.qr(np.vstack([rooted, np.diag(self.penalised)]), mode="r")
+            step = np.linalg.solve(upper, np.linalg.solve(upper.T, slope))
+            point = min((point - step / 2**halvings for halvings in range(12)), key=self.objective)
+        return point
+
+
+class Stopped(Exception):
+    """Stands for the application being killed."""
+
+
+@contextmanager
+def stopping_at(owner, method, call=1):
+    """Expect the block to be stopped just before the given call of a method."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def counted(*arguments, **options):
+        if next(calls) == call:
+            raise Stopped
+        return original(*arguments, **options)
+
+    with mock.patch.object(owner, method, counted), pytest.raises((Stopped, StreamingQueryException)) as stop:
+        yield
+    assert stop.type is Stopped or "Stopped" in str(stop.value)
+
+
+def saved_report(folder, name):
+    return pd.concat(map(pd.read_csv, Path(folder, "reports", name).glob("*.csv")), ignore_index=True)
