@@ -26,7 +26,7 @@ _ARROW_TYPES = {
 AWKWARD_TEXTS = [
     *["", " ", "None", "NULL", "\\N", "#not a comment", "  padded  ", "tab\there", "comma, here", "ends in \\"],
     *['"', '""', 'said "no"', '\\"', '",\n"', "line\nbreak", "line\r\nbreak", "bare\rreturn", "\n", "\r"],
-    *["\x00", '"\x00', '\x00"', "﻿mark", "café", "部屋 😥", " ", "long thread " * 2000],
+    *["\x00", '"\x00', '\x00"', "\N{BYTE ORDER MARK}mark", "café", "部屋 😥", "\N{LINE SEPARATOR}", "long thread " * 2000],
 ]
 
 
