@@ -1,25 +1,38 @@
 """The jobs that the command line offers, by area."""
 
-from guestkeep.plans.evaluation import classification, ranking
+from guestkeep.plans.evaluation import calibration, classification, ranking
 from guestkeep.plans.exchange import extract, handover
-from guestkeep.plans.features import activity, forecast, incremental, labels, master, rfm, support, tiers, topics
+from guestkeep.plans.features import (
+    activity,
+    forecast,
+    incremental,
+    labels,
+    master,
+    rfm,
+    stability,
+    support,
+    tiers,
+    topics,
+)
 from guestkeep.plans.lifecycle import append, load, refresh, retention, upsert
 from guestkeep.plans.marketing import campaigns, targeting
-from guestkeep.plans.personas import drift, grouping
+from guestkeep.plans.personas import drift, grouping, outcomes
 from guestkeep.plans.quality import findings, scorecard, validation
-from guestkeep.plans.reports import bookings, churn, history
+from guestkeep.plans.reports import bookings, churn, history, returns
 from guestkeep.plans.synthesis import tables
-from guestkeep.plans.training import churn_model, forecasting, preparation, splitting, tuning
+from guestkeep.plans.training import churn_model, forecasting, preparation, reasons, splitting, tuning
 from guestkeep.streaming import cases, ingest, marketing, totals
 
 JOBS = {
     "Store": (
         load.historical_load,
+        load.constraint_violations,
         load.table_counts,
         refresh.weekly_refresh,
         refresh.weekly_catch_up,
         retention.retention_cleanup,
         retention.customer_purge_list,
+        retention.superseded_folders,
         append.append_customers,
         append.append_bookings,
         append.append_support_logs,
@@ -27,6 +40,7 @@ JOBS = {
     ),
     "Exchange": (
         extract.database_extract,
+        extract.database_import,
         handover.support_log_csv_exchange,
     ),
     "Quality": (
@@ -36,6 +50,7 @@ JOBS = {
         validation.validate_support_logs,
         findings.failure_cases,
         findings.duplicate_keys,
+        findings.double_entered_stays,
         findings.orphan_rows,
         scorecard.quality_scorecard,
     ),
@@ -46,6 +61,7 @@ JOBS = {
         incremental.rfm_incremental_update,
         master.master_dataset,
         master.master_value_counts,
+        master.master_preview,
         tiers.approx_value_tiers,
         tiers.value_tier_migration,
         forecast.forecast_dataset,
@@ -54,6 +70,7 @@ JOBS = {
         support.support_engagement_features,
         support.support_log_stay_match,
         topics.support_log_topics,
+        stability.feature_drift,
     ),
     "Reports": (
         churn.churn_by_segment,
@@ -65,6 +82,8 @@ JOBS = {
         history.churn_episodes,
         history.recency_rule_false_alarms,
         history.cohort_retention,
+        returns.return_curve,
+        returns.second_stay_rates,
         bookings.segment_booking_mix,
         bookings.approx_spend_quantiles,
         bookings.approx_active_customers,
@@ -87,7 +106,9 @@ JOBS = {
         churn_model.churn_model_end_to_end,
         churn_model.logistic_fit,
         churn_model.weekly_churn_scoring,
+        reasons.churn_reasons,
         tuning.tune_churn_model,
+        forecasting.logistic_churn_forecast,
         forecasting.boosted_churn_forecast,
         forecasting.neural_churn_forecast,
     ),
@@ -102,14 +123,19 @@ JOBS = {
         ranking.precision_recall_curve,
         ranking.precision_at_top,
         ranking.threshold_for_precision,
+        calibration.score_calibration,
+        calibration.cumulative_gains,
     ),
     "Personas": (
         grouping.guest_personas,
         grouping.persona_silhouette,
         drift.persona_drift,
+        outcomes.churn_by_persona,
+        outcomes.persona_metrics,
     ),
     "Marketing": (
         targeting.weekly_target_list,
+        targeting.forecast_target_list,
         campaigns.campaign_conversion,
         campaigns.retention_roi,
     ),

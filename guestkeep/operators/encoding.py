@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from guestkeep.functions.literals import text_array
 from guestkeep.session import collect_at_most
 from guestkeep.sources import files
 
@@ -34,7 +35,7 @@ class CategoryCodes:
         """Add ``<column>_encoded`` for each column. An unknown value fails the query."""
 
         def code(column: str) -> Column:
-            place = F.array_position(F.lit(self.values[column]).cast("array<string>"), F.col(column))
+            place = F.array_position(text_array(self.values[column]), F.col(column))
             complaint = F.format_string(f"Category unseen in training: {column} = '%s'", column)
             return F.when(place > 0, place - 1).otherwise(F.raise_error(complaint)).cast("int")
 

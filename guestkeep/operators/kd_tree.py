@@ -19,6 +19,10 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
 class KdTree:
     """Halves ``points`` until no leaf has over ``leaf_size``, but never so that one has under ``min_leaf``."""
 
@@ -34,9 +38,9 @@ class KdTree:
         self.leaf_count += 1
         return self.leaf_count - 1
 
-    def homes(self, points: np.ndarray) -> np.ndarray:
-        """The number of the leaf whose region holds each point."""
-        leaves = np.empty(len(points), np.int32)
+    def locate(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of the leaf whose region holds each point, and the point's distance from that region's edge."""
+        leaves, clearances = np.empty(len(points), np.int32), np.full(len(points), np.inf)
         pending = [(self._root, np.arange(len(points)))]
         while pending:
             node, rows = pending.pop()
@@ -44,9 +48,10 @@ class KdTree:
                 leaves[rows] = node
             elif len(rows):
                 axis, cut, lower, upper = node
-                below = points[rows, axis] <= cut
-                pending += [(lower, rows[below]), (upper, rows[~below])]
-        return leaves
+                beyond = points[rows, axis] - cut
+                clearances[rows] = np.minimum(clearances[rows], np.abs(beyond))
+                pending += [(lower, rows[beyond <= 0]), (upper, rows[beyond > 0])]
+        return leaves, clearances
 
     def reach(self, points: np.ndarray, radii: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each leaf with the rows of ``points`` that lie within their radius of its region."""
@@ -77,6 +82,10 @@ def _even_cut(points: np.ndarray, min_side: int) -> tuple[int, float] | None:
     return axis, float(ordered[smaller_side[:, axis].argmax(), axis])
 
 
+def _rows_by_leaf(leaves: np.ndarray) -> list[np.ndarray]:
+    return np.split(np.argsort(leaves), np.cumsum(np.bincount(leaves))[:-1])
+
+
 def search(
     ids: np.ndarray, points: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, radii: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -85,8 +94,7 @@ def search(
     Places that stay empty have an infinite distance.
     """
     tree = KdTree(points, _LEAF_SIZE, k + 1)
-    homes = tree.homes(points)
-    members = np.split(np.argsort(homes), np.cumsum(np.bincount(homes))[:-1])
+    members, query_homes = _rows_by_leaf(tree.locate(points)[0]), tree.locate(queries)[0]
     best_ids, best = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), np.inf)
 
     def compare(leaf: int, rows: np.ndarray) -> None:
@@ -102,9 +110,8 @@ def search(
         best_ids[rows], best[rows] = (np.take_along_axis(values, winners, axis=1) for values in (rival_ids, rivals))
 
     # A query's own leaf comes first, as it usually shrinks the radius enough to rule out most of the others.
-    query_homes = tree.homes(queries)
-    for leaf, rows in tree.reach(queries, np.zeros(len(queries))):
-        compare(leaf, rows[query_homes[rows] == leaf])
+    for leaf, rows in enumerate(_rows_by_leaf(query_homes)):
+        compare(leaf, rows)
     for leaf, rows in tree.reach(queries, np.minimum(radii, best[:, -1])):
         compare(leaf, rows[query_homes[rows] != leaf])
     return best_ids, best

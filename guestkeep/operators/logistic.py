@@ -53,9 +53,9 @@ class LogisticModel:
         return cls(**files.read_json(spark, path))
 
 
-def balanced_weights(sizes: ClassSizes) -> tuple[float | None, float | None]:
-    """Row weights under which both classes weigh the same in all; ``None`` for an absent class."""
-    return tuple(sum(sizes) / (2 * size) if size else None for size in sizes)
+def balanced_weights(sizes: ClassSizes, tilt: float = 1.0) -> tuple[float | None, float | None]:
+    """Row weights under which class 1 weighs ``tilt`` times as much in all as class 0; none for an absent class."""
+    return tuple(factor * sum(sizes) / (2 * size) if size else None for factor, size in zip((1.0, tilt), sizes))
 
 
 def fit_logistic(

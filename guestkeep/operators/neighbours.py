@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from guestkeep.functions.draws import Draws
 from guestkeep.operators import kd_tree
 from guestkeep.operators.joins import lookup_join
-from guestkeep.operators.kd_tree import KdTree, as_matrix, search
+from guestkeep.operators.kd_tree import KdTree, as_lists, as_matrix, search
 from guestkeep.sources.scratch import materialize
 
 # The tree's code travels with the tasks, so executors need NumPy and PyArrow but not this package.
@@ -36,12 +36,14 @@ SAMPLE_PER_CELL = 32
 _FOUND = "neighbour_ids array<bigint>, distances array<double>"
 
 
-def nearest_neighbours(points: DataFrame, k: int, slack: float = 0.0, cell_rows: int = CELL_ROWS) -> DataFrame:
+def nearest_neighbours(points: DataFrame, k: int, exact_share: float = 1.0, cell_rows: int = CELL_ROWS) -> DataFrame:
     """``id``, ``neighbour_rank``, ``neighbour_id`` and Euclidean ``distance`` of each point's ``k`` nearest others.
 
     ``points`` is a table with a unique bigint ``id`` and an array<double> ``vector``. If it has a boolean
-    ``is_asked``, only those points get neighbours. Ties go to the lower id. With ``slack``, fewer cells are
-    visited, and each distance is at most ``1 + slack`` times that of the true neighbour of its rank.
+    ``is_asked``, only those points get neighbours. Ties go to the lower id.
+
+    A neighbour that is nearer than the edge of the point's cell is certainly a true one. If that proves
+    ``exact_share`` of all rows right, the visits and their shuffle are skipped, and the rest are merely near.
     """
     asked = F.col("is_asked") if "is_asked" in points.columns else F.lit(True)
     points = points.select("id", "vector", asked.alias("is_asked"))
@@ -49,18 +51,27 @@ def nearest_neighbours(points: DataFrame, k: int, slack: float = 0.0, cell_rows:
     residents = materialize(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
     size, most_copies = residents.agg(F.count("*"), F.zeroifnull(F.max("copy_no"))).collect()[0]
 
-    cells = _plan_cells(residents, size, k, cell_rows)
-    housed = _search_own_cell(residents, cells, k, slack)
-    if cells.leaf_count > 1:
-        housed = materialize(housed)
-        housed = housed.unionByName(_visit_other_cells(housed, k, cell_rows), allowMissingColumns=True)
-    finds = housed.select("id", F.inline(F.arrays_zip("neighbour_ids", "distances"))).toDF("id", "neighbour_id", "distance")
-    nearness = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
-    nearest = finds.where(F.col("distance") < math.inf).withColumn("neighbour_rank", nearness)
-    nearest = nearest.where(F.col("neighbour_rank") <= k).select("id", "neighbour_rank", "neighbour_id", "distance")
+    housed = materialize(_search_own_cell(residents, _plan_cells(residents, size, k, cell_rows), k))
+    certain, wanted = housed.where("is_asked").agg(F.zeroifnull(F.sum("certain")), F.count("*") * k).collect()[0]
+    if certain >= exact_share * wanted:
+        nearest = _listed(housed)
+    else:
+        travels = F.size("visits") > 0
+        finds = _listed(housed.where(travels)).union(_listed(_visit_other_cells(housed, k, cell_rows)))
+        nearness = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
+        best = finds.withColumn("neighbour_rank", nearness).where(F.col("neighbour_rank") <= k)
+        nearest = _listed(housed.where(~travels)).union(best)
     return nearest.unionByName(_among_copies(points, residents, k)) if most_copies > k else nearest
 
 
+def _listed(found: DataFrame) -> DataFrame:
+    """One row per neighbour in the lists of ``found``."""
+    pairs = found.select("id", F.posexplode(F.arrays_zip("neighbour_ids", "distances")))
+    return pairs.where(F.col("col.distances") < math.inf).selectExpr(
+        "id", "pos + 1 AS neighbour_rank", "col.neighbour_ids AS neighbour_id", "col.distances AS distance"
+    )
+
+
 def _plan_cells(residents: DataFrame, size: int, k: int, cell_rows: int) -> KdTree:
     cores = residents.sparkSession.sparkContext.defaultParallelism
     wanted = min(max(math.ceil(size / cell_rows), min(cores, size // MIN_CELL_ROWS)), MAX_CELLS)
@@ -71,27 +82,29 @@ def _plan_cells(residents: DataFrame, size: int, k: int, cell_rows: int) -> KdTr
     return KdTree(sample, SAMPLE_PER_CELL * 3 // 2, k + 1)
 
 
-def _search_own_cell(residents: DataFrame, cells: KdTree, k: int, slack: float) -> DataFrame:
-    """Each point with its cell, its nearest there, and the other cells that may hold nearer ones."""
+def _search_own_cell(residents: DataFrame, cells: KdTree, k: int) -> DataFrame:
+    """Each point with its cell, its nearest there, how many of those are certain, and the cells it should visit."""
 
     @F.arrow_udf("int")
     def home(vectors: pa.Array) -> pa.Array:
-        return pa.array(cells.homes(as_matrix(vectors)))
+        return pa.array(cells.locate(as_matrix(vectors))[0])
 
     def search_cell(cell: pa.Table) -> pa.Table:
         ids, vectors = cell["id"].to_numpy(), as_matrix(cell["vector"])
-        asked = np.flatnonzero(cell["is_asked"].to_numpy())
+        asked = cell["is_asked"].to_numpy()
         found, distances = np.zeros((len(ids), k), np.int64), np.full((len(ids), k), np.inf)
         found[asked], distances[asked] = search(ids, vectors, ids[asked], vectors[asked], distances[asked, -1], k)
-        visits, own = [[] for _ in ids], cell["cell"][0].as_py()
-        for other, rows in cells.reach(vectors[asked], distances[asked, -1] / (1 + slack)):
-            for row in asked[rows] if other != own else ():
+        clearances = cells.locate(vectors)[1][:, None]
+        certain = ((distances < clearances) | np.isinf(clearances)).sum(axis=1)
+        unsure, visits, own = np.flatnonzero(asked & (certain < k)), [[] for _ in ids], cell["cell"][0].as_py()
+        for other, rows in cells.reach(vectors[unsure], distances[unsure, -1]):
+            for row in unsure[rows] if other != own else ():
                 visits[row].append(other)
-        kept = {name: cell[name] for name in ("id", "vector", "cell")}
-        added = {"neighbour_ids": list(found), "distances": list(distances)}
+        kept = {name: cell[name] for name in ("id", "vector", "is_asked", "cell")}
+        added = {"neighbour_ids": as_lists(found), "distances": as_lists(distances), "certain": certain}
         return pa.table({**kept, **added, "visits": pa.array(visits, pa.list_(pa.int32()))})
 
-    schema = f"id bigint, vector array<double>, cell int, {_FOUND}, visits array<int>"
+    schema = f"id bigint, vector array<double>, is_asked boolean, cell int, {_FOUND}, certain bigint, visits array<int>"
     return residents.withColumn("cell", home("vector")).groupBy("cell").applyInArrow(search_cell, schema)
 
 
@@ -107,10 +120,10 @@ def _visit_other_cells(housed: DataFrame, k: int, cell_rows: int) -> DataFrame:
             visitors["radius"].to_numpy(),
             k,
         )
-        lists = pa.array(list(found), pa.list_(pa.int64())), pa.array(list(distances), pa.list_(pa.float64()))
-        return pa.table([visitors["id"], *lists], ["id", "neighbour_ids", "distances"])
+        return pa.table([visitors["id"], as_lists(found), as_lists(distances)], ["id", "neighbour_ids", "distances"])
 
-    visitors = housed.select("id", "vector", F.col("distances")[k - 1].alias("radius"), F.explode("visits").alias("cell"))
+    radius = F.col("distances")[k - 1].alias("radius")
+    visitors = housed.select("id", "vector", radius, F.explode("visits").alias("cell"))
     shards = F.broadcast(visitors.groupBy("cell").agg(F.ceil(F.count("*") / cell_rows).alias("shards")))
     visitors = visitors.join(shards, "cell").withColumn("shard", F.pmod(F.xxhash64("id"), "shards"))
     hosts = housed.select("id", "vector", "cell").join(shards, "cell")
@@ -123,6 +136,6 @@ def _visit_other_cells(housed: DataFrame, k: int, cell_rows: int) -> DataFrame:
 def _among_copies(points: DataFrame, residents: DataFrame, k: int) -> DataFrame:
     """The neighbours of the copies that took no part: the first ``k`` of their kind."""
     left_out = points.where("is_asked").join(residents, "id", "left_anti")
-    firsts = residents.where(F.col("copy_no") <= k).selectExpr("vector", "copy_no AS neighbour_rank", "id AS neighbour_id")
-    paired = lookup_join(left_out, firsts, ["vector"], "inner", spread_by="id")
+    firsts = residents.selectExpr("vector", "copy_no AS neighbour_rank", "id AS neighbour_id")
+    paired = lookup_join(left_out, firsts.where(F.col("neighbour_rank") <= k), ["vector"], "inner", spread_by="id")
     return paired.select("id", "neighbour_rank", "neighbour_id", F.lit(0.0).alias("distance"))

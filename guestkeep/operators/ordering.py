@@ -14,6 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from guestkeep.functions.literals import number_array
 from guestkeep.sources.scratch import materialize
 
 # monotonically_increasing_id keeps the row's place in its partition in these low bits, and the partition above.
@@ -30,7 +31,7 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> tu
     partition = F.shiftright("_place", _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=0))
-    rows_before = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[partition]
+    rows_before = number_array(starts, "bigint")[partition]
     numbered = placed.withColumn(name, rows_before + F.col("_place") % 2**_PLACE_BITS + 1)
     return numbered.drop("_place"), starts[-1]
 

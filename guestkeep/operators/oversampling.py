@@ -20,11 +20,11 @@ from guestkeep.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class Oversampling:
-    """The minority's target size as a share of the majority's, and the neighbour search, exact without slack."""
+    """The minority's target size as a share of the majority's, and how the neighbours are searched."""
 
     minority_ratio: float = 0.6
     neighbours: int = 5
-    neighbour_slack: float = 0.0
+    exact_share: float = 1.0
 
     def sizes_after(self, sizes: ClassSizes) -> ClassSizes:
         target = math.floor(max(sizes) * Fraction(str(self.minority_ratio)))
@@ -68,7 +68,7 @@ def synthetic_rows(
     samples = rows.sparkSession.range(1, needed + 1).toDF("sample_no").withColumns(choices)
     drawn = samples.select("place").distinct().withColumn("is_asked", F.lit(True))
     points = minority.join(drawn, "place", "left").fillna({"is_asked": False})
-    neighbours = materialize(nearest_neighbours(points, settings.neighbours, settings.neighbour_slack))
+    neighbours = materialize(nearest_neighbours(points, settings.neighbours, settings.exact_share))
 
     bases = lookup_join(samples, minority, ["place"], "inner", spread_by="sample_no")
     pairs = lookup_join(bases, neighbours, ["id", "neighbour_rank"], "inner", spread_by="sample_no")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from guestkeep.functions.draws import Draws
+from guestkeep.functions.literals import sql_text
 from guestkeep.session import run_together
 from guestkeep.sources import files
 
@@ -22,6 +23,7 @@ MAX_ITERATIONS = 200
 # A clustering is settled once no more than this share of the rows is nearer to another cluster's prototype.
 SETTLED_SHARE = 0.01
 
+_NO_GAP = 1e-18
 _SEED_SAMPLE_ROWS = 512
 _SEED_TRIES = 10
 _SEED_ITERATIONS = 25
@@ -50,21 +52,23 @@ class Traits:
         deviations = [F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(0.0) for name in numeric]
         return cls(list(numeric), list(categorical), *rows.agg(F.array(*means), F.array(*deviations)).collect()[0])
 
-    def squared_distance(self, means: Sequence[float]) -> Column:
-        varying = [trait for trait in zip(self.numeric, means, self.deviations) if trait[2]]
-        return F.expr(" + ".join(["0D", *[f"pow(({name} - {m!r}D) / {d!r}D, 2)" for name, m, d in varying]]))
+    def squared_distance_sql(self, means: Sequence[float]) -> str:
+        gaps = [f"(({name} - {m!r}D) * {1 / d!r}D)" for name, m, d in zip(self.numeric, means, self.deviations) if d]
+        return " + ".join([f"{gap} * {gap}" for gap in gaps]) or "0D"
 
-    def dissimilarity(self, prototype: Prototype) -> Column:
-        mismatches = [(F.col(name) != mode).cast("int") for name, mode in zip(self.categorical, prototype.modes)]
-        return self.squared_distance(prototype.means) + MISMATCH_COST * sum(mismatches)
+    def dissimilarities(self, prototypes: Sequence[Prototype]) -> Column:
+        """An array of the row's dissimilarity to each prototype."""
+
+        def to(prototype: Prototype) -> str:
+            mismatches = [f"int({name} != {sql_text(mode)})" for name, mode in zip(self.categorical, prototype.modes)]
+            return f"{self.squared_distance_sql(prototype.means)} + {MISMATCH_COST}D * ({' + '.join(mismatches)})"
+
+        return F.expr(f"array({', '.join(map(to, prototypes))})")
 
     def nearest(self, prototypes: Sequence[Prototype]) -> Column:
-        """A struct of the lowest ``dissimilarity`` and the first ``cluster`` that has it."""
-        options = [
-            F.struct(self.dissimilarity(prototype).alias("dissimilarity"), F.lit(number).alias("cluster"))
-            for number, prototype in enumerate(prototypes)
-        ]
-        return F.least(*options) if len(options) > 1 else options[0]
+        """The number of the first prototype with the lowest dissimilarity."""
+        costs = self.dissimilarities(prototypes)
+        return (F.array_position(costs, F.array_min(costs)) - 1).cast("int")
 
     def between(self, one: Prototype, other: Prototype) -> float:
         distance = sum(((a - b) / d) ** 2 for a, b, d in zip(one.means, other.means, self.deviations) if d)
@@ -83,11 +87,11 @@ class Clustering:
     prototypes: list[Prototype]
 
     def cluster(self) -> Column:
-        return self.traits.nearest(self.centres)["cluster"]
+        return self.traits.nearest(self.centres)
 
     def dissimilarity(self, cluster: str) -> Column:
         """To the prototype of the cluster that the named column holds."""
-        return F.array(*map(self.traits.dissimilarity, self.prototypes))[F.col(cluster)]
+        return self.traits.dissimilarities(self.prototypes)[F.col(cluster)]
 
     def save(self, spark: SparkSession, path: str) -> None:
         files.write_json(spark, path, asdict(self))
@@ -121,39 +125,37 @@ def fit_prototypes(
             earlier[count], centres[count] = centres[count], list(centres[count])
             for number, cluster in clusters.items():
                 centres[count][number] = Prototype(cluster.means, cluster.modes)
-            stray = max((cluster.farthest for cluster in clusters.values()), default=None)
-            if len(clusters) < count and stray and stray.dissimilarity > 1e-18:
-                # An empty cluster starts again at the row that is served worst.
-                centres[count][min(set(range(count)) - set(clusters))] = Prototype(stray.means, stray.modes)
+            if len(clusters) < count and (stray := _worst_served(rows, traits, earlier[count], key)):
+                centres[count][min(set(range(count)) - set(clusters))] = stray
                 del earlier[count]
         if not centres:
             return settled
     raise RuntimeError(f"The clusters did not settle in {MAX_ITERATIONS} iterations")
 
 
+def _worst_served(rows: DataFrame, traits: Traits, centres: list[Prototype], key: str) -> Prototype | None:
+    """The row farthest from every centre, at which an empty cluster can start again; none if all lie on one."""
+    gap = F.array_min(traits.dissimilarities(centres))
+    farthest = rows.where(gap > _NO_GAP).orderBy(gap.desc(), key)
+    found = farthest.select(F.array(*traits.numeric), F.array(*traits.categorical)).first()
+    return Prototype(*found) if found else None
+
+
 def _summarise(
     rows: DataFrame, traits: Traits, centres: dict[int, list[Prototype]], earlier: dict[int, list[Prototype]]
 ) -> dict[int, dict[int, Row]]:
-    """Per cluster count and non-empty cluster: size, means, modes, farthest member, and the rows that moved in."""
-    placements = [
-        F.struct(
-            F.lit(count).alias("of"),
-            traits.nearest(centres[count]).alias("now"),
-            (traits.nearest(earlier[count])["cluster"] if count in earlier else F.lit(-1)).alias("before"),
-        )
-        for count in centres
-    ]
-    member = F.struct(
-        "now.dissimilarity", F.array(*traits.numeric).alias("means"), F.array(*traits.categorical).alias("modes")
-    )
+    """Per cluster count and non-empty cluster: size, means, modes, and how many rows moved in since ``earlier``."""
+    now = {f"now_{count}": traits.nearest(centres[count]) for count in centres}
+    before = {f"before_{count}": traits.nearest(earlier.get(count, centres[count])) for count in centres}
+    placements = ", ".join(f"{count}, now_{count}, now_{count} != before_{count}" for count in centres)
     by_value = (
-        rows.select("*", F.inline(F.array(*placements)))
+        rows.withColumns(now | before)
+        .selectExpr("*", f"stack({len(centres)}, {placements}) AS (of, cluster, has_moved)")
         .select("*", F.posexplode(F.array(*traits.categorical)).alias("trait", "value"))
-        .groupBy("of", "now.cluster", "trait", "value")
+        .groupBy("of", "cluster", "trait", "value")
         .agg(
             F.count("*").alias("size"),
-            F.count_if(F.col("now.cluster") != F.col("before")).alias("moved"),
-            F.max(member).alias("farthest"),
+            F.count_if("has_moved").alias("moved"),
             *[F.sum(name).alias(name) for name in traits.numeric],
         )
     )
@@ -167,7 +169,6 @@ def _summarise(
     clusters = by_value.groupBy("of", "cluster").agg(
         total("size").alias("size"),
         total("moved").alias("moved"),
-        F.max("farthest").alias("farthest"),
         F.array(*[total(name) / total("size") for name in traits.numeric]).alias("means"),
         F.array(*map(mode, range(len(traits.categorical)))).alias("modes"),
     )

@@ -15,9 +15,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from guestkeep.functions.literals import number_array
+
 _STEPS = 1024
 _ACCURACY = 10_000
-_GRID = f"array({', '.join(f'{step / _STEPS}D' for step in range(_STEPS + 1))})"
+_GRID = [step / _STEPS for step in range(_STEPS + 1)]
 
 
 class _Bracket(NamedTuple):
@@ -35,7 +37,7 @@ class _Bracket(NamedTuple):
             F.count_if(value <= self.low).alias("through_low"),
             F.count_if(value < self.high).alias("below_high"),
             F.count_if(value <= self.high).alias("through_high"),
-            F.percentile_approx(inside, F.expr(_GRID), _ACCURACY).alias("grid"),
+            F.percentile_approx(inside, number_array(_GRID), _ACCURACY).alias("grid"),
         )
 
     def narrow(self, rank: int, summary: Row) -> float | _Bracket:

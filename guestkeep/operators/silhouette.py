@@ -8,6 +8,7 @@ have the row's value.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -24,7 +25,10 @@ def silhouettes(rows: DataFrame, traits: Traits, key: str, memberships: Mapping[
 
     A silhouette is 0 for a cluster's only member, without a second cluster, and if both mean dissimilarities are 0.
     """
-    placements = [F.struct(F.lit(k).alias("cluster_count"), member.alias("cluster")) for k, member in memberships.items()]
+    placements = [
+        F.struct(F.lit(count).alias("cluster_count"), cluster.alias("cluster"))
+        for count, cluster in memberships.items()
+    ]
     placed = materialize(rows.select(key, *traits.numeric, *traits.categorical, F.inline(F.array(*placements))))
     moments = placed.groupBy("cluster_count", "cluster").agg(
         F.count("*").alias("size"),
@@ -38,24 +42,34 @@ def silhouettes(rows: DataFrame, traits: Traits, key: str, memberships: Mapping[
         return materialize(placed.groupBy("cluster_count", name).agg(per_cluster.alias(f"same_{name}")))
 
     clusters, *sharers = run_together(
-        rows.sparkSession, moments.collect, *[lambda n=name: members_with_value(n) for name in traits.categorical]
+        rows.sparkSession, moments.collect, *[partial(members_with_value, name) for name in traits.categorical]
     )
     joined = placed
     for name, counts in zip(traits.categorical, sharers):
         joined = lookup_join(joined, counts, ["cluster_count", name], "inner", spread_by=key)
 
+    def within_count(count: int) -> DataFrame:
+        own = sorted(cluster for cluster in clusters if cluster.cluster_count == count)
+        return _silhouettes_among(joined.where(F.col("cluster_count") == count), traits, own)
+
+    return reduce(DataFrame.union, map(within_count, memberships)).select("cluster_count", key, "cluster", "silhouette")
+
+
+def _silhouettes_among(rows: DataFrame, traits: Traits, clusters: list[Row]) -> DataFrame:
     def mean_dissimilarity(cluster: Row) -> Column:
         """To the cluster's members other than the row itself; null if there are none."""
         spread = sum(variance / d**2 for variance, d in zip(cluster.variances, traits.deviations) if d)
-        mismatches = sum(cluster.size - F.col(f"same_{name}")[cluster.cluster] for name in traits.categorical)
-        summed = cluster.size * (traits.squared_distance(cluster.means) + spread) + MISMATCH_COST * mismatches
-        return F.try_divide(summed, cluster.size - (F.col("cluster") == cluster.cluster).cast("int"))
-
-    own, others = [F.lit(None).cast("double")], [F.lit(None).cast("double")] * 2
-    for cluster in clusters:
-        applies = F.when(F.col("cluster_count") == cluster.cluster_count, mean_dissimilarity(cluster))
-        own.append(F.when(F.col("cluster") == cluster.cluster, applies))
-        others.append(F.when(F.col("cluster") != cluster.cluster, applies))
-    measured = joined.withColumns({"within": F.coalesce(*own), "across": F.least(*others)})
-    silhouette = ratio_or_zero(F.col("across") - F.col("within"), F.greatest("across", "within"))
-    return measured.select("cluster_count", key, "cluster", silhouette.alias("silhouette"))
+        distances = f"{cluster.size} * ({traits.squared_distance_sql(cluster.means)} + {spread!r}D)"
+        mismatches = " + ".join(f"{cluster.size} - same_{name}[{cluster.cluster}]" for name in traits.categorical)
+        fellows = f"{cluster.size} - int(cluster = {cluster.cluster})"
+        return F.expr(f"try_divide({distances} + {MISMATCH_COST}D * ({mismatches}), {fellows})")
+
+    def least_mean(of_own_cluster: bool) -> Column:
+        chosen = [F.when((F.col("cluster") == n) == of_own_cluster, F.col(f"to_{n}")) for n in numbers]
+        return F.array_min(F.array(*chosen).cast("array<double>"))
+
+    numbers = [cluster.cluster for cluster in clusters]
+    measured = rows.withColumns({f"to_{cluster.cluster}": mean_dissimilarity(cluster) for cluster in clusters})
+    measured = measured.select(*rows.columns, least_mean(True).alias("within"), least_mean(False).alias("across"))
+    separation = F.col("across") - F.col("within")
+    return measured.withColumn("silhouette", ratio_or_zero(separation, F.greatest("across", "within")))

@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from guestkeep.functions.literals import number_array
 from guestkeep.functions.ratios import ratio_or_zero
 from guestkeep.operators.ordering import OrderedGroups
 from guestkeep.plans.evaluation.scores import BY_MODEL, BY_MODEL_AND_SEGMENT, read_pairs
@@ -29,8 +30,11 @@ def _class_counts(churned: str, active: str) -> list[Column]:
     return [F.count_if(F.col("is_churned") == 1).alias(churned), F.count_if(F.col("is_churned") == 0).alias(active)]
 
 
-def _thresholds(pairs: DataFrame, groups: Sequence[str]) -> OrderedGroups:
-    """One row per distinct score, from the highest, with the churned and active customers who have it."""
+def score_thresholds(pairs: DataFrame, groups: Sequence[str]) -> OrderedGroups:
+    """One row per distinct score, from the highest, with the churned and active customers who have it.
+
+    This does the one sort that the area, both curves and the search for a threshold can all share.
+    """
     gains = pairs.groupBy(*groups, F.col("score").alias("threshold")).agg(*_class_counts("tp_gain", "fp_gain"))
     return OrderedGroups.of(gains, groups, [F.desc("threshold")])
 
@@ -57,11 +61,10 @@ def _with_end_point(points: DataFrame) -> DataFrame:
     return doubled.withColumns({"threshold": F.when(real, F.col("threshold")), **zeroed})
 
 
-def area_under_roc(pairs: DataFrame, groups: Sequence[str]) -> DataFrame:
+def area_under_roc(thresholds: OrderedGroups) -> DataFrame:
     """Each group's class counts and exact area, with ties counting half; null if a class is absent."""
-    steps = _with_selected(_thresholds(pairs, groups)).rows
     sizes = [F.sum("tp_gain").alias("churned_count"), F.sum("fp_gain").alias("active_count")]
-    return steps.groupBy(*groups).agg(*sizes, _area())
+    return _with_selected(thresholds).rows.groupBy(*thresholds.groups).agg(*sizes, _area())
 
 
 def sketched_area_under_roc(pairs: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -69,7 +72,7 @@ def sketched_area_under_roc(pairs: DataFrame, groups: Sequence[str]) -> DataFram
 
     Quantiles follow the scores wherever they crowd or tie, which bins of equal width would not.
     """
-    grid = F.expr(f"array({', '.join(f'{(n + 0.5) / _SKETCH_POINTS}D' for n in range(_SKETCH_POINTS))})")
+    grid = number_array((n + 0.5) / _SKETCH_POINTS for n in range(_SKETCH_POINTS))
     classes = pairs.groupBy(*groups, "is_churned").agg(
         F.count("*").alias("size"), F.percentile_approx("score", grid, _SKETCH_ACCURACY).alias("quantiles")
     )
@@ -87,9 +90,8 @@ def sketched_area_under_roc(pairs: DataFrame, groups: Sequence[str]) -> DataFram
     return steps.groupBy(*groups).agg(*[F.zeroifnull(F.max(name)).alias(name) for name in sizes], _area())
 
 
-def roc_points(pairs: DataFrame, groups: Sequence[str], drop_intermediate: bool = True) -> DataFrame:
+def roc_points(thresholds: OrderedGroups, drop_intermediate: bool = True) -> DataFrame:
     """Each group's ROC curve from the origin. Intermediate points are those between two identical steps."""
-    thresholds = _thresholds(pairs, groups)
     if drop_intermediate:
         steps = _with_selected(thresholds.with_next("tp_gain", "fp_gain"))
         is_first = (F.col("tp") == F.col("tp_gain")) & (F.col("fp") == F.col("fp_gain"))
@@ -98,7 +100,7 @@ def roc_points(pairs: DataFrame, groups: Sequence[str], drop_intermediate: bool
     else:
         points = _with_selected(thresholds, place=F.lit(1))
     return _with_end_point(points.rows).select(
-        *groups,
+        *thresholds.groups,
         F.col("place").alias("point_no"),
         "threshold",
         "tp",
@@ -108,11 +110,11 @@ def roc_points(pairs: DataFrame, groups: Sequence[str], drop_intermediate: bool
     )
 
 
-def precision_recall_points(pairs: DataFrame, groups: Sequence[str]) -> DataFrame:
+def precision_recall_points(thresholds: OrderedGroups) -> DataFrame:
     """Each group's precision and recall by rising threshold, ending at precision 1 and recall 0."""
-    points = _with_selected(_thresholds(pairs, groups), place=F.lit(1)).rows
+    points = _with_selected(thresholds, place=F.lit(1)).rows
     return _with_end_point(points).select(
-        *groups,
+        *thresholds.groups,
         (F.col("place_total") - F.col("place")).alias("point_no"),
         "threshold",
         F.coalesce(F.try_divide("tp", F.col("tp") + F.col("fp")), F.lit(1.0)).alias("precision_score"),
@@ -120,14 +122,14 @@ def precision_recall_points(pairs: DataFrame, groups: Sequence[str]) -> DataFram
     )
 
 
-def lowest_precise_threshold(pairs: DataFrame, groups: Sequence[str], goal_pct: float) -> DataFrame:
+def lowest_precise_threshold(thresholds: OrderedGroups, goal_pct: float) -> DataFrame:
     """Each group's lowest score at and above which more than ``goal_pct`` percent churned; null if there is none."""
     selected = F.col("tp") + F.col("fp")
     precise = F.col("tp") * 100 > selected * goal_pct
     # Both counts grow as the threshold falls, so their largest precise values belong to the lowest threshold.
     selected_count, hits = (F.zeroifnull(F.max(F.when(precise, count))) for count in (selected, F.col("tp")))
-    steps = _with_selected(_thresholds(pairs, groups)).rows
-    return steps.groupBy(*groups).agg(
+    steps = _with_selected(thresholds).rows
+    return steps.groupBy(*thresholds.groups).agg(
         F.min(F.when(precise, F.col("threshold"))).alias("threshold"),
         selected_count.alias("selected_count"),
         ratio_or_zero(hits, selected_count).alias("precision_score"),
@@ -166,7 +168,7 @@ def top_precision(pairs: DataFrame, groups: Sequence[str], top_pct: float = TOP_
 
 def roc_auc(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Give each model's exact area under the ROC curve."""
-    return area_under_roc(read_pairs(spark, data_dir, as_of), BY_MODEL)
+    return area_under_roc(score_thresholds(read_pairs(spark, data_dir, as_of), BY_MODEL))
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
@@ -178,12 +180,12 @@ def roc_curve(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME, drop_intermediate: bool = True
 ) -> DataFrame:
     """Give each model's ROC curve as a table of thresholds with false and true positive rates."""
-    return roc_points(read_pairs(spark, data_dir, as_of), BY_MODEL, drop_intermediate)
+    return roc_points(score_thresholds(read_pairs(spark, data_dir, as_of), BY_MODEL), drop_intermediate)
 
 
 def precision_recall_curve(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Give each model's precision-recall curve as a table of thresholds."""
-    return precision_recall_points(read_pairs(spark, data_dir, as_of), BY_MODEL)
+    return precision_recall_points(score_thresholds(read_pairs(spark, data_dir, as_of), BY_MODEL))
 
 
 def precision_at_top(
@@ -197,4 +199,5 @@ def threshold_for_precision(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME, goal_pct: float = PRECISION_GOAL_PCT
 ) -> DataFrame:
     """Find, per model and segment, the score cut that reaches the most churners with precision above the goal."""
-    return lowest_precise_threshold(read_pairs(spark, data_dir, as_of), BY_MODEL_AND_SEGMENT, goal_pct)
+    thresholds = score_thresholds(read_pairs(spark, data_dir, as_of), BY_MODEL_AND_SEGMENT)
+    return lowest_precise_threshold(thresholds, goal_pct)

@@ -3,25 +3,26 @@
 What is stored are each guest's totals, from which the features follow for any as-of time, so recency advances
 without a write. A batch adds its new versions to the totals and subtracts the versions they replace. A maximum
 can't be subtracted from, so a guest's history is read again only when a correction withdraws their latest
-check-in, latest stay or largest amount and brings nothing to match it.
+check-in, latest stay or largest amount and brings nothing to match it. Such guests are marked stale, and a run
+repairs them together with its last batch.
 """
 
 from __future__ import annotations
 
 import operator
-from datetime import datetime
-from functools import reduce
+from datetime import date, datetime
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guestkeep.operators.joins import lookup_join, named_by
 from guestkeep.plans.features.rfm import features_from_totals
 from guestkeep.plans.features.totals import GUEST_TOTALS, LARGEST, SUMMED, guest_totals
 from guestkeep.plans.lifecycle.load import open_store
-from guestkeep.plans.lifecycle.refresh import MAX_BATCHES
+from guestkeep.plans.lifecycle.refresh import batch_dates
 from guestkeep.plans.lifecycle.upsert import latest_versions
-from guestkeep.session import collect_at_most, run_together
+from guestkeep.session import run_together
 from guestkeep.settings import REFRESH_TIME
 from guestkeep.sources.keyed import KeyedTable
 from guestkeep.sources.scratch import materialize
@@ -30,7 +31,7 @@ from guestkeep.sources.tables import BOOKING_FEED, BOOKINGS, CUSTOMERS
 
 _MEASURED = ("customer_id", "check_in_date", "check_out_date", "amount_spent", "status")
 
-TOTALS = KeyedTable("rfm_totals", GUEST_TOTALS.columns, ["customer_id"])
+TOTALS = KeyedTable("rfm_totals", {**GUEST_TOTALS.columns, "is_stale": "boolean"}, ["customer_id"])
 # The bookings that batches have added or corrected since the starting table.
 REVISIONS = KeyedTable(
     "rfm_revisions",
@@ -44,9 +45,9 @@ def _current_bookings(starting_rows: DataFrame, revisions: DataFrame) -> DataFra
     return unrevised.unionByName(revisions, allowMissingColumns=True)
 
 
-def _newer_versions(store: Store, batch: DataFrame) -> DataFrame:
+def _newer_versions(store: Store, batch: DataFrame, originals: DataFrame) -> DataFrame:
     """The batch's versions that supersede what is known, each with the one it replaces, if any, as ``old``."""
-    known = _current_bookings(named_by(store.read(BOOKINGS), batch, ["booking_id"]), REVISIONS.read(store, batch))
+    known = _current_bookings(originals, REVISIONS.read(store, keys_of=batch))
     return (
         latest_versions(batch, ["booking_id", *_MEASURED])
         .join(known.select("booking_id", F.struct("message_id", *_MEASURED).alias("old")), "booking_id", "left")
@@ -61,35 +62,47 @@ def _adjusted_totals(store: Store, changes: DataFrame) -> DataFrame:
     touched = changes.select(F.explode(F.array("customer_id", "old.customer_id")).alias("customer_id"))
     stored = TOTALS.read(store, keys_of=touched).withColumn("role", F.lit("stored"))
 
-    def largest(name: str, *roles: str):
+    def largest(name: str, *roles: str) -> Column:
         return F.max(F.when(F.col("role").isin(*roles), F.col(name)))
 
-    def was_withdrawn(name: str):
+    def was_withdrawn(name: str) -> Column:
         gone = largest(name, "withdrawn")
         return (gone >= largest(name, "stored")) & ~(largest(name, "added") >= gone).eqNullSafe(True)
 
     sign = F.when(F.col("role") == "withdrawn", -1).otherwise(1)
     return (
-        reduce(DataFrame.unionByName, [stored, added, withdrawn])
+        stored.unionByName(added.union(withdrawn), allowMissingColumns=True)
         .groupBy("customer_id")
         .agg(
             *[largest(name, "stored", "added").alias(name) for name in LARGEST],
             *[F.sum(sign * F.col(name)).alias(name) for name in SUMMED],
-            reduce(operator.or_, map(was_withdrawn, LARGEST)).eqNullSafe(True).alias("is_stale"),
+            reduce(operator.or_, map(was_withdrawn, LARGEST), F.bool_or("is_stale")).eqNullSafe(True).alias("is_stale"),
         )
     )
 
 
-def apply_batch(store: Store, batch: DataFrame) -> None:
-    """Stage one batch of booking messages. Applying it again changes nothing."""
-    changes = materialize(_newer_versions(store, batch))
-    adjusted, _ = run_together(
-        store.spark, lambda: materialize(_adjusted_totals(store, changes)), lambda: REVISIONS.upsert(store, changes)
+def apply_batch(store: Store, batch: DataFrame, originals: DataFrame) -> None:
+    """Stage one batch of messages, given the starting rows of the bookings it names. A repeat changes nothing."""
+    changes = materialize(_newer_versions(store, batch, originals))
+    run_together(
+        store.spark,
+        partial(TOTALS.upsert, store, _adjusted_totals(store, changes)),
+        partial(REVISIONS.upsert, store, changes),
     )
-    stale = adjusted.where("is_stale").drop(*LARGEST)
-    theirs = lookup_join(store.read(BOOKINGS), stale.select("customer_id"), ["customer_id"], "left_semi", "booking_id")
-    maxima = guest_totals(_current_bookings(theirs, REVISIONS.read(store))).select("customer_id", *LARGEST)
-    TOTALS.upsert(store, adjusted.where("NOT is_stale").unionByName(stale.join(maxima, "customer_id", "left")))
+
+
+def repair_maxima(store: Store) -> None:
+    """Stage the true maxima of the stale guests, from their bookings as they now are."""
+    stale = materialize(TOTALS.read(store).where("is_stale").select("customer_id", *SUMMED))
+    if not stale.isEmpty():
+        guests = stale.select("customer_id")
+        theirs = lookup_join(store.read(BOOKINGS), guests, ["customer_id"], "left_semi", spread_by="booking_id")
+        maxima = guest_totals(_current_bookings(theirs, REVISIONS.read(store))).select("customer_id", *LARGEST)
+        TOTALS.upsert(store, _as_exact(stale.join(maxima, "customer_id", "left")))
+
+
+def _as_exact(totals: DataFrame) -> DataFrame:
+    return totals.withColumn("is_stale", F.lit(False))
 
 
 def rfm_incremental_update(
@@ -97,17 +110,21 @@ def rfm_incremental_update(
 ) -> DataFrame:
     """Merge each weekly booking batch, corrections included, into the stored RFM totals, and return the features.
 
-    The first run starts from the bookings in the data folder. Later runs skip the batches already applied.
+    The first run starts from the bookings in the data folder, whose files must then stay where they are. Later
+    runs skip the batches already applied.
     """
     store = open_store(spark, data_dir, state_dir and f"{state_dir}/rfm_state", BOOKINGS)
     if TOTALS.is_empty(store):
-        TOTALS.upsert(store, guest_totals(store.read(BOOKINGS)))
+        TOTALS.upsert(store, _as_exact(guest_totals(store.read(BOOKINGS))))
         store.publish()
-    feed = BOOKING_FEED.read(spark, data_dir)
     applied = store.notes.setdefault("applied_batches", [])
-    for (day,) in sorted(collect_at_most(feed.select("batch_date").distinct(), MAX_BATCHES, "batch dates")):
-        if str(day) not in applied:
-            apply_batch(store, feed.where(F.col("batch_date") == day))
-            applied.append(str(day))
+    feed = BOOKING_FEED.read(spark, data_dir).where(~F.col("batch_date").isin([*map(date.fromisoformat, applied)]))
+    if pending := batch_dates(feed):
+        originals = materialize(named_by(store.read(BOOKINGS).select("booking_id", *_MEASURED), feed, ["booking_id"]))
+        for day in pending:
+            apply_batch(store, feed.where(F.col("batch_date") == day), originals)
+            if day == pending[-1]:
+                repair_maxima(store)
+            applied.append(day.isoformat())
             store.publish()
     return features_from_totals(CUSTOMERS.read(spark, data_dir), TOTALS.read(store), as_of)

@@ -7,10 +7,10 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guestkeep.functions.dates import days_until
-from guestkeep.functions.ratios import rounded_percent
+from guestkeep.functions.dates import days_until, years_before
+from guestkeep.functions.ratios import percent, rounded_percent
 from guestkeep.functions.stays import is_completed
-from guestkeep.settings import REPORT_TIME
+from guestkeep.settings import HISTORY_YEARS, REPORT_TIME
 from guestkeep.sources.outputs import Outputs
 from guestkeep.sources.tables import BOOKINGS, CUSTOMERS, SEGMENT_RULES
 
@@ -31,6 +31,11 @@ def completed_stays(bookings: DataFrame, until: date | None = None) -> DataFrame
     return stays if until is None else stays.where(F.col("check_in_date") <= until)
 
 
+def history_until(bookings: DataFrame, day: date) -> DataFrame:
+    """The bookings of a fixed number of years up to ``day``, so that totals at two dates can be compared."""
+    return bookings.where((F.col("check_in_date") > years_before(day, HISTORY_YEARS)) & (F.col("check_in_date") <= day))
+
+
 def has_churned(day: date, last_stay: str) -> Column:
     return (days_until(day, last_stay) > F.col("churn_threshold")).cast("int")
 
@@ -57,6 +62,10 @@ def churn_counts() -> list[Column]:
     return [F.count("*").alias("customer_count"), F.count_if(F.col("is_churned") == 1).alias("churned_count")]
 
 
+def with_churn_pct(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("churn_pct", percent("churned_count", "customer_count"))
+
+
 def summarise_churn(labels: DataFrame) -> DataFrame:
     """Customers, churners and churn percentage of each segment and, even without any labels, overall."""
     segments = labels.groupBy("job_category").agg(*churn_counts())

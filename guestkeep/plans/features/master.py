@@ -37,7 +37,13 @@ NUMERIC_FEATURES = {
 
 MASTER = Table(
     "master_dataset",
-    {"is_churned": "int", "customer_id": "bigint", "job_category": "string", **NUMERIC_FEATURES, "value_tier": "string"},
+    {
+        "is_churned": "int",
+        "customer_id": "bigint",
+        "job_category": "string",
+        **NUMERIC_FEATURES,
+        "value_tier": "string",
+    },
     key="customer_id",
 )
 
@@ -101,3 +107,10 @@ def master_dataset(
 def master_value_counts(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Show how often each churn label and each value tier occurs in the training table."""
     return count_values(read_master(spark, data_dir, as_of, "is_churned"))
+
+
+def master_preview(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME, rows: int = PREVIEW_ROWS
+) -> DataFrame:
+    """Show the training table's rows for the ten lowest customer ids, without saving it."""
+    return read_master(spark, data_dir, as_of).orderBy("customer_id").limit(rows)

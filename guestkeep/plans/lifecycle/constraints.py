@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Collection
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +27,8 @@ def value_fault(table: Table, defaulted: Collection[str] = ()) -> Column:
     """Why a row's own values keep it out, or null. The ``defaulted`` columns get filled in, so may be null."""
     missing = [F.col(name).isNull() for name in table.columns if name not in (*table.optional, *defaulted)]
     too_long = [F.length(name) > limit for name, limit in table.max_lengths.items()]
-    never = F.lit(False)
-    return F.when(reduce(operator.or_, missing, never), MISSING_VALUE).when(reduce(operator.or_, too_long, never), TOO_LONG)
+    any_missing, any_too_long = (reduce(operator.or_, tests, F.lit(False)) for tests in (missing, too_long))
+    return F.when(any_missing, MISSING_VALUE).when(any_too_long, TOO_LONG)
 
 
 def with_reasons(rows: DataFrame, table: Table, customers: DataFrame | None = None) -> DataFrame:
@@ -42,7 +42,7 @@ def with_reasons(rows: DataFrame, table: Table, customers: DataFrame | None = No
     if customers is not None:
         strangers = rows.select("customer_id").distinct().join(customers, "customer_id", "left_anti")
         offenders = {UNKNOWN_CUSTOMER: strangers, **offenders}
-    found = run_together(rows.sparkSession, *[lambda keys=keys: materialize(keys) for keys in offenders.values()])
+    found = run_together(rows.sparkSession, *[partial(materialize, keys) for keys in offenders.values()])
     content = F.xxhash64(*table.columns)
     for reason, keys in zip(offenders, found):
         rows = lookup_join(rows, keys.withColumn(reason, F.lit(reason)), keys.columns, "left", spread_by=content)

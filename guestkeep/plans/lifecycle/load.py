@@ -52,6 +52,13 @@ def load_history(store: Store, inputs: Mapping[Table, DataFrame]) -> None:
             store.publish()
 
 
+def report_load(store: Store, inputs: Mapping[Table, DataFrame]) -> DataFrame:
+    counted = {
+        table.name: [inputs[table], store.read(load_quarantine(table)), store.read(table)] for table in GUEST_TABLES
+    }
+    return small_frame(store.spark, [(name, *counts) for name, counts in count_rows(counted).items()], LOAD_REPORT)
+
+
 def historical_load(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, create_only: bool = False
 ) -> DataFrame:
@@ -67,10 +74,21 @@ def historical_load(
     inputs = {table: table.empty(spark) if create_only else table.read_files(spark, data_dir) for table in GUEST_TABLES}
     if not create_only:
         load_history(store, inputs)
-    counted = {
-        table.name: [inputs[table], store.read(load_quarantine(table)), store.read(table)] for table in GUEST_TABLES
-    }
-    return small_frame(spark, [(name, *counts) for name, counts in count_rows(counted).items()], LOAD_REPORT)
+    return report_load(store, inputs)
+
+
+def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the rows that a load would refuse, with the reason, without loading anything."""
+    customers = with_reasons(CUSTOMERS.read(spark, data_dir), CUSTOMERS)
+    children = [
+        partial(with_reasons, table.read(spark, data_dir), table, customers.where("reason IS NULL"))
+        for table in (BOOKINGS, SUPPORT_LOGS)
+    ]
+    verdicts = [
+        rows.select(F.lit(table.name).alias("table_name"), F.col(table.key).cast("string").alias("row_key"), "reason")
+        for table, rows in zip(GUEST_TABLES, [customers, *run_together(spark, *children)])
+    ]
+    return reduce(DataFrame.union, verdicts).where("reason IS NOT NULL")
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from datetime import datetime, time
+from datetime import date, datetime, time
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -28,6 +29,12 @@ RUN_TIME_OF_DAY = time(12)
 MAX_BATCHES = 100_000
 
 
+def batch_dates(*feeds: DataFrame) -> list[date]:
+    """The dates of the batches in the feeds, in order."""
+    dates = reduce(DataFrame.union, [feed.select("batch_date") for feed in feeds]).distinct()
+    return sorted(day for (day,) in collect_at_most(dates, MAX_BATCHES, "batch dates"))
+
+
 def refresh(store: Store, sign_ups: DataFrame, bookings: DataFrame, run_time: datetime, retention_days: int) -> list:
     """Apply and publish one run, and return its ``REFRESH_REPORT`` lines.
 
@@ -86,9 +93,8 @@ def weekly_catch_up(
 ) -> DataFrame:
     """Replay missed weekly refreshes in date order, each with its own batch and cutoff, skipping applied ones."""
     store, sign_ups, bookings = _open(spark, data_dir, store_dir)
-    batch_dates = sign_ups.select("batch_date").union(bookings.select("batch_date")).distinct()
     report = []
-    for (day,) in sorted(collect_at_most(batch_dates, MAX_BATCHES, "batch dates")):
+    for day in batch_dates(sign_ups, bookings):
         batch = [feed.where(F.col("batch_date") == day) for feed in (sign_ups, bookings)]
         lines = refresh(store, *batch, datetime.combine(day, RUN_TIME_OF_DAY), retention_days)
         report += [(day, *line) for line in lines]

@@ -80,7 +80,8 @@ def retention_cleanup(
     store = open_store(spark, data_dir, store_dir, *GUEST_TABLES)
     before = {table: store.read(table) for table in GUEST_TABLES}
     held_back = expire(store, cutoff_for(run_time, retention_days))
-    counts = count_rows({table.name: [rows, store.read(table)] for table, rows in before.items()} | {"held": [held_back]})
+    before_and_after = {table.name: [rows, store.read(table)] for table, rows in before.items()}
+    counts = count_rows({**before_and_after, "held": [held_back]})
     store.publish()
     held = {CUSTOMERS.name: counts.pop("held")[0]}
     lines = [(name, was, was - now, held.get(name, 0), now) for name, (was, now) in counts.items()]
@@ -111,3 +112,11 @@ def customer_purge_list(
             *[F.zeroifnull(name).alias(name) for name in ("expired_bookings", "expired_logs", "surviving_logs")],
         )
     )
+
+
+def superseded_folders(spark: SparkSession, store_dir: str) -> DataFrame:
+    """List the store's folders that hold only expired or rewritten rows.
+
+    No job deletes them, because a running reader may still need them. Removing them completes the retention.
+    """
+    return small_frame(spark, [(folder,) for folder in Store(spark, store_dir).superseded_folders()], "folder string")

@@ -18,7 +18,9 @@ from guestkeep.sources.store import Store, quarter_column
 from guestkeep.sources.tables import BOOKING_FEED, BOOKINGS, Table
 
 # The message that each corrected booking comes from, so that an older one arriving in a later run changes nothing.
-MERGED_MESSAGES = KeyedTable("booking_merged_messages", {"booking_id": "string", "message_id": "bigint"}, ["booking_id"])
+MERGED_MESSAGES = KeyedTable(
+    "booking_merged_messages", {"booking_id": "string", "message_id": "bigint"}, keys=["booking_id"]
+)
 MERGE_QUARANTINE = Table(
     "booking_merge_quarantine", {**BOOKING_FEED.columns, "outcome": "string"}, time_column="batch_date"
 )

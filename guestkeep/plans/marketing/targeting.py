@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from guestkeep.functions.dates import years_before
+from guestkeep.operators.ordering import number_rows
 from guestkeep.plans.evaluation.ranking import TOP_PCT, riskiest
 from guestkeep.plans.evaluation.scores import BY_MODEL, current_scores
 from guestkeep.plans.features.master import read_master
+from guestkeep.plans.training.forecasting import boosted_churn_forecast, forecast_active_guests
 from guestkeep.settings import REPORT_TIME
 from guestkeep.sources.outputs import Outputs
 from guestkeep.sources.tables import OUTSIDE_SCORES
@@ -17,14 +20,21 @@ from guestkeep.sources.tables import OUTSIDE_SCORES
 OFFER_FOR_SEGMENT = {"business_traveler": "upgrade", "vacation_traveler": "discount"}
 
 
+def _suggested_offer() -> Column:
+    offers = [F.when(F.col("job_category") == segment, offer) for segment, offer in OFFER_FOR_SEGMENT.items()]
+    return F.coalesce(*offers).alias("suggested_offer")
+
+
+def _week_folder(as_of: datetime) -> str:
+    return f"week_start={as_of.date() - timedelta(days=as_of.weekday())}"
+
+
 def choose_targets(master: DataFrame, scores: DataFrame, top_pct: float = TOP_PCT) -> DataFrame:
     """Each model's riskiest guests, with what marketing needs to tailor the offer."""
     profile = ["job_category", "value_tier", "monetary_total_spent"]
     scored = current_scores(scores).join(master.select("customer_id", *profile), "customer_id")
-    offers = [F.when(F.col("job_category") == segment, offer) for segment, offer in OFFER_FOR_SEGMENT.items()]
-    return riskiest(scored, BY_MODEL, top_pct).select(
-        "model_name", "customer_id", "risk_rank", "score", *profile, F.coalesce(*offers).alias("suggested_offer")
-    )
+    ranked = riskiest(scored, BY_MODEL, top_pct)
+    return ranked.select("model_name", "customer_id", "risk_rank", "score", *profile, _suggested_offer())
 
 
 def weekly_target_list(
@@ -42,6 +52,31 @@ def weekly_target_list(
     targets = choose_targets(master, OUTSIDE_SCORES.read(spark, data_dir), top_pct)
     # Folder names are copies, since a name such as the empty one doesn't survive being a folder.
     folders = {"model": F.col("model_name"), "segment": F.col("job_category")}
-    monday = as_of.date() - timedelta(days=as_of.weekday())
-    name = f"target_list/week_start={monday}"
+    name = f"target_list/{_week_folder(as_of)}"
     return Outputs(spark, output_dir).save_parquet(name, targets.withColumns(folders), list(folders)).drop(*folders)
+
+
+def forecast_target_list(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
+    as_of: datetime = REPORT_TIME,
+    top_pct: float = TOP_PCT,
+) -> DataFrame:
+    """Deliver the 20% of still active guests whom the boosted forecast most expects to churn, with their persona.
+
+    These guests can still be kept. Without a model folder, a model is first trained on the same day a year earlier,
+    because who comes back within 90 days depends on the season.
+    """
+    if model_dir is None:
+        model_dir = Outputs(spark).folder
+        boosted_churn_forecast(spark, data_dir, model_dir, years_before(as_of.date(), 1))
+    shown = ["churn_probability", "persona", "job_category", "total_spent"]
+    days_left = (F.col("churn_threshold") - F.col("days_since_last_booking")).alias("days_left")
+    active = forecast_active_guests(spark, data_dir, model_dir, as_of.date())
+    forecasts = active.select("customer_id", *shown, days_left)
+    ranked, size = number_rows(forecasts, [F.desc("churn_probability"), "customer_id"], "risk_rank")
+    targets = ranked.where((F.col("risk_rank") - 1) * 100 < size * top_pct)
+    targets = targets.select("customer_id", "risk_rank", *shown, "days_left", _suggested_offer())
+    return Outputs(spark, output_dir).save_parquet(f"forecast_target_list/{_week_folder(as_of)}", targets)

@@ -9,14 +9,13 @@ from functools import partial
 from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from guestkeep.functions.dates import years_before
 from guestkeep.operators.prototypes import Clustering
-from guestkeep.plans.features.labels import read_guests
+from guestkeep.plans.features.labels import history_until, read_guests
 from guestkeep.plans.personas.grouping import PERSONA_COUNT, fit_personas, guest_traits
 from guestkeep.session import run_together, small_frame
-from guestkeep.settings import HISTORY_YEARS, REPORT_DATE, SEED
+from guestkeep.settings import REPORT_DATE, SEED
 from guestkeep.sources.tables import BOOKINGS
 
 MAX_MATCHED_PERSONAS = 8
@@ -53,7 +52,8 @@ def compare_personas(
         new_traits.sparkSession, placed_twice.collect, old_traits.groupBy(old.cluster()).count().collect
     )
     both, old_sizes = Counter({(was, now): count for was, now, count in pairs}), Counter(dict(earlier))
-    matching = max(permutations(range(len(new.centres))), key=lambda match: sum(map(both.__getitem__, enumerate(match))))
+    matchings = permutations(range(len(new.centres)))
+    matching = max(matchings, key=lambda match: sum(both[pair] for pair in enumerate(match)))
 
     lines = []
     for was, now in enumerate(matching):
@@ -91,8 +91,7 @@ def persona_drift(
     guests, bookings = read_guests(spark, data_dir), BOOKINGS.read(spark, data_dir)
 
     def fit_at(day: date) -> tuple[DataFrame, Clustering]:
-        in_history = (F.col("check_in_date") > years_before(day, HISTORY_YEARS)) & (F.col("check_in_date") <= day)
-        traits = guest_traits(guests, bookings.where(in_history))
+        traits = guest_traits(guests, history_until(bookings, day))
         return traits, fit_personas(traits, [count], seed)[count]
 
     old, new = run_together(spark, partial(fit_at, since or years_before(until, 1)), partial(fit_at, until))

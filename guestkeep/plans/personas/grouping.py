@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guestkeep.functions.stays import is_completed
@@ -33,10 +33,11 @@ def guest_traits(guests: DataFrame, bookings: DataFrame) -> DataFrame:
         .groupBy("customer_id", "trait", "value")
         .count()
     )
-    most_used = F.struct(-F.col("count"), "value")
-    favourites = uses.groupBy("customer_id").agg(
-        *[F.min(F.when(F.col("trait") == column, most_used))["value"].alias(name) for name, column in FAVOURITES.items()]
-    )
+
+    def most_used(column: str) -> Column:
+        return F.min(F.when(F.col("trait") == column, F.struct(-F.col("count"), "value")))["value"]
+
+    favourites = uses.groupBy("customer_id").agg(*[most_used(of).alias(name) for name, of in FAVOURITES.items()])
     totals = guest_totals(bookings).join(guests, "customer_id", "left_semi")
     habits = totals.withColumns({**stay_features(), "log_stays": F.log1p("completed_count")})
     return materialize(habits.select("customer_id", *NUMERIC_TRAITS).join(favourites, "customer_id"))
@@ -46,6 +47,10 @@ def fit_personas(traits: DataFrame, counts: Sequence[int], seed: int) -> dict[in
     return fit_prototypes(traits, NUMERIC_TRAITS, list(FAVOURITES), "customer_id", counts, seed)
 
 
+def persona_of(traits: DataFrame, personas: Clustering) -> DataFrame:
+    return traits.select("customer_id", personas.cluster().alias("persona"))
+
+
 def profile_personas(traits: DataFrame, personas: Clustering) -> DataFrame:
     """Each persona's size and prototype, in the traits' own units."""
     habits = traits.groupBy(personas.cluster().alias("persona")).agg(

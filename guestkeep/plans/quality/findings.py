@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from guestkeep.operators.joins import lookup_join, named_by
 from guestkeep.plans.quality.rules import ColumnRule, booking_rules, customer_rules, schema_stage
+from guestkeep.plans.quality.scorecard import BOOKING_CONTENT
 from guestkeep.settings import DEFAULT_LIMITS, QualityLimits
+from guestkeep.sources.scratch import materialize
 from guestkeep.sources.tables import BOOKINGS, CUSTOMERS, FEED_OF, SUPPORT_LOGS, Table
 
 
@@ -57,7 +59,8 @@ def colliding_keys(stored: DataFrame, feed: DataFrame, table: Table) -> DataFram
 def orphans(rows: DataFrame, table: Table, customers: DataFrame) -> DataFrame:
     """The bookings or logs whose customer isn't among ``customers``."""
     unowned = lookup_join(rows, customers.select("customer_id"), ["customer_id"], "left_anti", spread_by=table.key)
-    return unowned.select(*_row_identity(table), "customer_id", F.col(table.time_column).cast("date").alias("event_date"))
+    event_date = F.col(table.time_column).cast("date").alias("event_date")
+    return unowned.select(*_row_identity(table), "customer_id", event_date)
 
 
 def failure_cases(spark: SparkSession, data_dir: str, limits: QualityLimits = DEFAULT_LIMITS) -> DataFrame:
@@ -69,7 +72,8 @@ def failure_cases(spark: SparkSession, data_dir: str, limits: QualityLimits = DE
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find keys that would collide on insertion. More than one version means a conflict, not a mere redelivery."""
     collisions = [
-        colliding_keys(table.read(spark, data_dir), feed.read(spark, data_dir), table) for table, feed in FEED_OF.items()
+        colliding_keys(table.read(spark, data_dir), feed.read(spark, data_dir), table)
+        for table, feed in FEED_OF.items()
     ]
     return reduce(DataFrame.unionByName, collisions)
 
@@ -79,3 +83,17 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = CUSTOMERS.read(spark, data_dir)
     bookings, logs = (orphans(table.read(spark, data_dir), table, customers) for table in (BOOKINGS, SUPPORT_LOGS))
     return bookings.unionByName(logs)
+
+
+def double_entered_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the bookings that repeat another in all but the id, and so inflate their guest's frequency and spend.
+
+    Of each set of entries the one with the lowest id is taken to be the real one and is not listed.
+    """
+    entries = BOOKINGS.read(spark, data_dir).select("booking_id", F.struct(*BOOKING_CONTENT).alias("content"))
+    sets = entries.groupBy("content").agg(
+        F.min("booking_id").alias("kept_booking_id"), F.count("*").alias("entry_count")
+    )
+    repeats = lookup_join(entries, materialize(sets.where("entry_count > 1")), ["content"], "inner", "booking_id")
+    shown = [f"content.{name}" for name in ("customer_id", "check_in_date", "amount_spent", "status")]
+    return repeats.where("booking_id <> kept_booking_id").select("booking_id", "kept_booking_id", "entry_count", *shown)

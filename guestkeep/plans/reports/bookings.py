@@ -63,7 +63,8 @@ def approx_spend_quantiles(
             F.percentile_approx("amount_spent", list(SPEND_QUANTILES.values()), accuracy).alias("quantiles"),
         )
     )
-    return sketched.withColumns({name: F.col("quantiles")[n] for n, name in enumerate(SPEND_QUANTILES)}).drop("quantiles")
+    estimates = {name: F.col("quantiles")[place] for place, name in enumerate(SPEND_QUANTILES)}
+    return sketched.withColumns(estimates).drop("quantiles")
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str, sketch_bits: int = 14) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from guestkeep.functions.dates import SEASONS, season_number, season_of
 from guestkeep.functions.money import from_cents, to_cents
-from guestkeep.functions.ratios import percent
 from guestkeep.plans.features.labels import (
     churn_counts,
     completed_stays,
@@ -17,6 +16,7 @@ from guestkeep.plans.features.labels import (
     read_guests,
     read_labels,
     summarise_churn,
+    with_churn_pct,
 )
 from guestkeep.plans.features.master import read_master
 from guestkeep.plans.features.support import logs_until
@@ -32,10 +32,6 @@ SEASONAL_MIN_SPAN_DAYS = 300
 SEASONAL_MIN_PCT = 80
 
 
-def _with_churn_pct(counts: DataFrame) -> DataFrame:
-    return counts.withColumn("churn_pct", percent("churned_count", "customer_count"))
-
-
 def churn_by_segment(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Report how many guests have churned, overall and in each segment."""
     return summarise_churn(read_labels(spark, data_dir, as_of))
@@ -55,7 +51,7 @@ def churn_by_segment_and_tier(spark: SparkSession, data_dir: str, as_of: datetim
         .groupBy("job_category", "value_tier")
         .agg(*churn_counts(), *[column.alias(name) for name, column in spend.items()])
     )
-    return _with_churn_pct(groups).select(
+    return with_churn_pct(groups).select(
         "job_category", "value_tier", "customer_count", "churned_count", "churn_pct", *spend
     )
 
@@ -65,7 +61,7 @@ def churn_by_support_contact(spark: SparkSession, data_dir: str, as_of: datetime
     contacts = logs_until(SUPPORT_LOGS.read(spark, data_dir), as_of).groupBy("customer_id").count()
     contact_count = F.least(F.zeroifnull("count"), F.lit(MANY_CONTACTS)).cast("int").alias("contact_count")
     labels = read_labels(spark, data_dir, as_of).join(contacts, "customer_id", "left")
-    return _with_churn_pct(labels.groupBy("job_category", contact_count).agg(*churn_counts()))
+    return with_churn_pct(labels.groupBy("job_category", contact_count).agg(*churn_counts()))
 
 
 def churn_threshold_sweep(
@@ -75,9 +71,8 @@ def churn_threshold_sweep(
 
     Guests are first counted by their days of absence, and the thresholds are applied to those counts.
     """
-    absences = (
-        read_labels(spark, data_dir, as_of).groupBy("job_category", "churn_threshold", "days_since_last_booking").count()
-    )
+    labels = read_labels(spark, data_dir, as_of)
+    absences = labels.groupBy("job_category", "churn_threshold", "days_since_last_booking").count()
     candidates = F.array_union(F.lit(list(thresholds)), F.array("churn_threshold"))
     beyond = F.col("days_since_last_booking") > F.col("threshold_days")
     counts = (
@@ -89,7 +84,7 @@ def churn_threshold_sweep(
             F.sum(F.when(beyond, F.col("count")).otherwise(0)).alias("churned_count"),
         )
     )
-    return _with_churn_pct(counts)
+    return with_churn_pct(counts)
 
 
 def seasonal_guests(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:

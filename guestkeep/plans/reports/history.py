@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from guestkeep.functions.dates import days_until, month_number, month_start, quarter_number, years_before
@@ -26,12 +26,13 @@ def absences(guests: DataFrame, bookings: DataFrame, until: date) -> DataFrame:
     return (
         stay_days.distinct()
         .withColumn("return_date", F.lead("last_stay_date").over(_per_guest("last_stay_date")))
+        .withColumn("is_first_stay", F.row_number().over(_per_guest("last_stay_date")) == 1)
         .withColumn("days_away", F.datediff(F.coalesce("return_date", F.lit(until)), "last_stay_date"))
         .join(guests, "customer_id")
     )
 
 
-def _per_guest(order: str):
+def _per_guest(order: str) -> WindowSpec:
     return Window.partitionBy("customer_id").orderBy(order)
 
 

@@ -17,7 +17,15 @@ from guestkeep.settings import HISTORY_YEARS, REPORT_DATE, REPORT_TIME, SEED
 from guestkeep.sources.outputs import Outputs
 from guestkeep.sources.scratch import materialize
 from guestkeep.sources.store import Store
-from guestkeep.sources.tables import BOOKING_FEED, BOOKINGS, CUSTOMER_FEED, CUSTOMERS, SEGMENT_RULES, SUPPORT_LOGS, Table
+from guestkeep.sources.tables import (
+    BOOKING_FEED,
+    BOOKINGS,
+    CUSTOMER_FEED,
+    CUSTOMERS,
+    SEGMENT_RULES,
+    SUPPORT_LOGS,
+    Table,
+)
 
 MAX_SEGMENTS = 10_000
 NOTED_SHARE = 0.3
@@ -42,7 +50,7 @@ def _fan_out(parents: DataFrame, children: Column) -> DataFrame:
 
 def make_customers(segment_rules: DataFrame, first_id: int, count: int, until: date, seed: int) -> DataFrame:
     """``count`` customers with consecutive ids, spread evenly over the segments."""
-    segments = sorted(name for (name,) in collect_at_most(segment_rules.select("job_category"), MAX_SEGMENTS, "segments"))
+    segments = sorted(rule.job_category for rule in collect_at_most(segment_rules, MAX_SEGMENTS, "segments"))
     if not segments:
         raise ValueError("Stand-in customers need at least one segment")
     ids = segment_rules.sparkSession.range(first_id, first_id + count).toDF("customer_id")
@@ -87,7 +95,8 @@ def synth_support_logs(
     per_customer = Draws(seed, "customer_id")
     chosen = CUSTOMERS.read(spark, data_dir).where(per_customer.uniform("has notes") < NOTED_SHARE)
     slots = _fan_out(chosen, per_customer.integer("note count", 1, MAX_NOTES))
-    return _save(slots.withColumns(note_columns(Draws(seed, "customer_id", "child_no"), until)), SUPPORT_LOGS, output_dir)
+    notes = slots.withColumns(note_columns(Draws(seed, "customer_id", "child_no"), until))
+    return _save(notes, SUPPORT_LOGS, output_dir)
 
 
 def _as_messages(rows: DataFrame, number: Column, day: date) -> DataFrame:

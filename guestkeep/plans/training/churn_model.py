@@ -16,7 +16,7 @@ from guestkeep.operators.logistic import LogisticModel, balanced_weights, fit_lo
 from guestkeep.operators.oversampling import DEFAULT_OVERSAMPLING, Oversampling
 from guestkeep.operators.splits import DEFAULT_RATIOS, TEST, TRAIN, VAL, SplitRatios, class_sizes
 from guestkeep.plans.evaluation.classification import matrix_rows, predicted_class, report_rows, tally
-from guestkeep.plans.evaluation.ranking import area_under_roc, precision_recall_points, roc_points
+from guestkeep.plans.evaluation.ranking import area_under_roc, precision_recall_points, roc_points, score_thresholds
 from guestkeep.plans.features.labels import read_guests
 from guestkeep.plans.features.master import build_master, master_dataset, read_master
 from guestkeep.plans.lifecycle.upsert import with_corrections
@@ -46,6 +46,7 @@ METRICS_REPORT = (
     "precision_score double, recall_score double, f1_score double, roc_auc double"
 )
 BY_SPLIT = ("split",)
+PREDICTION = ("churn_probability", "predicted")
 
 
 def with_scores(rows: DataFrame, model: LogisticModel) -> DataFrame:
@@ -62,20 +63,17 @@ def save_model(outputs: Outputs, model: LogisticModel, codes: CategoryCodes) ->
 def save_evaluation(outputs: Outputs, scored: DataFrame, splits: Sequence[str]) -> None:
     """Save the named splits' headline metrics, per-class figures, confusion matrix and both curves."""
     pairs = scored.where(F.col("split").isin(*splits)).withColumnRenamed("churn_probability", "score")
-    tallies = tally(pairs, BY_SPLIT)
-
-    def metrics() -> DataFrame:
-        names = small_frame(outputs.spark, [(split,) for split in splits], "split string")
-        areas = area_under_roc(pairs, BY_SPLIT).select("split", "roc_auc")
-        return names.join(tallies, "split", "left").fillna(0).join(areas, "split", "left")
-
+    tallies, thresholds = tally(pairs, BY_SPLIT), score_thresholds(pairs, BY_SPLIT)
+    names = small_frame(outputs.spark, [(split,) for split in splits], "split string")
+    areas = area_under_roc(thresholds).select("split", "roc_auc")
     run_together(
         outputs.spark,
-        lambda: outputs.save_reports(model_metrics=metrics()),
-        lambda: outputs.save_reports(roc_curve=roc_points(pairs, BY_SPLIT)),
-        lambda: outputs.save_reports(precision_recall_curve=precision_recall_points(pairs, BY_SPLIT)),
+        lambda: outputs.save_reports(roc_curve=roc_points(thresholds)),
         lambda: outputs.save_reports(
-            confusion_matrix=matrix_rows(tallies, BY_SPLIT), classification_report=report_rows(tallies, BY_SPLIT)
+            model_metrics=names.join(tallies, "split", "left").fillna(0).join(areas, "split", "left"),
+            confusion_matrix=matrix_rows(tallies, BY_SPLIT),
+            classification_report=report_rows(tallies, BY_SPLIT),
+            precision_recall_curve=precision_recall_points(thresholds),
         ),
     )
 
@@ -93,7 +91,7 @@ def train_on_prepared(
     model = fit_logistic(training, features, LABEL, balanced_weights(class_sizes(training, LABEL)))
     save_model(outputs, model, CategoryCodes.load(spark, f"{input_dir}/{ENCODERS_FILE}"))
     scored = with_scores(prepared.where("NOT is_synthetic"), LogisticModel.load(spark, outputs.path(MODEL_FILE)))
-    scored = outputs.save_parquet("scored", scored.select("customer_id", LABEL, "split", "churn_probability", "predicted"))
+    scored = outputs.save_parquet("scored", scored.select("customer_id", LABEL, "split", *PREDICTION))
     save_evaluation(outputs, scored, evaluate_on)
     return scored
 
@@ -156,6 +154,14 @@ def logistic_fit(
     return small_frame(spark, terms, "term string, coefficient double")
 
 
+def load_or_fit(spark: SparkSession, data_dir: str, model_dir: str | None) -> tuple[LogisticModel, CategoryCodes]:
+    """The model and codes saved in a folder. Without a folder, they are first fitted and saved in a new one."""
+    saved = Outputs(spark, model_dir)
+    if model_dir is None:
+        logistic_fit(spark, data_dir, saved.folder)
+    return LogisticModel.load(spark, saved.path(MODEL_FILE)), CategoryCodes.load(spark, saved.path(ENCODERS_FILE))
+
+
 def weekly_churn_scoring(
     spark: SparkSession,
     data_dir: str,
@@ -168,12 +174,8 @@ def weekly_churn_scoring(
     Without a model folder, a model is first fitted on the uncorrected data. The scores are saved under their
     date, and a rerun replaces that date's only.
     """
-    if model_dir is None:
-        model_dir = Outputs(spark).folder
-        logistic_fit(spark, data_dir, model_dir)
-    model = LogisticModel.load(spark, f"{model_dir}/{MODEL_FILE}")
-    codes = CategoryCodes.load(spark, f"{model_dir}/{ENCODERS_FILE}")
+    model, codes = load_or_fit(spark, data_dir, model_dir)
     bookings = with_corrections(BOOKINGS.read(spark, data_dir), BOOKING_FEED.read(spark, data_dir))
     scored = with_scores(with_features(build_master(read_guests(spark, data_dir), bookings, as_of), codes), model)
-    scores = scored.select("customer_id", "job_category", "value_tier", "recency_days", "churn_probability", "predicted")
+    scores = scored.select("customer_id", "job_category", "value_tier", "recency_days", *PREDICTION)
     return Outputs(spark, output_dir).save_parquet(f"churn_scores/as_of_date={as_of.date()}", scores)

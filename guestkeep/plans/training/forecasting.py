@@ -6,16 +6,17 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from guestkeep.operators.prototypes import Clustering
 from guestkeep.operators.splits import DEFAULT_RATIOS, TRAIN, VAL, split_by_class
-from guestkeep.plans.evaluation.ranking import area_under_roc, top_precision
+from guestkeep.plans.evaluation.ranking import area_under_roc, score_thresholds, top_precision
 from guestkeep.plans.features.forecast import CUTOFF, HORIZON_DAYS, read_forecast_rows
-from guestkeep.plans.personas.grouping import PERSONA_COUNT, PERSONAS_FILE, fit_personas, guest_traits
+from guestkeep.plans.personas.grouping import PERSONA_COUNT, PERSONAS_FILE, fit_personas, guest_traits, persona_of
 from guestkeep.session import run_together
 from guestkeep.settings import SEED
 from guestkeep.sources.outputs import Outputs
@@ -34,6 +35,8 @@ INPUTS = {
     "days_left": "churn_threshold - days_since_last_booking",
     "stays": "asinh(completed_count)",
     "recent_stays": "asinh(completed_last_year)",
+    "recent_share": "completed_last_year / completed_count",
+    "stays_missed": "asinh(days_since_last_booking * completed_last_year / 365)",
     "lost": "asinh(lost_count)",
     "spent": "asinh(total_spent)",
     "nights": "asinh(total_nights)",
@@ -45,13 +48,19 @@ def split_forecast_rows(spark: SparkSession, data_dir: str, cutoff: date, horizo
     return split_by_class(rows, LABEL, "customer_id", DEFAULT_RATIOS, seed)
 
 
+def _traits_at(spark: SparkSession, data_dir: str, guests: DataFrame, day: date) -> DataFrame:
+    return guest_traits(guests, BOOKINGS.read(spark, data_dir).where(F.col("check_in_date") <= day))
+
+
 def _input_stages(horizon_days: int, output: str, **more: str) -> list:
     """Stages that turn a forecast row into a vector. A segment unseen in training sets none of the segment flags."""
     inputs = {**INPUTS, "can_churn": f"int(days_since_last_booking + {horizon_days} > churn_threshold)", **more}
     derived = ", ".join(f"{expression} AS input_{name}" for name, expression in inputs.items())
     return [
         SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__"),
-        StringIndexer(inputCol="job_category", outputCol="segment", stringOrderType="alphabetAsc", handleInvalid="keep"),
+        StringIndexer(
+            inputCol="job_category", outputCol="segment", stringOrderType="alphabetAsc", handleInvalid="keep"
+        ),
         OneHotEncoder(inputCol="segment", outputCol="input_segment"),
         VectorAssembler(inputCols=[f"input_{name}" for name in (*inputs, "segment")], outputCol=output),
     ]
@@ -82,10 +91,11 @@ def _deliver(outputs: Outputs, model: PipelineModel, rows: DataFrame, *context:
     def forecast() -> DataFrame:
         scored = with_probability(model, rows).select("customer_id", LABEL, "split", *context, "churn_probability")
         scored = outputs.save_parquet("forecasts", scored)
-        pairs = scored.where(F.col("split") == VAL).withColumnsRenamed({"churn_probability": "score", LABEL: "is_churned"})
+        validation = scored.where(F.col("split") == VAL)
+        pairs = validation.withColumnsRenamed({"churn_probability": "score", LABEL: "is_churned"})
         run_together(
             outputs.spark,
-            lambda: outputs.save_reports(forecast_roc_auc=area_under_roc(pairs, ["split"])),
+            lambda: outputs.save_reports(forecast_roc_auc=area_under_roc(score_thresholds(pairs, ["split"]))),
             lambda: outputs.save_reports(forecast_precision_at_top=top_precision(pairs, ["split"])),
         )
         return scored
@@ -106,11 +116,10 @@ def boosted_churn_forecast(
     """Predict churn within 90 days with gradient-boosted trees that know each guest's persona; save both models."""
     outputs = Outputs(spark, model_dir)
     rows = split_forecast_rows(spark, data_dir, cutoff, horizon_days, seed)
-    known = BOOKINGS.read(spark, data_dir).where(F.col("check_in_date") <= cutoff)
-    traits = guest_traits(rows, known)
+    traits = _traits_at(spark, data_dir, rows, cutoff)
     personas = fit_personas(traits, [PERSONA_COUNT], seed)[PERSONA_COUNT]
     personas.save(spark, outputs.path(PERSONAS_FILE))
-    rows = materialize(rows.join(traits.select("customer_id", personas.cluster().alias("persona")), "customer_id"))
+    rows = materialize(rows.join(persona_of(traits, personas), "customer_id"))
     model = fit_boosted(rows.where(F.col("split") == TRAIN), horizon_days, trees, depth, seed)
     return _deliver(outputs, model, rows, "persona")
 
@@ -129,3 +138,28 @@ def neural_churn_forecast(
     rows = split_forecast_rows(spark, data_dir, cutoff, horizon_days, seed)
     model = fit_network(rows.where(F.col("split") == TRAIN), horizon_days, hidden, steps, seed)
     return _deliver(Outputs(spark, model_dir), model, rows)
+
+
+def logistic_churn_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    cutoff: date = CUTOFF,
+    horizon_days: int = HORIZON_DAYS,
+    seed: int = SEED,
+) -> DataFrame:
+    """Predict churn within 90 days with a logistic regression, the baseline that the other forecasts must beat."""
+    rows = split_forecast_rows(spark, data_dir, cutoff, horizon_days, seed)
+    regression = LogisticRegression(labelCol=LABEL, family="binomial", regParam=0.001, maxIter=40)
+    stages = [*_input_stages(horizon_days, "features"), regression]
+    return _deliver(Outputs(spark, model_dir), Pipeline(stages=stages).fit(rows.where(F.col("split") == TRAIN)), rows)
+
+
+def forecast_active_guests(spark: SparkSession, data_dir: str, model_dir: str, day: date) -> DataFrame:
+    """The forecast rows of the guests who are active on ``day``, with a saved boosted model's persona and forecast."""
+    personas = Clustering.load(spark, f"{model_dir}/{PERSONAS_FILE}")
+    rows = materialize(read_forecast_rows(spark, data_dir, day, horizon_days=0).drop(LABEL))
+    traits, model = run_together(
+        spark, lambda: _traits_at(spark, data_dir, rows, day), lambda: PipelineModel.load(f"{model_dir}/{MODEL_FOLDER}")
+    )
+    return with_probability(model, rows.join(persona_of(traits, personas), "customer_id"))

@@ -88,7 +88,7 @@ def prepare_saved_splits(
     oversampling: Oversampling = DEFAULT_OVERSAMPLING,
     seed: int = SEED,
 ) -> DataFrame:
-    """Encode the splits saved in a folder and oversample train; save the result, one folder per split, and the codes."""
+    """Encode the splits saved in a folder and oversample train; save the codes and one folder of rows per split."""
     outputs, is_training = Outputs(spark, output_dir or input_dir), F.col("split") == TRAIN
     rows, codes, sizes = learn_features(materialize(read_splits(spark, input_dir)), is_training)
     synthetic = synthetic_rows(rows.where(is_training), FEATURES, LABEL, "customer_id", sizes, oversampling, seed)
@@ -147,12 +147,12 @@ def minority_neighbours(
     data_dir: str,
     as_of: datetime = REPORT_TIME,
     neighbours: int = DEFAULT_OVERSAMPLING.neighbours,
-    slack: float = 0.0,
+    exact_share: float = 1.0,
 ) -> DataFrame:
     """Find each minority-class customer's five exact nearest neighbours in feature space."""
     rows, _, sizes = learn_features(read_master(spark, data_dir, as_of), F.lit(True))
     points = minority_points(rows, FEATURES, LABEL, "customer_id", sizes)
-    return nearest_neighbours(points, neighbours, slack).withColumnRenamed("id", "customer_id")
+    return nearest_neighbours(points, neighbours, exact_share).withColumnRenamed("id", "customer_id")
 
 
 def approx_minority_neighbours(
@@ -160,10 +160,10 @@ def approx_minority_neighbours(
     data_dir: str,
     as_of: datetime = REPORT_TIME,
     neighbours: int = DEFAULT_OVERSAMPLING.neighbours,
-    slack: float = 1.5,
+    exact_share: float = 0.9,
 ) -> DataFrame:
-    """Find near neighbours with far less shuffling: each is within ``1 + slack`` times the true one's distance."""
-    return minority_neighbours(spark, data_dir, as_of, neighbours, slack)
+    """Find near neighbours with less shuffling, by stopping as soon as 90% of them are proven to be true ones."""
+    return minority_neighbours(spark, data_dir, as_of, neighbours, exact_share)
 
 
 def smote_oversample(
@@ -178,5 +178,6 @@ def smote_oversample(
     rows, _, sizes = learn_features(read_master(spark, data_dir, as_of), F.lit(True))
     synthetic = synthetic_rows(rows, FEATURES, LABEL, "customer_id", sizes, oversampling, seed)
     both = rows.select("customer_id", LABEL, *FEATURES).unionByName(synthetic, allowMissingColumns=True)
-    saved = Outputs(spark, output_dir).save_parquet("oversampled", both.withColumn("is_synthetic", F.isnull("customer_id")))
+    flagged = both.withColumn("is_synthetic", F.isnull("customer_id"))
+    saved = Outputs(spark, output_dir).save_parquet("oversampled", flagged)
     return saved.where("is_synthetic").select(synthetic.columns)

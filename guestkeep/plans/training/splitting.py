@@ -18,7 +18,7 @@ from guestkeep.operators.splits import (
     split_by_class,
     split_in_order,
 )
-from guestkeep.plans.features.labels import churn_counts, read_guests
+from guestkeep.plans.features.labels import churn_counts, read_guests, with_churn_pct
 from guestkeep.plans.features.master import MASTER, read_master, untiered_master
 from guestkeep.session import run_together, small_frame
 from guestkeep.settings import REPORT_TIME, SEED
@@ -35,7 +35,7 @@ def split_by_time(master: DataFrame, ratios: SplitRatios) -> DataFrame:
 
 def save_splits(outputs: Outputs, rows: DataFrame) -> None:
     """Save one CSV dataset of master columns per split, and a report of their sizes and churn rates."""
-    sizes = rows.groupBy("split").agg(*churn_counts()).withColumn("churn_pct", percent("churned_count", "customer_count"))
+    sizes = with_churn_pct(rows.groupBy("split").agg(*churn_counts()))
     datasets = {f"splits/{split}": MASTER.conform(rows.where(F.col("split") == split)) for split in SPLITS}
     saves = [partial(outputs.save_csv, name, dataset) for name, dataset in datasets.items()]
     run_together(outputs.spark, *saves, partial(outputs.save_reports, split_sizes=sizes))
@@ -108,9 +108,10 @@ def split_profile(
         return F.struct(F.lit("time_aware"), F.lit(split), *figures)
 
     # The quotas fix a stratified split's counts, so it needn't be drawn.
+    quotas = class_quotas(sizes, ratios)
     by_quota = small_frame(
         spark,
-        [("stratified", split, sum(quota), quota[1], None, None) for split, quota in class_quotas(sizes, ratios).items()],
+        [("stratified", split, sum(quota), quota[1], None, None) for split, quota in quotas.items()],
         "strategy string, split string, customer_count bigint, churned_count bigint, min_recency double, "
         "max_recency double",
     )

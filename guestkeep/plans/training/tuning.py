@@ -15,8 +15,8 @@ from guestkeep.operators.encoding import CategoryCodes
 from guestkeep.operators.logistic import LogisticModel, balanced_weights, fit_logistic
 from guestkeep.operators.splits import TEST, TRAIN, VAL, class_sizes
 from guestkeep.plans.evaluation.classification import SCORES, tally
-from guestkeep.plans.evaluation.ranking import area_under_roc
-from guestkeep.plans.training.churn_model import save_model
+from guestkeep.plans.evaluation.ranking import area_under_roc, score_thresholds
+from guestkeep.plans.training.churn_model import BY_SPLIT, save_model
 from guestkeep.plans.training.preparation import ENCODERS_FILE, FEATURES, LABEL, preprocess_splits
 from guestkeep.session import run_together, small_frame
 from guestkeep.settings import REPORT_TIME, SEED
@@ -25,6 +25,12 @@ from guestkeep.sources.outputs import Outputs
 # Each setting is searched on a logarithmic scale, from its default of 1 divided by this to 1 times this.
 SETTING_REACH = {"penalty": 1000.0, "churned_weight_factor": 4.0}
 
+TEST_METRICS = (*SCORES, "roc_auc")
+TUNING_REPORT = (
+    "trial_no int, penalty double, churned_weight_factor double, val_log_loss double, is_best boolean, "
+    "test_precision_score double, test_recall_score double, test_f1_score double, test_roc_auc double"
+)
+
 
 class Trial(NamedTuple):
     settings: list[float]
@@ -38,11 +44,11 @@ def search_settings(prepared: DataFrame, waves: int, trials_per_wave: int, seed:
     The trials of a wave run side by side, each starting from the best model so far, and their losses steer the next.
     """
     training, validation = (prepared.where(F.col("split") == split) for split in (TRAIN, VAL))
-    weights = balanced_weights(class_sizes(training, LABEL))
+    sizes = class_sizes(training, LABEL)
 
     def run_trial(point: np.ndarray, start: LogisticModel | None) -> Trial:
         penalty, factor = settings = (np.array(list(SETTING_REACH.values())) ** (2 * point - 1)).tolist()
-        model = fit_logistic(training, FEATURES, LABEL, (weights[0], weights[1] and weights[1] * factor), penalty, start)
+        model = fit_logistic(training, FEATURES, LABEL, balanced_weights(sizes, factor), penalty, start)
         loss = validation.agg(F.avg(model.log_loss(LABEL))).collect()[0][0]
         if loss is None:
             raise ValueError("Tuning needs a validation set")
@@ -82,13 +88,11 @@ def tune_churn_model(
     best = min(range(len(trials)), key=lambda number: trials[number].val_log_loss)
     save_model(outputs, trials[best].model, CategoryCodes.load(spark, outputs.path(ENCODERS_FILE)))
 
-    history = small_frame(
-        spark,
-        [(number, *trial.settings, trial.val_log_loss, number == best) for number, trial in enumerate(trials)],
-        "trial_no int, penalty double, churned_weight_factor double, val_log_loss double, is_best boolean",
-    )
-    held_out = prepared.where(F.col("split") == TEST)
-    pairs = held_out.withColumns({"trial_no": F.lit(best), "score": trials[best].model.probability()})
-    tested = tally(pairs, ["trial_no"]).join(area_under_roc(pairs, ["trial_no"]), "trial_no")
-    tested = tested.select("trial_no", *[F.col(name).alias(f"test_{name}") for name in (*SCORES, "roc_auc")])
-    return outputs.save_csv("reports/tuning_trials", history.join(tested, "trial_no", "left"))
+    pairs = prepared.where(F.col("split") == TEST).withColumn("score", trials[best].model.probability())
+    tested = tally(pairs, BY_SPLIT).join(area_under_roc(score_thresholds(pairs, BY_SPLIT)), "split")
+    on_test = {best: row for row in tested.select(*TEST_METRICS).collect()}
+    lines = [
+        (number, *trial.settings, trial.val_log_loss, number == best, *on_test.get(number, [None] * len(TEST_METRICS)))
+        for number, trial in enumerate(trials)
+    ]
+    return outputs.save_csv("reports/tuning_trials", small_frame(spark, lines, TUNING_REPORT))

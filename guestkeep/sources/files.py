@@ -39,6 +39,15 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that must still be free."""
+    system, target = locate(spark, new_path)
+    if system.exists(target):
+        raise FileExistsError(f"{new_path} was created by another run")
+    if not system.rename(locate(spark, path)[1], target):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     require(spark, path, "saved document")
     system, location = locate(spark, path)
@@ -63,6 +72,4 @@ def publish_json(spark: SparkSession, path: str, document: Any) -> None:
     """Create a document that readers see whole or not at all. Fails if somebody else created it first."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     write_json(spark, draft, document)
-    system, location = locate(spark, path)
-    if system.exists(location) or not system.rename(locate(spark, draft)[1], location):
-        raise FileExistsError(f"{path} was published by another run")
+    rename(spark, draft, path)

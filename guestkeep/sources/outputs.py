@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.ml.util import MLWritable
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from guestkeep.session import run_together
 from guestkeep.sources import files
@@ -20,8 +22,8 @@ log = logging.getLogger(__name__)
 class Outputs:
     """A job's output folder; without one, a new folder in the cluster's shared folder.
 
-    Saving a dataset again overwrites it and leaves the rest of the folder alone. Each ``save`` method returns
-    what it wrote, read back.
+    Saving under a name again replaces that output and leaves the rest of the folder alone. The earlier version
+    stays in place until the new one is complete, and is then kept under ``_replaced``; nothing is deleted.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -32,31 +34,33 @@ class Outputs:
         return f"{self.folder}/{name}"
 
     def save_csv(self, name: str, rows: DataFrame) -> DataFrame:
-        return read_csv(self.spark, self._save(name, csv_writer(rows)), rows.schema)
+        """Write CSV with a header, and return it as read back."""
+        return read_csv(self.spark, self._save(name, csv_writer(rows).save), rows.schema)
 
     def save_parquet(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        path = self._save(name, rows.write.format("parquet").partitionBy(*partition_by))
+        """Write Parquet, and return it as read back."""
+        path = self._save(name, rows.write.partitionBy(*partition_by).parquet)
         return self.spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
     def save_reports(self, **reports: DataFrame) -> None:
         """Write each report as CSV under ``reports/<name>``."""
-        saves = [partial(self._save, f"reports/{name}", csv_writer(rows)) for name, rows in reports.items()]
+        saves = [partial(self._save, f"reports/{name}", csv_writer(rows).save) for name, rows in reports.items()]
         run_together(self.spark, *saves)
 
     def save_model(self, name: str, model: MLWritable) -> None:
-        model.write().overwrite().save(self._claim(name))
+        self._save(name, model.save)
 
-    def _save(self, name: str, writer: DataFrameWriter) -> str:
-        path = self._claim(name)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)
-        log.info("Saved %s", path)
-        return path
-
-    def _claim(self, name: str) -> str:
-        """The path to write. Only what this class created is overwritten, so a mistyped folder can't cost data."""
+    def _save(self, name: str, write: Callable[[str], None]) -> str:
         path, claim = self.path(name), self.path(f"_written/{name}.json")
-        if not files.exists(self.spark, claim):
-            if files.exists(self.spark, path):
-                raise FileExistsError(f"{path} exists and is not an earlier output; choose another output folder")
-            files.write_json(self.spark, claim, {"dataset": name})
+        if not files.exists(self.spark, path):
+            files.write_json(self.spark, claim, {"output": name})
+            write(path)
+        elif files.exists(self.spark, claim):
+            swap = self.path(f"_replaced/{name}/{datetime.now():%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}")
+            write(f"{swap}.draft")
+            files.rename(self.spark, path, swap)
+            files.rename(self.spark, f"{swap}.draft", path)
+        else:
+            raise FileExistsError(f"{path} exists and is not an earlier output; choose another output folder")
+        log.info("Saved %s", path)
         return path

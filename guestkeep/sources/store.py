@@ -116,6 +116,21 @@ class Store:
         if self.has(table):
             self._parts[table.name] = [p for p in self.parts(table) if p.quarter is None or not quarters(p.quarter)]
 
+    def superseded_folders(self) -> list[str]:
+        """The folders written for this or an earlier version that this version doesn't use."""
+        used = {part.path for parts in self._parts.values() for part in parts}
+        partly_used = {path.rpartition("/")[0] for path in used}
+        candidates = []
+        for table in self._parts:
+            for name in files.list_names(self.spark, f"{self.root}/{table}", "[0-9]" * 10 + "-*"):
+                folder = f"{table}/{name}"
+                if folder in partly_used:
+                    quarters = files.list_names(self.spark, f"{self.root}/{folder}", "quarter=*")
+                    candidates += [f"{folder}/{quarter}" for quarter in quarters]
+                elif int(name[:10]) <= self.version:
+                    candidates.append(folder)
+        return [f"{self.root}/{folder}" for folder in candidates if folder not in used]
+
     def _location(self, part: Part) -> str:
         return part.path if part.adopted else f"{self.root}/{part.path}"
 

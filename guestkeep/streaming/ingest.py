@@ -29,7 +29,7 @@ LANDED = Table("landed_booking_messages", _JUDGED, time_column="batch_date")
 QUARANTINED = Table("quarantined_booking_messages", _JUDGED, time_column="batch_date")
 
 _FIGURES = ("delivery_count", "message_count", "late_count", "invalid_count")
-MONITORED = Table("monitored_booking_messages", {"message_id": "bigint", "batch_date": "date"}, time_column="batch_date")
+MONITORED = Table("monitored_messages", {"message_id": "bigint", "batch_date": "date"}, time_column="batch_date")
 DAILY_HEALTH = Table("booking_feed_health", {"sent_date": "date", **dict.fromkeys(_FIGURES, "bigint")})
 
 
@@ -84,11 +84,12 @@ def stream_booking_ingest(
     pace: Pace = UNTIL_CAUGHT_UP,
     limits: QualityLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """Land arriving booking messages exactly once, quarantining those that break a quality rule; return all outcomes."""
+    """Land arriving booking messages exactly once, quarantine those that break a rule, and return all outcomes."""
     store = Store(spark, store_dir)
     messages = read_stream(spark, data_dir, BOOKING_FEED, pace).withColumn("outcome", _outcome(limits))
     run_stream("booking_ingest", messages, store, _land, pace)
-    return store.read(LANDED).union(store.read(QUARANTINED)).select("message_id", "booking_id", "customer_id", "outcome")
+    landed = store.read(LANDED).union(store.read(QUARANTINED))
+    return landed.select("message_id", "booking_id", "customer_id", "outcome")
 
 
 def stream_quality_monitor(

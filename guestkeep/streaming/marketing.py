@@ -65,7 +65,8 @@ def stream_win_back_alerts(
         store.append(WATCHED, read_labels(spark, data_dir, as_of).where("is_churned = 1"))
         store.publish()
     stays = completed_stays(read_stream(spark, data_dir, BOOKING_FEED, pace))
-    run_stream("win_back_alerts", stays.select("message_id", "customer_id", "check_in_date"), store, _raise_alerts, pace)
+    returns = stays.select("message_id", "customer_id", "check_in_date")
+    run_stream("win_back_alerts", returns, store, _raise_alerts, pace)
     return ALERTS.read(store)
 
 

@@ -26,7 +26,8 @@ _ARROW_TYPES = {
 AWKWARD_TEXTS = [
     *["", " ", "None", "NULL", "\\N", "#not a comment", "  padded  ", "tab\there", "comma, here", "ends in \\"],
     *['"', '""', 'said "no"', '\\"', '",\n"', "line\nbreak", "line\r\nbreak", "bare\rreturn", "\n", "\r"],
-    *["\x00", '"\x00', '\x00"', "\N{BYTE ORDER MARK}mark", "café", "部屋 😥", "\N{LINE SEPARATOR}", "long thread " * 2000],
+    *["\x00", '"\x00', '\x00"', "\N{BYTE ORDER MARK}mark", "café", "部屋 😥", "\N{LINE SEPARATOR}"],
+    "long thread " * 2000,
 ]
 
 
@@ -48,7 +49,8 @@ def write_tables(folder, segment_rules=RULES, **contents):
 
 
 def customer(customer_id, job_category=BUSINESS, **changes):
-    return {"customer_id": customer_id, "join_date": date(2020, 1, 1), "age": 40, "job_category": job_category} | changes
+    usual = {"customer_id": customer_id, "join_date": date(2020, 1, 1), "age": 40, "job_category": job_category}
+    return usual | changes
 
 
 def booking(booking_id, customer_id=1, check_in="2024-12-01", nights=2, amount=100.0, status="Checked-Out", **changes):
@@ -154,7 +156,7 @@ class _Awkward:
         return note(interaction_id, self.rarely(self.guest(), *self.ids[-4:]), self.time(), self.pick(AWKWARD_TEXTS))
 
     def with_gaps(self, row, keep=()):
-        return {name: None if name not in keep and self.random.random() < 0.03 else value for name, value in row.items()}
+        return row | {name: None for name in row if name not in keep and self.random.random() < 0.03}
 
     def with_repeats(self, rows):
         rows = rows + self.random.sample(rows, len(rows) // 10) + [rows[0]] * (len(rows) // 2)
@@ -163,9 +165,11 @@ class _Awkward:
     def feed(self, rows):
         batches = ["2025-01-07", "2025-01-14", "2025-01-21", "2025-01-28"]
         numbers = self.random.sample(range(-50, 10**12), len(rows))
-        return self.with_repeats(
-            [message(n, self.with_gaps(row), self.pick(batches), self.pick([0.5, 7, 7.5])) for n, row in zip(numbers, rows)]
-        )
+        messages = [
+            message(number, self.with_gaps(row), self.pick(batches), self.pick([0.5, 7, 7.5]))
+            for number, row in zip(numbers, rows)
+        ]
+        return self.with_repeats(messages)
 
 
 def write_awkward_tables(folder, seed):
@@ -184,8 +188,9 @@ def write_awkward_tables(folder, seed):
         "a/b=c": lambda: 0.5 + make.random.random() * 1e-12,
         "invalid": lambda: make.pick([-1.0, 62.0, float("nan")]),
     }
+    scoring_runs = [datetime(2024, 12, 23), datetime(2024, 12, 30)]
     scores = [
-        (make.rarely(make.guest(), None), model, datetime(2024, 12, make.pick([23, 30])), make.rarely(score(), None, 1.5))
+        (make.rarely(make.guest(), None), model, make.pick(scoring_runs), make.rarely(score(), None, 1.5))
         for model, score in scorers.items()
         for _ in range(250)
     ]

@@ -24,7 +24,8 @@ def stays_in(data_dir):
 
 def assert_near_rank(estimate, values, probability):
     ordered, size = np.sort(values), len(values)
-    low, high = np.clip([math.floor((probability - 0.005) * size), math.ceil((probability + 0.005) * size) + 1], 1, size)
+    ranks = math.floor((probability - 0.005) * size), math.ceil((probability + 0.005) * size) + 1
+    low, high = np.clip(ranks, 1, size)
     assert ordered[low - 1] <= estimate <= ordered[high - 1]
 
 

@@ -1,21 +1,23 @@
 """Labels, features and metrics on rows small enough to work out by hand."""
 
-from datetime import datetime
+from datetime import date, datetime
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from guestkeep.functions.ratios import rounded_percent
 from guestkeep.plans.evaluation.classification import tally
-from guestkeep.plans.evaluation.ranking import area_under_roc, roc_points
+from guestkeep.plans.evaluation.ranking import area_under_roc, roc_points, score_thresholds
 from guestkeep.plans.features.labels import churn_labels
 from guestkeep.plans.features.master import MASTER, master_dataset
 from guestkeep.plans.features.rfm import rfm_features
+from guestkeep.plans.features.stability import feature_drift
 from guestkeep.plans.features.tiers import TIERS, exact_tiers
 from guestkeep.plans.marketing.targeting import weekly_target_list
 from guestkeep.session import small_frame
 from tests.samples import booking, customer, write_tables
-from tests.support import saved_report
+from tests.support import expected, records, saved_report
 
 
 def by_customer(frame):
@@ -82,8 +84,9 @@ def test_metrics_of_eight_scores(spark):
     lines = zip("m" * 8, [1, 1, 0, 1, 0, 1, 0, 0], [0.9, 0.8, 0.8, 0.6, 0.5, 0.4, 0.2, 0.1])
     pairs = small_frame(spark, lines, "model string, is_churned int, score double")
     assert tally(pairs, ["model"]).first() == ("m", 8, 4, 3, 1, 1, 3, 0.75, 0.75, 0.75)
-    assert area_under_roc(pairs, ["model"]).first().roc_auc == 0.78125
-    whole, thinned = (sorted(roc_points(pairs, ["model"], drop).collect()) for drop in (False, True))
+    thresholds = score_thresholds(pairs, ["model"])
+    assert area_under_roc(thresholds).first().roc_auc == 0.78125
+    whole, thinned = (sorted(roc_points(thresholds, drop).collect()) for drop in (False, True))
     assert [point.threshold for point in whole] == [None, 0.9, 0.8, 0.6, 0.5, 0.4, 0.2, 0.1]
     assert [point.threshold for point in thinned] == [None, 0.9, 0.8, 0.6, 0.5, 0.4, 0.1]
 
@@ -95,3 +98,21 @@ def test_a_target_list_replaces_only_its_own_week(spark, small, tmp_path):
     deliver(30, top_pct=100)
     sizes = {"2024-12-23": deliver(29, top_pct=50), "2024-12-30": deliver(31, top_pct=1)}
     assert pd.read_parquet(tmp_path / "target_list").week_start.value_counts().to_dict() == sizes
+
+
+@pytest.mark.parametrize("size", ["medium", "awkward"])
+def test_feature_drift_against_pandas(spark, request, size):
+    data_dir = request.getfixturevalue(size)
+    stays = pd.DataFrame(records(data_dir, "bookings")).query("status == 'Checked-Out'")
+    stays = stays[stays.customer_id.isin(expected("churn_labels", data_dir).customer_id)]
+    earlier, later = (
+        stays[stays.check_in_date.between(date(year - 3, 1, 1), date(year, 12, 31))].groupby("customer_id").size()
+        for year in (2023, 2024)
+    )
+    edges = earlier.quantile([0.2, 0.4, 0.6, 0.8])
+    bands = (np.bincount(np.searchsorted(edges, values), minlength=5) for values in (earlier, later))
+    was, now = (np.maximum(counts / counts.sum(), 1e-4) for counts in bands)
+    index = (now - was) @ np.log(now / was)
+    found = {row.feature: row[1:] for row in feature_drift(spark, data_dir).collect()}
+    assert found["frequency_total_bookings"] == pytest.approx((earlier.mean(), later.mean(), index, index > 0.2))
+    assert {row.stability_index for row in feature_drift(spark, data_dir, since=date(2024, 12, 31)).collect()} == {0}

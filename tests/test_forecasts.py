@@ -1,7 +1,8 @@
 """Forecast models and note features, by their accuracy on rows they didn't learn from."""
 
+import math
 import random
-from datetime import date
+from datetime import date, datetime, time
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -10,10 +11,12 @@ from guestkeep.operators.prototypes import Clustering
 from guestkeep.operators.splits import SplitRatios, class_quotas
 from guestkeep.plans.features.forecast import CUTOFF, forecast_dataset
 from guestkeep.plans.features.topics import support_log_topics
+from guestkeep.plans.marketing.targeting import forecast_target_list
 from guestkeep.plans.personas.grouping import PERSONAS_FILE, guest_traits
 from guestkeep.plans.training.forecasting import (
     MODEL_FOLDER,
     boosted_churn_forecast,
+    logistic_churn_forecast,
     neural_churn_forecast,
     with_probability,
 )
@@ -23,7 +26,7 @@ from tests.support import assert_same_rows, expected, pairwise_auc, records, sav
 
 
 @pytest.mark.parametrize("size", ["small", "medium", "large", "awkward"])
-@pytest.mark.parametrize("job", [boosted_churn_forecast, neural_churn_forecast])
+@pytest.mark.parametrize("job", [boosted_churn_forecast, neural_churn_forecast, logistic_churn_forecast])
 def test_forecasts_match_the_days_left_rule_and_reload(spark, request, tmp_path, job, size):
     data_dir = request.getfixturevalue(size)
     forecasts, wanted = job(spark, data_dir, str(tmp_path)), expected("forecast_dataset", data_dir)
@@ -48,6 +51,17 @@ def test_forecasts_match_the_days_left_rule_and_reload(spark, request, tmp_path,
     assert_same_rows(*(frame.select("customer_id", "churn_probability").collect() for frame in (again, forecasts)))
 
 
+@pytest.mark.parametrize("size, least_lift", [("medium", 3), ("awkward", 1)])
+def test_a_past_target_list_names_guests_who_then_churned(spark, request, size, least_lift):
+    data_dir = request.getfixturevalue(size)
+    active = expected("forecast_dataset", data_dir)
+    targets = forecast_target_list(spark, data_dir, as_of=datetime.combine(CUTOFF, time(12))).toPandas()
+    targets = targets.merge(active, on="customer_id").sort_values("risk_rank")
+    assert targets.risk_rank.tolist() == list(range(1, math.ceil(len(active) / 5) + 1))
+    assert targets.churn_probability.is_monotonic_decreasing and (targets.days_left >= 0).all()
+    assert targets.will_churn.mean() > least_lift * active.will_churn.mean()
+
+
 def test_bookings_after_the_cutoff_change_only_the_label(spark, awkward, tmp_path):
     cutoff = date(2024, 7, 3)
     tables = {name: records(awkward, name) for name in ("segment_rules", "customers", "bookings")}

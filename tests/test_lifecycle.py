@@ -2,6 +2,7 @@
 
 import uuid
 from datetime import datetime, time, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -11,12 +12,20 @@ from guestkeep.plans.lifecycle import refresh
 from guestkeep.plans.lifecycle.append import append_bookings, append_customers, append_support_logs, quarantine
 from guestkeep.plans.lifecycle.load import historical_load, load_quarantine, table_counts
 from guestkeep.plans.lifecycle.refresh import weekly_catch_up, weekly_refresh
-from guestkeep.plans.lifecycle.retention import customer_purge_list, retention_cleanup
+from guestkeep.plans.lifecycle.retention import customer_purge_list, retention_cleanup, superseded_folders
 from guestkeep.plans.lifecycle.upsert import MERGE_QUARANTINE, upsert_bookings
 from guestkeep.plans.quality.findings import orphan_rows
 from guestkeep.settings import REFRESH_TIME
 from guestkeep.sources.store import Store
-from guestkeep.sources.tables import BOOKING_FEED, BOOKINGS, CUSTOMER_FEED, CUSTOMERS, FEED_OF, GUEST_TABLES, SUPPORT_LOGS
+from guestkeep.sources.tables import (
+    BOOKING_FEED,
+    BOOKINGS,
+    CUSTOMER_FEED,
+    CUSTOMERS,
+    FEED_OF,
+    GUEST_TABLES,
+    SUPPORT_LOGS,
+)
 from tests.samples import booking, customer, message, note, write_rows, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, records, stopping_at
 
@@ -180,7 +189,8 @@ def test_history_is_not_loaded_into_a_store_in_use(spark, worked_example, tmp_pa
 
 def test_retention_is_all_or_nothing_and_settles(spark, worked_example, tmp_path):
     store_dir = str(tmp_path)
-    assert {row[:2] for row in customer_purge_list(spark, worked_example).collect()} == {(5, "held_back"), (6, "purged")}
+    decisions = {row.customer_id: row.decision for row in customer_purge_list(spark, worked_example).collect()}
+    assert decisions == {5: "held_back", 6: "purged"}
     with stopping_at(Store, "publish", 2):
         retention_cleanup(spark, worked_example, store_dir)
     assert [row.row_count for row in table_counts(spark, store_dir).collect()] == [6, 8, 3]
@@ -204,6 +214,17 @@ def test_retention_leaves_later_quarters_unwritten(spark, tmp_path, cutoff, kept
     assert newest in Store(spark, folder).parts(BOOKINGS)
 
 
+def test_superseded_folders_are_exactly_those_no_table_reads(spark, worked_example, tmp_path):
+    historical_load(spark, worked_example, str(tmp_path))
+    assert superseded_folders(spark, str(tmp_path)).isEmpty()
+    retention_cleanup(spark, worked_example, str(tmp_path))
+    store, tables = Store(spark, tmp_path), [*GUEST_TABLES, *map(load_quarantine, GUEST_TABLES)]
+    used = [tmp_path / part.path for table in tables for part in store.parts(table)]
+    superseded = [Path(folder) for (folder,) in superseded_folders(spark, str(tmp_path)).collect()]
+    listed = [file for folder in used + superseded for file in folder.rglob("*.parquet")]
+    assert superseded and sorted(listed) == sorted(tmp_path.rglob("*.parquet"))
+
+
 def test_a_failed_cleanup_is_undone_and_the_append_goes_on(spark, small, tmp_path, monkeypatch, caplog):
     def fail_halfway(store, cutoff):
         store.replace(BOOKINGS, BOOKINGS.empty(spark))

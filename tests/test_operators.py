@@ -100,7 +100,10 @@ def test_as_of_join(spark, as_if_large, forward):
         days = [when for owner, when in events if owner == key and (when >= day if forward else when <= day)]
         return (min if forward else max)(days, default=None)
 
-    frames = small_frame(spark, rows, "id int, key int, day date"), small_frame(spark, events, "key int, event_day date")
+    frames = (
+        small_frame(spark, rows, "id int, key int, day date"),
+        small_frame(spark, events, "key int, event_day date"),
+    )
     joined = join_as_of_day(*frames, "key", "day", "event_day", "id", forward).select("id", "key", "day", "event_day")
     assert_same_rows(joined.collect(), [(*row, nearest(*row[1:])) for row in rows])
 
@@ -132,12 +135,14 @@ def test_only_asked_points_get_neighbours(spark):
     assert_same_rows(nearest_neighbours(asked, 3, cell_rows=60).collect(), wanted)
 
 
-def test_slack_bounds_every_distance(spark):
-    ids, points = np.arange(2000), np.random.default_rng(1).normal(size=(2000, 6))
-    found = sorted(nearest_neighbours(_as_frame(spark, ids, points), 5, slack=0.5, cell_rows=60).collect())
-    exact = sorted(brute_force_neighbours(ids, points, 5))
+@pytest.mark.parametrize("dimensions, stops_early", [(2, True), (8, False)])
+def test_an_approximate_search_keeps_its_share_of_true_neighbours(spark, dimensions, stops_early):
+    ids, points = np.arange(3000), np.random.default_rng(1).normal(size=(3000, dimensions))
+    found = sorted(nearest_neighbours(_as_frame(spark, ids, points), 5, exact_share=0.75, cell_rows=400).collect())
+    exact = brute_force_neighbours(ids, points, 5)
     assert [line[:2] for line in found] == [line[:2] for line in exact]
-    assert all(true[3] - 1e-9 <= near[3] <= 1.5 * true[3] + 1e-9 for near, true in zip(found, exact))
+    right = np.mean([near[2] == true[2] for near, true in zip(found, exact)])
+    assert 0.75 <= right < 1 if stops_early else right == 1
 
 
 @settings(max_examples=30, deadline=None, database=None)

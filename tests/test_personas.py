@@ -12,10 +12,11 @@ from guestkeep.operators.prototypes import Clustering, fit_prototypes
 from guestkeep.plans.features.labels import read_guests
 from guestkeep.plans.personas.drift import persona_drift
 from guestkeep.plans.personas.grouping import PERSONAS_FILE, guest_personas, guest_traits, persona_silhouette
+from guestkeep.plans.personas.outcomes import churn_by_persona, persona_metrics
 from guestkeep.session import small_frame
 from guestkeep.sources.tables import BOOKINGS
 from tests.samples import booking, customer, write_tables
-from tests.support import expected, records, saved_report
+from tests.support import assert_same_rows, expected, records, saved_report
 
 NUMERIC = ["log_stays", "monetary_avg_per_booking", "avg_nights_per_stay", "cancellation_rate"]
 CATEGORICAL = ["room_type", "booking_channel"]
@@ -59,7 +60,8 @@ def test_personas_are_settled_profiled_and_reloadable(spark, data_dir, tmp_path)
     assert sorted(found.index) == sorted(traits.index)
     found = found.loc[traits.index]
     assert (found[["favourite_room", "favourite_channel"]].to_numpy() == traits[CATEGORICAL].to_numpy()).all()
-    assert found.dissimilarity.to_numpy() == pytest.approx(assert_settled(traits, found.persona.to_numpy(), 4), abs=1e-9)
+    to_prototype = assert_settled(traits, found.persona.to_numpy(), 4)
+    assert found.dissimilarity.to_numpy() == pytest.approx(to_prototype, abs=1e-9)
 
     profiles = saved_report(tmp_path, "persona_profiles").set_index("persona")
     assert profiles.customer_count.to_dict() == found.persona.value_counts().to_dict()
@@ -114,7 +116,10 @@ def test_rare_kinds_that_the_seeding_misses_still_get_clusters(spark, monkeypatc
 @pytest.mark.parametrize("newcomers", [0, 200])
 def test_drift_shows_only_when_a_new_kind_of_guest_arrives(spark, tmp_path, newcomers):
     rng, habits = random.Random(0), [(1, 100), (1, 2000), (14, 100), (14, 2000)]
-    stays = [booking(str(n), n, "2023-06-01", habits[n % 4][0], habits[n % 4][1] + rng.randrange(50)) for n in range(200)]
+    stays = [
+        booking(str(n), n, "2023-06-01", nights, amount + rng.randrange(50))
+        for n, (nights, amount) in enumerate(habits * 50)
+    ]
     stays += [booking(str(n), n, "2024-06-01", 30, 4900) for n in range(200, 200 + newcomers)]
     folder = write_tables(tmp_path, customers=list(map(customer, range(400))), bookings=stays)
     report = persona_drift(spark, folder, date(2024, 12, 31)).toPandas()
@@ -122,3 +127,20 @@ def test_drift_shows_only_when_a_new_kind_of_guest_arrives(spark, tmp_path, newc
     assert (report.old_guests.sum(), report.new_guests.sum()) == (200, 200 + newcomers)
     assert set(report.should_retrain) == {newcomers > 0}
     assert newcomers or (set(report.agreement), report.prototype_shift.max()) == ({1.0}, pytest.approx(0))
+
+
+def test_churn_and_model_metrics_by_persona(spark, awkward, tmp_path):
+    personas = guest_personas(spark, awkward, str(tmp_path)).toPandas()
+    labels = expected("churn_labels", awkward).merge(personas).groupby(["persona", "job_category"])
+    wanted = [
+        (*group, len(rows), rows.is_churned.sum(), rows.days_since_last_booking.mean(), 100 * rows.is_churned.mean())
+        for group, rows in labels
+    ]
+    assert_same_rows(churn_by_persona(spark, awkward).collect(), pd.DataFrame(wanted).to_numpy().tolist())
+
+    pairs = expected("scored_labels", awkward).merge(personas).eval("hit = predicted * is_churned")
+    sums = pairs.groupby(["model_name", "persona"])[["hit", "predicted", "is_churned"]].sum()
+    f1 = (2 * sums.hit / (sums.predicted + sums.is_churned)).fillna(0)
+    found = persona_metrics(spark, awkward, str(tmp_path)).collect()
+    assert {row[:2]: row.f1_score for row in found} == pytest.approx(f1.to_dict())
+    assert {row.model_name: row.macro_f1 for row in found} == pytest.approx(f1.groupby("model_name").mean().to_dict())

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from guestkeep.plans.exchange.extract import database_extract
+from guestkeep.plans.exchange.extract import database_extract, database_import
 from guestkeep.plans.exchange.handover import support_log_csv_exchange
 from guestkeep.session import collect_at_most, small_frame
 from guestkeep.sources import keyed, scratch
@@ -103,7 +103,7 @@ def test_upserts_replace_all_rows_of_their_keys(spark, monkeypatch):
         assert_same_rows(table.read(store).collect(), [(key, v) for key, values in wanted.items() for v in values])
 
 
-def test_whole_tables_survive_the_database_with_any_number_of_readers(spark, awkward, monkeypatch):
+def test_whole_tables_survive_the_database_with_any_number_of_readers(spark, awkward, tmp_path, monkeypatch):
     with private_database(spark, *GUEST_TABLES) as database:
         for table in GUEST_TABLES:
             rows = table.read(spark, awkward)
@@ -113,6 +113,7 @@ def test_whole_tables_survive_the_database_with_any_number_of_readers(spark, awk
         assert database.read(spark, BOOKINGS, 7).rdd.getNumPartitions() == 7
         monkeypatch.setenv("GUESTKEEP_JDBC_URL", database.url)
         assert_matches_sql(database_extract(spark, "no folder is read"), "database_extract", awkward)
+        assert_matches_sql(database_import(spark, str(tmp_path), 3, "logged_at"), "historical_load", awkward)
 
 
 def test_connection_settings_come_from_the_environment_and_stay_out_of_logs():

@@ -68,7 +68,8 @@ def test_shuffled_deliveries_with_stops_on_both_sides_of_a_commit(spark, awkward
 def test_a_late_note_joins_two_cases(spark, tmp_path):
     def cases_after(number, *times):
         deliver(tmp_path, SUPPORT_LOGS, number, [note(at, at=at) for at in times])
-        return sorted(row.log_count for row in stream_support_cases(spark, str(tmp_path), f"{tmp_path}/store").collect())
+        cases = stream_support_cases(spark, str(tmp_path), f"{tmp_path}/store")
+        return sorted(case.log_count for case in cases.collect())
 
     assert cases_after(0, "2024-03-09 12:00", "2024-03-13 12:00", "2024-03-15 12:00:00.000001") == [1, 1, 1]
     assert cases_after(1, "2024-03-11 12:00") == [1, 3]

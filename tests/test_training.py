@@ -28,6 +28,7 @@ from guestkeep.plans.training.preparation import (
     read_prepared,
     smote_oversample,
 )
+from guestkeep.plans.training.reasons import churn_reasons
 from guestkeep.plans.training.splitting import read_splits, split_saved_master, stratified_split
 from guestkeep.plans.training.tuning import tune_churn_model
 from guestkeep.session import small_frame
@@ -116,7 +117,8 @@ def test_saved_codes_reload(spark, small, tmp_path):
 
 
 def test_oversampling_the_whole_table(spark, data_dir, tmp_path, as_if_large):
-    synthetic, training = smote_oversample(spark, data_dir, str(tmp_path)).toPandas(), expected("model_features", data_dir)
+    synthetic = smote_oversample(spark, data_dir, str(tmp_path)).toPandas()
+    training = expected("model_features", data_dir)
     ranks = assert_oversampled(synthetic, training)
     assert sorted(synthetic.sample_no) == list(range(1, len(synthetic) + 1))
     assert synthetic.blend.between(0, 1, inclusive="left").all()
@@ -266,3 +268,17 @@ def test_tuning_keeps_the_best_trial_and_tests_only_that(spark, medium, tmp_path
     val, test = (prepared[prepared.split == split] for split in ("val", "test"))
     assert best.val_log_loss == pytest.approx(-np.log(val.p.where(val.is_churned == 1, 1 - val.p)).mean())
     assert best.test_roc_auc == pytest.approx(pairwise_auc(test.is_churned, test.p))
+
+
+def test_reasons_are_the_largest_parts_of_the_log_odds(spark, awkward, tmp_path):
+    coefficients = logistic_fit(spark, awkward, str(tmp_path)).toPandas().coefficient.to_numpy()
+    rows = expected("model_features", awkward).set_index("customer_id")
+    parts = ((rows[FEATURES] - rows[FEATURES].mean()) * coefficients[:-1])[probabilities(rows, coefficients) > 0.5]
+    wanted = {
+        (guest, rank, feature): part
+        for guest, own in parts.iterrows()
+        for rank, (feature, part) in enumerate(own[own > 0].nlargest(3).items(), start=1)
+    }
+    found = churn_reasons(spark, awkward, str(tmp_path)).collect()
+    assert {(r.customer_id, r.reason_rank, r.feature): r.log_odds_added for r in found} == pytest.approx(wanted)
+    assert len(found) == len(wanted) > 0
