@@ -62,6 +62,6 @@ def hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """For the hash of each hot key, the number of tasks to spread it over, as estimated from a sample."""
     slots = math.ceil(shuffle_partitions(facts.sparkSession) / _HOT_PARTITION_SHARE)
     sample = facts.select(F.xxhash64(*keys).alias("key_hash")).sample(_SAMPLE_FRACTION, seed=0)
-    largest = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).limit(slots + 1).collect())
-    total = largest.pop(None, 0)
-    return {key: math.ceil(count * slots / total) for key, count in largest.items() if count * slots > total}
+    counts = sample.groupBy("key_hash").count()
+    ways = F.ceil(F.col("count") * slots / counts.agg(F.sum("count")).scalar())
+    return dict(counts.withColumn("ways", ways).where("ways > 1 AND count > 1").drop("count").collect())

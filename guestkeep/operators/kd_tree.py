@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,47 +28,44 @@ class KdTree:
     """Halves ``points`` until no leaf has over ``leaf_size``, but never so that one has under ``min_leaf``."""
 
     def __init__(self, points: np.ndarray, leaf_size: int, min_leaf: int):
-        self.leaf_count = 0
-        self._root = self._grow(points, leaf_size, min_leaf)
-
-    def _grow(self, points: np.ndarray, leaf_size: int, min_leaf: int) -> tuple | int:
-        if len(points) > leaf_size and (plane := _even_cut(points, min_leaf)):
-            axis, cut = plane
-            below = points[:, axis] <= cut
-            return axis, cut, *(self._grow(points[side], leaf_size, min_leaf) for side in (below, ~below))
-        self.leaf_count += 1
-        return self.leaf_count - 1
+        # Nodes are numbered level by level. A cut's two sides are consecutive nodes, and a leaf's first side is 0.
+        nodes, pending = [], deque([points])
+        while pending:
+            inside = pending.popleft()
+            if len(inside) > leaf_size and (plane := _even_cut(inside, min_leaf)):
+                axis, cut = plane
+                nodes.append((axis, cut, len(nodes) + 1 + len(pending)))
+                pending += [inside[inside[:, axis] <= cut], inside[inside[:, axis] > cut]]
+            else:
+                nodes.append((0, 0.0, 0))
+        self._axes, self._cuts, self._first_sides = map(np.array, zip(*nodes))
 
     def locate(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number of the leaf whose region holds each point, and the point's distance from that region's edge."""
-        leaves, clearances = np.empty(len(points), np.int32), np.full(len(points), np.inf)
-        pending = [(self._root, np.arange(len(points)))]
-        while pending:
-            node, rows = pending.pop()
-            if isinstance(node, int):
-                leaves[rows] = node
-            elif len(rows):
-                axis, cut, lower, upper = node
-                beyond = points[rows, axis] - cut
-                clearances[rows] = np.minimum(clearances[rows], np.abs(beyond))
-                pending += [(lower, rows[beyond <= 0]), (upper, rows[beyond > 0])]
-        return leaves, clearances
+        nodes, clearances = np.zeros(len(points), np.int32), np.full(len(points), np.inf)
+        while len(rows := np.flatnonzero(self._first_sides[nodes])):
+            at = nodes[rows]
+            beyond = points[rows, self._axes[at]] - self._cuts[at]
+            clearances[rows] = np.minimum(clearances[rows], np.abs(beyond))
+            nodes[rows] = self._first_sides[at] + (beyond > 0)
+        return nodes, clearances
 
     def reach(self, points: np.ndarray, radii: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each leaf with the rows of ``points`` that lie within their radius of its region."""
         limits = (radii * _RADIUS_MARGIN) ** 2
-        pending = [(self._root, np.arange(len(points)), np.zeros(points.shape))] if len(points) else []
+        pending = [(0, np.arange(len(points)), np.zeros(points.shape))] if len(points) else []
         while pending:
             node, rows, squared_gaps = pending.pop()
-            if isinstance(node, int):
+            if not (lower := int(self._first_sides[node])):
                 yield node, rows
                 continue
-            axis, cut, lower, upper = node
-            for child, beyond in ((lower, points[rows, axis] - cut), (upper, cut - points[rows, axis])):
+            axis = self._axes[node]
+            beyond = points[rows, axis] - self._cuts[node]
+            for side, outside in ((lower, beyond), (lower + 1, -beyond)):
                 gaps = squared_gaps.copy()
-                gaps[:, axis] = np.maximum(gaps[:, axis], np.maximum(beyond, 0) ** 2)
+                gaps[:, axis] = np.maximum(gaps[:, axis], np.maximum(outside, 0) ** 2)
                 if (near := gaps.sum(axis=1) <= limits[rows]).any():
-                    pending.append((child, rows[near], gaps[near]))
+                    pending.append((side, rows[near], gaps[near]))
 
 
 def _even_cut(points: np.ndarray, min_side: int) -> tuple[int, float] | None:
@@ -82,8 +80,9 @@ def _even_cut(points: np.ndarray, min_side: int) -> tuple[int, float] | None:
     return axis, float(ordered[smaller_side[:, axis].argmax(), axis])
 
 
-def _rows_by_leaf(leaves: np.ndarray) -> list[np.ndarray]:
-    return np.split(np.argsort(leaves), np.cumsum(np.bincount(leaves))[:-1])
+def _rows_by_leaf(leaves: np.ndarray) -> dict[int, np.ndarray]:
+    numbers, sizes = np.unique(leaves, return_counts=True)
+    return dict(zip(numbers.tolist(), np.split(np.argsort(leaves), np.cumsum(sizes)[:-1])))
 
 
 def search(
@@ -110,7 +109,7 @@ def search(
         best_ids[rows], best[rows] = (np.take_along_axis(values, winners, axis=1) for values in (rival_ids, rivals))
 
     # A query's own leaf comes first, as it usually shrinks the radius enough to rule out most of the others.
-    for leaf, rows in enumerate(_rows_by_leaf(query_homes)):
+    for leaf, rows in _rows_by_leaf(query_homes).items():
         compare(leaf, rows)
     for leaf, rows in tree.reach(queries, np.minimum(radii, best[:, -1])):
         compare(leaf, rows[query_homes[rows] != leaf])

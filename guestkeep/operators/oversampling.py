@@ -68,10 +68,10 @@ def synthetic_rows(
     samples = rows.sparkSession.range(1, needed + 1).toDF("sample_no").withColumns(choices)
     drawn = samples.select("place").distinct().withColumn("is_asked", F.lit(True))
     points = minority.join(drawn, "place", "left").fillna({"is_asked": False})
-    neighbours = materialize(nearest_neighbours(points, settings.neighbours, settings.exact_share))
+    neighbours = nearest_neighbours(points, settings.neighbours, settings.exact_share)
 
-    bases = lookup_join(samples, minority, ["place"], "inner", spread_by="sample_no")
-    pairs = lookup_join(bases, neighbours, ["id", "neighbour_rank"], "inner", spread_by="sample_no")
+    # Bases are drawn evenly, but a crowd of identical rows all have the same few neighbours.
+    pairs = materialize(samples.join(minority, "place").join(neighbours, ["id", "neighbour_rank"]))
     ends = minority.selectExpr("id AS neighbour_id", "vector AS toward")
     lines = lookup_join(pairs, ends, ["neighbour_id"], "inner", spread_by="sample_no")
 

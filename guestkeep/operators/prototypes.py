@@ -106,20 +106,16 @@ def fit_prototypes(
     rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], key: str, counts: Sequence[int], seed: int
 ) -> dict[int, Clustering]:
     """One clustering of the table ``rows`` for each of ``counts``. No cluster is empty if enough rows differ."""
-    drawn = rows.orderBy(Draws(seed, key).bits("prototypes"), key).limit(_SEED_SAMPLE_ROWS)
-    traits, sample = run_together(
-        rows.sparkSession,
-        lambda: Traits.measure(rows, numeric, categorical),
-        drawn.select(F.array(*numeric), F.array(*categorical)).collect,
-    )
+    traits, size = run_together(rows.sparkSession, lambda: Traits.measure(rows, numeric, categorical), rows.count)
+    drawn = rows.where(Draws(seed, key).uniform("prototypes") * size < _SEED_SAMPLE_ROWS)
+    sample = sorted(drawn.select(F.array(*numeric), F.array(*categorical)).collect())
     sample = sample or [([0.0] * len(numeric), [""] * len(categorical))]
     centres = {count: _starting_centres(sample, traits, count, seed) for count in counts}
     earlier: dict[int, list[Prototype]] = {}
     settled: dict[int, Clustering] = {}
     for _ in range(MAX_ITERATIONS):
         for count, clusters in _summarise(rows, traits, centres, earlier).items():
-            size, moved = (sum(cluster[name] for cluster in clusters.values()) for name in ("size", "moved"))
-            if count in earlier and moved <= SETTLED_SHARE * size:
+            if count in earlier and sum(cluster.moved for cluster in clusters.values()) <= SETTLED_SHARE * size:
                 settled[count] = Clustering(traits, earlier.pop(count), centres.pop(count))
                 continue
             earlier[count], centres[count] = centres[count], list(centres[count])
@@ -192,9 +188,11 @@ def _starting_centres(sample: Sequence[Row], traits: Traits, count: int, seed: i
         while len(chosen) < count:
             gaps = costs(numbers[chosen], codes[chosen]).min(axis=1)
             chosen.append(random.choice(len(sample), p=gaps / gaps.sum() if gaps.any() else None))
-        means, modes = numbers[chosen], codes[chosen]
+        means, modes, clusters = numbers[chosen], codes[chosen], None
         for _ in range(_SEED_ITERATIONS):
-            clusters = costs(means, modes).argmin(axis=1)
+            previous, clusters = clusters, costs(means, modes).argmin(axis=1)
+            if np.array_equal(previous, clusters):
+                break
             for number in np.unique(clusters):
                 means[number] = numbers[clusters == number].mean(axis=0)
                 modes[number] = [np.bincount(column).argmax() for column in codes[clusters == number].T]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from guestkeep.functions.literals import number_array
 
 _STEPS = 1024
-_ACCURACY = 10_000
+_ACCURACY = 2500
 _GRID = [step / _STEPS for step in range(_STEPS + 1)]
 
 

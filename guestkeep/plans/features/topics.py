@@ -141,5 +141,5 @@ def support_log_topics(
     saves = [partial(outputs.save_parquet, "note_features", features)]
     if model:
         listing = small_frame(spark, enumerate(topic_words(model)), "topic int, words string")
-        saves += [partial(outputs.save_model, "note_model", model), partial(outputs.save_reports, topics=listing)]
+        saves += [partial(outputs.save, "note_model", model.save), partial(outputs.save_reports, topics=listing)]
     return run_together(spark, *saves)[0]

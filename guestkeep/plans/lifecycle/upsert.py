@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ MERGED_MESSAGES = KeyedTable(
 MERGE_QUARANTINE = Table(
     "booking_merge_quarantine", {**BOOKING_FEED.columns, "outcome": "string"}, time_column="batch_date"
 )
+# Rows that a merge writes carry its action in an extra column, which the table's other readers don't see.
+_WITH_ACTION = replace(BOOKINGS, columns={**BOOKINGS.columns, "merge_action": "string"})
 
 
 def latest_versions(feed: DataFrame, columns: Sequence[str] = tuple(BOOKINGS.columns)) -> DataFrame:
@@ -38,32 +41,43 @@ def with_corrections(bookings: DataFrame, feed: DataFrame) -> DataFrame:
     return bookings.join(latest, "booking_id", "left_anti").unionByName(latest)
 
 
-def merge_bookings(store: Store, feed: DataFrame) -> DataFrame:
-    """Stage the merge of a feed, and return ``booking_id`` and ``merge_action`` of the bookings that it changes.
-
-    Only the quarters that hold an outdated row are rewritten.
-    """
-    content = F.struct(*BOOKINGS.columns)
+def _winning_messages(store: Store, feed: DataFrame) -> DataFrame:
+    """The versions newer than any merged before, with the ``old_quarter`` of the stored row that each replaces."""
     merged = MERGED_MESSAGES.read(store, keys_of=feed).withColumnRenamed("message_id", "merged_id")
-    stored = named_by(store.read(BOOKINGS), feed, ["booking_id"]).select("booking_id", content.alias("old"))
-    action = F.when(F.col("old").isNull(), "inserted").when(~content.eqNullSafe(F.col("old")), "updated")
-    winners = materialize(
+    stored = store.read(BOOKINGS).select("booking_id", quarter_column("check_in_date").alias("old_quarter"))
+    return (
         latest_versions(feed)
         .join(merged, "booking_id", "left")
         .where("merged_id IS NULL OR merged_id < message_id")
-        .join(stored, "booking_id", "left")
-        .withColumns({"merge_action": action, "old_quarter": quarter_column("old.check_in_date")})
-        .drop("merged_id", "old")
+        .drop("merged_id")
+        .join(named_by(stored, feed, ["booking_id"]), "booking_id", "left")
     )
-    changed, updated = winners.where("merge_action IS NOT NULL"), winners.where("merge_action = 'updated'")
+
+
+def _overlay(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """The stored rows, each replaced by its winner if it has one, with the ``merge_action``."""
+    content = F.struct(*BOOKINGS.columns)
+    paired = stored.join(winners.select("booking_id", content.alias("new")), "booking_id", "left")
+    versions = paired.select(content.alias("old"), F.coalesce("new", content).alias("new"))
+    return versions.selectExpr("new.*", "if(new <=> old, 'unchanged', 'updated') AS merge_action")
+
+
+def merge_bookings(store: Store, feed: DataFrame) -> DataFrame:
+    """Stage the merge of a feed, and return the merged table with each row's ``merge_action``.
+
+    Only the quarters that hold a resent booking are rewritten.
+    """
+    winners, earlier_parts = materialize(_winning_messages(store, feed)), set(store.parts(BOOKINGS))
+    resent = winners.where("old_quarter IS NOT NULL")
+    inserted = BOOKINGS.conform(winners.where("old_quarter IS NULL")).withColumn("merge_action", F.lit("inserted"))
 
     def write_bookings() -> None:
-        quarters = {quarter for (quarter,) in updated.select("old_quarter").distinct().collect()}
+        quarters = {quarter for (quarter,) in resent.select("old_quarter").distinct().collect()}
         if quarters:
-            untouched = store.read(BOOKINGS, quarters.__contains__).join(updated, "booking_id", "left_anti")
-            store.replace(BOOKINGS, untouched.unionByName(BOOKINGS.conform(changed)), quarters.__contains__)
+            rewritten = _overlay(store.read(BOOKINGS, quarters.__contains__), resent)
+            store.replace(_WITH_ACTION, rewritten.unionByName(inserted), quarters.__contains__)
         else:
-            store.append(BOOKINGS, changed)
+            store.append(_WITH_ACTION, inserted)
 
     refused = feed.withColumn("outcome", value_fault(BOOKINGS)).where("outcome IS NOT NULL").distinct()
     run_together(
@@ -72,12 +86,15 @@ def merge_bookings(store: Store, feed: DataFrame) -> DataFrame:
         lambda: MERGED_MESSAGES.upsert(store, winners),
         lambda: store.append(MERGE_QUARANTINE, refused.join(store.read(MERGE_QUARANTINE), "message_id", "left_anti")),
     )
-    return changed.select("booking_id", "merge_action")
+    parts = store.parts(BOOKINGS)
+    written = store.scan(_WITH_ACTION, [part for part in parts if part not in earlier_parts])
+    untouched = store.scan(BOOKINGS, [part for part in parts if part in earlier_parts])
+    return written.unionByName(untouched.withColumn("merge_action", F.lit("unchanged")))
 
 
 def upsert_bookings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge new bookings and corrections into the stored bookings, and return them with what this run did to each."""
     store = open_store(spark, data_dir, store_dir, BOOKINGS)
-    actions = merge_bookings(store, BOOKING_FEED.read(spark, data_dir))
+    merged = merge_bookings(store, BOOKING_FEED.read(spark, data_dir))
     store.publish()
-    return store.read(BOOKINGS).join(actions, "booking_id", "left").fillna({"merge_action": "unchanged"})
+    return merged

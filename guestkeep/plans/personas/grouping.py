@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,7 +70,7 @@ def guest_personas(
     outputs = Outputs(spark, output_dir)
     traits = guest_traits(read_guests(spark, data_dir), BOOKINGS.read(spark, data_dir))
     personas = fit_personas(traits, [count], seed)[count]
-    personas.save(spark, outputs.path(PERSONAS_FILE))
+    outputs.save(PERSONAS_FILE, partial(personas.save, spark))
     outputs.save_reports(persona_profiles=profile_personas(traits, personas))
     return traits.withColumn("persona", personas.cluster()).select(
         "customer_id", *FAVOURITES, "persona", personas.dissimilarity("persona").alias("dissimilarity")

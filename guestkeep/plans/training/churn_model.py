@@ -40,7 +40,8 @@ from guestkeep.sources.tables import BOOKING_FEED, BOOKINGS
 
 log = logging.getLogger(__name__)
 
-MODEL_FILE = "churn_model.json"
+MODEL_FOLDER = "churn_model"
+_COEFFICIENTS_FILE = "coefficients.json"
 METRICS_REPORT = (
     "split string, customer_count bigint, churned_count bigint, tp bigint, fp bigint, fn bigint, tn bigint, "
     "precision_score double, recall_score double, f1_score double, roc_auc double"
@@ -55,9 +56,20 @@ def with_scores(rows: DataFrame, model: LogisticModel) -> DataFrame:
 
 
 def save_model(outputs: Outputs, model: LogisticModel, codes: CategoryCodes) -> None:
-    """Save a model with the codes that it was fitted on. The model comes last, as it marks the folder complete."""
-    codes.save(outputs.spark, outputs.path(ENCODERS_FILE))
-    model.save(outputs.spark, outputs.path(MODEL_FILE))
+    """Save a model and the codes that it was fitted on as one output, so that they can never be mismatched."""
+
+    def write(folder: str) -> None:
+        codes.save(outputs.spark, f"{folder}/{ENCODERS_FILE}")
+        model.save(outputs.spark, f"{folder}/{_COEFFICIENTS_FILE}")
+
+    outputs.save(MODEL_FOLDER, write)
+
+
+def load_model(spark: SparkSession, model_dir: str) -> tuple[LogisticModel, CategoryCodes]:
+    folder = f"{model_dir}/{MODEL_FOLDER}"
+    files.require(spark, folder, "saved churn model")
+    model = LogisticModel.load(spark, f"{folder}/{_COEFFICIENTS_FILE}")
+    return model, CategoryCodes.load(spark, f"{folder}/{ENCODERS_FILE}")
 
 
 def save_evaluation(outputs: Outputs, scored: DataFrame, splits: Sequence[str]) -> None:
@@ -90,7 +102,7 @@ def train_on_prepared(
     training = prepared.where(F.col("split") == TRAIN)
     model = fit_logistic(training, features, LABEL, balanced_weights(class_sizes(training, LABEL)))
     save_model(outputs, model, CategoryCodes.load(spark, f"{input_dir}/{ENCODERS_FILE}"))
-    scored = with_scores(prepared.where("NOT is_synthetic"), LogisticModel.load(spark, outputs.path(MODEL_FILE)))
+    scored = with_scores(prepared.where("NOT is_synthetic"), load_model(spark, outputs.folder)[0])
     scored = outputs.save_parquet("scored", scored.select("customer_id", LABEL, "split", *PREDICTION))
     save_evaluation(outputs, scored, evaluate_on)
     return scored
@@ -156,10 +168,10 @@ def logistic_fit(
 
 def load_or_fit(spark: SparkSession, data_dir: str, model_dir: str | None) -> tuple[LogisticModel, CategoryCodes]:
     """The model and codes saved in a folder. Without a folder, they are first fitted and saved in a new one."""
-    saved = Outputs(spark, model_dir)
     if model_dir is None:
-        logistic_fit(spark, data_dir, saved.folder)
-    return LogisticModel.load(spark, saved.path(MODEL_FILE)), CategoryCodes.load(spark, saved.path(ENCODERS_FILE))
+        model_dir = Outputs(spark).folder
+        logistic_fit(spark, data_dir, model_dir)
+    return load_model(spark, model_dir)
 
 
 def weekly_churn_scoring(

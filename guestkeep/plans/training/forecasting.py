@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier
@@ -100,7 +101,7 @@ def _deliver(outputs: Outputs, model: PipelineModel, rows: DataFrame, *context:
         )
         return scored
 
-    return run_together(outputs.spark, forecast, lambda: outputs.save_model(MODEL_FOLDER, model))[0]
+    return run_together(outputs.spark, forecast, lambda: outputs.save(MODEL_FOLDER, model.save))[0]
 
 
 def boosted_churn_forecast(
@@ -118,7 +119,7 @@ def boosted_churn_forecast(
     rows = split_forecast_rows(spark, data_dir, cutoff, horizon_days, seed)
     traits = _traits_at(spark, data_dir, rows, cutoff)
     personas = fit_personas(traits, [PERSONA_COUNT], seed)[PERSONA_COUNT]
-    personas.save(spark, outputs.path(PERSONAS_FILE))
+    outputs.save(PERSONAS_FILE, partial(personas.save, spark))
     rows = materialize(rows.join(persona_of(traits, personas), "customer_id"))
     model = fit_boosted(rows.where(F.col("split") == TRAIN), horizon_days, trees, depth, seed)
     return _deliver(outputs, model, rows, "persona")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,7 +97,7 @@ def prepare_saved_splits(
         spark,
         lambda: outputs.save_parquet(PREPARED.name, _together(rows, synthetic), partition_by=["split"]),
         lambda: outputs.save_reports(class_balance=report_balance(spark, sizes, oversampling)),
-        lambda: codes.save(spark, outputs.path(ENCODERS_FILE)),
+        lambda: outputs.save(ENCODERS_FILE, partial(codes.save, spark)),
     )
     return prepared
 
@@ -126,7 +127,7 @@ def encode_features(
     """Give the 17 numeric model features, with codes learned from the time-aware train split only; save the codes."""
     rows = split_by_time(read_master(spark, data_dir, as_of), ratios)
     codes = CategoryCodes.fit(rows, CATEGORIES, F.col("split") == TRAIN)
-    codes.save(spark, Outputs(spark, output_dir).path(ENCODERS_FILE))
+    Outputs(spark, output_dir).save(ENCODERS_FILE, partial(codes.save, spark))
     return with_features(rows, codes).select("customer_id", "split", LABEL, *FEATURES)
 
 

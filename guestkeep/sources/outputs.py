@@ -8,7 +8,6 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
 from guestkeep.session import run_together
@@ -18,6 +17,8 @@ from guestkeep.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
+_LOGGED_ROWS = 12
+
 
 class Outputs:
     """A job's output folder; without one, a new folder in the cluster's shared folder.
@@ -35,23 +36,27 @@ class Outputs:
 
     def save_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Write CSV with a header, and return it as read back."""
-        return read_csv(self.spark, self._save(name, csv_writer(rows).save), rows.schema)
+        return read_csv(self.spark, self.save(name, csv_writer(rows).save), rows.schema)
 
     def save_parquet(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write Parquet, and return it as read back."""
-        path = self._save(name, rows.write.partitionBy(*partition_by).parquet)
+        path = self.save(name, rows.write.partitionBy(*partition_by).parquet)
         return self.spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
     def save_reports(self, **reports: DataFrame) -> None:
-        """Write each report as CSV under ``reports/<name>``."""
-        saves = [partial(self._save, f"reports/{name}", csv_writer(rows).save) for name, rows in reports.items()]
-        run_together(self.spark, *saves)
+        """Write each report as CSV under ``reports/<name>``, and log its first rows."""
+
+        def report(name: str, rows: DataFrame) -> None:
+            path = self.save(f"reports/{name}", csv_writer(rows).save)
+            if log.isEnabledFor(logging.INFO):
+                first_rows = read_csv(self.spark, path, rows.schema).limit(_LOGGED_ROWS).toPandas()
+                log.info("%s\n%s", name, first_rows.to_string(index=False))
 
-    def save_model(self, name: str, model: MLWritable) -> None:
-        self._save(name, model.save)
+        run_together(self.spark, *[partial(report, name, rows) for name, rows in reports.items()])
 
-    def _save(self, name: str, write: Callable[[str], None]) -> str:
-        path, claim = self.path(name), self.path(f"_written/{name}.json")
+    def save(self, name: str, write: Callable[[str], None]) -> str:
+        """Have ``write`` create the named output, such as a model, at the path it is given; return where it ends up."""
+        path, claim = self.path(name), self.path(f"_written/{name}")
         if not files.exists(self.spark, path):
             files.write_json(self.spark, claim, {"output": name})
             write(path)

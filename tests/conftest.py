@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -65,3 +66,25 @@ def as_if_large(spark):
     yield
     for name in options:
         spark.conf.unset(name)
+
+
+@pytest.fixture(scope="session")
+def finished_cases():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, finished_cases):
+    """Run a check for all selected cases of a parametrised test at once, and give each case its own outcome.
+
+    Jobs on small tables mostly wait for planning, so this is several times faster than one after another.
+    """
+
+    def run(check):
+        if request.node not in finished_cases:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(max_workers=6) as pool:
+                finished_cases.update({case: pool.submit(check, **case.callspec.params) for case in cases})
+        return finished_cases[request.node].result()
+
+    return run

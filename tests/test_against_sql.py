@@ -11,13 +11,13 @@ STATED = [job for jobs in JOBS.values() for job in jobs if job.__name__ in state
 pytestmark = pytest.mark.parametrize("job", STATED)
 
 
-def test_on_typical_data(spark, medium, job):
-    assert_matches_sql(job(spark, medium), job.__name__, medium)
+def test_on_typical_data(spark, medium, side_by_side, job):
+    side_by_side(lambda job: assert_matches_sql(job(spark, medium), job.__name__, medium))
 
 
-def test_on_awkward_data_with_large_table_plans(spark, awkward, as_if_large, job):
-    assert_matches_sql(job(spark, awkward), job.__name__, awkward)
+def test_on_awkward_data_with_large_table_plans(spark, awkward, as_if_large, side_by_side, job):
+    side_by_side(lambda job: assert_matches_sql(job(spark, awkward), job.__name__, awkward))
 
 
-def test_on_empty_tables(spark, empty, job):
-    assert_matches_sql(job(spark, empty), job.__name__, empty)
+def test_on_empty_tables(spark, empty, side_by_side, job):
+    side_by_side(lambda job: assert_matches_sql(job(spark, empty), job.__name__, empty))

@@ -24,11 +24,17 @@ from guestkeep.sources.tables import BOOKINGS
 from tests.samples import customer, note, write_tables
 from tests.support import assert_same_rows, expected, pairwise_auc, records, saved_report
 
+SIZES = ["small", "medium", "large", "awkward"]
 
-@pytest.mark.parametrize("size", ["small", "medium", "large", "awkward"])
+
+@pytest.mark.parametrize("size", SIZES)
 @pytest.mark.parametrize("job", [boosted_churn_forecast, neural_churn_forecast, logistic_churn_forecast])
-def test_forecasts_match_the_days_left_rule_and_reload(spark, request, tmp_path, job, size):
-    data_dir = request.getfixturevalue(size)
+def test_forecasts_match_the_days_left_rule_and_reload(spark, request, tmp_path, side_by_side, job, size):
+    folders = {size: request.getfixturevalue(size) for size in SIZES}
+    side_by_side(lambda job, size: check_forecasts(spark, job, size, folders[size], tmp_path / job.__name__ / size))
+
+
+def check_forecasts(spark, job, size, data_dir, tmp_path):
     forecasts, wanted = job(spark, data_dir, str(tmp_path)), expected("forecast_dataset", data_dir)
     rows = forecasts.toPandas().merge(wanted, on=["customer_id", "will_churn"], validate="1:1")
     quotas = class_quotas(tuple(int((wanted.will_churn == label).sum()) for label in (0, 1)), SplitRatios())

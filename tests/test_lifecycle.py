@@ -15,6 +15,7 @@ from guestkeep.plans.lifecycle.refresh import weekly_catch_up, weekly_refresh
 from guestkeep.plans.lifecycle.retention import customer_purge_list, retention_cleanup, superseded_folders
 from guestkeep.plans.lifecycle.upsert import MERGE_QUARANTINE, upsert_bookings
 from guestkeep.plans.quality.findings import orphan_rows
+from guestkeep.session import run_together
 from guestkeep.settings import REFRESH_TIME
 from guestkeep.sources.store import Store
 from guestkeep.sources.tables import (
@@ -140,12 +141,15 @@ def test_weekly_catch_up(spark, data_dir):
     ],
 )
 def test_a_stopped_or_repeated_job_ends_like_an_unbroken_one(spark, awkward, tmp_path, job, publication):
+    def run(store_dir):
+        return job(spark, awkward, store_dir).collect()
+
     unbroken, broken = str(tmp_path / "unbroken"), str(tmp_path / "broken")
-    report = job(spark, awkward, unbroken).collect()
     with stopping_at(Store, "publish", publication):
-        job(spark, awkward, broken)
-    assert_same_rows(job(spark, awkward, broken).collect(), report)
-    assert_same_rows(job(spark, awkward, broken).collect(), report)
+        run(broken)
+    report, resumed = run_together(spark, lambda: run(unbroken), lambda: run(broken))
+    assert_same_rows(resumed, report)
+    assert_same_rows(run(broken), report)
     assert contents(spark, broken) == contents(spark, unbroken)
 
 

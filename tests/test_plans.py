@@ -2,6 +2,7 @@
 
 import inspect
 import re
+from collections import defaultdict
 
 import pytest
 
@@ -31,12 +32,12 @@ def plan_of(frame):
 
 @pytest.fixture
 def executed_plans(spark, monkeypatch):
-    """The plan of every frame that is written or collected."""
-    plans, frame_class = [], type(spark.range(0))
+    """The plan of every frame that is written or collected, under the name of the job that ran it."""
+    plans, frame_class = defaultdict(list), type(spark.range(0))
 
     def recording(action):
         def record(frame):
-            plans.append(plan_of(frame))
+            plans[spark.sparkContext.getLocalProperty("tested_job")].append(plan_of(frame))
             return action(frame)
 
         return record
@@ -48,9 +49,15 @@ def executed_plans(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("job", DATA_JOBS)
-def test_every_plan_would_scale(spark, small, as_if_large, executed_plans, job):
-    job(spark, small).collect()
-    assert {what for what, sign in FORBIDDEN.items() for plan in executed_plans if re.search(sign, plan)} == set()
+def test_every_plan_would_scale(spark, small, as_if_large, executed_plans, side_by_side, job):
+    def plans_of(job):
+        spark.sparkContext.setLocalProperty("tested_job", job.__name__)
+        job(spark, small).collect()
+        assert not executed_plans[None]
+        return executed_plans[job.__name__]
+
+    plans = side_by_side(plans_of)
+    assert {what for what, sign in FORBIDDEN.items() for plan in plans if re.search(sign, plan)} == set()
 
 
 def test_the_signs_of_a_bad_plan_are_recognised(spark, as_if_large):

@@ -9,12 +9,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from guestkeep.operators.encoding import CategoryCodes
-from guestkeep.operators.logistic import LogisticModel, balanced_weights, fit_logistic
+from guestkeep.operators.logistic import balanced_weights, fit_logistic
 from guestkeep.operators.oversampling import Oversampling, synthetic_rows
 from guestkeep.plans.training import churn_model
 from guestkeep.plans.training.churn_model import (
-    MODEL_FILE,
     churn_model_end_to_end,
+    load_model,
     logistic_fit,
     train_churn_model,
     weekly_churn_scoring,
@@ -175,7 +175,7 @@ def test_the_fit_reaches_the_minimum(spark, data_dir, tmp_path):
     fitted = dict(logistic_fit(spark, data_dir, str(tmp_path)).collect())
     assert list(fitted) == [*FEATURES, "intercept"]
     assert problem.objective(list(fitted.values())) <= problem.objective(problem.minimiser()) * (1 + 1e-6)
-    assert as_vector(LogisticModel.load(spark, f"{tmp_path}/{MODEL_FILE}")).tolist() == list(fitted.values())
+    assert as_vector(load_model(spark, str(tmp_path))[0]).tolist() == list(fitted.values())
 
 
 @pytest.mark.parametrize("factor, label", [(1e3, 0), (1e5, 0), (1e5, 1)])
@@ -240,7 +240,7 @@ def test_weekly_scoring_uses_the_saved_model_on_corrected_data(spark, medium, tm
     weekly_churn_scoring(spark, medium, model_dir, output_dir, datetime(2025, 2, 4, 12))
     scores = weekly_churn_scoring(spark, medium, model_dir, output_dir).toPandas().sort_values("customer_id")
 
-    codes = CategoryCodes.load(spark, f"{model_dir}/{ENCODERS_FILE}").values
+    codes = load_model(spark, model_dir)[1].values
     rows = expected("rfm_incremental_update", medium).query("frequency_total_bookings > 0").sort_values("customer_id")
     rows = rows[rows.job_category.isin(codes["job_category"])]
     tiers = pd.qcut(rows.monetary_total_spent, 4, ["Low", "Medium", "High", "VIP"]).astype(str)
@@ -264,7 +264,7 @@ def test_tuning_keeps_the_best_trial_and_tests_only_that(spark, medium, tmp_path
     assert trials.test_roc_auc.notna().tolist() == trials.is_best.tolist()
 
     prepared = read_prepared(spark, str(tmp_path)).toPandas()
-    prepared["p"] = probabilities(prepared, as_vector(LogisticModel.load(spark, f"{tmp_path}/{MODEL_FILE}")))
+    prepared["p"] = probabilities(prepared, as_vector(load_model(spark, str(tmp_path))[0]))
     val, test = (prepared[prepared.split == split] for split in ("val", "test"))
     assert best.val_log_loss == pytest.approx(-np.log(val.p.where(val.is_churned == 1, 1 - val.p)).mean())
     assert best.test_roc_auc == pytest.approx(pairwise_auc(test.is_churned, test.p))
