@@ -112,7 +112,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         result = options.job(spark, **_arguments(options.job, options))
         if options.save_result:
             result = Outputs(spark, options.save_result).save_parquet(name, result)
-        result.show(options.show, truncate=60)
+        result.show(options.show, truncate=False)
     except Exception:
         log.exception("%s failed", name)
         return 1

@@ -14,7 +14,7 @@ from guestkeep.plans.features import (
     tiers,
     topics,
 )
-from guestkeep.plans.lifecycle import append, load, refresh, retention, upsert
+from guestkeep.plans.lifecycle import append, inspection, load, refresh, retention, upsert
 from guestkeep.plans.marketing import campaigns, targeting
 from guestkeep.plans.personas import drift, grouping, outcomes
 from guestkeep.plans.quality import findings, scorecard, validation
@@ -32,11 +32,12 @@ JOBS = {
         refresh.weekly_catch_up,
         retention.retention_cleanup,
         retention.customer_purge_list,
-        retention.superseded_folders,
         append.append_customers,
         append.append_bookings,
         append.append_support_logs,
         upsert.upsert_bookings,
+        inspection.quarantined_rows,
+        inspection.superseded_folders,
     ),
     "Exchange": (
         extract.database_extract,

@@ -37,7 +37,8 @@ def lookup_join(
         marked = side.join(ways, F.xxhash64(*keys) == F.col("_key_hash"), "left").fillna({"_ways": 1})
         return marked.withColumn("_salt", salt).drop("_key_hash", "_ways")
 
-    same_key_types = lookup.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
+    # Equal keys hash alike only if they have the same type.
+    same_key_types = lookup.withColumns({key: F.col(key).cast(dict(facts.dtypes)[key]) for key in keys})
     spread = salted(facts, F.pmod(F.xxhash64(spread_by), F.col("_ways")).cast("int"))
     repeated = salted(same_key_types, F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")

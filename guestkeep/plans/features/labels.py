@@ -78,9 +78,8 @@ def summarise_churn(labels: DataFrame) -> DataFrame:
 
 
 def unknown_segments(customers: DataFrame, segment_rules: DataFrame) -> DataFrame:
-    """The segments that have no rule, and how many customers go unlabelled for each."""
-    sizes = customers.groupBy("job_category").agg(F.count("*").alias("customer_count"))
-    return sizes.join(segment_rules, "job_category", "left_anti")
+    """The customers who go unlabelled because their segment has no rule."""
+    return customers.join(segment_rules, "job_category", "left_anti").select("customer_id", "job_category")
 
 
 def churn_labels(
@@ -95,7 +94,7 @@ def churn_labels(
     Customers whose segment has no rule get no label. They are reported, and with ``strict`` they fail the job.
     """
     unknown = unknown_segments(CUSTOMERS.read(spark, data_dir), SEGMENT_RULES.read(spark, data_dir))
-    if strict and (examples := unknown.orderBy(F.desc("customer_count"), "job_category").take(5)):
+    if strict and (examples := unknown.orderBy("customer_id").take(5)):
         raise ValueError(f"Customers belong to segments without a churn rule, such as {dict(examples)}")
     outputs = Outputs(spark, output_dir)
     labels = outputs.save_csv("churn_labels", read_labels(spark, data_dir, as_of))

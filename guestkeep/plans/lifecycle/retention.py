@@ -112,11 +112,3 @@ def customer_purge_list(
             *[F.zeroifnull(name).alias(name) for name in ("expired_bookings", "expired_logs", "surviving_logs")],
         )
     )
-
-
-def superseded_folders(spark: SparkSession, store_dir: str) -> DataFrame:
-    """List the store's folders that hold only expired or rewritten rows.
-
-    No job deletes them, because a running reader may still need them. Removing them completes the retention.
-    """
-    return small_frame(spark, [(folder,) for folder in Store(spark, store_dir).superseded_folders()], "folder string")

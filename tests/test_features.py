@@ -61,7 +61,7 @@ def test_a_future_stay_truncates_recency_but_floors_the_label(spark, tmp_path, h
 def test_unknown_segments_are_reported_and_fail_a_strict_run(spark, tmp_path):
     folder = write_tables(tmp_path, customers=[customer(1, "pilgrim")], bookings=[booking("b")])
     assert churn_labels(spark, folder, folder).isEmpty()
-    assert saved_report(folder, "unknown_segments").to_numpy().tolist() == [["pilgrim", 1]]
+    assert saved_report(folder, "unknown_segments").to_numpy().tolist() == [[1, "pilgrim"]]
     with pytest.raises(ValueError, match="pilgrim"):
         churn_labels(spark, folder, strict=True)
 

@@ -1,5 +1,6 @@
 """The store's jobs against a plain model that takes one message at a time, and under stops and repeats."""
 
+import json
 import uuid
 from datetime import datetime, time, timedelta
 from pathlib import Path
@@ -10,9 +11,10 @@ from guestkeep.plans.features.incremental import rfm_incremental_update
 from guestkeep.plans.features.rfm import rfm_features
 from guestkeep.plans.lifecycle import refresh
 from guestkeep.plans.lifecycle.append import append_bookings, append_customers, append_support_logs, quarantine
+from guestkeep.plans.lifecycle.inspection import quarantined_rows, superseded_folders
 from guestkeep.plans.lifecycle.load import historical_load, load_quarantine, table_counts
 from guestkeep.plans.lifecycle.refresh import weekly_catch_up, weekly_refresh
-from guestkeep.plans.lifecycle.retention import customer_purge_list, retention_cleanup, superseded_folders
+from guestkeep.plans.lifecycle.retention import customer_purge_list, retention_cleanup
 from guestkeep.plans.lifecycle.upsert import MERGE_QUARANTINE, upsert_bookings
 from guestkeep.plans.quality.findings import orphan_rows
 from guestkeep.session import run_together
@@ -170,7 +172,8 @@ def test_the_load_enforces_every_constraint(spark, tmp_path, as_if_large):
     store_dir = str(tmp_path / "store")
     report = historical_load(spark, data_dir, store_dir).collect()
     assert_same_rows(report, [("customers", 5, 4, 1), ("bookings", 6, 5, 1), ("support_logs", 2, 1, 1)])
-    assert {row.booking_id: row.reason for row in contents(spark, store_dir)["bookings_load_quarantine"]} == {
+    refused = quarantined_rows(spark, store_dir).where("quarantine = 'bookings_load_quarantine'").collect()
+    assert {json.loads(line.row)["booking_id"]: line.reason for line in refused} == {
         "long": "too_long",
         "of a refused parent": "unknown_customer",
         "gap": "missing_value",
