@@ -34,29 +34,26 @@ def lookup_join(
     ways = F.broadcast(small_frame(facts.sparkSession, hot.items(), "_key_hash bigint, _ways int"))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(ways, F.xxhash64(*keys) == F.col("_key_hash"), "left").fillna({"_ways": 1})
+        marked = side.join(ways, key_hash(keys, typed_as=facts) == F.col("_key_hash"), "left").fillna({"_ways": 1})
         return marked.withColumn("_salt", salt).drop("_key_hash", "_ways")
 
-    # Equal keys hash alike only if they have the same type.
-    same_key_types = lookup.withColumns({key: F.col(key).cast(dict(facts.dtypes)[key]) for key in keys})
     spread = salted(facts, F.pmod(F.xxhash64(spread_by), F.col("_ways")).cast("int"))
-    repeated = salted(same_key_types, F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def named_by(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large table, with few rows per key, whose key occurs in ``batch``.
+def key_hash(keys: Sequence[str], typed_as: DataFrame) -> Column:
+    """Equal keys hash alike only if they have the same type, so both sides of a join use one side's types."""
+    return F.xxhash64(*[F.col(key).cast(dict(typed_as.dtypes)[key]) for key in keys])
 
-    Narrowing the table this way before any other join lets Spark filter it in the scan, without a shuffle,
-    whenever the batch is small enough to broadcast.
-    """
-    return table.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+
+def estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:

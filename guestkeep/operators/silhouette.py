@@ -25,11 +25,10 @@ def silhouettes(rows: DataFrame, traits: Traits, key: str, memberships: Mapping[
 
     A silhouette is 0 for a cluster's only member, without a second cluster, and if both mean dissimilarities are 0.
     """
-    placements = [
-        F.struct(F.lit(count).alias("cluster_count"), cluster.alias("cluster"))
-        for count, cluster in memberships.items()
-    ]
-    placed = materialize(rows.select(key, *traits.numeric, *traits.categorical, F.inline(F.array(*placements))))
+    numbered = rows.withColumns({f"of_{count}": cluster for count, cluster in memberships.items()})
+    placements = F.stack(F.lit(len(memberships)), *[c for n in memberships for c in (F.lit(n), F.col(f"of_{n}"))])
+    kept = [key, *traits.numeric, *traits.categorical]
+    placed = materialize(numbered.select(*kept, placements.alias("cluster_count", "cluster")))
     moments = placed.groupBy("cluster_count", "cluster").agg(
         F.count("*").alias("size"),
         # The mean of equal values must be that value itself, or rounding would set identical rows apart.

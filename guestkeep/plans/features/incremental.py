@@ -16,7 +16,8 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guestkeep.operators.joins import lookup_join, named_by
+from guestkeep.operators.joins import lookup_join
+from guestkeep.operators.key_filters import maybe_named_by, named_by
 from guestkeep.plans.features.rfm import features_from_totals
 from guestkeep.plans.features.totals import GUEST_TOTALS, LARGEST, SUMMED, guest_totals
 from guestkeep.plans.lifecycle.load import open_store
@@ -96,7 +97,8 @@ def repair_maxima(store: Store) -> None:
     stale = materialize(TOTALS.read(store).where("is_stale").select("customer_id", *SUMMED))
     if not stale.isEmpty():
         guests = stale.select("customer_id")
-        theirs = lookup_join(store.read(BOOKINGS), guests, ["customer_id"], "left_semi", spread_by="booking_id")
+        candidates = maybe_named_by(store.read(BOOKINGS), guests, ["customer_id"])
+        theirs = lookup_join(candidates, guests, ["customer_id"], "left_semi", spread_by="booking_id")
         maxima = guest_totals(_current_bookings(theirs, REVISIONS.read(store))).select("customer_id", *LARGEST)
         TOTALS.upsert(store, _as_exact(stale.join(maxima, "customer_id", "left")))
 

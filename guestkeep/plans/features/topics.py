@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guestkeep.functions.literals import text_array
+from guestkeep.functions.literals import sql_text
 from guestkeep.plans.features.support import logs_until
 from guestkeep.session import run_together, shuffle_partitions, small_frame
 from guestkeep.settings import REPORT_TIME, SEED
@@ -47,15 +47,15 @@ COMPLAINT_TONE = -0.25
 def note_words(logs: DataFrame) -> DataFrame:
     """Each note's distinct content words from its whole text, and ``is_praise`` if the word lists decide it."""
 
-    def marks(words: list[str]) -> Column:
-        return F.size(F.array_intersect("tokens", text_array(words)))
+    def tokens_where(test: str, words: list[str]) -> Column:
+        return F.expr(f"filter(tokens, token -> token {test} ({', '.join(map(sql_text, words))}))")
 
-    balance = marks(PRAISE_WORDS) - marks(COMPLAINT_WORDS)
-    tokens = F.regexp_extract_all(F.lower("log_text"), F.lit(r"[\p{L}\p{M}]{2,}"), 0)
+    balance = F.size(tokens_where("IN", PRAISE_WORDS)) - F.size(tokens_where("IN", COMPLAINT_WORDS))
+    tokens = F.array_distinct(F.regexp_extract_all(F.lower("log_text"), F.lit(r"[\p{L}\p{M}]{2,}"), 0))
     return logs.withColumn("tokens", tokens).select(
         "customer_id",
         "logged_at",
-        F.array_except("tokens", text_array(StopWordsRemover.loadDefaultStopWords("english"))).alias("words"),
+        tokens_where("NOT IN", StopWordsRemover.loadDefaultStopWords("english")).alias("words"),
         F.when(balance != 0, balance > 0).cast("int").alias("is_praise"),
     )
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from guestkeep.functions.dates import moment
 from guestkeep.functions.draws import name_uuid
-from guestkeep.operators.joins import lookup_join, named_by
+from guestkeep.operators.joins import lookup_join
+from guestkeep.operators.key_filters import named_by
 from guestkeep.operators.ordering import number_rows
 from guestkeep.plans.lifecycle.constraints import DUPLICATE_ID, UNKNOWN_CUSTOMER, value_fault
 from guestkeep.plans.lifecycle.load import open_store
@@ -36,6 +37,9 @@ from guestkeep.sources.tables import (
 
 APPENDED = "appended"
 
+# An unknown customer id this close to the largest bigint is a placeholder; reserving it would leave no ids to assign.
+_PLACEHOLDER_IDS = 2**63 - 2**48
+
 
 def quarantine(table: Table) -> Table:
     """The refused messages of a table's feed, whole and with their outcome."""
@@ -96,14 +100,16 @@ def _land(store: Store, table: Table, judged: DataFrame, stored_as: Mapping[str,
     )
 
 
-def reserve_customer_ids(store: Store, *frames: DataFrame) -> None:
-    """Keep the store from assigning any id that these frames mention.
+def reserve_customer_ids(store: Store, sign_ups: DataFrame, *other_feeds: DataFrame) -> None:
+    """Keep the store from assigning any id that its tables or these feeds mention.
 
     The mark only rises, so a purged customer's id is never given to somebody else, and a new customer never
     inherits the bookings of an unknown one.
     """
-    ids = reduce(DataFrame.union, [rows.select("customer_id") for rows in frames])
-    marks = [ids.agg(F.max("customer_id")).collect()[0][0], store.notes.get("highest_customer_id")]
+    mentions = [store.read(BOOKINGS), store.read(SUPPORT_LOGS), *other_feeds]
+    within_reach = [rows.where(F.col("customer_id") < _PLACEHOLDER_IDS) for rows in mentions]
+    ids = [rows.select("customer_id") for rows in (store.read(CUSTOMERS), sign_ups, *within_reach)]
+    marks = [reduce(DataFrame.union, ids).agg(F.max("customer_id")).first()[0], store.notes.get("highest_customer_id")]
     store.notes["highest_customer_id"] = max((mark for mark in marks if mark is not None), default=None)
 
 
@@ -138,7 +144,7 @@ def add_support_logs(store: Store, feed: DataFrame, run_time: datetime) -> None:
 def append_customers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Append new sign-ups to the stored customers, assigning missing ids, and return each message's outcome."""
     store, feed = open_store(spark, data_dir, store_dir, CUSTOMERS), CUSTOMER_FEED.read(spark, data_dir)
-    reserve_customer_ids(store, feed, *map(store.read, FEED_OF))
+    reserve_customer_ids(store, feed)
     add_customers(store, feed)
     store.publish()
     return store.read(receipts(CUSTOMERS)).select(
@@ -153,7 +159,7 @@ def append_bookings(spark: SparkSession, data_dir: str, store_dir: str | None =
     """Append arrived bookings to the store, after the sign-ups they may belong to, and return each outcome."""
     store = open_store(spark, data_dir, store_dir, CUSTOMERS, BOOKINGS)
     sign_ups, feed = CUSTOMER_FEED.read(spark, data_dir), BOOKING_FEED.read(spark, data_dir)
-    reserve_customer_ids(store, sign_ups, feed, *map(store.read, FEED_OF))
+    reserve_customer_ids(store, sign_ups, feed)
     add_customers(store, sign_ups)
     add_bookings(store, feed)
     store.publish()

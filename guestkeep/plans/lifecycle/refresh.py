@@ -73,7 +73,7 @@ def refresh(store: Store, sign_ups: DataFrame, bookings: DataFrame, run_time: da
 def _open(spark: SparkSession, data_dir: str, store_dir: str | None) -> tuple[Store, DataFrame, DataFrame]:
     store = open_store(spark, data_dir, store_dir, *GUEST_TABLES)
     feeds = CUSTOMER_FEED.read(spark, data_dir), BOOKING_FEED.read(spark, data_dir)
-    reserve_customer_ids(store, *feeds, *map(store.read, GUEST_TABLES))
+    reserve_customer_ids(store, *feeds)
     return store, *feeds
 
 

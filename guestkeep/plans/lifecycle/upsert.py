@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guestkeep.operators.joins import named_by
+from guestkeep.operators.key_filters import named_by, not_named_by
 from guestkeep.operators.versions import last_version
 from guestkeep.plans.lifecycle.constraints import value_fault
 from guestkeep.plans.lifecycle.load import open_store
@@ -29,16 +29,18 @@ MERGE_QUARANTINE = Table(
 _WITH_ACTION = replace(BOOKINGS, columns={**BOOKINGS.columns, "merge_action": "string"})
 
 
+def _usable(feed: DataFrame) -> DataFrame:
+    return feed.where(value_fault(BOOKINGS).isNull())
+
+
 def latest_versions(feed: DataFrame, columns: Sequence[str] = tuple(BOOKINGS.columns)) -> DataFrame:
     """``message_id`` and ``columns`` of each booking's last sent message that could be stored as it is."""
-    usable = feed.where(value_fault(BOOKINGS).isNull()).select("message_id", *columns)
-    return last_version(usable, ["booking_id"], ["message_id"])
+    return last_version(_usable(feed).select("message_id", *columns), ["booking_id"], ["message_id"])
 
 
 def with_corrections(bookings: DataFrame, feed: DataFrame) -> DataFrame:
     """The bookings as they would be after merging the feed, without writing anything."""
-    latest = latest_versions(feed).drop("message_id")
-    return bookings.join(latest, "booking_id", "left_anti").unionByName(latest)
+    return not_named_by(bookings, _usable(feed), ["booking_id"]).unionByName(latest_versions(feed).drop("message_id"))
 
 
 def _winning_messages(store: Store, feed: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from guestkeep.functions.money import from_cents, to_cents
 from guestkeep.functions.ratios import percent
 from guestkeep.operators.as_of import join_as_of_day, nearest_event
 from guestkeep.operators.joins import lookup_join
+from guestkeep.operators.spans import DaySpan
 from guestkeep.plans.features.labels import completed_stays
 from guestkeep.sources.scratch import materialize
 from guestkeep.sources.tables import BOOKINGS, CAMPAIGN_OFFERS, CUSTOMERS
@@ -28,9 +29,8 @@ def dated_offers(offers: DataFrame) -> DataFrame:
 
 def stays_in_campaign(bookings: DataFrame, offers: DataFrame, response_days: int) -> DataFrame:
     """The stays from the first offer until the last one ran out, as a filter that reaches the scan."""
-    first, last = offers.agg(F.min("offer_date"), F.max("offer_date")).collect()[0]
-    end = F.date_add(F.lit(last).cast("date"), response_days)
-    return completed_stays(bookings).where(F.col("check_in_date").between(F.lit(first), end))
+    campaign = DaySpan.of(offers, "offer_date").widened(after=response_days)
+    return completed_stays(bookings).where(campaign.holds("check_in_date"))
 
 
 def with_first_stay(offers: DataFrame, stays: DataFrame, response_days: int) -> DataFrame:

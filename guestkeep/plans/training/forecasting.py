@@ -49,6 +49,13 @@ def split_forecast_rows(spark: SparkSession, data_dir: str, cutoff: date, horizo
     return split_by_class(rows, LABEL, "customer_id", DEFAULT_RATIOS, seed)
 
 
+def _training_rows(rows: DataFrame) -> DataFrame:
+    training = rows.where(F.col("split") == TRAIN)
+    if training.isEmpty():
+        raise ValueError("Too few guests were active at the cutoff to train a forecast on")
+    return training
+
+
 def _traits_at(spark: SparkSession, data_dir: str, guests: DataFrame, day: date) -> DataFrame:
     return guest_traits(guests, BOOKINGS.read(spark, data_dir).where(F.col("check_in_date") <= day))
 
@@ -121,7 +128,7 @@ def boosted_churn_forecast(
     personas = fit_personas(traits, [PERSONA_COUNT], seed)[PERSONA_COUNT]
     outputs.save(PERSONAS_FILE, partial(personas.save, spark))
     rows = materialize(rows.join(persona_of(traits, personas), "customer_id"))
-    model = fit_boosted(rows.where(F.col("split") == TRAIN), horizon_days, trees, depth, seed)
+    model = fit_boosted(_training_rows(rows), horizon_days, trees, depth, seed)
     return _deliver(outputs, model, rows, "persona")
 
 
@@ -137,7 +144,7 @@ def neural_churn_forecast(
 ) -> DataFrame:
     """Predict churn within 90 days with a small neural network, as a challenger to the other models; save it."""
     rows = split_forecast_rows(spark, data_dir, cutoff, horizon_days, seed)
-    model = fit_network(rows.where(F.col("split") == TRAIN), horizon_days, hidden, steps, seed)
+    model = fit_network(_training_rows(rows), horizon_days, hidden, steps, seed)
     return _deliver(Outputs(spark, model_dir), model, rows)
 
 
@@ -153,7 +160,7 @@ def logistic_churn_forecast(
     rows = split_forecast_rows(spark, data_dir, cutoff, horizon_days, seed)
     regression = LogisticRegression(labelCol=LABEL, family="binomial", regParam=0.001, maxIter=40)
     stages = [*_input_stages(horizon_days, "features"), regression]
-    return _deliver(Outputs(spark, model_dir), Pipeline(stages=stages).fit(rows.where(F.col("split") == TRAIN)), rows)
+    return _deliver(Outputs(spark, model_dir), Pipeline(stages=stages).fit(_training_rows(rows)), rows)
 
 
 def forecast_active_guests(spark: SparkSession, data_dir: str, model_dir: str, day: date) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from guestkeep.operators.joins import named_by
+from guestkeep.operators.key_filters import named_by, not_named_by
 from guestkeep.sources.store import Store
 from guestkeep.sources.tables import Table
 
@@ -40,7 +40,7 @@ class KeyedTable:
             return base.select(self.columns)
         recency = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("upsert_no")))
         latest = upserts.withColumn("recency", recency).where("recency = 1").select(self.columns)
-        return base.join(upserts, self.keys, "left_anti").select(self.columns).union(latest)
+        return not_named_by(base, upserts, self.keys).select(self.columns).union(latest)
 
     def upsert(self, store: Store, rows: DataFrame) -> None:
         upsert_no = len(store.parts(self._stored))

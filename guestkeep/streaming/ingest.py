@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guestkeep.functions.ratios import percent
-from guestkeep.operators.joins import named_by
+from guestkeep.operators.key_filters import named_by
+from guestkeep.operators.spans import DaySpan
 from guestkeep.plans.quality.rules import booking_stages, first_failed_stage
 from guestkeep.session import run_together
 from guestkeep.settings import DEFAULT_LIMITS, QualityLimits
 from guestkeep.sources.scratch import materialize
-from guestkeep.sources.store import Store, quarter_of
+from guestkeep.sources.store import Store
 from guestkeep.sources.tables import BOOKING_FEED, Table
 from guestkeep.streaming.runner import UNTIL_CAUGHT_UP, Pace, read_stream, run_stream
 
@@ -37,13 +38,9 @@ def _with_is_new(messages: DataFrame, store: Store, *tables: Table) -> DataFrame
     """Flag the messages that none of ``tables`` holds. Copies share a batch date, so other dates aren't read."""
     if not any(map(store.parts, tables)):
         return messages.withColumn("is_new", F.lit(True))
-    first, last = messages.agg(F.min("batch_date"), F.max("batch_date")).collect()[0]
-
-    def overlaps(quarter: int) -> bool:
-        return first is not None and quarter_of(first) <= quarter <= quarter_of(last)
-
-    earlier = reduce(DataFrame.union, [store.read(table, overlaps) for table in tables])
-    earlier = earlier.where(F.col("batch_date").between(F.lit(first), F.lit(last)))
+    span = DaySpan.of(messages, "batch_date")
+    earlier = reduce(DataFrame.union, [store.read(table, span.touches_quarter) for table in tables])
+    earlier = earlier.where(span.holds("batch_date"))
     seen = named_by(earlier, messages, ["message_id"]).select("message_id", F.lit(False).alias("is_new"))
     return materialize(messages.join(seen, "message_id", "left").fillna({"is_new": True}))
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guestkeep.operators.joins import lookup_join
+from guestkeep.operators.spans import DaySpan
 from guestkeep.operators.versions import first_version
 from guestkeep.plans.features.labels import completed_stays, read_labels
 from guestkeep.plans.marketing.campaigns import RESPONSE_DAYS, dated_offers, with_first_stay
@@ -16,7 +17,7 @@ from guestkeep.session import run_together
 from guestkeep.settings import REPORT_TIME
 from guestkeep.sources.keyed import KeyedTable
 from guestkeep.sources.scratch import materialize
-from guestkeep.sources.store import Store, quarter_of
+from guestkeep.sources.store import Store
 from guestkeep.sources.tables import BOOKING_FEED, BOOKINGS, CAMPAIGN_OFFERS, Table
 from guestkeep.streaming.runner import UNTIL_CAUGHT_UP, Pace, read_stream, run_stream
 
@@ -73,18 +74,13 @@ def stream_win_back_alerts(
 def _match_offers(response_days: int, store: Store, batch: DataFrame) -> None:
     """Match again the offers that the batch can affect: those of its guests, sent up to its last day."""
     arrived = materialize(batch.distinct())
-    first, last = F.min("day"), F.max("day")
-    extent = arrived.agg(F.date_sub(first, response_days), last, F.date_add(last, response_days)).collect()[0]
-    earliest_offer, latest_offer, latest_stay = extent
-    if earliest_offer is None:
-        return
-
+    affected = DaySpan.of(arrived, "day").widened(before=response_days)
     events = arrived
     if store.parts(EVENTS):
-        nearby = store.read(EVENTS, lambda quarter: quarter_of(earliest_offer) <= quarter <= quarter_of(latest_stay))
+        nearby = store.read(EVENTS, affected.widened(after=response_days).touches_quarter)
         guests, spread = arrived.select("customer_id").distinct(), F.xxhash64("day", "offer_id")
         events = events.unionByName(lookup_join(nearby, guests, ["customer_id"], "left_semi", spread))
-    offers = events.where(F.col("offer_id").isNotNull() & F.col("day").between(earliest_offer, latest_offer))
+    offers = events.where(F.col("offer_id").isNotNull() & affected.holds("day"))
     stays = events.where("offer_id IS NULL").withColumnRenamed("day", "check_in_date")
     matched = with_first_stay(offers.distinct().withColumnRenamed("day", "offer_date"), stays, response_days)
     converted = matched.dropna().withColumn("days_to_stay", F.datediff("first_check_in", "offer_date"))

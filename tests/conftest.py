@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from guestkeep.session import build_session
-from tests.samples import write_awkward_tables, write_tables, write_worked_example
+from tests.samples import write_awkward_tables, write_extreme_tables, write_tables, write_worked_example
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -47,6 +47,11 @@ def awkward(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=1)
 
 
+@pytest.fixture(scope="session")
+def extreme(tmp_path_factory):
+    return write_extreme_tables(tmp_path_factory.mktemp("extreme"))
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

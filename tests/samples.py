@@ -3,6 +3,7 @@
 import random
 import uuid
 from datetime import date, datetime, timedelta
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -212,3 +213,22 @@ def write_awkward_tables(folder, seed):
             [make.with_gaps(dict(zip(CAMPAIGN_OFFERS.columns, offer)), keep=["offer_id"]) for offer in offers]
         ),
     )
+
+
+def write_extreme_tables(folder):
+    """The ends of each type's range, as placeholders such as the year 9999 or the largest id bring them in."""
+    days, strangers = ["0001-01-01", "1969-12-31", "2024-12-30", "9999-12-31"], [-(2**63), 2**63 - 1]
+    guests = [-(2**62), 1, 2**62]
+    visits = list(enumerate(product([*guests, *strangers], days)))
+    return write_tables(
+        folder,
+        customers=[customer(guest, age=2**31 - 1, join_date=date.max) for guest in guests],
+        bookings=[booking(f"b{n}", guest, day, 0, 999_999_999_999.99) for n, (guest, day) in visits]
+        + [booking(f"for ever {guest}", guest, date.min, check_out_date=date.max) for guest in guests],
+        support_logs=[note(f"l{n}", guest, f"{day} 23:59:59.999999") for n, (guest, day) in visits],
+        customer_feed=[message(2**63 - 1, customer(None)), message(-(2**63), customer(None))],
+        booking_feed=[message(n, booking(f"b{2 * n}", guest, day, 0)) for n, (guest, day) in visits],
+        support_log_feed=[message(n, note(None, guest, day)) for n, (guest, day) in visits],
+        outside_scores=[(guest, "m", datetime.fromisoformat(day), n % 2 * 5e-324) for n, (guest, day) in visits],
+        campaign_offers=[(n, guest, datetime.fromisoformat(day), None, 0.01) for n, (guest, day) in visits],
+    )

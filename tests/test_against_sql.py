@@ -19,5 +19,9 @@ def test_on_awkward_data_with_large_table_plans(spark, awkward, as_if_large, sid
     side_by_side(lambda job: assert_matches_sql(job(spark, awkward), job.__name__, awkward))
 
 
+def test_on_extreme_values(spark, extreme, side_by_side, job):
+    side_by_side(lambda job: assert_matches_sql(job(spark, extreme), job.__name__, extreme))
+
+
 def test_on_empty_tables(spark, empty, side_by_side, job):
     side_by_side(lambda job: assert_matches_sql(job(spark, empty), job.__name__, empty))

@@ -68,6 +68,11 @@ def test_a_past_target_list_names_guests_who_then_churned(spark, request, size,
     assert targets.will_churn.mean() > least_lift * active.will_churn.mean()
 
 
+def test_a_forecast_needs_active_guests(spark, empty):
+    with pytest.raises(ValueError, match="Too few guests"):
+        boosted_churn_forecast(spark, empty)
+
+
 def test_bookings_after_the_cutoff_change_only_the_label(spark, awkward, tmp_path):
     cutoff = date(2024, 7, 3)
     tables = {name: records(awkward, name) for name in ("segment_rules", "customers", "bookings")}

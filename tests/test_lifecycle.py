@@ -84,7 +84,7 @@ def contents(spark, store_dir):
     return {table.name: sorted(store.read(table).collect(), key=repr) for table in tables if store.has(table)}
 
 
-@pytest.fixture(params=["medium", "awkward", "empty"])
+@pytest.fixture(params=["medium", "awkward", "extreme", "empty"])
 def data_dir(request):
     if request.param == "awkward":
         request.getfixturevalue("as_if_large")

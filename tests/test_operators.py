@@ -11,10 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from guestkeep.operators import kd_tree
+from guestkeep.operators import kd_tree, key_filters
 from guestkeep.operators.as_of import join_as_of_day
 from guestkeep.operators.bayes_search import propose, spread_out
 from guestkeep.operators.joins import hot_keys, lookup_join
+from guestkeep.operators.key_filters import maybe_named_by, named_by, not_named_by
 from guestkeep.operators.neighbours import nearest_neighbours
 from guestkeep.operators.ordering import OrderedGroups, number_rows
 from guestkeep.operators.quantiles import exact_quantiles
@@ -90,6 +91,17 @@ def test_a_hot_key_is_spread_over_tasks(spark, as_if_large):
     assert placed.where("key = 7").select("task").distinct().count() >= 4
 
 
+@pytest.mark.parametrize("words, most_sieved", [(2**21, 1100), (100, 15_000), (1, 50_001)])
+def test_key_filters_are_exact_however_full_the_sieve(spark, as_if_large, monkeypatch, words, most_sieved):
+    monkeypatch.setattr(key_filters, "SIEVE_WORDS", words)
+    table = small_frame(spark, zip([None, *range(50_000)]), "key bigint")
+    batch = small_frame(spark, zip([None, -1, *range(0, 50_000, 50)] * 2), "key int")
+    named, others = (keep(table, batch, ["key"]).collect() for keep in (named_by, not_named_by))
+    assert_same_rows(named, zip(range(0, 50_000, 50)))
+    assert_same_rows(named + others, table.collect())
+    assert maybe_named_by(table, batch, ["key"]).count() <= most_sieved
+
+
 @pytest.mark.parametrize("forward", [False, True])
 def test_as_of_join(spark, as_if_large, forward):
     rng, start = random.Random(3), date(2024, 1, 1)

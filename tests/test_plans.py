@@ -21,8 +21,8 @@ FORBIDDEN = {
     "row-at-a-time Python": r"BatchEvalPython",
     "a sort of everything in one task": r"Sort .*\n.*Exchange SinglePartition",
     "an aggregate that holds all its values": r"\b(partial_)?(collect_list|collect_set|percentile|median|mode)\(",
-    # The lists of hot keys and of visited cells are the two things whose size doesn't depend on the data's.
-    "a broadcast without a size bound": r"BroadcastExchange.*\n(?!.*_key_hash#|(.*\n)?.*keys=\[cell#)",
+    # Hot keys, visited cells and Bloom filters are the things whose size doesn't depend on the data's.
+    "a broadcast without a size bound": r"BroadcastExchange.*\n(?!.*_key_hash#|(.*\n)?.*(keys=\[cell#|bit_or))",
 }
 
 
