@@ -56,28 +56,36 @@ def receipts(table: Table) -> Table:
     return Table(f"{FEED_OF[table].name}_receipts", {**columns, "batch_date": "date"}, time_column="batch_date")
 
 
-def judge(store: Store, table: Table, feed: DataFrame, defaulted: tuple[str, ...] = ()) -> DataFrame:
-    """Each new message once, with its ``outcome``. Of the sound messages for a free key, the first sent gets it."""
-    stored_keys = named_by(store.read(table).select(table.key), feed, [table.key])
-    messages = feed.distinct()
+def _faults(store: Store, table: Table, feed: DataFrame, defaulted: tuple[str, ...]) -> DataFrame:
+    """Id, key and ``fault`` of each message that has no receipt yet; the fault is null for a sound one."""
+    fault = value_fault(table, (table.key, *defaulted)).alias("fault")
+    messages = feed.select(*dict.fromkeys(["message_id", table.key, "customer_id"]), fault).distinct()
     if store.has(receipts(table)):
         messages = messages.join(named_by(store.read(receipts(table)), feed, ["message_id"]), "message_id", "left_anti")
-    fault = value_fault(table, (table.key, *defaulted))
-    if table is not CUSTOMERS:
-        known = store.read(CUSTOMERS).select("customer_id", F.lit(True).alias("is_known"))
-        messages = lookup_join(messages, known, ["customer_id"], "left", spread_by="message_id")
-        fault = fault.when(F.col("is_known").isNull(), UNKNOWN_CUSTOMER)
-    checked = messages.select(*feed.columns, fault.alias("fault"))
+    if table is CUSTOMERS:
+        return messages
+    known = store.read(CUSTOMERS).select("customer_id", F.lit(True).alias("is_known"))
+    messages = lookup_join(messages, known, ["customer_id"], "left", spread_by="message_id")
+    return messages.withColumn("fault", F.coalesce("fault", F.when(F.col("is_known").isNull(), UNKNOWN_CUSTOMER)))
+
+
+def judge(store: Store, table: Table, feed: DataFrame, defaulted: tuple[str, ...] = ()) -> DataFrame:
+    """Each new message once, with its ``outcome``. Of the sound messages for a free key, the first sent gets it.
+
+    Outcomes are decided on ids and keys alone, so that whole messages are shuffled only once.
+    """
+    checked = _faults(store, table, feed, defaulted)
     admitted = (
         checked.where(F.col("fault").isNull() & F.col(table.key).isNotNull())
         .groupBy(table.key)
         .agg(F.min("message_id").alias("message_id"))
-        .join(stored_keys, table.key, "left_anti")
+        .join(named_by(store.read(table).select(table.key), feed, [table.key]), table.key, "left_anti")
         .select("message_id", F.lit(True).alias("has_key"))
     )
     key_is_taken = F.col(table.key).isNotNull() & F.col("has_key").isNull()
     outcome = F.coalesce("fault", F.when(key_is_taken, DUPLICATE_ID).otherwise(APPENDED))
-    return checked.join(admitted, "message_id", "left").select(*feed.columns, outcome.alias("outcome"))
+    outcomes = checked.join(admitted, "message_id", "left").select("message_id", outcome.alias("outcome"))
+    return feed.dropDuplicates(["message_id"]).join(outcomes, "message_id")
 
 
 def _if_appended(sent: str, default: Column) -> Column:

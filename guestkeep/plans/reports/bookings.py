@@ -25,9 +25,8 @@ def segment_booking_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     value = ["attribute_name", "attribute_value"]
     bookings = BOOKINGS.read(spark, data_dir).fillna({"special_requests": "None"}).withColumn("nights", nights())
     segments = CUSTOMERS.read(spark, data_dir).select("customer_id", "job_category")
-    spread = F.xxhash64("check_in_date", "amount_spent", "special_requests")
     mix = materialize(
-        lookup_join(bookings, segments, ["customer_id"], "inner", spread)
+        lookup_join(bookings, segments, ["customer_id"], "inner", spread_by="booking_id")
         .unpivot(["job_category", "customer_id", "nights"], MIX_ATTRIBUTES, *value)
         .groupBy("job_category", *value)
         .agg(

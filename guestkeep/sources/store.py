@@ -140,8 +140,10 @@ class Store:
         if table.time_column is None:
             rows.write.parquet(f"{self.root}/{folder}")
             return [Part(folder)]
-        # Rebalancing gathers each quarter into files of even size, and splits a crowded one over many tasks.
-        dated = rows.withColumn("quarter", quarter_column(table.time_column)).hint("rebalance", "quarter")
+        dated = rows.withColumn("quarter", quarter_column(table.time_column))
+        if table.mixes_dates:
+            # Otherwise every task would write a small file for every quarter. Spark splits a crowded quarter.
+            dated = dated.hint("rebalance", "quarter")
         dated.write.partitionBy("quarter").parquet(f"{self.root}/{folder}")
         names = files.list_names(self.spark, f"{self.root}/{folder}", "quarter=*")
         return [Part(f"{folder}/{name}", int(name.removeprefix("quarter="))) for name in names]

@@ -15,14 +15,16 @@ from guestkeep.sources.store import Store
 class Table:
     """A table's declaration.
 
-    ``time_column`` dates a row, for partitioning and expiry. ``optional`` names the columns that may be stored
-    as null, and ``max_lengths`` limits texts in Unicode code points.
+    ``time_column`` dates a row, for partitioning and expiry, and ``mixes_dates`` says that rows written together
+    may be years apart. ``optional`` names the columns that may be stored as null, and ``max_lengths`` limits texts
+    in Unicode code points.
     """
 
     name: str
     columns: Mapping[str, str]
     key: str | None = None
     time_column: str | None = None
+    mixes_dates: bool = False
     optional: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
 
@@ -90,6 +92,7 @@ BOOKINGS = Table(
     },
     key="booking_id",
     time_column="check_in_date",
+    mixes_dates=True,
     optional=("special_requests",),
     max_lengths={"room_type": 50, "booking_channel": 50, "special_requests": 100, "status": 20},
 )
@@ -99,6 +102,7 @@ SUPPORT_LOGS = Table(
     {"interaction_id": "string", "customer_id": "bigint", "logged_at": "timestamp_ntz", "log_text": "string"},
     key="interaction_id",
     time_column="logged_at",
+    mixes_dates=True,
 )
 
 # Parents first: bookings and support logs belong to customers.

@@ -29,7 +29,12 @@ ALERTS = KeyedTable(
 )
 
 # An offer, or without an offer id a day on which a guest checked in.
-EVENTS = Table("offer_and_stay_days", {"customer_id": "bigint", "day": "date", "offer_id": "bigint"}, time_column="day")
+EVENTS = Table(
+    "offer_and_stay_days",
+    {"customer_id": "bigint", "day": "date", "offer_id": "bigint"},
+    time_column="day",
+    mixes_dates=True,
+)
 CONVERSIONS = KeyedTable(
     "offer_conversions",
     {"offer_id": "bigint", "customer_id": "bigint", "first_check_in": "date", "days_to_stay": "int"},
