@@ -28,6 +28,8 @@ from guestkeep.sources.scratch import materialize
 cloudpickle.register_pickle_by_value(kd_tree)
 
 CELL_ROWS = 50_000
+# Fewer rows are still shared out over this many cells, as long as each gets this many rows.
+MIN_CELLS = 16
 MIN_CELL_ROWS = 500
 # Together these bound the sample that is collected and the tree that is broadcast.
 MAX_CELLS = 2**15
@@ -73,8 +75,7 @@ def _listed(found: DataFrame) -> DataFrame:
 
 
 def _plan_cells(residents: DataFrame, size: int, k: int, cell_rows: int) -> KdTree:
-    cores = residents.sparkSession.sparkContext.defaultParallelism
-    wanted = min(max(math.ceil(size / cell_rows), min(cores, size // MIN_CELL_ROWS)), MAX_CELLS)
+    wanted = min(max(math.ceil(size / cell_rows), min(MIN_CELLS, size // MIN_CELL_ROWS)), MAX_CELLS)
     sample = np.empty((0, 0))
     if wanted > 1:
         drawn = residents.where(Draws(0, "id").uniform("cells") < wanted * SAMPLE_PER_CELL / size)

@@ -1,7 +1,7 @@
 """Appending feed messages to the stored tables.
 
 Every message gets a receipt with its outcome, published together with the rows. A message that has a receipt is
-never judged again, so a feed can be replayed, in whole or in part, without anything being stored twice.
+never decided again, so a feed can be replayed, in whole or in part, without anything being stored twice.
 """
 
 from __future__ import annotations
@@ -69,7 +69,7 @@ def _faults(store: Store, table: Table, feed: DataFrame, defaulted: tuple[str, .
     return messages.withColumn("fault", F.coalesce("fault", F.when(F.col("is_known").isNull(), UNKNOWN_CUSTOMER)))
 
 
-def judge(store: Store, table: Table, feed: DataFrame, defaulted: tuple[str, ...] = ()) -> DataFrame:
+def decide(store: Store, table: Table, feed: DataFrame, defaulted: tuple[str, ...] = ()) -> DataFrame:
     """Each new message once, with its ``outcome``. Of the sound messages for a free key, the first sent gets it.
 
     Outcomes are decided on ids and keys alone, so that whole messages are shuffled only once.
@@ -97,14 +97,14 @@ def _new_uuid(table: Table) -> Column:
     return name_uuid(F.lit(table.name), "message_id", "sent_at")
 
 
-def _land(store: Store, table: Table, judged: DataFrame, stored_as: Mapping[str, str]) -> None:
+def _land(store: Store, table: Table, decided: DataFrame, stored_as: Mapping[str, str]) -> None:
     appended = F.col("outcome") == APPENDED
-    rows = judged.where(appended).withColumns({name: F.col(source) for name, source in stored_as.items()})
+    rows = decided.where(appended).withColumns({name: F.col(source) for name, source in stored_as.items()})
     run_together(
         store.spark,
         lambda: store.append(table, rows),
-        lambda: store.append(quarantine(table), judged.where(~appended)),
-        lambda: store.append(receipts(table), judged),
+        lambda: store.append(quarantine(table), decided.where(~appended)),
+        lambda: store.append(receipts(table), decided),
     )
 
 
@@ -123,20 +123,20 @@ def reserve_customer_ids(store: Store, sign_ups: DataFrame, *other_feeds: DataFr
 
 def add_customers(store: Store, feed: DataFrame) -> None:
     """Stage a feed's sign-ups. Those without an id get the next above the reserved ones, in the order sent."""
-    judged = materialize(judge(store, CUSTOMERS, feed))
+    decided = materialize(decide(store, CUSTOMERS, feed))
     needs_id = (F.col("outcome") == APPENDED) & F.col("customer_id").isNull()
-    numbered, assigned = number_rows(judged.where(needs_id), ["message_id"], "stored_id")
+    numbered, assigned = number_rows(decided.where(needs_id), ["message_id"], "stored_id")
     highest = store.notes["highest_customer_id"] or 0
     store.notes["highest_customer_id"] = highest + assigned
-    keyed = judged.where(~needs_id).withColumn("stored_id", _if_appended("customer_id", F.lit(None)))
+    keyed = decided.where(~needs_id).withColumn("stored_id", _if_appended("customer_id", F.lit(None)))
     everyone = keyed.unionByName(numbered.withColumn("stored_id", F.col("stored_id") + highest))
     _land(store, CUSTOMERS, everyone, {"customer_id": "stored_id"})
 
 
 def add_bookings(store: Store, feed: DataFrame) -> None:
     """Stage a feed's bookings."""
-    judged = judge(store, BOOKINGS, feed).withColumn("stored_id", _if_appended("booking_id", _new_uuid(BOOKINGS)))
-    _land(store, BOOKINGS, materialize(judged), {"booking_id": "stored_id"})
+    decided = decide(store, BOOKINGS, feed).withColumn("stored_id", _if_appended("booking_id", _new_uuid(BOOKINGS)))
+    _land(store, BOOKINGS, materialize(decided), {"booking_id": "stored_id"})
 
 
 def add_support_logs(store: Store, feed: DataFrame, run_time: datetime) -> None:
@@ -145,8 +145,8 @@ def add_support_logs(store: Store, feed: DataFrame, run_time: datetime) -> None:
         "stored_id": _if_appended("interaction_id", _new_uuid(SUPPORT_LOGS)),
         "stored_at": _if_appended("logged_at", moment(run_time)),
     }
-    judged = judge(store, SUPPORT_LOGS, feed, defaulted=("logged_at",)).withColumns(stored)
-    _land(store, SUPPORT_LOGS, materialize(judged), {"interaction_id": "stored_id", "logged_at": "stored_at"})
+    decided = decide(store, SUPPORT_LOGS, feed, defaulted=("logged_at",)).withColumns(stored)
+    _land(store, SUPPORT_LOGS, materialize(decided), {"interaction_id": "stored_id", "logged_at": "stored_at"})
 
 
 def append_customers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

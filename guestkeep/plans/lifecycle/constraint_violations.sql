@@ -1,6 +1,6 @@
 WITH loaded AS (
     SELECT customer_id FROM customers WHERE length(job_category) <= 50
-), judged (table_name, row_key, reason) AS (
+), decided (table_name, row_key, reason) AS (
     SELECT 'customers', customer_id::VARCHAR, 'too_long' FROM customers ANTI JOIN loaded USING (customer_id)
     UNION ALL
     SELECT 'bookings', booking_id,
@@ -11,4 +11,4 @@ WITH loaded AS (
     UNION ALL
     SELECT 'support_logs', interaction_id, 'unknown_customer' FROM support_logs ANTI JOIN loaded USING (customer_id)
 )
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM decided WHERE reason IS NOT NULL

@@ -38,11 +38,11 @@ def load_history(store: Store, inputs: Mapping[Table, DataFrame]) -> None:
             raise ValueError(f"The store at {store.root} already holds {table.name}; history needs an empty store")
 
     def load(table: Table) -> None:
-        judged = with_reasons(inputs[table], table, None if table is CUSTOMERS else store.read(CUSTOMERS))
+        decided = with_reasons(inputs[table], table, None if table is CUSTOMERS else store.read(CUSTOMERS))
         run_together(
             store.spark,
-            lambda: store.append(table, judged.where("reason IS NULL")),
-            lambda: store.append(load_quarantine(table), judged.where("reason IS NOT NULL").hint("rebalance")),
+            lambda: store.append(table, decided.where("reason IS NULL")),
+            lambda: store.append(load_quarantine(table), decided.where("reason IS NOT NULL").hint("rebalance")),
         )
 
     for generation in ([CUSTOMERS], [BOOKINGS, SUPPORT_LOGS]):

@@ -1,6 +1,6 @@
 """The quality rules of the three guest tables, in the order in which they decide a verdict.
 
-These rules judge data; they keep nothing out of the store. What does is in ``plans.lifecycle.constraints``.
+These rules rate data; they keep nothing out of the store. What does is in ``plans.lifecycle.constraints``.
 """
 
 from __future__ import annotations

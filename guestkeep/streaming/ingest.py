@@ -25,9 +25,9 @@ from guestkeep.streaming.runner import UNTIL_CAUGHT_UP, Pace, read_stream, run_s
 ACCEPTED = "accepted"
 LATE_AFTER_DAYS = 7
 
-_JUDGED = {**BOOKING_FEED.columns, "outcome": "string"}
-LANDED = Table("landed_booking_messages", _JUDGED, time_column="batch_date")
-QUARANTINED = Table("quarantined_booking_messages", _JUDGED, time_column="batch_date")
+_WITH_OUTCOME = {**BOOKING_FEED.columns, "outcome": "string"}
+LANDED = Table("landed_booking_messages", _WITH_OUTCOME, time_column="batch_date")
+QUARANTINED = Table("quarantined_booking_messages", _WITH_OUTCOME, time_column="batch_date")
 
 _FIGURES = ("delivery_count", "message_count", "late_count", "invalid_count")
 MONITORED = Table("monitored_messages", {"message_id": "bigint", "batch_date": "date"}, time_column="batch_date")

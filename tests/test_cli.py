@@ -14,8 +14,10 @@ from guestkeep.jobs import JOBS
 ROOT = Path(__file__).parent.parent
 
 
-def test_every_job_explains_itself():
-    assert all(job.__doc__ for jobs in JOBS.values() for job in jobs)
+def test_the_list_of_jobs_gives_every_jobs_own_summary():
+    listing = (ROOT / "docs" / "jobs.md").read_text(encoding="utf-8")
+    jobs = [job for area in JOBS.values() for job in area]
+    assert [job.__name__ for job in jobs if job.__doc__.splitlines()[0].replace("``", "`") not in listing] == []
 
 
 def test_options_reach_the_job_and_its_settings(spark, worked_example, tmp_path):

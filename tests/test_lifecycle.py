@@ -71,10 +71,10 @@ class PlainStore:
         owners = {row["customer_id"] for table in (BOOKINGS, SUPPORT_LOGS) for row in self.rows[table].values()}
         self.keep(CUSTOMERS, lambda row: row["customer_id"] in owners)
         kept = self.sizes()
-        judged = [len(self.append(CUSTOMERS, batch)), len(self.append(BOOKINGS, batch)), 0]
+        decided = [len(self.append(CUSTOMERS, batch)), len(self.append(BOOKINGS, batch)), 0]
         return [
             (table.name, was, was - left, now - left, messages - now + left, now)
-            for table, was, left, messages, now in zip(GUEST_TABLES, before, kept, judged, self.sizes())
+            for table, was, left, messages, now in zip(GUEST_TABLES, before, kept, decided, self.sizes())
         ]
 
 
@@ -92,7 +92,7 @@ def data_dir(request):
 
 
 @pytest.mark.parametrize("job, table", [(append_bookings, BOOKINGS), (append_support_logs, SUPPORT_LOGS)])
-def test_appends_judge_store_and_quarantine(spark, data_dir, tmp_path, job, table):
+def test_appends_decide_store_and_quarantine(spark, data_dir, tmp_path, job, table):
     plain = PlainStore(data_dir)
     wanted = [tuple(row.values()) for row in plain.rows[table].values()]
     if table is BOOKINGS:

@@ -2,7 +2,9 @@
 
 import os
 import random
+import time
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from unittest import mock
 
 import pytest
@@ -15,8 +17,8 @@ from guestkeep.streaming.cases import stream_support_cases
 from guestkeep.streaming.ingest import stream_booking_ingest, stream_quality_monitor
 from guestkeep.streaming.marketing import stream_offer_conversions, stream_win_back_alerts
 from guestkeep.streaming.runner import Pace
-from guestkeep.streaming.totals import stream_rfm_state, stream_weekly_booking_totals
-from tests.samples import INPUT_TABLES, note, write_rows
+from guestkeep.streaming.totals import GUEST_STATE, stream_rfm_state, stream_weekly_booking_totals
+from tests.samples import INPUT_TABLES, booking, note, write_rows
 from tests.support import Stopped, assert_matches_sql, records, stopping_at
 
 STREAMED = {
@@ -73,3 +75,28 @@ def test_a_late_note_joins_two_cases(spark, tmp_path):
 
     assert cases_after(0, "2024-03-09 12:00", "2024-03-13 12:00", "2024-03-15 12:00:00.000001") == [1, 1, 1]
     assert cases_after(1, "2024-03-11 12:00") == [1, 3]
+
+
+def test_a_polling_stream_takes_in_files_as_they_come(spark, tmp_path):
+    store_dir = f"{tmp_path}/store"
+
+    def wait_for_stays(count):
+        deadline = time.monotonic() + 120
+        while [row.completed_count for row in GUEST_STATE.read(Store(spark, store_dir)).collect()] != [count]:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    def arrive(name):
+        write_rows(tmp_path / "incoming", BOOKINGS, [booking(name)])
+        os.renames(tmp_path / "incoming", f"{BOOKINGS.path(tmp_path)}/{name}.parquet")
+
+    arrive("first")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_rfm_state, spark, str(tmp_path), store_dir, Pace(poll_seconds=1))
+        try:
+            wait_for_stays(1)
+            arrive("second")
+            wait_for_stays(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
