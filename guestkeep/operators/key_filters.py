@@ -23,17 +23,22 @@ _BITS_PER_KEY = 3
 
 def named_by(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``table``, which has few rows per key, whose key occurs in ``batch``."""
-    return maybe_named_by(table, batch, keys).join(batch.select(*keys).distinct(), list(keys), "left_semi")
+    candidates = _sieve(table, batch, keys, "left_semi") if _is_worth_sieving(batch, keys) else table
+    return _match(candidates, batch, keys, "left_semi")
 
 
 def not_named_by(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``table`` that :func:`named_by` leaves out."""
-    unnamed = maybe_named_by(table, batch, keys).join(batch.select(*keys).distinct(), list(keys), "left_anti")
-    return _sieve(table, batch, keys, "left_anti").unionByName(unnamed) if _is_worth_sieving(batch, keys) else unnamed
+    if not _is_worth_sieving(batch, keys):
+        return _match(table, batch, keys, "left_anti")
+    false_alarms = _match(_sieve(table, batch, keys, "left_semi"), batch, keys, "left_anti")
+    return false_alarms.unionByName(_sieve(table, batch, keys, "left_anti"))
 
 
 def maybe_named_by(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At least the rows of ``table`` whose key occurs in ``batch``, and as few others as a scan can manage."""
+    """At least the rows whose key occurs in ``batch``. ``table`` is never shuffled, so its keys may be hot."""
+    if is_small(batch.select(*keys)):
+        return _match(table, batch, keys, "left_semi")
     return _sieve(table, batch, keys, "left_semi") if _is_worth_sieving(batch, keys) else table
 
 
@@ -41,6 +46,10 @@ def _is_worth_sieving(batch: DataFrame, keys: Sequence[str]) -> bool:
     return not is_small(batch.select(*keys)) and estimated_bytes(batch.select(*keys)) <= MAX_SIEVED_BYTES
 
 
+def _match(table: DataFrame, batch: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    return table.join(batch.select(*keys).distinct(), list(keys), how)
+
+
 def _sieve(table: DataFrame, batch: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A key's hash picks one word by its low bits, and a few bits of that word by its high ones."""
     hashed = key_hash(keys, typed_as=table)

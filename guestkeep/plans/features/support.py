@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from guestkeep.functions.dates import days_until, moment
 from guestkeep.operators.as_of import join_as_of_day
+from guestkeep.operators.key_filters import maybe_named_by
 from guestkeep.operators.versions import first_version
 from guestkeep.plans.features.labels import completed_stays
 from guestkeep.settings import REPORT_TIME
@@ -45,7 +46,7 @@ def engagement(customers: DataFrame, bookings: DataFrame, logs: DataFrame, as_of
 
 def match_logs_to_stays(logs: DataFrame, bookings: DataFrame) -> DataFrame:
     """Each log with its guest's latest stay begun by that day; on one day the longest stay, then the lowest id."""
-    stays = completed_stays(bookings).select(
+    stays = maybe_named_by(completed_stays(bookings), logs, ["customer_id"]).select(
         "customer_id",
         "check_in_date",
         F.datediff("check_in_date", "check_out_date").alias("longest_first"),

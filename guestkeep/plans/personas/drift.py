@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from guestkeep.functions.dates import years_before
 from guestkeep.operators.prototypes import Clustering
 from guestkeep.plans.features.labels import history_until, read_guests
-from guestkeep.plans.personas.grouping import PERSONA_COUNT, fit_personas, guest_traits
+from guestkeep.plans.personas.grouping import PERSONA_COUNT, PERSONAS_FILE, fit_personas, guest_traits
 from guestkeep.session import run_together, small_frame
 from guestkeep.settings import REPORT_DATE, SEED
 from guestkeep.sources.tables import BOOKINGS
@@ -76,6 +76,7 @@ def compare_personas(
 def persona_drift(
     spark: SparkSession,
     data_dir: str,
+    personas_dir: str | None = None,
     until: date = REPORT_DATE,
     since: date | None = None,
     count: int = PERSONA_COUNT,
@@ -85,14 +86,17 @@ def persona_drift(
     """Fit personas at two dates, by default a year apart, match them, and say whether it is time to retrain.
 
     Both fits see equally long histories, so that merely having been a guest for longer doesn't look like drift.
+    Personas saved in ``personas_dir`` take the place of the earlier fit, and set the count.
     """
+    saved = Clustering.load(spark, f"{personas_dir}/{PERSONAS_FILE}") if personas_dir else None
+    count = len(saved.centres) if saved else count
     if count > MAX_MATCHED_PERSONAS:
         raise ValueError(f"At most {MAX_MATCHED_PERSONAS} personas can be matched")
     guests, bookings = read_guests(spark, data_dir), BOOKINGS.read(spark, data_dir)
 
-    def fit_at(day: date) -> tuple[DataFrame, Clustering]:
+    def fit_at(day: date, known: Clustering | None = None) -> tuple[DataFrame, Clustering]:
         traits = guest_traits(guests, history_until(bookings, day))
-        return traits, fit_personas(traits, [count], seed)[count]
+        return traits, known or fit_personas(traits, [count], seed)[count]
 
-    old, new = run_together(spark, partial(fit_at, since or years_before(until, 1)), partial(fit_at, until))
+    old, new = run_together(spark, partial(fit_at, since or years_before(until, 1), saved), partial(fit_at, until))
     return compare_personas(*old, *new, limits)

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guestkeep.operators.joins import lookup_join
+from guestkeep.operators.joins import is_small, lookup_join
 from guestkeep.operators.key_filters import maybe_named_by, named_by
 from guestkeep.plans.quality.rules import ColumnRule, booking_rules, customer_rules, schema_stage
 from guestkeep.plans.quality.scorecard import BOOKING_CONTENT
@@ -59,7 +59,14 @@ def colliding_keys(stored: DataFrame, feed: DataFrame, table: Table) -> DataFram
 
 def orphans(rows: DataFrame, table: Table, customers: DataFrame) -> DataFrame:
     """The bookings or logs whose customer isn't among ``customers``."""
-    unowned = lookup_join(rows, customers.select("customer_id"), ["customer_id"], "left_anti", spread_by=table.key)
+    key, known = ["customer_id"], customers.select("customer_id")
+    if is_small(known):
+        unowned = rows.join(known, key, "left_anti")
+    else:
+        # Unknown ids are usually few, and finding them first spares the other rows the shuffle.
+        strangers = materialize(rows.select(key).distinct().join(known, key, "left_anti"))
+        named = lookup_join(maybe_named_by(rows, strangers, key), strangers, key, "left_semi", spread_by=table.key)
+        unowned = named.unionByName(rows.where("customer_id IS NULL"))
     event_date = F.col(table.time_column).cast("date").alias("event_date")
     return unowned.select(*_row_identity(table), "customer_id", event_date)
 

@@ -14,6 +14,7 @@ from guestkeep.operators.ordering import number_rows
 from guestkeep.plans.synthesis.columns import LOST_SHARE, customer_columns, note_columns, with_booking_columns
 from guestkeep.session import collect_at_most, run_together, shuffle_partitions
 from guestkeep.settings import HISTORY_YEARS, REPORT_DATE, REPORT_TIME, SEED
+from guestkeep.sources import files
 from guestkeep.sources.outputs import Outputs
 from guestkeep.sources.scratch import materialize
 from guestkeep.sources.store import Store
@@ -119,6 +120,8 @@ def synth_weekly_batch(
     Each booking draws its guest with replacement, a new one being ``new_customer_weight`` times as likely as a
     stored one. Both tables are published together in the output folder as the feeds that a weekly refresh reads.
     """
+    if output_dir and any(files.exists(spark, feed.path(output_dir)) for feed in (CUSTOMER_FEED, BOOKING_FEED)):
+        raise FileExistsError(f"{output_dir} holds delivered feeds, which a stand-in batch would hide")
     customers, rules = CUSTOMERS.read(spark, data_dir), SEGMENT_RULES.read(spark, data_dir)
     guests = customers.join(rules, "job_category", "left_semi").select("customer_id", "job_category")
     (stored, stored_count), [(highest_id,)] = run_together(

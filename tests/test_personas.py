@@ -122,13 +122,19 @@ def test_drift_shows_only_when_a_new_kind_of_guest_arrives(spark, tmp_path, newc
     ]
     stays += [booking(str(n), n, "2024-06-01", 30, 4900) for n in range(200, 200 + newcomers)]
     folder = write_tables(tmp_path, customers=list(map(customer, range(400))), bookings=stays)
-    report = persona_drift(spark, folder, date(2024, 12, 31)).toPandas()
+    report = persona_drift(spark, folder, until=date(2024, 12, 31)).toPandas()
     assert sorted(report.old_persona) == sorted(report.new_persona) == [0, 1, 2, 3]
     assert (report.old_guests.sum(), report.new_guests.sum()) == (200, 200 + newcomers)
     assert set(report.should_retrain) == {newcomers > 0}
     assert newcomers or (set(report.agreement), report.prototype_shift.max()) == ({1.0}, pytest.approx(0))
 
 
+def test_saved_personas_can_be_the_old_ones(spark, small, awkward, tmp_path):
+    guest_personas(spark, awkward, str(tmp_path), count=3)
+    report = persona_drift(spark, small, str(tmp_path)).collect()
+    assert [row.should_retrain for row in report] == [True] * 3
+
+
 def test_churn_and_model_metrics_by_persona(spark, awkward, tmp_path):
     personas = guest_personas(spark, awkward, str(tmp_path)).toPandas()
     labels = expected("churn_labels", awkward).merge(personas).groupby(["persona", "job_category"])

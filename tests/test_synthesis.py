@@ -12,7 +12,7 @@ from guestkeep.plans.lifecycle.refresh import weekly_refresh
 from guestkeep.plans.synthesis.columns import ROOM_PRICES
 from guestkeep.plans.synthesis.tables import synth_bookings, synth_customers, synth_support_logs, synth_weekly_batch
 from guestkeep.sources.tables import SEGMENT_RULES
-from tests.samples import RULES, write_rows
+from tests.samples import RULES, write_rows, write_tables
 from tests.support import assert_about, records
 
 
@@ -108,3 +108,10 @@ def test_stand_in_data_goes_through_the_load_and_a_refresh(spark, tmp_path):
     synth_weekly_batch(spark, folder, folder, new_customers=50, bookings=200, until=date(2025, 1, 7))
     report = weekly_refresh(spark, folder, folder, datetime(2025, 1, 7, 12)).collect()
     assert [(row.rows_appended, row.rows_rejected) for row in report] == [(50, 0), (200, 0), (0, 0)]
+
+
+@pytest.mark.parametrize("job", [synth_customers, synth_weekly_batch])
+def test_stand_in_data_never_takes_the_place_of_delivered_data(spark, tmp_path, job):
+    folder = write_tables(tmp_path)
+    with pytest.raises(FileExistsError):
+        job(spark, folder, folder)
