@@ -82,7 +82,11 @@ def with_macro_f1(tallies: DataFrame, groups: Sequence[str], part: str) -> DataF
 def confusion_matrix(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME, threshold: float = DECISION_THRESHOLD
 ) -> DataFrame:
-    """Count each model's right and wrong churn predictions in a two-by-two table."""
+    """Count each model's right and wrong churn predictions in a two-by-two table.
+
+    As in all evaluation jobs, a model's latest valid score for each labelled guest counts, and a score above the
+    threshold predicts churn.
+    """
     return matrix_rows(tally(read_pairs(spark, data_dir, as_of), BY_MODEL, threshold), BY_MODEL)
 
 

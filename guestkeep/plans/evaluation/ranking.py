@@ -167,7 +167,10 @@ def top_precision(pairs: DataFrame, groups: Sequence[str], top_pct: float = TOP_
 
 
 def roc_auc(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
-    """Give each model's exact area under the ROC curve."""
+    """Give each model's exact area under the ROC curve.
+
+    That is the chance that it scores a random churner above a random active guest, with ties counting half.
+    """
     return area_under_roc(score_thresholds(read_pairs(spark, data_dir, as_of), BY_MODEL))
 
 
@@ -191,7 +194,10 @@ def precision_recall_curve(spark: SparkSession, data_dir: str, as_of: datetime =
 def precision_at_top(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME, top_pct: float = TOP_PCT
 ) -> DataFrame:
-    """Measure each model's precision among the 20% of guests that it ranks riskiest."""
+    """Measure each model's precision among the 20% of guests that it ranks riskiest.
+
+    These are the guests whom marketing would contact. ``lift`` compares their churn rate with that of all guests.
+    """
     return top_precision(read_pairs(spark, data_dir, as_of), BY_MODEL, top_pct)
 
 

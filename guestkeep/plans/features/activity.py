@@ -86,5 +86,8 @@ def rolling_window_features(
 
 
 def trailing_booking_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to every booking the days since its guest's previous stay and their activity in the year before."""
+    """Attach to every booking the days since its guest's previous stay and their activity in the year before.
+
+    Only earlier days count, so the values are what the hotel knew before that check-in and are safe to learn from.
+    """
     return attach_history(BOOKINGS.read(spark, data_dir))

@@ -63,6 +63,10 @@ def forecast_dataset(
     cutoff: date = CUTOFF,
     horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
-    """Build and save a leak-free training table: features known at a cutoff, and churn by the end of a horizon."""
+    """Build and save a leak-free training table: features known at a cutoff, and churn by the end of a horizon.
+
+    There is one row per guest who had stayed and not yet churned at the cutoff. Later bookings affect only
+    ``will_churn``.
+    """
     rows = read_forecast_rows(spark, data_dir, cutoff, horizon_days)
     return Outputs(spark, output_dir).save_parquet("forecast_dataset", rows)

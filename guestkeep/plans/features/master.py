@@ -89,7 +89,11 @@ def count_values(master: DataFrame) -> DataFrame:
 def master_dataset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = REPORT_TIME
 ) -> DataFrame:
-    """Build the training table of label, RFM features, derived ratios and value tier, and save it as CSV."""
+    """Build the training table of label, RFM features, derived ratios and value tier, and save it as CSV.
+
+    There is one row per labelled guest. The tiers Low, Medium, High and VIP are the quartiles of those guests' total
+    spend, and a total on an edge takes the lower tier.
+    """
     outputs = Outputs(spark, output_dir)
     master = read_master(spark, data_dir, as_of)
     run_together(

@@ -84,7 +84,11 @@ def describe_features(features: DataFrame) -> DataFrame:
 def rfm_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = REPORT_TIME
 ) -> DataFrame:
-    """Compute recency, frequency and monetary features for every customer, and save them as CSV."""
+    """Compute recency, frequency and monetary features for every customer, and save them as CSV.
+
+    Recency runs from the latest check-in of any status. Money, nights and ``frequency_total_bookings`` take
+    completed stays only. A customer who never booked gets a recency of 9999 and zeros.
+    """
     outputs = Outputs(spark, output_dir)
     features = materialize(read_rfm(spark, data_dir, as_of))
     run_together(

@@ -74,5 +74,8 @@ def support_engagement_features(spark: SparkSession, data_dir: str, as_of: datet
 
 
 def support_log_stay_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link each support note to the guest's most recent stay at that time, to trace complaints to rooms."""
+    """Link each support note to the guest's most recent stay at that time, to trace complaints to rooms.
+
+    The stay's columns are null for a note written before the guest's first stay.
+    """
     return match_logs_to_stays(SUPPORT_LOGS.read(spark, data_dir), BOOKINGS.read(spark, data_dir))

@@ -150,7 +150,11 @@ def add_support_logs(store: Store, feed: DataFrame, run_time: datetime) -> None:
 
 
 def append_customers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Append new sign-ups to the stored customers, assigning missing ids, and return each message's outcome."""
+    """Append new sign-ups to the stored customers, assigning missing ids, and return each message's outcome.
+
+    The outcome is 'missing_value', 'too_long', 'duplicate_id' or 'appended', whichever applies first. Stored
+    customers never change, so a correction to one counts as a duplicate.
+    """
     store, feed = open_store(spark, data_dir, store_dir, CUSTOMERS), CUSTOMER_FEED.read(spark, data_dir)
     reserve_customer_ids(store, feed)
     add_customers(store, feed)
@@ -164,7 +168,11 @@ def append_customers(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 
 def append_bookings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Append arrived bookings to the store, after the sign-ups they may belong to, and return each outcome."""
+    """Append arrived bookings to the store, after the sign-ups they may belong to, and return each outcome.
+
+    The outcome is 'missing_value', 'too_long', 'unknown_customer', 'duplicate_id' or 'appended', whichever applies
+    first. A booking sent without an id is given one. To apply corrections, use ``upsert_bookings``.
+    """
     store = open_store(spark, data_dir, store_dir, CUSTOMERS, BOOKINGS)
     sign_ups, feed = CUSTOMER_FEED.read(spark, data_dir), BOOKING_FEED.read(spark, data_dir)
     reserve_customer_ids(store, sign_ups, feed)
@@ -177,7 +185,11 @@ def append_bookings(spark: SparkSession, data_dir: str, store_dir: str | None =
 def append_support_logs(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_time: datetime = REFRESH_TIME
 ) -> DataFrame:
-    """Append arrived support notes to the store, filling in missing ids and times, and return each outcome."""
+    """Append arrived support notes to the store, filling in missing ids and times, and return each outcome.
+
+    The outcome is 'missing_value', 'unknown_customer', 'duplicate_id' or 'appended', whichever applies first. Empty
+    and very long texts are stored as they are.
+    """
     store = open_store(spark, data_dir, store_dir, CUSTOMERS, SUPPORT_LOGS)
     add_support_logs(store, SUPPORT_LOG_FEED.read(spark, data_dir), run_time)
     store.publish()

@@ -84,14 +84,22 @@ def weekly_refresh(
     run_time: datetime = REFRESH_TIME,
     retention_days: int = RETENTION_DAYS,
 ) -> DataFrame:
-    """Expire data older than five years, append all newly arrived customers and bookings, and report the counts."""
+    """Expire data older than five years, append all newly arrived customers and bookings, and report the counts.
+
+    New rows are checked against the store as the cleanup left it, so a purged guest's booking is refused unless the
+    feed signs that guest up again. A failed cleanup is logged and undone, and the append goes on.
+    """
     return small_frame(spark, refresh(*_open(spark, data_dir, store_dir), run_time, retention_days), REFRESH_REPORT)
 
 
 def weekly_catch_up(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, retention_days: int = RETENTION_DAYS
 ) -> DataFrame:
-    """Replay missed weekly refreshes in date order, each with its own batch and cutoff, skipping applied ones."""
+    """Replay missed weekly refreshes in date order, each with its own batch and cutoff, skipping applied ones.
+
+    The store is published after every week, so a stopped run loses at most one. A refused message is not tried again
+    in a later week.
+    """
     store, sign_ups, bookings = _open(spark, data_dir, store_dir)
     report = []
     for day in batch_dates(sign_ups, bookings):

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guestkeep.functions.dates import moment
-from guestkeep.plans.lifecycle.append import quarantine, receipts
+from guestkeep.plans.lifecycle.append import quarantine
 from guestkeep.plans.lifecycle.load import open_store
 from guestkeep.plans.lifecycle.upsert import MERGE_QUARANTINE
 from guestkeep.session import run_together, small_frame
@@ -64,7 +64,8 @@ def expire(store: Store, cutoff: datetime) -> DataFrame:
         return kept.where("NOT has_booking")
 
     held_back, *_ = run_together(store.spark, purge, partial(trim, BOOKINGS), partial(trim, SUPPORT_LOGS))
-    for messages in (*map(quarantine, GUEST_TABLES), *map(receipts, GUEST_TABLES), MERGE_QUARANTINE):
+    # Refused messages expire too. Receipts hold only ids and stay, so that an old feed can't bring rows back.
+    for messages in (*map(quarantine, GUEST_TABLES), MERGE_QUARANTINE):
         store.drop_quarters(messages, lambda quarter: quarter < boundary)
     return held_back
 
@@ -76,7 +77,11 @@ def retention_cleanup(
     run_time: datetime = REPORT_TIME,
     retention_days: int = RETENTION_DAYS,
 ) -> DataFrame:
-    """Keep a rolling five-year window in all three stored tables, all or nothing, and report the counts."""
+    """Keep a rolling five-year window in all three stored tables, all or nothing, and report the counts.
+
+    Bookings and logs from before the cutoff go. So do customers left without a booking, new sign-ups included,
+    unless a log of theirs remains; those are counted as held back.
+    """
     store = open_store(spark, data_dir, store_dir, *GUEST_TABLES)
     before = {table: store.read(table) for table in GUEST_TABLES}
     held_back = expire(store, cutoff_for(run_time, retention_days))

@@ -95,7 +95,11 @@ def merge_bookings(store: Store, feed: DataFrame) -> DataFrame:
 
 
 def upsert_bookings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Merge new bookings and corrections into the stored bookings, and return them with what this run did to each."""
+    """Merge new bookings and corrections into the stored bookings, and return them with what this run did to each.
+
+    A booking's last sent message replaces its whole row, whenever that message arrives. Messages with a missing
+    value or an over-long text are quarantined; whether their customer is known isn't checked.
+    """
     store = open_store(spark, data_dir, store_dir, BOOKINGS)
     merged = merge_bookings(store, BOOKING_FEED.read(spark, data_dir))
     store.publish()

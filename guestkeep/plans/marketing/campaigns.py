@@ -42,7 +42,11 @@ def with_first_stay(offers: DataFrame, stays: DataFrame, response_days: int) ->
 
 
 def campaign_conversion(spark: SparkSession, data_dir: str, response_days: int = RESPONSE_DAYS) -> DataFrame:
-    """Measure the share of targeted guests who stay within 30 days of an offer, by segment and offer type."""
+    """Measure the share of targeted guests who stay within 30 days of an offer, by segment and offer type.
+
+    The check-in stands for the time of booking, which isn't recorded. There is no control group, so guests who would
+    have come anyway count too.
+    """
     sent = dated_offers(CAMPAIGN_OFFERS.read(spark, data_dir)).drop("incentive_cost").distinct()
     segments = CUSTOMERS.read(spark, data_dir).select("customer_id", "job_category")
     offers = materialize(lookup_join(sent, segments, ["customer_id"], "inner", spread_by="offer_id"))

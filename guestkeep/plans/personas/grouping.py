@@ -66,7 +66,11 @@ def profile_personas(traits: DataFrame, personas: Clustering) -> DataFrame:
 def guest_personas(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, count: int = PERSONA_COUNT, seed: int = SEED
 ) -> DataFrame:
-    """Group guests into personas by their stay habits, and save the personas with a profile of each."""
+    """Group guests into personas by their stay habits, and save the personas with a profile of each.
+
+    The habits are how often, how long and for how much a guest stays, how often they cancel, and their favourite
+    room and channel. ``dissimilarity`` says how untypical of their persona a guest is.
+    """
     outputs = Outputs(spark, output_dir)
     traits = guest_traits(read_guests(spark, data_dir), BOOKINGS.read(spark, data_dir))
     personas = fit_personas(traits, [count], seed)[count]
@@ -80,7 +84,11 @@ def guest_personas(
 def persona_silhouette(
     spark: SparkSession, data_dir: str, counts: tuple[int, ...] = (3, 4, 5), seed: int = SEED
 ) -> DataFrame:
-    """Choose the number of personas by the mean silhouette of all guests; on a tie, the fewest."""
+    """Choose the number of personas by the mean silhouette of all guests; on a tie, the fewest.
+
+    A guest's silhouette runs from -1 to 1, and is high when they are much more like their own persona than any
+    other.
+    """
     traits = guest_traits(read_guests(spark, data_dir), BOOKINGS.read(spark, data_dir))
     fits = fit_personas(traits, counts, seed)
     memberships = {count: personas.cluster() for count, personas in fits.items()}

@@ -43,5 +43,9 @@ def score_quality(customers: DataFrame, bookings: DataFrame, logs: DataFrame, li
 
 
 def quality_scorecard(spark: SparkSession, data_dir: str, limits: QualityLimits = DEFAULT_LIMITS) -> DataFrame:
-    """Give the headline data-quality percentages of the stored tables."""
+    """Give the headline data-quality percentages of the stored tables.
+
+    They are the shares of bookings with valid dates, nights and amounts, of lost and of doubly entered bookings, and
+    of customers who have a support note.
+    """
     return score_quality(*(table.read(spark, data_dir) for table in GUEST_TABLES), limits)

@@ -86,18 +86,30 @@ def _validate_feed(
 
 
 def validate_bookings(spark: SparkSession, data_dir: str, limits: QualityLimits = DEFAULT_LIMITS) -> DataFrame:
-    """Check each arriving batch of bookings against the quality rules, and give its verdict."""
+    """Check each arriving batch of bookings against the quality rules, and give its verdict.
+
+    The verdict is the first of these stages with a failing row: 'schema' (nulls, ranges and value lists),
+    'date_order', 'duplicate_id' and 'nights'; otherwise it is 'valid'. Rows count as delivered, repeats included.
+    """
     return _validate_feed(spark, data_dir, BOOKINGS, booking_stages(limits))
 
 
 def validate_customers(spark: SparkSession, data_dir: str, limits: QualityLimits = DEFAULT_LIMITS) -> DataFrame:
-    """Check each arriving batch of customers against the quality rules, and give its verdict."""
+    """Check each arriving batch of customers against the quality rules, and give its verdict.
+
+    The verdict is 'schema' for a missing join date or an invalid age or segment, else 'duplicate_id' for an id sent
+    twice in the batch, else 'valid'.
+    """
     per_column = [Stage(rule.column, (rule.column,), rule.broken) for rule in customer_rules(limits)]
     return _validate_feed(spark, data_dir, CUSTOMERS, customer_stages(limits), per_column)
 
 
 def validate_support_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each arriving batch of support notes against the quality rules, and give its verdict."""
+    """Check each arriving batch of support notes against the quality rules, and give its verdict.
+
+    The verdict is 'empty_text' for a note without any characters, else 'customer_id' for an id of zero or less, else
+    'valid'.
+    """
     return _validate_feed(spark, data_dir, SUPPORT_LOGS, support_log_stages())
 
 

@@ -88,7 +88,11 @@ def churn_threshold_sweep(
 
 
 def seasonal_guests(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
-    """Find guests who come in one season only, so that an off-season absence isn't mistaken for churn."""
+    """Find guests who come in one season only, so that an off-season absence isn't mistaken for churn.
+
+    A seasonal guest has at least three stays over at least 300 days, with four fifths of them in one season.
+    ``off_season_churn`` marks those who count as churned while it isn't their season.
+    """
     season = season_number(F.col("check_in_date"))
     habits = (
         completed_stays(BOOKINGS.read(spark, data_dir))

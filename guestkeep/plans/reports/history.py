@@ -41,7 +41,11 @@ def _churn_date(last_stay: str) -> Column:
 
 
 def churn_episodes(spark: SparkSession, data_dir: str, until: date = REPORT_DATE) -> DataFrame:
-    """List every period in which a guest counted as churned, and whether and when they came back."""
+    """List every period in which a guest counted as churned, and whether and when they came back.
+
+    An episode starts on ``churn_date``, the first day beyond the segment's threshold, and has no ``return_date``
+    while it lasts.
+    """
     gaps = absences(read_guests(spark, data_dir), BOOKINGS.read(spark, data_dir), until)
     return gaps.where(F.col("days_away") > F.col("churn_threshold")).select(
         "customer_id",
@@ -96,7 +100,10 @@ def monthly_changes(guests: DataFrame, bookings: DataFrame) -> DataFrame:
 def churn_backtest(
     spark: SparkSession, data_dir: str, until: date = REPORT_DATE, months: int = 12 * HISTORY_YEARS
 ) -> DataFrame:
-    """Replay the churn rule at the month ends up to that of ``until``, each with only what was known then."""
+    """Replay the churn rule at the month ends up to that of ``until``, each with only what was known then.
+
+    ``newly_churned`` and ``won_back`` count the guests whose state differs from that at the month end before.
+    """
     last = month_number(F.lit(until))
     bookings = BOOKINGS.read(spark, data_dir).where(F.col("check_in_date") <= F.last_day(F.lit(until)))
     changes = monthly_changes(read_guests(spark, data_dir), bookings).where(F.col("month") <= last)

@@ -111,7 +111,11 @@ def train_on_prepared(
 def train_churn_model(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, as_of: datetime = REPORT_TIME, seed: int = SEED
 ) -> DataFrame:
-    """Prepare the data, train the churn model, evaluate it on the validation set, save it, and return its scores."""
+    """Prepare the data, train the churn model, evaluate it on the validation set, save it, and return its scores.
+
+    It is a class-weighted logistic regression fitted on train, synthetic rows included. Every real guest is scored,
+    and a probability above 0.5 predicts churn.
+    """
     folder = Outputs(spark, model_dir).folder
     preprocess_splits(spark, data_dir, folder, as_of, seed=seed)
     return train_on_prepared(spark, folder)

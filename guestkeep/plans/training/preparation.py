@@ -111,7 +111,11 @@ def preprocess_splits(
     oversampling: Oversampling = DEFAULT_OVERSAMPLING,
     seed: int = SEED,
 ) -> DataFrame:
-    """Split the training table and turn the splits into model input, with the training minority oversampled."""
+    """Split the training table and turn the splits into model input, with the training minority oversampled.
+
+    Category codes and synthetic rows come from train alone. A synthetic row has no customer id and names its two
+    parents in ``base_id`` and ``neighbour_id``.
+    """
     folder = Outputs(spark, output_dir).folder
     stratified_split(spark, data_dir, folder, as_of, ratios, seed)
     return prepare_saved_splits(spark, folder, oversampling=oversampling, seed=seed)
@@ -124,7 +128,10 @@ def encode_features(
     as_of: datetime = REPORT_TIME,
     ratios: SplitRatios = DEFAULT_RATIOS,
 ) -> DataFrame:
-    """Give the 17 numeric model features, with codes learned from the time-aware train split only; save the codes."""
+    """Give the 17 numeric model features, with codes learned from the time-aware train split only; save the codes.
+
+    Codes follow alphabetical order, not the order of the tiers. A segment or tier that train lacks fails the job.
+    """
     rows = split_by_time(read_master(spark, data_dir, as_of), ratios)
     codes = CategoryCodes.fit(rows, CATEGORIES, F.col("split") == TRAIN)
     Outputs(spark, output_dir).save(ENCODERS_FILE, partial(codes.save, spark))
@@ -150,7 +157,10 @@ def minority_neighbours(
     neighbours: int = DEFAULT_OVERSAMPLING.neighbours,
     exact_share: float = 1.0,
 ) -> DataFrame:
-    """Find each minority-class customer's five exact nearest neighbours in feature space."""
+    """Find each minority-class customer's five exact nearest neighbours in feature space.
+
+    Distance is Euclidean over the 17 unscaled features, and ties go to the lower id. Oversampling draws from these.
+    """
     rows, _, sizes = learn_features(read_master(spark, data_dir, as_of), F.lit(True))
     points = minority_points(rows, FEATURES, LABEL, "customer_id", sizes)
     return nearest_neighbours(points, neighbours, exact_share).withColumnRenamed("id", "customer_id")
@@ -175,7 +185,10 @@ def smote_oversample(
     oversampling: Oversampling = DEFAULT_OVERSAMPLING,
     seed: int = SEED,
 ) -> DataFrame:
-    """Oversample the whole training table's minority to 60% of the majority; save all rows, and return the new ones."""
+    """Oversample the whole training table's minority to 60% of the majority; save all rows, and return the new ones.
+
+    Each new row lies a random ``blend`` of the way from a minority guest to one of their five nearest neighbours.
+    """
     rows, _, sizes = learn_features(read_master(spark, data_dir, as_of), F.lit(True))
     synthetic = synthetic_rows(rows, FEATURES, LABEL, "customer_id", sizes, oversampling, seed)
     both = rows.select("customer_id", LABEL, *FEATURES).unionByName(synthetic, allowMissingColumns=True)

@@ -70,7 +70,11 @@ def stratified_split(
     ratios: SplitRatios = DEFAULT_RATIOS,
     seed: int = SEED,
 ) -> DataFrame:
-    """Save the training table, split it at random 60/20/20 with exact class quotas, and save the splits."""
+    """Save the training table, split it at random 60/20/20 with exact class quotas, and save the splits.
+
+    Every split gets the table's own churn rate as nearly as whole rows allow. The same guests and seed always give
+    the same membership.
+    """
     outputs = Outputs(spark, output_dir)
     outputs.save_csv(MASTER.name, read_master(spark, data_dir, as_of))
     return split_saved_master(spark, outputs.folder, ratios=ratios, seed=seed)
@@ -83,7 +87,10 @@ def time_aware_split(
     as_of: datetime = REPORT_TIME,
     ratios: SplitRatios = DEFAULT_RATIOS,
 ) -> DataFrame:
-    """Split the training table 60/20/20 from the stalest customers to the most recent, and save the splits."""
+    """Split the training table 60/20/20 from the stalest customers to the most recent, and save the splits.
+
+    Nothing is random: equally recent guests go by id. The splits' churn rates differ widely; see ``split_profile``.
+    """
     rows = split_by_time(read_master(spark, data_dir, as_of), ratios)
     save_splits(Outputs(spark, output_dir), rows)
     return rows.select("customer_id", "is_churned", "recency_days", "row_rank", "split")

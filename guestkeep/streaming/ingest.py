@@ -96,7 +96,11 @@ def stream_quality_monitor(
     pace: Pace = UNTIL_CAUGHT_UP,
     limits: QualityLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """Watch the booking feed's health by the day of sending: volume, redeliveries, late arrivals and rule breaches."""
+    """Watch the booking feed's health by the day of sending: volume, redeliveries, late arrivals and rule breaches.
+
+    A message is late if its batch ran more than seven days after it was sent; it still counts under the day of
+    sending.
+    """
     store = Store(spark, store_dir)
     sent_date = F.col("sent_at").cast("date")
     deliveries = read_stream(spark, data_dir, BOOKING_FEED, pace).select(

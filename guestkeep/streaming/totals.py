@@ -76,7 +76,10 @@ def _move_bookings(store: Store, batch: DataFrame) -> None:
 def stream_weekly_booking_totals(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Keep live booking counts and amounts per check-in week and status, taking in late messages and corrections."""
+    """Keep live booking counts and amounts per check-in week and status, taking in late messages and corrections.
+
+    Only a booking's last sent message counts, so a correction moves it out of its old week, status and amount.
+    """
     store = Store(spark, store_dir)
     versions = (
         read_stream(spark, data_dir, BOOKING_FEED, pace)

@@ -256,6 +256,12 @@ def test_a_purged_or_unknown_customers_id_is_never_assigned(spark, tmp_path):
     assert append_customers(spark, folder, folder).first().customer_id == 52
 
 
+def test_an_old_message_does_not_bring_back_what_has_expired(spark, tmp_path):
+    folder = write_tables(tmp_path, customer_feed=[message(1, customer(7))], booking_feed=[message(1, booking("b", 7))])
+    assert [row.rows_after for row in weekly_refresh(spark, folder, folder).collect()] == [1, 1, 0]
+    assert [row.rows_after for row in weekly_refresh(spark, folder, folder, datetime(2031, 1, 1)).collect()] == [0] * 3
+
+
 def test_the_latest_sent_correction_wins_across_runs(spark, tmp_path):
     stays = [booking("old", check_in="2021-01-01"), booking("b", special_requests="Crib")]
     folder = write_tables(tmp_path, customers=[customer(1)], bookings=stays)
