@@ -14,7 +14,7 @@ from guestkeep.plans.features import (
     tiers,
     topics,
 )
-from guestkeep.plans.lifecycle import append, inspection, load, refresh, retention, upsert
+from guestkeep.plans.lifecycle import append, inspection, load, refresh, retention, segments, upsert
 from guestkeep.plans.marketing import campaigns, targeting
 from guestkeep.plans.personas import drift, grouping, outcomes
 from guestkeep.plans.quality import findings, scorecard, validation
@@ -25,6 +25,7 @@ from guestkeep.streaming import cases, ingest, marketing, totals
 
 JOBS = {
     "Store": (
+        segments.set_segment_rules,
         load.historical_load,
         load.constraint_violations,
         load.table_counts,

@@ -9,10 +9,10 @@ import pytest
 
 from guestkeep.plans.lifecycle.load import historical_load
 from guestkeep.plans.lifecycle.refresh import weekly_refresh
+from guestkeep.plans.lifecycle.segments import set_segment_rules
 from guestkeep.plans.synthesis.columns import ROOM_PRICES
 from guestkeep.plans.synthesis.tables import synth_bookings, synth_customers, synth_support_logs, synth_weekly_batch
-from guestkeep.sources.tables import SEGMENT_RULES
-from tests.samples import RULES, write_rows, write_tables
+from tests.samples import RULES, write_tables
 from tests.support import assert_about, records
 
 
@@ -100,7 +100,7 @@ def test_only_the_seed_changes_the_rows(spark, awkward, empty, request, job):
 
 def test_stand_in_data_goes_through_the_load_and_a_refresh(spark, tmp_path):
     folder = str(tmp_path)
-    write_rows(SEGMENT_RULES.path(folder), SEGMENT_RULES, RULES)
+    assert sorted(set_segment_rules(spark, folder).collect()) == sorted(RULES)
     synth_customers(spark, folder, folder, row_count=500)
     synth_bookings(spark, folder, folder)
     synth_support_logs(spark, folder, folder)
