@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from guestkeep.session import shuffle_partitions, small_frame
 
+MAX_INLINED_SETTINGS = 32
+
 _SAMPLE_FRACTION = 0.01
 # A key is hot once it would fill this share of an average shuffle partition on its own.
 _HOT_PARTITION_SHARE = 0.25
@@ -42,6 +44,21 @@ def lookup_join(
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def with_settings(facts: DataFrame, settings: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left join to a table of settings with one row per key, every one of which may be hot.
+
+    A table that proves to have only a few rows becomes a constant in the query, which needs no join at all.
+    """
+    rows = settings.take(MAX_INLINED_SETTINGS + 1)
+    if not 0 < len(rows) <= MAX_INLINED_SETTINGS:
+        return lookup_join(facts, settings, [key], "left", spread_by)
+
+    def setting(name: str, kind: str) -> Column:
+        return F.coalesce(*[F.when(F.col(key) == row[key], F.lit(row[name]).cast(kind)) for row in rows])
+
+    return facts.withColumns({name: setting(name, kind) for name, kind in settings.dtypes if name != key})
+
+
 def key_hash(keys: Sequence[str], typed_as: DataFrame) -> Column:
     """Equal keys hash alike only if they have the same type, so both sides of a join use one side's types."""
     return F.xxhash64(*[F.col(key).cast(dict(typed_as.dtypes)[key]) for key in keys])

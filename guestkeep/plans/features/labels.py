@@ -10,15 +10,20 @@ from pyspark.sql import functions as F
 from guestkeep.functions.dates import days_until, years_before
 from guestkeep.functions.ratios import percent, rounded_percent
 from guestkeep.functions.stays import is_completed
+from guestkeep.operators.joins import with_settings
 from guestkeep.settings import HISTORY_YEARS, REPORT_TIME
 from guestkeep.sources.outputs import Outputs
 from guestkeep.sources.tables import BOOKINGS, CUSTOMERS, SEGMENT_RULES
 
 
+def _with_any_threshold(customers: DataFrame, segment_rules: DataFrame) -> DataFrame:
+    thresholds = segment_rules.select("job_category", F.col("churn_definition_days").alias("churn_threshold"))
+    return with_settings(customers, thresholds, "job_category", spread_by="customer_id")
+
+
 def with_thresholds(customers: DataFrame, segment_rules: DataFrame) -> DataFrame:
     """The customers whose segment has a rule, with its ``churn_threshold`` in days. Steps call these ``guests``."""
-    thresholds = segment_rules.select("job_category", F.col("churn_definition_days").alias("churn_threshold"))
-    return customers.join(thresholds, "job_category")
+    return _with_any_threshold(customers, segment_rules).where("churn_threshold IS NOT NULL")
 
 
 def read_guests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +84,8 @@ def summarise_churn(labels: DataFrame) -> DataFrame:
 
 def unknown_segments(customers: DataFrame, segment_rules: DataFrame) -> DataFrame:
     """The customers who go unlabelled because their segment has no rule."""
-    return customers.join(segment_rules, "job_category", "left_anti").select("customer_id", "job_category")
+    unknown = _with_any_threshold(customers, segment_rules).where("churn_threshold IS NULL")
+    return unknown.select("customer_id", "job_category")
 
 
 def churn_labels(

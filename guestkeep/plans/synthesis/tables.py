@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from guestkeep.functions.dates import years_before
 from guestkeep.functions.draws import Draws
+from guestkeep.operators.joins import with_settings
 from guestkeep.operators.ordering import number_rows
 from guestkeep.plans.synthesis.columns import LOST_SHARE, customer_columns, note_columns, with_booking_columns
 from guestkeep.session import collect_at_most, run_together, shuffle_partitions
@@ -43,6 +44,11 @@ def _save(rows: DataFrame, table: Table, output_dir: str | None) -> DataFrame:
     return Outputs(rows.sparkSession, output_dir).save_parquet(f"{table.name}.parquet", table.conform(rows))
 
 
+def _with_profile(rows: DataFrame, segment_rules: DataFrame, spread_by: str = "customer_id") -> DataFrame:
+    """The rows whose segment has a rule, with that rule's columns."""
+    return with_settings(rows, segment_rules, "job_category", spread_by).where("bookings_per_year IS NOT NULL")
+
+
 def _fan_out(parents: DataFrame, children: Column) -> DataFrame:
     """Repeat each parent with ``child_no`` from 1. Parents are spread out first, as the result is much larger."""
     spread = parents.repartition(shuffle_partitions(parents.sparkSession), "customer_id")
@@ -81,7 +87,7 @@ def synth_bookings(
     seed: int = SEED,
 ) -> DataFrame:
     """Produce a stand-in booking history in which each customer books half to one and a half times as planned."""
-    guests = CUSTOMERS.read(spark, data_dir).join(SEGMENT_RULES.read(spark, data_dir), "job_category")
+    guests = _with_profile(CUSTOMERS.read(spark, data_dir), SEGMENT_RULES.read(spark, data_dir))
     appetite = Draws(seed, "customer_id").uniform("appetite", 0.5, 1.5)
     slots = _fan_out(guests, F.greatest(F.floor(years * F.col("bookings_per_year") * appetite), F.lit(1)))
     first_day = years_before(until, years) + timedelta(days=1)
@@ -123,7 +129,7 @@ def synth_weekly_batch(
     if output_dir and any(files.exists(spark, feed.path(output_dir)) for feed in (CUSTOMER_FEED, BOOKING_FEED)):
         raise FileExistsError(f"{output_dir} holds delivered feeds, which a stand-in batch would hide")
     customers, rules = CUSTOMERS.read(spark, data_dir), SEGMENT_RULES.read(spark, data_dir)
-    guests = customers.join(rules, "job_category", "left_semi").select("customer_id", "job_category")
+    guests = _with_profile(customers, rules).select("customer_id", "job_category")
     (stored, stored_count), [(highest_id,)] = run_together(
         spark,
         lambda: number_rows(guests, ["customer_id"], "place"),
@@ -147,8 +153,8 @@ def synth_weekly_batch(
         .withColumn("is_new_customer", ticket >= stored_count)
         .withColumn("place", F.when(F.col("is_new_customer"), new_place).otherwise(ticket) + 1)
         .join(pool, "place")
-        .join(rules, "job_category")
     )
+    slots = _with_profile(slots, rules, spread_by="draw_no")
     drawn = with_booking_columns(slots, draws, until - timedelta(days=7), until, LOST_SHARE)
     drawn = materialize(drawn.select("draw_no", "is_new_customer", "job_category", *BOOKINGS.columns))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from guestkeep.operators import kd_tree, key_filters
 from guestkeep.operators.as_of import join_as_of_day
 from guestkeep.operators.bayes_search import propose, spread_out
-from guestkeep.operators.joins import hot_keys, lookup_join
+from guestkeep.operators.joins import hot_keys, lookup_join, with_settings
 from guestkeep.operators.key_filters import maybe_named_by, named_by, not_named_by
 from guestkeep.operators.neighbours import nearest_neighbours
 from guestkeep.operators.ordering import OrderedGroups, number_rows
@@ -83,6 +83,14 @@ def test_a_salted_join_equals_the_plain_one(spark, as_if_large, how):
     assert_same_rows(joined.collect(), facts.join(lookup, "key", how).collect())
 
 
+@pytest.mark.parametrize("count", [0, 3, 32, 33])
+def test_settings_are_attached_alike_as_constants_or_by_a_join(spark, as_if_large, count):
+    facts = spark.range(3000).withColumn("key", F.nullif(F.col("id") % 40, F.lit(39)))
+    settings = spark.range(count).select(F.col("id").alias("key"), F.nullif(F.col("id"), F.lit(1)).alias("value"))
+    attached = with_settings(facts, settings, "key", spread_by="id").select("key", "id", "value")
+    assert_same_rows(attached.collect(), facts.join(settings, "key", "left").collect())
+
+
 def test_a_hot_key_is_spread_over_tasks(spark, as_if_large):
     facts = spark.range(90_000).withColumn("key", F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")))
     assert len(hot_keys(facts, ["key"])) == 1
