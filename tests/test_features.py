@@ -8,7 +8,7 @@ import pytest
 
 from guestkeep.functions.ratios import rounded_percent
 from guestkeep.plans.evaluation.classification import tally
-from guestkeep.plans.evaluation.ranking import area_under_roc, roc_points, score_thresholds
+from guestkeep.plans.evaluation.ranking import area_under_roc, lowest_precise_threshold, roc_points, score_thresholds
 from guestkeep.plans.features.labels import churn_labels
 from guestkeep.plans.features.master import MASTER, master_dataset
 from guestkeep.plans.features.rfm import rfm_features
@@ -91,6 +91,13 @@ def test_metrics_of_eight_scores(spark):
     assert [point.threshold for point in thinned] == [None, 0.9, 0.8, 0.6, 0.5, 0.4, 0.1]
 
 
+@pytest.mark.parametrize("goal, found", [(74.9, (0.6, 4, 0.75, 1)), (75, (0.9, 1, 1, 1 / 3)), (100, (None, 0, 0, 0))])
+def test_precision_must_be_strictly_above_the_goal(spark, goal, found):
+    lines = zip("m" * 5, [1, 0, 1, 1, 0], [0.9, 0.8, 0.7, 0.6, 0.5])
+    thresholds = score_thresholds(small_frame(spark, lines, "model string, is_churned int, score double"), ["model"])
+    assert lowest_precise_threshold(thresholds, goal).first() == ("m", *found)
+
+
 def test_a_target_list_replaces_only_its_own_week(spark, small, tmp_path):
     def deliver(day, top_pct):
         return weekly_target_list(spark, small, str(tmp_path), datetime(2024, 12, day), top_pct).count()
