@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from guestkeep.session import shuffle_partitions, small_frame
+from guestkeep.functions.literals import number_array
+from guestkeep.session import shuffle_partitions
 
 MAX_INLINED_SETTINGS = 32
 
@@ -33,7 +34,8 @@ def lookup_join(
         return facts.join(lookup, list(keys), how)
 
     # There are at most four hot keys per shuffle partition, whatever the size of the data.
-    ways = F.broadcast(small_frame(facts.sparkSession, hot.items(), "_key_hash bigint, _ways int"))
+    listed = F.map_from_arrays(number_array(hot, "bigint"), number_array(hot.values(), "int"))
+    ways = F.broadcast(facts.sparkSession.range(0, 1, 1, 1).select(F.explode(listed).alias("_key_hash", "_ways")))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(ways, key_hash(keys, typed_as=facts) == F.col("_key_hash"), "left").fillna({"_ways": 1})

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from guestkeep.session import runs_in_one_process
 from guestkeep.sources import files
 
+_short_lived: ContextVar[list | None] = ContextVar("short_lived", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-process session may leave it unset."""
@@ -32,11 +38,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
     Besides cutting the lineage, Parquet lets later steps read single columns and tells the planner the true
-    size, so that it broadcasts only what is small. The table is removed when the application ends.
+    size, so that it broadcasts only what is small. The table is removed when the application ends, or earlier
+    under :func:`short_lived_tables`.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "table")
     rows.write.parquet(path)
     system, location = files.locate(spark, path)
     system.deleteOnExit(location)
+    if (tables := _short_lived.get()) is not None:
+        tables.append((system, location))
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch tables that :func:`materialize` writes within the block as soon as the block ends.
+
+    The block is given a ``materialize`` of its own for results that must outlive it.
+    """
+    tables, keep = [], partial(copy_context().run, materialize)
+    outer = _short_lived.set(tables)
+    try:
+        yield keep
+    finally:
+        _short_lived.reset(outer)
+        for system, location in tables:
+            system.cancelDeleteOnExit(location)
+            system.delete(location, True)
