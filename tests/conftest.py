@@ -1,4 +1,5 @@
 import os
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -93,3 +94,22 @@ def side_by_side(request, finished_cases):
         return finished_cases[request.node].result()
 
     return run
+
+
+@pytest.fixture
+def executed_plans(spark, monkeypatch):
+    """The plan of every frame that is written or collected, under the name of the job that ran it."""
+    plans, frame_class = defaultdict(list), type(spark.range(0))
+
+    def recording(action):
+        def record(frame):
+            plan = frame._jdf.queryExecution().executedPlan().toString()
+            plans[spark.sparkContext.getLocalProperty("tested_job")].append(plan)
+            return action(frame)
+
+        return record
+
+    monkeypatch.setattr(frame_class, "write", property(recording(frame_class.write.fget)))
+    for action in ("collect", "toArrow"):
+        monkeypatch.setattr(frame_class, action, recording(getattr(frame_class, action)))
+    return plans

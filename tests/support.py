@@ -135,3 +135,7 @@ def stopping_at(owner, method, call=1):
 
 def saved_report(folder, name):
     return pd.concat(map(pd.read_csv, Path(folder, "reports", name).glob("*.csv")), ignore_index=True)
+
+
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()

@@ -2,7 +2,6 @@
 
 import inspect
 import re
-from collections import defaultdict
 
 import pytest
 
@@ -13,6 +12,7 @@ from guestkeep.plans.features.master import untiered_master
 from guestkeep.plans.quality.findings import failure_cases
 from guestkeep.settings import REPORT_TIME
 from guestkeep.sources.tables import BOOKINGS
+from tests.support import plan_of
 
 DATA_JOBS = [job for jobs in JOBS.values() for job in jobs if "data_dir" in inspect.signature(job).parameters]
 
@@ -26,28 +26,6 @@ FORBIDDEN = {
 }
 
 
-def plan_of(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
-@pytest.fixture
-def executed_plans(spark, monkeypatch):
-    """The plan of every frame that is written or collected, under the name of the job that ran it."""
-    plans, frame_class = defaultdict(list), type(spark.range(0))
-
-    def recording(action):
-        def record(frame):
-            plans[spark.sparkContext.getLocalProperty("tested_job")].append(plan_of(frame))
-            return action(frame)
-
-        return record
-
-    monkeypatch.setattr(frame_class, "write", property(recording(frame_class.write.fget)))
-    for action in ("collect", "toArrow"):
-        monkeypatch.setattr(frame_class, action, recording(getattr(frame_class, action)))
-    return plans
-
-
 @pytest.mark.parametrize("job", DATA_JOBS)
 def test_every_plan_would_scale(spark, small, as_if_large, executed_plans, side_by_side, job):
     def plans_of(job):
