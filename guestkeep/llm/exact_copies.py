@@ -28,13 +28,15 @@ def find_exact_copies(
     which is the group's ``keep_id``. A null id comes last. A repeated row counts each time and is kept once. Other
     columns pass through unless a result has their name, and no rows give no rows.
     """
-    rows = docs.select(boxed(), *identity(id_column, text_column))
-    rows = rows.withColumn("row", F.col("row").dropFields(text_column))
+    keyed, hashed = _refine(docs, id_column, text_column, prefix_chars)
+    verdict = {"keep_id": F.col("id"), "group_size": F.lit(1), "chosen": F.lit(True)}
+    alone = not_named_by(keyed, hashed, ["id"]).withColumns(verdict)
+    judged = hashed.withColumn("chosen", F.col("chosen") & is_first_repeat())
     return unboxed(
-        rows.join(_groups(docs, id_column, text_column, prefix_chars), IDENTITY, "left"),
-        keep_id=F.nullif(F.coalesce("keep_id", "id"), F.lit(LAST_ID)),
-        group_size=F.coalesce("group_size", F.lit(1)),
-        kept=F.coalesce("chosen", F.lit(True)) & is_first_repeat(),
+        judged.select("row", *verdict).union(alone.select("row", *verdict)),
+        keep_id=F.nullif(F.col("keep_id"), F.lit(LAST_ID)),
+        group_size=F.col("group_size"),
+        kept=F.col("chosen"),
     )
 
 
@@ -42,31 +44,33 @@ def drop_exact_copies(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", prefix_chars: int = PREFIX_CHARS
 ) -> DataFrame:
     """The rows that :func:`find_exact_copies` keeps, unchanged."""
-    return keep_chosen(docs, _groups(docs, id_column, text_column, prefix_chars), id_column, text_column)
+    _, hashed = _refine(docs.select(id_column, text_column), id_column, text_column, prefix_chars)
+    return keep_chosen(docs, hashed.where("group_size > 1"), id_column, text_column)
 
 
-def _groups(docs: DataFrame, id_column: str, text_column: str, prefix_chars: int) -> DataFrame:
-    """``keep_id``, ``group_size`` and whether it is the ``chosen`` one, for each document that has a copy."""
-    texts = docs.select(*identity(id_column, text_column), whole_text(text_column).alias("text"))
-    own = F.struct(IDENTITY)
+def _refine(docs: DataFrame, id_column: str, text_column: str, prefix_chars: int) -> tuple[DataFrame, DataFrame]:
+    """All rows with their short keys, and the survivors with ``keep_id``, ``group_size`` and who is ``chosen``."""
+    text, own = F.col("text"), F.struct(IDENTITY)
+    rows = docs.select(boxed(), *identity(id_column, text_column), single_spaced(whole_text(text_column)).alias("text"))
+    rows = rows.withColumn("row", F.col("row").dropFields(text_column))
+    keyed = rows.select("id", "row", F.octet_length(text), F.xxhash64(F.left(text, F.lit(prefix_chars))))
+    keyed = materialize(keyed.toDF("id", "row", "length", "prefix_hash"))
     with short_lived_tables() as keep:
         # A Bloom filter picks the survivors out of the scan. Its false alarms are hashed too, and end up alone.
-        survivors = maybe_named_by(texts, materialize(alike_so_far(texts, prefix_chars)), ["id"])
-        digest = F.unhex(F.sha2(single_spaced(F.col("text")), 256))
-        hashed = materialize(survivors.select(*IDENTITY, digest.alias("digest")))
+        survivors = maybe_named_by(rows, materialize(_alike_so_far(keyed.drop("row"))), ["id"])
+        hashed = materialize(survivors.withColumn("digest", F.unhex(F.sha2(text, 256))).drop("text"))
         groups = hashed.groupBy("digest").agg(F.min(own).alias("first"), F.count("*").alias("group_size"))
-        members = lookup_join(hashed, groups.where("group_size > 1"), ["digest"], "inner", spread_by="id")
-        chosen = (own == F.col("first")).alias("chosen")
-        return keep(members.select(*IDENTITY, F.col("first.id").alias("keep_id"), "group_size", chosen).distinct())
+        members = lookup_join(hashed, groups, ["digest"], "inner", spread_by="id").drop("digest")
+        members = members.withColumns({"keep_id": F.col("first.id"), "chosen": own == F.col("first")})
+        return keyed, keep(members.drop("first"))
 
 
-def alike_so_far(texts: DataFrame, prefix_chars: int) -> DataFrame:
-    """The ``id`` of each ``text`` that shares both its length and its first characters with another."""
-    text, keys = single_spaced(F.col("text")), ["length", "prefix_hash"]
-    measures = texts.select("id", F.octet_length(text), F.xxhash64(F.left(text, F.lit(prefix_chars))))
-    keyed = materialize(measures.toDF("id", *keys))
+def _alike_so_far(keyed: DataFrame) -> DataFrame:
+    """The ``id`` of each text that shares both its length and its first characters with another.
 
-    # Few texts have a length of their own, and few share their prefix too, so each step lists the rarer kind.
+    Few texts have a length of their own, and few share their prefix too, so each step lists the rarer kind.
+    """
+    keys = ["length", "prefix_hash"]
     lone = keyed.groupBy("length").agg(F.min("id").alias("id"), F.count("*").alias("texts")).where("texts = 1")
     accompanied = not_named_by(keyed, materialize(lone), ["length", "id"])
     shared = materialize(accompanied.groupBy(keys).count().where("count > 1"))

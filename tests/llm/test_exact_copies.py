@@ -1,6 +1,6 @@
 """Exact deduplication on texts that are told apart at each step of the refinement."""
 
-from guestkeep.llm.exact_copies import alike_so_far, drop_exact_copies, find_exact_copies
+from guestkeep.llm.exact_copies import _refine, drop_exact_copies, find_exact_copies
 from tests.llm.support import assert_passed_through, assert_same_bag, frame, with_clashes
 
 LONG = "word " * 200_000
@@ -36,8 +36,9 @@ def test_groups_of_odd_rows(spark, as_if_large):
 
 
 def test_only_texts_alike_in_length_and_prefix_go_on_to_be_hashed(spark):
-    texts = frame(spark, enumerate(["abc1", "abc2", "abd3", "abc longer", "xyz", "xyz"])).toDF("id", "text")
-    assert sorted(row.id for row in alike_so_far(texts, prefix_chars=3).collect()) == [0, 1, 4, 5]
+    docs = frame(spark, enumerate(["abc1", "abc2", "abd3", "abc longer", "xyz", "xyz"]))
+    _, hashed = _refine(docs, "doc_id", "text", prefix_chars=3)
+    assert sorted(row.id for row in hashed.collect()) == [0, 1, 4, 5]
 
 
 def test_a_third_of_the_rows_in_one_group(spark, as_if_large):
