@@ -9,10 +9,12 @@ One tree over a whole corpus would fit no machine and, in so many dimensions, pr
 2. Similar sets agree in the whole content of some groups. Sets that could be similar by that test are placed in a
    common block; no link is lost, and a document that resembles no other is in no block at all.
 3. A block is cut into pages of bounded size, each with a tree, and one task joins the trees of two pages.
-4. A task reports link counts and a spanning forest, not pairs, and the forests are merged into components.
+4. A task reports a spanning forest, not pairs, and the forests are merged into components.
+5. In a large block, each page first meets only a few others. That already connects a huge group of near copies, and
+   only the sets that are still outside its component then meet all the rest.
 
-Everything is linear in the corpus, except that step 3 is quadratic in the number of *different* near copies of one
-text, as their links are. That work is spread evenly over the cluster.
+So the work is linear even if a third of the corpus are near copies of one text. It is quadratic, though spread evenly
+over the cluster, in texts that are mostly alike and yet not linked, and in near copies if their links are counted.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from guestkeep.llm.batches import as_lists, offsets_of, slices
@@ -40,6 +42,8 @@ SIMILARITY_PERCENT = 80
 # A page holds about this many sets or this many shingles, whichever is reached first.
 PAGE_SETS = 256
 PAGE_SHINGLES = 2**19
+# In a block of up to this many pages, all of them meet at once. In a larger one, a page first meets about as many.
+FEW_PAGES = 8
 
 _DIGEST = ["digest_high", "digest_low"]
 
@@ -51,8 +55,9 @@ def find_near_copies(
     id_column: str = "doc_id",
     text_column: str = "text",
     page_sets: int = PAGE_SETS,
+    count_links: bool = False,
 ) -> DataFrame:
-    """For each row of ``docs``: its id, ``n_shingles``, ``component_id`` and ``n_links``.
+    """For each row of ``docs``: its id, ``n_shingles``, ``component_id`` and, with ``count_links``, ``n_links``.
 
     A text's set is its distinct runs of ``shingle_words`` words, taken between ASCII white space with A-Z in lower
     case; a shorter text is one shingle, and a text of any length is used whole. Two rows are linked if their
@@ -65,9 +70,9 @@ def find_near_copies(
     """
     own_id, root_id = (F.nullif(F.col(name), F.lit(LAST_ID)) for name in ("id", "root.id"))
     with short_lived_tables() as keep:
-        linked = _link(docs, shingle_words, percent, id_column, text_column, page_sets)
-        found = linked.select(own_id, "size", root_id, "n_links")
-        return keep(found.toDF(id_column, "n_shingles", "component_id", "n_links"))
+        linked = _link(_texts(docs, id_column, text_column), shingle_words, percent, page_sets, count_links)
+        named = [own_id.alias(id_column), F.col("size").alias("n_shingles"), root_id.alias("component_id")]
+        return keep(linked.select(*named, "n_links") if count_links else linked.select(named))
 
 
 def drop_near_copies(
@@ -80,16 +85,21 @@ def drop_near_copies(
 ) -> DataFrame:
     """One row of each component of :func:`find_near_copies`, that with the smallest id, with all its columns."""
     with short_lived_tables() as keep:
-        linked = _link(docs, shingle_words, percent, id_column, text_column, page_sets).where("n_links > 0")
-        members = keep(linked.select(*IDENTITY, (F.struct(IDENTITY) == F.col("root")).alias("chosen")))
+        linked = _link(_texts(docs, id_column, text_column), shingle_words, percent, page_sets, count_links=False)
+        chosen = (F.struct(IDENTITY) == F.col("root")).alias("chosen")
+        members = keep(linked.where("n_links > 0").select(*IDENTITY, chosen))
     return keep_chosen(docs, members, id_column, text_column)
 
 
-def _link(docs: DataFrame, width: int, percent: int, id_column: str, text_column: str, page_sets: int) -> DataFrame:
-    """Each row's identity, set ``size`` and ``n_links``, and the smallest identity in its component as ``root``."""
+def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    return docs.select(*identity(id_column, text_column), unicode_text(text_column).alias("text"))
+
+
+def _link(texts: DataFrame, width: int, percent: int, page_sets: int, count_links: bool) -> DataFrame:
+    """Each row's identity, set ``size``, the smallest identity in its component as ``root``, and the ``n_links`` that
+    were found. Without ``count_links``, these are just enough to make the components right."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need at least one word, and the similarity must be from 1 to 100 percent")
-    texts = docs.select(*identity(id_column, text_column), unicode_text(text_column).alias("text"))
     described, own = materialize(_describe(texts, width, percent)), F.struct(IDENTITY)
 
     equal = described.where("size > 0").groupBy(_DIGEST).agg(F.min(own).alias("node"), F.count("*").alias("copies"))
@@ -97,10 +107,20 @@ def _link(docs: DataFrame, width: int, percent: int, id_column: str, text_column
     rows = materialize(rows.withColumn("node", F.coalesce("node", own)).fillna({"copies": 1}).drop(*_DIGEST))
 
     representatives = not_named_by(described, rows.where(F.col("node") != own), IDENTITY)
-    placed = materialize(_blocks(representatives).join(rows, IDENTITY).distinct())
-    links = materialize(_join_pages(_page_pairs(placed, texts, page_sets), width, percent))
+    placed = materialize(_blocks(representatives))
+    placed = placed.join(maybe_named_by(texts, placed, ["id"]).dropDuplicates(IDENTITY), IDENTITY)
+    members = materialize(placed.join(rows.dropDuplicates(IDENTITY), IDENTITY)).withColumn("block", F.explode("blocks"))
+
+    sizes = _page_count(F.lit(True), page_sets).alias("pages"), F.count("*").alias("sets")
+    blocks = materialize(members.groupBy("block").agg(*sizes).where("sets > 1"))
+    paged = lookup_join(members, blocks, ["block"], "inner", spread_by="id")
+    is_large = (F.col("pages") > FEW_PAGES) & F.lit(not count_links)
+    links = materialize(_join_pages(_first_meetings(paged, is_large), width, percent))
+    roots = component_roots(_edges(links))
+    if blocks.where(is_large).count():
+        more = materialize(_join_pages(_remaining_meetings(paged.where(is_large), roots, page_sets), width, percent))
+        links, roots = links.union(more), component_roots(_edges(more).union(roots))
 
-    roots = component_roots(links.where("node != lower").select("node", "lower"))
     nodes = links.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(roots, "node", "left")
     return lookup_join(rows, nodes, ["node"], "left", spread_by="id").withColumns(
         {"root": F.coalesce("root", "node"), "n_links": F.zeroifnull("n_links") + F.col("copies") - 1}
@@ -153,26 +173,45 @@ def _blocks(sets: DataFrame) -> DataFrame:
     return merged.groupBy(IDENTITY).agg(F.collect_set("block").alias("blocks"))
 
 
-def _page_pairs(placed: DataFrame, texts: DataFrame, page_sets: int) -> DataFrame:
-    """The placed texts, each once for every page that its own ``page`` has to meet."""
-    share = F.greatest(F.col("size"), F.lit(PAGE_SHINGLES // page_sets))
-    members = placed.withColumn("block", F.explode("blocks"))
-    pages = F.least(F.ceil(F.sum(share) / PAGE_SHINGLES), F.count("*"))
-    blocks = members.groupBy("block").agg(pages.alias("pages"), F.count("*").alias("sets")).where("sets > 1")
-    members = lookup_join(members, blocks, ["block"], "inner", spread_by="id")
+def _page_count(is_counted: Column, page_sets: int) -> Column:
+    """The pages that some of a block's sets fill."""
+    shares = F.sum(F.when(is_counted, F.greatest("size", F.lit(PAGE_SHINGLES // page_sets))))
+    return F.least(F.ceil(shares / PAGE_SHINGLES), F.count_if(is_counted))
 
-    texts = maybe_named_by(texts, placed, ["id"]).dropDuplicates(IDENTITY)
-    paged = members.join(texts, IDENTITY).withColumn("page", F.pmod(F.xxhash64(*IDENTITY), "pages"))
-    paired = paged.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pages") - 1)))
-    return paired.select(
-        *("node", "copies", "text", "block", "page"),
-        F.least("page", "other").alias("first_page"),
-        F.greatest("page", "other").alias("second_page"),
-        F.filter("blocks", lambda block: block < F.col("block")).alias("earlier_blocks"),
-    )
+
+def _pages_below(end: Column) -> Column:
+    return F.when(end > 0, F.sequence(F.lit(0), end - 1))
+
+
+def _first_meetings(members: DataFrame, is_large: Column) -> DataFrame:
+    """Each set's ``page`` and the ``others`` that it meets: all or, in a large block, its neighbours in a tree."""
+    page, pages = F.col("page"), F.col("pages")
+    children = F.sequence(page * FEW_PAGES, page * FEW_PAGES + FEW_PAGES - 1)
+    neighbours = F.array_union(F.array(F.floor(page / FEW_PAGES)), F.filter(children, lambda child: child < pages))
+    paged = members.withColumn("page", F.pmod(F.xxhash64(*IDENTITY), pages))
+    return paged.withColumn("others", F.when(is_large, neighbours).otherwise(_pages_below(pages)))
 
 
-def _join_pages(paired: DataFrame, width: int, percent: int) -> DataFrame:
+def _remaining_meetings(members: DataFrame, roots: DataFrame, page_sets: int) -> DataFrame:
+    """New pages, in which the sets outside a block's largest component meet all, and those inside only them."""
+    rooted = materialize(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    components = rooted.groupBy("block", "root").count()
+    largest = materialize(components.groupBy("block").agg(F.max(F.struct("count", "root")).alias("top")))
+    sided = lookup_join(rooted, largest, ["block"], "inner", spread_by="id")
+    is_inside, outer, inner = F.col("root") == F.col("top.root"), F.col("outer"), F.col("inner")
+    counts = _page_count(~is_inside, page_sets).alias("outer"), _page_count(is_inside, page_sets).alias("inner")
+    counted = lookup_join(sided, materialize(sided.groupBy("block").agg(*counts)), ["block"], "inner", spread_by="id")
+    draw = F.xxhash64(*IDENTITY)
+    page = F.when(is_inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    others = _pages_below(F.when(is_inside, outer).otherwise(outer + inner))
+    return counted.withColumns({"page": page, "others": others})
+
+
+def _edges(links: DataFrame) -> DataFrame:
+    return links.where("node != lower").select("node", "lower")
+
+
+def _join_pages(paged: DataFrame, width: int, percent: int) -> DataFrame:
     """Per pair of pages and linked ``node``: its ``n_links`` there, and the lowest node that these lead to."""
 
     def join_pair(pair: pa.Table) -> pa.Table:
@@ -184,6 +223,12 @@ def _join_pages(paired: DataFrame, width: int, percent: int) -> DataFrame:
         found = pa.table({"node": pair["node"], "lower": lowest, "n_links": n_links.astype(np.int64)})
         return found.filter(n_links > 0)
 
+    paired = paged.withColumn("other", F.explode("others")).select(
+        *("node", "copies", "text", "block", "page"),
+        F.least("page", "other").alias("first_page"),
+        F.greatest("page", "other").alias("second_page"),
+        F.filter("blocks", lambda block: block < F.col("block")).alias("earlier_blocks"),
+    )
     node = "struct<id bigint, variant bigint>"
     pairs = paired.groupBy("block", "first_page", "second_page")
     return pairs.applyInArrow(join_pair, f"node {node}, lower {node}, n_links bigint")

@@ -97,14 +97,13 @@ WITH RECURSIVE worded AS (
     UNION
     SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id
 )
-SELECT doc_id, n_shingles, (SELECT min(other) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+SELECT doc_id, n_shingles, (SELECT min(other) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id
 FROM sizes
 """
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's component under links of 90% similarity in three-word shingles, and its number of links."""
+    """Each document's number of three-word shingles, and its component under links of 90% similarity in them."""
     return find_near_copies(read_table(spark, data_dir, "documents"), shingle_words=3, percent=90)
 
 

@@ -56,12 +56,15 @@ def families(seed):
     return list(zip(rng.sample(range(-500, 500), len(texts)), map(" ".join, texts)))
 
 
-@pytest.mark.parametrize("width, percent, page_sets", [(3, 90, 256), (5, 80, 16), (1, 50, 64), (2, 100, 256)])
-def test_components_and_link_counts(spark, as_if_large, side_by_side, width, percent, page_sets):
-    def check(width, percent, page_sets):
+@pytest.mark.parametrize(
+    "width, percent, page_sets, count_links",
+    [(3, 90, 4, False), (5, 80, 4, False), (5, 80, 16, True), (1, 50, 256, True), (2, 100, 256, True)],
+)
+def test_components_and_link_counts(spark, as_if_large, side_by_side, width, percent, page_sets, count_links):
+    def check(width, percent, page_sets, count_links):
         rows = families(percent)
-        found = find_near_copies(frame(spark, rows), width, percent, page_sets=page_sets)
-        assert_same_bag(found.collect(), brute_force(rows, width, percent))
+        found = find_near_copies(frame(spark, rows), width, percent, page_sets=page_sets, count_links=count_links)
+        assert_same_bag(found.collect(), [row[: 3 + count_links] for row in brute_force(rows, width, percent)])
 
     side_by_side(check)
 
@@ -97,6 +100,18 @@ def test_a_shared_passage_brings_no_documents_together(spark):
     assert jaccard_join._blocks(materialize(jaccard_join._describe(texts, 5, 80))).isEmpty()
 
 
+def test_a_huge_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    def counting(paged, *arguments, join_pages=jaccard_join._join_pages):
+        meetings.append(paged.selectExpr("explode(others)").count())
+        return join_pages(paged, *arguments)
+
+    meetings, text = [], " ".join(words(random.Random(6), 60))
+    monkeypatch.setattr(jaccard_join, "_join_pages", counting)
+    found = find_near_copies(frame(spark, [(n, f"{text} {n}") for n in range(3000)]), page_sets=32)
+    assert_same_bag(found.select("doc_id", "component_id").collect(), [(n, 0) for n in range(3000)])
+    assert sum(meetings) < 3 * 3000
+
+
 def test_odd_rows(spark):
     long = " ".join(f"w{n}" for n in range(150_000))
     ten = "a b c d e f g h i j k l"
@@ -120,7 +135,8 @@ def test_odd_rows(spark):
         (12, "sent twice", 1, 12, 1),
     ]
     docs = with_clashes(frame(spark, [case[:2] for case in cases]), "n_links", "size", "node")
-    assert_same_bag(find_near_copies(docs, 3, 90).collect(), [(doc_id, *rest) for doc_id, _, *rest in cases])
+    found = find_near_copies(docs, 3, 90, count_links=True)
+    assert_same_bag(found.collect(), [(doc_id, *rest) for doc_id, _, *rest in cases])
     kept = drop_near_copies(docs, 3, 90).collect()
     assert_same_bag([row[:2] for row in kept], {case[:2] for case in cases if case[0] == case[3]})
     assert_passed_through(kept)
