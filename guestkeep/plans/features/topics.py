@@ -1,27 +1,30 @@
 """What support notes are about, and in what tone.
 
-Topics are learned by latent Dirichlet allocation. Tone is learned without labels: a short list of plain words of
-praise and complaint marks some notes, and a classifier fitted on those carries it over to the words that go with
-them. Words that occur in many notes, such as staff's stock phrases, say nothing about either and are left out.
+Notes are short and mostly about one thing, so topics are a mixture of unigrams. Tone is learned without labels: a short
+list of plain words of praise and complaint marks some notes, and every other word leans towards the kind of marked
+note that it is commoner in. Words that occur in many notes, such as staff's stock phrases, say nothing about either.
+
+Words are hashed into a fixed number of buckets. That bounds the model without dropping any word, however rare.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guestkeep.functions.literals import sql_text
+from guestkeep.operators.word_mixture import WordMixture, fit_word_mixture
 from guestkeep.plans.features.support import logs_until
-from guestkeep.session import run_together, shuffle_partitions, small_frame
+from guestkeep.session import run_together, small_frame
 from guestkeep.settings import REPORT_TIME, SEED
+from guestkeep.sources import files
 from guestkeep.sources.outputs import Outputs
 from guestkeep.sources.scratch import materialize
 from guestkeep.sources.tables import CUSTOMERS, SUPPORT_LOGS
@@ -34,92 +37,114 @@ PRAISE_WORDS = """
 """.split()
 COMPLAINT_WORDS = """
     angry awful bad broken cold complained complaint damp delayed dirty disappointed draught dripped failed faulty
-    froze leaking loud lukewarm missing mould never noise noisy not overcharged poor refund rude slow slowly
-    smelled stained stuck terrible unhappy woke worst wrong
+    froze leaking loud lukewarm missing mould noise noisy overcharged poor refund rude slow slowly smelled stained
+    stuck terrible unhappy woke worst wrong
 """.split()
+# English negations. The first kind also marks a complaint by itself, as in "did not work".
+_DENIAL = r"\b(?:not|never|cannot)\b|n['’]t\b"
+_NEGATION = rf"(?:{_DENIAL}|\b(?:no|hardly|without)\b)\s+(?:(?:a|an|the|at all|be|been|really|so|too|very)\s+){{0,3}}"
+_NEGATED = "not_"
 
-MAX_VOCABULARY = 50_000
+WORD_BUCKETS = 2**18
 WORDS_PER_TOPIC = 8
+_SHOWN_LETTERS = 40
 # A note with a tone below this counts as a complaint; tones run from -1 to 1.
 COMPLAINT_TONE = -0.25
 
 
+@dataclass(frozen=True)
+class NoteModel:
+    """The topics, and for each of their buckets its commonest word and its leaning from complaint, -1, to praise, 1."""
+
+    mixture: WordMixture
+    names: np.ndarray
+    leanings: np.ndarray
+
+    def topic_words(self) -> list[str]:
+        """Each topic's most telling words: common in it, and commoner than in the others."""
+        chances = np.exp(self.mixture.log_chances)
+        telling = chances * np.log(chances / (np.exp(self.mixture.log_shares) @ chances))
+        return [" ".join(self.names[np.argsort(-own, kind="stable")[:WORDS_PER_TOPIC]]) for own in telling]
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        arrays = {**vars(self.mixture), "names": self.names, "leanings": self.leanings}
+        files.write_json(spark, path, {name: values.tolist() for name, values in arrays.items()})
+
+
+def _bucket(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(WORD_BUCKETS))
+
+
 def note_words(logs: DataFrame) -> DataFrame:
-    """Each note's distinct content words from its whole text, and ``is_praise`` if the word lists decide it."""
+    """Each note's distinct content words from its whole text, their buckets, and its ``balance`` of listed words.
+
+    A negated word is a word of its own, and counts for the other list.
+    """
 
     def tokens_where(test: str, words: list[str]) -> Column:
         return F.expr(f"filter(tokens, token -> token {test} ({', '.join(map(sql_text, words))}))")
 
-    balance = F.size(tokens_where("IN", PRAISE_WORDS)) - F.size(tokens_where("IN", COMPLAINT_WORDS))
-    tokens = F.array_distinct(F.regexp_extract_all(F.lower("log_text"), F.lit(r"[\p{L}\p{M}]{2,}"), 0))
-    return logs.withColumn("tokens", tokens).select(
+    def listed(words: list[str], opposites: list[str]) -> Column:
+        return F.size(tokens_where("IN", [*words, *(_NEGATED + word for word in opposites)]))
+
+    text = F.lower("log_text")
+    balance = listed(PRAISE_WORDS, COMPLAINT_WORDS) - listed(COMPLAINT_WORDS, PRAISE_WORDS)
+    word = F.lit(rf"(?:{_NEGATED})?[\p{{L}}\p{{M}}]{{2,}}")
+    tokens = F.array_distinct(F.regexp_extract_all(F.regexp_replace(text, _NEGATION, f" {_NEGATED}"), word, 0))
+    worded = logs.withColumn("tokens", tokens).select(
         "customer_id",
         "logged_at",
-        tokens_where("NOT IN", StopWordsRemover.loadDefaultStopWords("english")).alias("words"),
-        F.when(balance != 0, balance > 0).cast("int").alias("is_praise"),
+        tokens_where("NOT IN", StopWordsRemover.loadDefaultStopWords("english")).alias("spellings"),
+        F.when((balance == 0) & text.rlike(_DENIAL), -1).otherwise(balance).alias("balance"),
     )
+    return worded.withColumn("words", F.transform("spellings", _bucket))
 
 
-def fit_note_model(notes: DataFrame, topics: int, stock_word_share: float, seed: int) -> PipelineModel | None:
-    """Word counts, topics and tone, fitted on a table of :func:`note_words`; none if it has no telling words."""
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_VOCABULARY)
-    size, marked = notes.agg(F.count("*"), F.count("is_praise")).collect()[0]
-    vocabulary = counter.setMaxDF(max(stock_word_share * size, 2.0)).fit(notes)
-    if not vocabulary.vocabulary:
-        return None
-    counted = materialize(vocabulary.transform(notes).select("features", "is_praise"))
-    # Notes are short and mostly about one thing, hence the low concentration. Each step learns from a random
-    # part of the notes that is large enough to show every topic.
-    allocation = LDA(
-        k=topics,
-        docConcentration=[0.05],
-        optimizeDocConcentration=False,
-        learningOffset=1.0,
-        subsamplingRate=min(1.0, max(0.1, 2000 / size)),
-        maxIter=15,
-        seed=seed,
-    )
-    # Without an intercept, a note of words that were never seen with a listed one comes out neutral.
-    tone = LogisticRegression(
-        labelCol="is_praise", family="binomial", fitIntercept=False, standardization=False, regParam=0.01, maxIter=20
-    )
-    if marked:
-        examples = counted.dropna(subset="is_praise")
-    else:
-        examples = counted.withColumn("is_praise", F.explode(F.lit([0, 1])))
-    fitted = run_together(notes.sparkSession, lambda: allocation.fit(counted), lambda: tone.fit(examples))
-    return PipelineModel([vocabulary, *fitted])
-
+def fit_note_model(notes: DataFrame, topics: int, steps: int, stock_word_share: float, seed: int) -> NoteModel:
+    """Fit topics and tone to every note of a table of :func:`note_words`."""
+    tests = {"notes": F.lit(True), "praise": F.col("balance") > 0, "complaints": F.col("balance") < 0}
+    counts = [F.count_if(test).alias(name) for name, test in tests.items()]
+    totals = notes.agg(*counts).collect()[0]
+    words = notes.select(F.explode("spellings").alias("word"), "balance").groupBy("word").agg(*counts)
+    telling = words.where(F.col("notes") <= max(stock_word_share * totals.notes, 2))
+    commonest = F.left(F.max(F.struct("notes", "word"))["word"], F.lit(_SHOWN_LETTERS))
+    buckets = telling.groupBy(_bucket(F.col("word")).alias("number"))
+    buckets = buckets.agg(commonest, F.sum("praise"), F.sum("complaints"))
+    numbers, names, praise, complaints = (column.to_numpy() for column in buckets.toArrow().sort_by("number").columns)
 
-def topic_words(model: PipelineModel) -> list[str]:
-    """Each topic's most telling words."""
-    vocabulary, allocation, _ = model.stages
-    words, topics = vocabulary.vocabulary, sorted(allocation.describeTopics(WORDS_PER_TOPIC).collect())
-    return [" ".join(words[index] for index in topic.termIndices) for topic in topics]
+    # A word that few marked notes have leans only a little, and one that none has is neutral.
+    in_praise, in_complaints = praise / (totals.praise or 1), complaints / (totals.complaints or 1)
+    trust = (praise + complaints) / (praise + complaints + 2)
+    leanings = trust * (in_praise - in_complaints) / np.where(trust > 0, in_praise + in_complaints, 1)
+    return NoteModel(fit_word_mixture(notes, numbers, topics, steps, seed), names, leanings)
 
 
-def guest_note_features(customers: DataFrame, notes: DataFrame, model: PipelineModel | None, topics: int) -> DataFrame:
+def guest_note_features(customers: DataFrame, notes: DataFrame, model: NoteModel) -> DataFrame:
     """One row per customer with their notes' mean topic shares and tone; null for those without notes."""
-    if model:
-        names, notes = topic_words(model), model.transform(notes)
-        reading = {"topics": vector_to_array("topicDistribution"), "tone": 2 * vector_to_array("probability")[1] - 1}
-    else:
-        names, reading = [""] * topics, {"topics": F.lit([0.0] * topics), "tone": F.lit(0.0)}
-    shares, has_topic = [f"topic_{number}_share" for number in range(topics)], F.array_max("topics") > 0
-    per_guest = notes.withColumns(reading).groupBy("customer_id")
+    mixture, leanings = model.mixture, model.leanings
+    shares = [f"topic_{number}_share" for number in range(len(mixture.log_shares))]
+
+    @F.arrow_udf(", ".join(["leaning double", *(f"{name} bigint" for name in shares)]))
+    def read(words: pa.Array) -> pa.Array:
+        (rows, places), size = mixture.occurrences(words), len(words)
+        leaning = np.bincount(rows, leanings[places], size) / np.sqrt(np.bincount(rows, minlength=size).clip(1))
+        return pa.StructArray.from_arrays([leaning, *mixture.memberships(rows, places, size).T], ["leaning", *shares])
+
+    notes = notes.withColumn("reading", read("words")).select("*", "reading.*")
+    per_guest = notes.withColumn("tone", F.tanh(F.col("balance") + F.col("leaning"))).groupBy("customer_id")
     per_guest = per_guest.agg(
         F.count("*").alias("note_count"),
         F.avg("tone").alias("mean_tone"),
         F.max(F.struct("logged_at", "tone"))["tone"].alias("latest_tone"),
         F.avg((F.col("tone") < COMPLAINT_TONE).cast("int")).alias("complaint_share"),
-        *[F.avg(F.when(has_topic, F.col("topics")[number])).alias(name) for number, name in enumerate(shares)],
+        *[F.try_divide(F.sum(name), F.sum(sum(map(F.col, shares)))).alias(name) for name in shares],
     )
-    main_topic = (F.array_position(F.array(*shares), F.greatest(*shares)) - 1).cast("int")
+    main_topic = (F.array_position(F.array(*shares), F.array_max(F.array(*shares))) - 1).cast("int")
     return (
         customers.select("customer_id")
         .join(per_guest, "customer_id", "left")
         .fillna(0, ["note_count"])
-        .withColumns({"main_topic": main_topic, "main_topic_words": F.get(F.lit(names), main_topic)})
+        .withColumns({"main_topic": main_topic, "main_topic_words": F.get(F.lit(model.topic_words()), main_topic)})
     )
 
 
@@ -129,17 +154,22 @@ def support_log_topics(
     model_dir: str | None = None,
     as_of: datetime = REPORT_TIME,
     topics: int = 12,
+    steps: int = 12,
     stock_word_share: float = 0.1,
     seed: int = SEED,
 ) -> DataFrame:
-    """Learn topics and tone from the support notes, save the model, and give each customer's features from them."""
+    """Learn topics and tone from the support notes, save the model, and give each customer's features from them.
+
+    Every word of every note takes part, and the result doesn't depend on the size of the cluster.
+    """
     outputs = Outputs(spark, model_dir)
-    logs = logs_until(SUPPORT_LOGS.read(spark, data_dir), as_of)
-    notes = materialize(note_words(logs.repartition(shuffle_partitions(spark), "interaction_id")))
-    model = fit_note_model(notes, topics, stock_word_share, seed)
-    features = guest_note_features(CUSTOMERS.read(spark, data_dir), notes, model, topics)
-    saves = [partial(outputs.save_parquet, "note_features", features)]
-    if model:
-        listing = small_frame(spark, enumerate(topic_words(model)), "topic int, words string")
-        saves += [partial(outputs.save, "note_model", model.save), partial(outputs.save_reports, topics=listing)]
-    return run_together(spark, *saves)[0]
+    notes = materialize(note_words(logs_until(SUPPORT_LOGS.read(spark, data_dir), as_of)))
+    model = fit_note_model(notes, topics, steps, stock_word_share, seed)
+    features = guest_note_features(CUSTOMERS.read(spark, data_dir), notes, model)
+    listing = small_frame(spark, enumerate(model.topic_words()), "topic int, words string")
+    return run_together(
+        spark,
+        partial(outputs.save_parquet, "note_features", features),
+        partial(outputs.save, "note_model.json", partial(model.save, spark)),
+        partial(outputs.save_reports, topics=listing),
+    )[0]
