@@ -15,7 +15,7 @@ import math
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from guestkeep.functions.draws import Draws
@@ -35,6 +35,8 @@ MIN_CELL_ROWS = 500
 MAX_CELLS = 2**15
 SAMPLE_PER_CELL = 32
 
+# Points that gain equally from their visits are sent in this many lots, so that hardly more go than have to.
+_LOTS = 32
 _FOUND = "neighbour_ids array<bigint>, distances array<double>"
 
 
@@ -44,8 +46,9 @@ def nearest_neighbours(points: DataFrame, k: int, exact_share: float = 1.0, cell
     ``points`` is a table with a unique bigint ``id`` and an array<double> ``vector``. If it has a boolean
     ``is_asked``, only those points get neighbours. Ties go to the lower id.
 
-    A neighbour that is nearer than the edge of the point's cell is certainly a true one. If that proves
-    ``exact_share`` of all rows right, the visits and their shuffle are skipped, and the rest are merely near.
+    A neighbour that is nearer than the edge of the point's cell is certainly a true one, and so are all of a point
+    that has made its visits. Only as many points make them as it takes to prove ``exact_share`` of all rows right,
+    starting with those that prove most per visit. The other rows are near, and often true as well.
     """
     asked = F.col("is_asked") if "is_asked" in points.columns else F.lit(True)
     points = points.select("id", "vector", asked.alias("is_asked"))
@@ -54,18 +57,30 @@ def nearest_neighbours(points: DataFrame, k: int, exact_share: float = 1.0, cell
     size, most_copies = residents.agg(F.count("*"), F.zeroifnull(F.max("copy_no"))).collect()[0]
 
     housed = materialize(_search_own_cell(residents, _plan_cells(residents, size, k, cell_rows), k))
-    certain, wanted = housed.where("is_asked").agg(F.zeroifnull(F.sum("certain")), F.count("*") * k).collect()[0]
-    if certain >= exact_share * wanted:
-        nearest = _listed(housed)
-    else:
-        travels = F.size("visits") > 0
-        finds = _listed(housed.where(travels)).union(_listed(_visit_other_cells(housed, k, cell_rows)))
-        nearness = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
-        best = finds.withColumn("neighbour_rank", nearness).where(F.col("neighbour_rank") <= k)
-        nearest = _listed(housed.where(~travels)).union(best)
+    housed = housed.withColumn("travels", (F.size("visits") > 0) & _is_needed(housed, k, exact_share))
+    finds = _listed(housed.where("travels")).union(_listed(_visit_other_cells(housed, k, cell_rows)))
+    nearness = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
+    best = finds.withColumn("neighbour_rank", nearness).where(F.col("neighbour_rank") <= k)
+    nearest = _listed(housed.where("NOT travels")).union(best)
     return nearest.unionByName(_among_copies(points, residents, k)) if most_copies > k else nearest
 
 
+def _is_needed(housed: DataFrame, k: int, exact_share: float) -> Column:
+    """Whether a point is among the cheapest whose visits bring the proven rows up to ``exact_share``."""
+    if exact_share >= 1:
+        return F.lit(True)
+    unproven = k - F.col("certain")
+    visits_per_row = F.size("visits") / F.greatest(unproven, F.lit(1))
+    turn = F.floor(F.log2(1 + visits_per_row) * 16) * _LOTS + Draws(0, "id").index("lot", _LOTS)
+    turns = sorted(housed.where("is_asked").groupBy(turn).agg(F.sum(unproven), F.count("*") * k).collect())
+    missing = sum(gain for _, gain, _ in turns) - math.floor((1 - exact_share) * sum(rows for *_, rows in turns))
+    last_turn = -1
+    for number, gain, _ in turns:
+        if missing > 0:
+            last_turn, missing = number, missing - gain
+    return turn <= last_turn
+
+
 def _listed(found: DataFrame) -> DataFrame:
     """One row per neighbour in the lists of ``found``."""
     pairs = found.select("id", F.posexplode(F.arrays_zip("neighbour_ids", "distances")))
@@ -97,13 +112,16 @@ def _search_own_cell(residents: DataFrame, cells: KdTree, k: int) -> DataFrame:
         found[asked], distances[asked] = search(ids, vectors, ids[asked], vectors[asked], distances[asked, -1], k)
         clearances = cells.locate(vectors)[1][:, None]
         certain = ((distances < clearances) | np.isinf(clearances)).sum(axis=1)
-        unsure, visits, own = np.flatnonzero(asked & (certain < k)), [[] for _ in ids], cell["cell"][0].as_py()
-        for other, rows in cells.reach(vectors[unsure], distances[unsure, -1]):
-            for row in unsure[rows] if other != own else ():
-                visits[row].append(other)
+        unsure, own = np.flatnonzero(asked & (certain < k)), cell["cell"][0].as_py()
+        reached = {own: unsure[:0]}
+        reached |= {at: unsure[rows] for at, rows in cells.reach(vectors[unsure], distances[unsure, -1]) if at != own}
+        visitors = np.concatenate(list(reached.values()))
+        visited = np.repeat(list(reached), list(map(len, reached.values())))[np.argsort(visitors, kind="stable")]
+        counts = np.bincount(visitors, minlength=len(ids))
+        visits = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), visited.astype(np.int32))
         kept = {name: cell[name] for name in ("id", "vector", "is_asked", "cell")}
-        added = {"neighbour_ids": as_lists(found), "distances": as_lists(distances), "certain": certain}
-        return pa.table({**kept, **added, "visits": pa.array(visits, pa.list_(pa.int32()))})
+        added = {"neighbour_ids": as_lists(found), "distances": as_lists(distances)}
+        return pa.table({**kept, **added, "certain": np.where(counts, certain, k), "visits": visits})
 
     schema = f"id bigint, vector array<double>, is_asked boolean, cell int, {_FOUND}, certain bigint, visits array<int>"
     return residents.withColumn("cell", home("vector")).groupBy("cell").applyInArrow(search_cell, schema)
@@ -124,7 +142,7 @@ def _visit_other_cells(housed: DataFrame, k: int, cell_rows: int) -> DataFrame:
         return pa.table([visitors["id"], as_lists(found), as_lists(distances)], ["id", "neighbour_ids", "distances"])
 
     radius = F.col("distances")[k - 1].alias("radius")
-    visitors = housed.select("id", "vector", radius, F.explode("visits").alias("cell"))
+    visitors = housed.where("travels").select("id", "vector", radius, F.explode("visits").alias("cell"))
     shards = F.broadcast(visitors.groupBy("cell").agg(F.ceil(F.count("*") / cell_rows).alias("shards")))
     visitors = visitors.join(shards, "cell").withColumn("shard", F.pmod(F.xxhash64("id"), "shards"))
     hosts = housed.select("id", "vector", "cell").join(shards, "cell")

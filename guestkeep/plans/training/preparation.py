@@ -173,7 +173,7 @@ def approx_minority_neighbours(
     neighbours: int = DEFAULT_OVERSAMPLING.neighbours,
     exact_share: float = 0.9,
 ) -> DataFrame:
-    """Find near neighbours with less shuffling, by stopping as soon as 90% of them are proven to be true ones."""
+    """Find near neighbours, searching beyond a guest's own cell only as far as proving 90% of them true needs."""
     return minority_neighbours(spark, data_dir, as_of, neighbours, exact_share)
 
 

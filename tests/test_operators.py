@@ -155,14 +155,14 @@ def test_only_asked_points_get_neighbours(spark):
     assert_same_rows(nearest_neighbours(asked, 3, cell_rows=60).collect(), wanted)
 
 
-@pytest.mark.parametrize("dimensions, stops_early", [(2, True), (8, False)])
-def test_an_approximate_search_keeps_its_share_of_true_neighbours(spark, dimensions, stops_early):
+@pytest.mark.parametrize("dimensions", [2, 8])
+def test_an_approximate_search_keeps_its_share_of_true_neighbours(spark, dimensions):
     ids, points = np.arange(3000), np.random.default_rng(1).normal(size=(3000, dimensions))
     found = sorted(nearest_neighbours(_as_frame(spark, ids, points), 5, exact_share=0.75, cell_rows=400).collect())
     exact = brute_force_neighbours(ids, points, 5)
     assert [line[:2] for line in found] == [line[:2] for line in exact]
     right = np.mean([near[2] == true[2] for near, true in zip(found, exact)])
-    assert 0.75 <= right < 1 if stops_early else right == 1
+    assert 0.75 <= right < 1
 
 
 @settings(max_examples=30, deadline=None, database=None)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from guestkeep.operators import neighbours
 from guestkeep.operators.encoding import CategoryCodes
 from guestkeep.operators.logistic import balanced_weights, fit_logistic
 from guestkeep.operators.oversampling import Oversampling, synthetic_rows
@@ -157,7 +158,14 @@ def test_preparation_keeps_real_rows_and_oversamples_train_alone(spark, data_dir
     assert_oversampled(synthetic, real.where("split = 'train'").toPandas())
 
 
-def test_approximate_neighbours_are_nearly_all_true_ones(spark, large):
+def test_approximate_neighbours_are_nearly_all_true_ones_for_far_fewer_visits(spark, large, monkeypatch):
+    def counting(housed, *arguments, visit=neighbours._visit_other_cells):
+        visits.append(housed.where("travels").selectExpr("explode(visits)").count())
+        return visit(housed, *arguments)
+
+    visits = []
+    monkeypatch.setattr(neighbours, "_visit_other_cells", counting)
+    approx_minority_neighbours(spark, large, exact_share=1)
     minority = expected("model_features", large).query("is_churned == 1").set_index("customer_id")[FEATURES]
     exact = brute_force_neighbours(minority.index.to_numpy(), minority.to_numpy(float), 5)
     fifth = {own: distance for own, rank, _, distance in exact if rank == 5}
@@ -167,6 +175,7 @@ def test_approximate_neighbours_are_nearly_all_true_ones(spark, large):
     assert (found.customer_id != found.neighbour_id).all()
     assert found.distance.to_numpy() == pytest.approx(np.linalg.norm(gaps, axis=1))
     assert (found.distance <= found.customer_id.map(fifth) + 1e-9).mean() > 0.95
+    assert visits[1] < visits[0] / 2
 
 
 def test_the_fit_reaches_the_minimum(spark, data_dir, tmp_path):
