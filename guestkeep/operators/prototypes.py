@@ -70,9 +70,8 @@ class Traits:
         costs = self.dissimilarities(prototypes)
         return (F.array_position(costs, F.array_min(costs)) - 1).cast("int")
 
-    def between(self, one: Prototype, other: Prototype) -> float:
-        distance = sum(((a - b) / d) ** 2 for a, b, d in zip(one.means, other.means, self.deviations) if d)
-        return distance + MISMATCH_COST * sum(a != b for a, b in zip(one.modes, other.modes))
+    def squared_distance(self, one: Prototype, other: Prototype) -> float:
+        return sum(((a - b) / d) ** 2 for a, b, d in zip(one.means, other.means, self.deviations) if d)
 
 
 @dataclass(frozen=True)

@@ -9,9 +9,10 @@ from functools import partial
 from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from guestkeep.functions.dates import years_before
-from guestkeep.operators.prototypes import Clustering
+from guestkeep.operators.prototypes import MISMATCH_COST, Clustering
 from guestkeep.plans.features.labels import history_until, read_guests
 from guestkeep.plans.personas.grouping import PERSONA_COUNT, PERSONAS_FILE, fit_personas, guest_traits
 from guestkeep.session import run_together, small_frame
@@ -38,6 +39,13 @@ class DriftLimits:
 DEFAULT_DRIFT_LIMITS = DriftLimits()
 
 
+def _category_shares(traits: DataFrame, fit: Clustering, names: list[int], weights: list[float]) -> DataFrame:
+    """Each guest's categories, under the persona's entry in ``names`` and with its entry in ``weights``."""
+    categories = F.posexplode(F.array(*fit.traits.categorical)).alias("trait", "value")
+    placed, cluster = traits.select(fit.cluster().alias("cluster"), categories), F.col("cluster")
+    return placed.withColumns({"persona": F.lit(names)[cluster], "share": F.lit(weights)[cluster]})
+
+
 def compare_personas(
     old_traits: DataFrame, old: Clustering, new_traits: DataFrame, new: Clustering, limits: DriftLimits
 ) -> DataFrame:
@@ -45,22 +53,31 @@ def compare_personas(
 
     Today's guests are placed by both fits, and the matching is the one under which most of them agree.
     ``overlap`` is the share of the guests in either persona who are in both, ``agreement`` the share of all guests
-    placed alike, and ``prototype_shift`` the dissimilarity between the two prototypes on the old scale.
+    placed alike. ``prototype_shift`` is the squared distance between the two personas' means on the old scale, plus
+    the cost of a mismatch for the share of members by which each category's mix differs. Favourites that were nearly
+    tied and have merely changed places therefore add next to nothing.
     """
     placed_twice = new_traits.groupBy(old.cluster().alias("old"), new.cluster().alias("new")).count()
     pairs, earlier = run_together(
         new_traits.sparkSession, placed_twice.collect, old_traits.groupBy(old.cluster()).count().collect
     )
     both, old_sizes = Counter({(was, now): count for was, now, count in pairs}), Counter(dict(earlier))
-    matchings = permutations(range(len(new.centres)))
-    matching = max(matchings, key=lambda match: sum(both[pair] for pair in enumerate(match)))
+    numbers = list(range(len(new.centres)))
+    matching = max(permutations(numbers), key=lambda match: sum(both[pair] for pair in enumerate(match)))
+
+    new_sizes = [sum(count for pair, count in both.items() if pair[1] == now) for now in numbers]
+    leaving = _category_shares(old_traits, old, numbers, [-1 / (old_sizes[was] or 1) for was in numbers])
+    coming = _category_shares(new_traits, new, [*map(matching.index, numbers)], [1 / (size or 1) for size in new_sizes])
+    changes = leaving.union(coming).groupBy("persona", "trait", "value").agg(F.abs(F.sum("share")).alias("change"))
+    remixed = dict(changes.groupBy("persona").agg(F.sum("change") / 2).collect())
 
     lines = []
     for was, now in enumerate(matching):
-        new_size = sum(count for pair, count in both.items() if pair[1] == now)
+        new_size = new_sizes[now]
         in_either = sum(count for pair, count in both.items() if pair[0] == was or pair[1] == now)
         old_share, new_share = old_sizes[was] / (old_sizes.total() or 1), new_size / (both.total() or 1)
-        shift = old.traits.between(old.prototypes[was], new.prototypes[now])
+        shift = old.traits.squared_distance(old.prototypes[was], new.prototypes[now])
+        shift += MISMATCH_COST * remixed.get(was, 0)
         overlap = both[was, now] / in_either if in_either else 1.0
         drifted = (
             shift > limits.max_prototype_shift

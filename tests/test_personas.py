@@ -150,3 +150,16 @@ def test_churn_and_model_metrics_by_persona(spark, awkward, tmp_path):
     found = persona_metrics(spark, awkward, str(tmp_path)).collect()
     assert {row[:2]: row.f1_score for row in found} == pytest.approx(f1.to_dict())
     assert {row.model_name: row.macro_f1 for row in found} == pytest.approx(f1.groupby("model_name").mean().to_dict())
+
+
+def test_nearly_tied_favourites_that_change_places_are_no_drift(spark, tmp_path):
+    def stay(guest, day, usual):
+        nights, amount = [(1, 100), (1, 2000), (14, 100), (14, 2000)][guest % 4]
+        favourites = {} if usual else {"room_type": "King Bed", "booking_channel": "Walk-in"}
+        return booking(str(guest), guest, day, nights, amount, **favourites)
+
+    # In each persona, both favourites lead by 25 to 24, and then fall behind by 25 to 26.
+    stays = [stay(n, "2023-06-01", n < 100) for n in range(196)]
+    stays += [stay(n, "2024-06-01", False) for n in range(196, 204)]
+    report = persona_drift(spark, write_tables(tmp_path, customers=list(map(customer, range(204))), bookings=stays))
+    assert_same_rows(report.select("should_retrain", "prototype_shift").collect(), [(False, 25 / 49 - 25 / 51)] * 4)
