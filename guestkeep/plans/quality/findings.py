@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from guestkeep.operators.joins import is_small, lookup_join
 from guestkeep.operators.key_filters import maybe_named_by, named_by
 from guestkeep.plans.quality.rules import ColumnRule, booking_rules, customer_rules, schema_stage
-from guestkeep.plans.quality.scorecard import BOOKING_CONTENT
+from guestkeep.plans.quality.scorecard import suspected_double_entries
 from guestkeep.settings import DEFAULT_LIMITS, QualityLimits
 from guestkeep.sources.scratch import materialize
 from guestkeep.sources.tables import BOOKINGS, CUSTOMERS, FEED_OF, SUPPORT_LOGS, Table
@@ -98,12 +98,7 @@ def double_entered_stays(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Of each set of entries the one with the lowest id is taken to be the real one and is not listed.
     """
-    entries = BOOKINGS.read(spark, data_dir).select("booking_id", F.struct(*BOOKING_CONTENT).alias("content"))
-    entries = entries.withColumn("digest", F.xxhash64("content"))
-    # A short digest narrows the bookings down to suspects, whose whole content is then compared.
-    shared = materialize(entries.groupBy("digest").count().where("count > 1").drop("count"))
-    suspects = maybe_named_by(entries, shared, ["digest"])
-    entries = materialize(lookup_join(suspects, shared, ["digest"], "left_semi", spread_by="booking_id"))
+    entries = materialize(suspected_double_entries(BOOKINGS.read(spark, data_dir)))
     sets = entries.groupBy("content").agg(
         F.min("booking_id").alias("kept_booking_id"), F.count("*").alias("entry_count")
     )

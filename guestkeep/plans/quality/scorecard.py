@@ -7,36 +7,45 @@ from pyspark.sql import functions as F
 
 from guestkeep.functions.ratios import percent
 from guestkeep.functions.stays import is_lost, nights
+from guestkeep.operators.joins import lookup_join
+from guestkeep.operators.key_filters import maybe_named_by
 from guestkeep.settings import DEFAULT_LIMITS, QualityLimits
+from guestkeep.sources.scratch import materialize
 from guestkeep.sources.tables import BOOKINGS, GUEST_TABLES
 
 BOOKING_CONTENT = [name for name in BOOKINGS.columns if name != BOOKINGS.key]
 
 
-def _metrics(rows: DataFrame, weight: Column, matching: dict[str, Column]) -> DataFrame:
-    sums = {"total_rows": weight, **matching}
-    totals = rows.agg(*[F.zeroifnull(F.sum(value)).alias(name) for name, value in sums.items()])
+def suspected_double_entries(bookings: DataFrame) -> DataFrame:
+    """The id and ``content`` of the bookings whose content has the same short digest as another's."""
+    entries = bookings.select("booking_id", F.struct(*BOOKING_CONTENT).alias("content"))
+    entries = entries.withColumn("digest", F.xxhash64("content"))
+    shared = materialize(entries.groupBy("digest").count().where("count > 1").drop("count"))
+    suspects = maybe_named_by(entries, shared, ["digest"])
+    return lookup_join(suspects, shared, ["digest"], "left_semi", spread_by="booking_id").drop("digest")
+
+
+def _metrics(rows: DataFrame, matching: dict[str, Column]) -> DataFrame:
+    totals = rows.agg(F.count("*").alias("total_rows"), *[count.alias(name) for name, count in matching.items()])
     return totals.unpivot("total_rows", list(matching), "metric", "matching_rows")
 
 
 def score_quality(customers: DataFrame, bookings: DataFrame, logs: DataFrame, limits: QualityLimits) -> DataFrame:
-    """Six shares of rows. Bookings are scanned once: identical ones are grouped and then weighed by their number."""
-    copies = F.col("count")
+    """Six shares of rows. Of the bookings only digests are shuffled, and the whole content of the suspected ones."""
+    entered = suspected_double_entries(bookings).groupBy("content").count()
     of_bookings = _metrics(
-        bookings.groupBy(*BOOKING_CONTENT).count(),
-        copies,
+        bookings,
         {
-            "valid_dates": F.when(nights() > 0, copies),
-            "valid_nights": F.when(nights().between(limits.min_nights, limits.max_nights), copies),
-            "valid_amounts": F.when(F.col("amount_spent").between(0, limits.max_booking_amount), copies),
-            "cancelled_or_no_show": F.when(is_lost(), copies),
-            "double_entries": copies - 1,
+            "valid_dates": F.count_if(nights() > 0),
+            "valid_nights": F.count_if(nights().between(limits.min_nights, limits.max_nights)),
+            "valid_amounts": F.count_if(F.col("amount_spent").between(0, limits.max_booking_amount)),
+            "cancelled_or_no_show": F.count_if(is_lost()),
+            "double_entries": entered.agg(F.zeroifnull(F.sum(F.col("count") - 1))).scalar(),
         },
     )
     in_touch = logs.select("customer_id").distinct().withColumn("has_logs", F.lit(1))
-    of_customers = _metrics(
-        customers.join(in_touch, "customer_id", "left"), F.lit(1), {"customers_with_logs": F.col("has_logs")}
-    )
+    marked = customers.join(in_touch, "customer_id", "left")
+    of_customers = _metrics(marked, {"customers_with_logs": F.count("has_logs")})
     return of_bookings.unionByName(of_customers).select(
         "metric", "matching_rows", "total_rows", percent("matching_rows", "total_rows").alias("matching_pct")
     )

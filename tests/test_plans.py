@@ -10,6 +10,7 @@ from guestkeep.plans.features.activity import rolling_window_features
 from guestkeep.plans.features.labels import read_guests, read_labels
 from guestkeep.plans.features.master import untiered_master
 from guestkeep.plans.quality.findings import failure_cases
+from guestkeep.plans.quality.scorecard import quality_scorecard
 from guestkeep.settings import REPORT_TIME
 from guestkeep.sources.tables import BOOKINGS
 from tests.support import plan_of
@@ -64,3 +65,11 @@ def test_labels_and_features_share_one_scan_and_one_shuffle_of_bookings(spark, s
 
 def test_listing_failures_shuffles_nothing(spark, small):
     assert "Exchange" not in plan_of(failure_cases(spark, small))
+
+
+def test_the_scorecard_shuffles_whole_bookings_only_behind_a_filter(spark, small, as_if_large, executed_plans):
+    quality_scorecard(spark, small).collect()
+    plans = "\n".join(plan for plans in executed_plans.values() for plan in plans)
+    steps = [above.rpartition("Exchange ")[2] for above in re.split(r"FileScan.*special_requests#", plans)[:-1]]
+    narrowing = r"HashAggregate\(keys=\[digest#\d+L\]|BroadcastHashJoin.*LeftSemi"
+    assert steps and all(re.search(narrowing, between) for between in steps)
