@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guestkeep.operators.joins import estimated_bytes, is_small, key_hash
@@ -19,6 +19,17 @@ from guestkeep.operators.joins import estimated_bytes, is_small, key_hash
 SIEVE_WORDS = 2**21
 MAX_SIEVED_BYTES = 2**30
 _BITS_PER_KEY = 3
+MAX_LISTED_VALUES = 256
+
+
+def among_values_of(values: DataFrame) -> Column:
+    """A test of a table's column that all of a frame's ``values``, which have the same name, pass.
+
+    Few values are listed, so that the scan skips the files and row groups that have none of them. More would lie in
+    most of those anyway, and then everything passes.
+    """
+    listed = [value for (value,) in values.distinct().take(MAX_LISTED_VALUES + 1)]
+    return F.col(values.columns[0]).isin(listed) if len(listed) <= MAX_LISTED_VALUES else F.lit(True)
 
 
 def named_by(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

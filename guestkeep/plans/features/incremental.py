@@ -1,67 +1,70 @@
 """Keeping RFM features current batch by batch.
 
-What is stored are each guest's totals, from which the features follow for any as-of time, so recency advances
-without a write. A batch adds its new versions to the totals and subtracts the versions they replace. A maximum
-can't be subtracted from, so a guest's history is read again only when a correction withdraws their latest
-check-in, latest stay or largest amount and brings nothing to match it. Such guests are marked stale, and a run
-repairs them together with its last batch.
+A batch adds its new versions to its guests' stored totals and subtracts the versions they replace. A maximum can't be
+subtracted from, so a guest's history is read again only when a correction withdraws their latest check-in, latest stay
+or largest amount and brings nothing to match it. For these two lookups the state holds narrow copies of the history,
+one sorted by booking and one by guest, of which a small batch reads only a few pieces.
 """
 
 from __future__ import annotations
 
 import operator
-from datetime import date, datetime
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guestkeep.operators.joins import lookup_join
-from guestkeep.operators.key_filters import maybe_named_by, named_by
-from guestkeep.plans.features.rfm import features_from_totals
+from guestkeep.operators.key_filters import among_values_of, maybe_named_by, named_by
+from guestkeep.plans.features.rfm import RFM_COLUMNS, features_from_totals
 from guestkeep.plans.features.totals import GUEST_TOTALS, LARGEST, SUMMED, guest_totals
-from guestkeep.plans.lifecycle.load import open_store
-from guestkeep.plans.lifecycle.refresh import batch_dates
+from guestkeep.plans.lifecycle.batches import Batches
 from guestkeep.plans.lifecycle.upsert import latest_versions
-from guestkeep.session import run_together
+from guestkeep.session import run_together, shuffle_partitions
 from guestkeep.settings import REFRESH_TIME
 from guestkeep.sources.keyed import KeyedTable
-from guestkeep.sources.scratch import materialize
+from guestkeep.sources.scratch import materialize, short_lived_tables
 from guestkeep.sources.store import Store
-from guestkeep.sources.tables import BOOKING_FEED, BOOKINGS, CUSTOMERS
-
-_MEASURED = ("customer_id", "check_in_date", "check_out_date", "amount_spent", "status")
-
-TOTALS = KeyedTable("rfm_totals", {**GUEST_TOTALS.columns, "is_stale": "boolean"}, ["customer_id"])
-# The bookings that batches have added or corrected since the starting table.
-REVISIONS = KeyedTable(
-    "rfm_revisions",
-    {name: BOOKING_FEED.columns[name] for name in ("booking_id", "message_id", *_MEASURED)},
-    ["booking_id"],
-)
-
-
-def _current_bookings(starting_rows: DataFrame, revisions: DataFrame) -> DataFrame:
-    unrevised = starting_rows.select("booking_id", *_MEASURED).join(revisions, "booking_id", "left_anti")
-    return unrevised.unionByName(revisions, allowMissingColumns=True)
+from guestkeep.sources.tables import BOOKING_FEED, BOOKINGS, CUSTOMERS, Table
+
+_MEASURED = {
+    name: BOOKINGS.columns[name]
+    for name in ("customer_id", "check_in_date", "check_out_date", "amount_spent", "status")
+}
+
+FEATURES = KeyedTable("rfm_features", RFM_COLUMNS, ["customer_id"])
+TOTALS = KeyedTable("rfm_totals", GUEST_TOTALS.columns, ["customer_id"])
+# Each booking's counted version. That of the starting table has no message.
+VERSIONS = KeyedTable("rfm_versions", {"booking_id": "string", "message_id": "bigint", **_MEASURED}, ["booking_id"])
+# Every version that was counted, with a weight of 1, and withdrawn, with a weight of -1.
+LEDGER = Table("rfm_ledger", {**_MEASURED, "weight": "int"})
+
+
+def start_state(store: Store, bookings: DataFrame) -> None:
+    """Stage the totals of the bookings and the two copies in which corrections look them up."""
+    order = ["customer_id", F.xxhash64(*_MEASURED)]
+    entries = bookings.select(*_MEASURED, F.lit(1).alias("weight"))
+    by_guest = entries.repartitionByRange(shuffle_partitions(store.spark), *order).sortWithinPartitions("customer_id")
+    run_together(
+        store.spark,
+        partial(TOTALS.overwrite, store, guest_totals(bookings)),
+        partial(VERSIONS.overwrite, store, bookings.withColumn("message_id", F.lit(None))),
+        partial(store.replace, LEDGER, by_guest),
+    )
 
 
-def _newer_versions(store: Store, batch: DataFrame, originals: DataFrame) -> DataFrame:
+def _newer_versions(store: Store, batch: DataFrame) -> DataFrame:
     """The batch's versions that supersede what is known, each with the one it replaces, if any, as ``old``."""
-    known = _current_bookings(originals, REVISIONS.read(store, keys_of=batch))
-    return (
-        latest_versions(batch, ["booking_id", *_MEASURED])
-        .join(known.select("booking_id", F.struct("message_id", *_MEASURED).alias("old")), "booking_id", "left")
-        .where("old.message_id IS NULL OR old.message_id < message_id")
-    )
+    known = VERSIONS.read(store, keys_of=batch).select("booking_id", F.struct("message_id", *_MEASURED).alias("old"))
+    versions = latest_versions(batch, ["booking_id", *_MEASURED]).join(known, "booking_id", "left")
+    return versions.where("old.message_id IS NULL OR old.message_id < message_id")
 
 
-def _adjusted_totals(store: Store, changes: DataFrame) -> DataFrame:
-    """The touched guests' new totals, with ``is_stale`` where a maximum may no longer hold."""
-    added = guest_totals(changes).withColumn("role", F.lit("added"))
-    withdrawn = guest_totals(changes.where("old IS NOT NULL").select("old.*")).withColumn("role", F.lit("withdrawn"))
-    touched = changes.select(F.explode(F.array("customer_id", "old.customer_id")).alias("customer_id"))
-    stored = TOTALS.read(store, keys_of=touched).withColumn("role", F.lit("stored"))
+def _adjusted_totals(store: Store, entries: DataFrame) -> DataFrame:
+    """The new totals of the guests with ledger ``entries``, with ``is_stale`` where a maximum may no longer hold."""
+    added = guest_totals(entries.where("weight > 0")).withColumn("role", F.lit("added"))
+    withdrawn = guest_totals(entries.where("weight < 0")).withColumn("role", F.lit("withdrawn"))
+    stored = TOTALS.read(store, keys_of=entries).withColumn("role", F.lit("stored"))
 
     def largest(name: str, *roles: str) -> Column:
         return F.max(F.when(F.col("role").isin(*roles), F.col(name)))
@@ -72,61 +75,60 @@ def _adjusted_totals(store: Store, changes: DataFrame) -> DataFrame:
 
     sign = F.when(F.col("role") == "withdrawn", -1).otherwise(1)
     return (
-        stored.unionByName(added.union(withdrawn), allowMissingColumns=True)
+        stored.unionByName(added.union(withdrawn))
         .groupBy("customer_id")
         .agg(
             *[largest(name, "stored", "added").alias(name) for name in LARGEST],
             *[F.sum(sign * F.col(name)).alias(name) for name in SUMMED],
-            reduce(operator.or_, map(was_withdrawn, LARGEST), F.bool_or("is_stale")).eqNullSafe(True).alias("is_stale"),
+            reduce(operator.or_, map(was_withdrawn, LARGEST)).eqNullSafe(True).alias("is_stale"),
         )
     )
 
 
-def apply_batch(store: Store, batch: DataFrame, originals: DataFrame) -> None:
-    """Stage one batch of messages, given the starting rows of the bookings it names. A repeat changes nothing."""
-    changes = materialize(_newer_versions(store, batch, originals))
-    run_together(
-        store.spark,
-        partial(TOTALS.upsert, store, _adjusted_totals(store, changes)),
-        partial(REVISIONS.upsert, store, changes),
-    )
+def _repaired(totals: DataFrame, ledger: DataFrame) -> DataFrame:
+    """``totals`` with the true maxima of the stale guests, from the versions that they still have."""
+    stale = totals.where("is_stale").drop(*LARGEST)
+    theirs = maybe_named_by(ledger.where(among_values_of(stale.select("customer_id"))), stale, ["customer_id"])
+    standing = theirs.groupBy(*_MEASURED).agg(F.sum("weight").alias("weight")).where("weight > 0")
+    maxima = guest_totals(standing).select("customer_id", *LARGEST)
+    return totals.where("NOT is_stale").unionByName(stale.join(maxima, "customer_id", "left"))
 
 
-def repair_maxima(store: Store) -> None:
-    """Stage the true maxima of the stale guests, from their bookings as they now are."""
-    stale = materialize(TOTALS.read(store).where("is_stale").select("customer_id", *SUMMED))
-    if not stale.isEmpty():
-        guests = stale.select("customer_id")
-        candidates = maybe_named_by(store.read(BOOKINGS), guests, ["customer_id"])
-        theirs = lookup_join(candidates, guests, ["customer_id"], "left_semi", spread_by="booking_id")
-        maxima = guest_totals(_current_bookings(theirs, REVISIONS.read(store))).select("customer_id", *LARGEST)
-        TOTALS.upsert(store, _as_exact(stale.join(maxima, "customer_id", "left")))
+def apply_batch(store: Store, batch: DataFrame, customers: DataFrame, as_of: datetime) -> None:
+    """Stage one batch of messages, up to the features of the guests that it touches. A repeat changes nothing."""
+    changes = materialize(_newer_versions(store, batch))
+    withdrawn = changes.where("old IS NOT NULL").select("old.*")
+    entries = changes.select(*_MEASURED, F.lit(1).alias("weight")).union(withdrawn.select(*_MEASURED, F.lit(-1)))
+    ledger = store.read(LEDGER).union(entries)
 
+    def update_guests() -> None:
+        totals = materialize(_repaired(materialize(_adjusted_totals(store, entries)), ledger))
+        features = features_from_totals(named_by(customers, totals, ["customer_id"]), totals, as_of)
+        run_together(store.spark, partial(TOTALS.upsert, store, totals), partial(FEATURES.upsert, store, features))
 
-def _as_exact(totals: DataFrame) -> DataFrame:
-    return totals.withColumn("is_stale", F.lit(False))
+    note_versions, note_entries = partial(VERSIONS.upsert, store, changes), partial(store.append, LEDGER, entries)
+    run_together(store.spark, update_guests, note_versions, note_entries)
 
 
 def rfm_incremental_update(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, as_of: datetime = REFRESH_TIME
 ) -> DataFrame:
-    """Merge each weekly booking batch, corrections included, into the stored RFM totals, and return the features.
+    """Merge each weekly booking batch, corrections included, into the stored RFM features, and return them.
 
-    The first run starts from the bookings in the data folder, whose files must then stay where they are. Later
-    runs skip the batches already applied.
+    The first run starts from the bookings in the data folder. Later runs don't read those again, and skip the batches
+    already applied unless a file has been added to one. The stored features are right after every batch.
     """
-    store = open_store(spark, data_dir, state_dir and f"{state_dir}/rfm_state", BOOKINGS)
-    if TOTALS.is_empty(store):
-        TOTALS.upsert(store, _as_exact(guest_totals(store.read(BOOKINGS))))
+    store, customers = Store(spark, state_dir and f"{state_dir}/rfm_state"), CUSTOMERS.read(spark, data_dir)
+    if VERSIONS.is_empty(store):
+        start_state(store, BOOKINGS.read(spark, data_dir))
+    # Recency advances for everybody, and customers may have joined or left.
+    FEATURES.overwrite(store, features_from_totals(customers, TOTALS.read(store), as_of))
+    store.publish()
+
+    pending = Batches.of(BOOKING_FEED.name, BOOKING_FEED.read(spark, data_dir)).new_to(store)
+    for batch in map(pending.on, pending.dates):
+        with short_lived_tables():
+            apply_batch(store, batch.messages, customers, as_of)
+        batch.note_as_applied(store)
         store.publish()
-    applied = store.notes.setdefault("applied_batches", [])
-    feed = BOOKING_FEED.read(spark, data_dir).where(~F.col("batch_date").isin([*map(date.fromisoformat, applied)]))
-    if pending := batch_dates(feed):
-        originals = materialize(named_by(store.read(BOOKINGS).select("booking_id", *_MEASURED), feed, ["booking_id"]))
-        for day in pending:
-            apply_batch(store, feed.where(F.col("batch_date") == day), originals)
-            if day == pending[-1]:
-                repair_maxima(store)
-            applied.append(day.isoformat())
-            store.publish()
-    return features_from_totals(CUSTOMERS.read(spark, data_dir), TOTALS.read(store), as_of)
+    return FEATURES.read(store)

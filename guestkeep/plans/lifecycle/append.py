@@ -1,14 +1,15 @@
 """Appending feed messages to the stored tables.
 
 Every message gets a receipt with its outcome, published together with the rows. A message that has a receipt is
-never decided again, so a feed can be replayed, in whole or in part, without anything being stored twice.
+never decided again, so a feed can be replayed, in whole or in part, without anything being stored twice. Batches
+that are unchanged since they were applied are left out in the feed's scan.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
-from functools import reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,29 +19,21 @@ from guestkeep.functions.draws import name_uuid
 from guestkeep.operators.joins import lookup_join
 from guestkeep.operators.key_filters import named_by
 from guestkeep.operators.ordering import number_rows
+from guestkeep.plans.lifecycle.batches import Batches
 from guestkeep.plans.lifecycle.constraints import DUPLICATE_ID, UNKNOWN_CUSTOMER, value_fault
+from guestkeep.plans.lifecycle.extents import PLACEHOLDER_IDS, highest, measure, snapshot
 from guestkeep.plans.lifecycle.load import open_store
 from guestkeep.session import run_together
 from guestkeep.settings import REFRESH_TIME
+from guestkeep.sources import files
 from guestkeep.sources.scratch import materialize
 from guestkeep.sources.store import Store
-from guestkeep.sources.tables import (
-    BOOKING_FEED,
-    BOOKINGS,
-    CUSTOMER_FEED,
-    CUSTOMERS,
-    FEED_OF,
-    SUPPORT_LOG_FEED,
-    SUPPORT_LOGS,
-    Table,
-)
+from guestkeep.sources.tables import BOOKINGS, CUSTOMERS, FEED_OF, SUPPORT_LOGS, Table
 
 APPENDED = "appended"
 
-# An unknown customer id this close to the largest bigint is a placeholder; reserving it would leave no ids to assign.
-_PLACEHOLDER_IDS = 2**63 - 2**48
-
 
+@cache
 def quarantine(table: Table) -> Table:
     """The refused messages of a table's feed, whole and with their outcome."""
     feed = FEED_OF[table]
@@ -56,12 +49,19 @@ def receipts(table: Table) -> Table:
     return Table(f"{FEED_OF[table].name}_receipts", {**columns, "batch_date": "date"}, time_column="batch_date")
 
 
-def _faults(store: Store, table: Table, feed: DataFrame, defaulted: tuple[str, ...]) -> DataFrame:
+def read_batches(spark: SparkSession, data_dir: str, *tables: Table) -> list[Batches]:
+    """The batches of each table's feed."""
+    feeds = [FEED_OF[table] for table in tables]
+    return run_together(spark, *[partial(Batches.of, feed.name, feed.read(spark, data_dir)) for feed in feeds])
+
+
+def _faults(store: Store, table: Table, batches: Batches, defaulted: tuple[str, ...]) -> DataFrame:
     """Id, key and ``fault`` of each message that has no receipt yet; the fault is null for a sound one."""
-    fault = value_fault(table, (table.key, *defaulted)).alias("fault")
+    feed, fault = batches.messages, value_fault(table, (table.key, *defaulted)).alias("fault")
     messages = feed.select(*dict.fromkeys(["message_id", table.key, "customer_id"]), fault).distinct()
     if store.has(receipts(table)):
-        messages = messages.join(named_by(store.read(receipts(table)), feed, ["message_id"]), "message_id", "left_anti")
+        decided = store.read(receipts(table)).where(F.col("batch_date").isin(batches.dates))
+        messages = messages.join(named_by(decided, feed, ["message_id"]), "message_id", "left_anti")
     if table is CUSTOMERS:
         return messages
     known = store.read(CUSTOMERS).select("customer_id", F.lit(True).alias("is_known"))
@@ -69,12 +69,13 @@ def _faults(store: Store, table: Table, feed: DataFrame, defaulted: tuple[str, .
     return messages.withColumn("fault", F.coalesce("fault", F.when(F.col("is_known").isNull(), UNKNOWN_CUSTOMER)))
 
 
-def decide(store: Store, table: Table, feed: DataFrame, defaulted: tuple[str, ...] = ()) -> DataFrame:
+def decide(store: Store, table: Table, batches: Batches, defaulted: tuple[str, ...] = ()) -> DataFrame:
     """Each new message once, with its ``outcome``. Of the sound messages for a free key, the first sent gets it.
 
     Outcomes are decided on ids and keys alone, so that whole messages are shuffled only once.
     """
-    checked = _faults(store, table, feed, defaulted)
+    batches = batches.new_to(store)
+    feed, checked = batches.messages, _faults(store, table, batches, defaulted)
     admitted = (
         checked.where(F.col("fault").isNull() & F.col(table.key).isNotNull())
         .groupBy(table.key)
@@ -92,12 +93,12 @@ def _if_appended(sent: str, default: Column) -> Column:
     return F.when(F.col("outcome") == APPENDED, F.coalesce(sent, default))
 
 
-def _new_uuid(table: Table) -> Column:
+def new_uuid(table: Table) -> Column:
     """An id derived from the message, so that a retried task or a repeated run gives the same one."""
     return name_uuid(F.lit(table.name), "message_id", "sent_at")
 
 
-def _land(store: Store, table: Table, decided: DataFrame, stored_as: Mapping[str, str]) -> None:
+def _land(store: Store, table: Table, batches: Batches, decided: DataFrame, stored_as: Mapping[str, str]) -> None:
     appended = F.col("outcome") == APPENDED
     rows = decided.where(appended).withColumns({name: F.col(source) for name, source in stored_as.items()})
     run_together(
@@ -106,58 +107,74 @@ def _land(store: Store, table: Table, decided: DataFrame, stored_as: Mapping[str
         lambda: store.append(quarantine(table), decided.where(~appended)),
         lambda: store.append(receipts(table), decided),
     )
+    batches.note_as_applied(store)
+
 
+def _highest_id(*frames: DataFrame) -> int | None:
+    ids = reduce(DataFrame.union, [rows.select("customer_id") for rows in frames])
+    return ids.agg(F.max("customer_id")).collect()[0][0]
 
-def reserve_customer_ids(store: Store, sign_ups: DataFrame, *other_feeds: DataFrame) -> None:
-    """Keep the store from assigning any id that its tables or these feeds mention.
 
-    The mark only rises, so a purged customer's id is never given to somebody else, and a new customer never
-    inherits the bookings of an unknown one.
+def reserve_customer_ids(store: Store, sign_ups: Batches, *others: Batches) -> None:
+    """Raise the store's mark above every id that its tables or these feeds mention.
+
+    The mark only rises. With ids from above it, a purged customer's id is never given to somebody else, and a new
+    customer never inherits the bookings of an unknown one.
     """
-    mentions = [store.read(BOOKINGS), store.read(SUPPORT_LOGS), *other_feeds]
-    within_reach = [rows.where(F.col("customer_id") < _PLACEHOLDER_IDS) for rows in mentions]
-    ids = [rows.select("customer_id") for rows in (store.read(CUSTOMERS), sign_ups, *within_reach)]
-    marks = [reduce(DataFrame.union, ids).agg(F.max("customer_id")).first()[0], store.notes.get("highest_customer_id")]
-    store.notes["highest_customer_id"] = max((mark for mark in marks if mark is not None), default=None)
+    mentions = [other.new_to(store).messages.where(F.col("customer_id") < PLACEHOLDER_IDS) for other in others]
+    sent, (stored,) = run_together(
+        store.spark,
+        lambda: _highest_id(store.read(CUSTOMERS), sign_ups.feed, *mentions),
+        lambda: measure(store, snapshot(store, BOOKINGS, SUPPORT_LOGS)),
+    )
+    marks = [extent.highest_customer_id for extent in stored.values()]
+    store.notes["highest_customer_id"] = highest(store.notes.get("highest_customer_id"), sent, *marks)
 
 
-def add_customers(store: Store, feed: DataFrame) -> None:
-    """Stage a feed's sign-ups. Those without an id get the next above the reserved ones, in the order sent."""
-    decided = materialize(decide(store, CUSTOMERS, feed))
+def add_customers(store: Store, batches: Batches, above: int | None = None) -> None:
+    """Stage sign-ups. Those without an id get the next ``above`` an id, by default the mark, in the order sent."""
+    decided, mark = materialize(decide(store, CUSTOMERS, batches)), store.notes.get("highest_customer_id")
+    above = (mark or 0) if above is None else above
     needs_id = (F.col("outcome") == APPENDED) & F.col("customer_id").isNull()
     numbered, assigned = number_rows(decided.where(needs_id), ["message_id"], "stored_id")
-    highest = store.notes["highest_customer_id"] or 0
-    store.notes["highest_customer_id"] = highest + assigned
+    store.notes["highest_customer_id"] = highest(mark, above + assigned)
     keyed = decided.where(~needs_id).withColumn("stored_id", _if_appended("customer_id", F.lit(None)))
-    everyone = keyed.unionByName(numbered.withColumn("stored_id", F.col("stored_id") + highest))
-    _land(store, CUSTOMERS, everyone, {"customer_id": "stored_id"})
+    everyone = keyed.unionByName(numbered.withColumn("stored_id", F.col("stored_id") + above))
+    _land(store, CUSTOMERS, batches, everyone, {"customer_id": "stored_id"})
 
 
-def add_bookings(store: Store, feed: DataFrame) -> None:
-    """Stage a feed's bookings."""
-    decided = decide(store, BOOKINGS, feed).withColumn("stored_id", _if_appended("booking_id", _new_uuid(BOOKINGS)))
-    _land(store, BOOKINGS, materialize(decided), {"booking_id": "stored_id"})
+def add_bookings(store: Store, batches: Batches) -> None:
+    """Stage bookings."""
+    decided = decide(store, BOOKINGS, batches).withColumn("stored_id", _if_appended("booking_id", new_uuid(BOOKINGS)))
+    _land(store, BOOKINGS, batches, materialize(decided), {"booking_id": "stored_id"})
 
 
-def add_support_logs(store: Store, feed: DataFrame, run_time: datetime) -> None:
-    """Stage a feed's support notes. Those without a time are stored at ``run_time``."""
+def add_support_logs(store: Store, batches: Batches, run_time: datetime) -> None:
+    """Stage support notes. Those without a time are stored at ``run_time``."""
     stored = {
-        "stored_id": _if_appended("interaction_id", _new_uuid(SUPPORT_LOGS)),
+        "stored_id": _if_appended("interaction_id", new_uuid(SUPPORT_LOGS)),
         "stored_at": _if_appended("logged_at", moment(run_time)),
     }
-    decided = decide(store, SUPPORT_LOGS, feed, defaulted=("logged_at",)).withColumns(stored)
-    _land(store, SUPPORT_LOGS, materialize(decided), {"interaction_id": "stored_id", "logged_at": "stored_at"})
+    decided = materialize(decide(store, SUPPORT_LOGS, batches, defaulted=("logged_at",)).withColumns(stored))
+    _land(store, SUPPORT_LOGS, batches, decided, {"interaction_id": "stored_id", "logged_at": "stored_at"})
 
 
-def append_customers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def append_customers(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, avoid_all_known_ids: bool = False
+) -> DataFrame:
     """Append new sign-ups to the stored customers, assigning missing ids, and return each message's outcome.
 
     The outcome is 'missing_value', 'too_long', 'duplicate_id' or 'appended', whichever applies first. Stored
-    customers never change, so a correction to one counts as a duplicate.
+    customers never change, so a correction to one counts as a duplicate. Assigned ids follow the largest among the
+    customers and sign-ups; with ``avoid_all_known_ids``, also those of purged customers and of orphaned rows.
     """
-    store, feed = open_store(spark, data_dir, store_dir, CUSTOMERS), CUSTOMER_FEED.read(spark, data_dir)
-    reserve_customer_ids(store, feed)
-    add_customers(store, feed)
+    store, (sign_ups,) = open_store(spark, data_dir, store_dir, CUSTOMERS), read_batches(spark, data_dir, CUSTOMERS)
+    if avoid_all_known_ids:
+        reserve_customer_ids(store, sign_ups)
+        add_customers(store, sign_ups)
+    else:
+        delivered = [CUSTOMERS.read(spark, data_dir)] if files.exists(spark, CUSTOMERS.path(data_dir)) else []
+        add_customers(store, sign_ups, _highest_id(store.read(CUSTOMERS), sign_ups.feed, *delivered) or 0)
     store.publish()
     return store.read(receipts(CUSTOMERS)).select(
         "message_id",
@@ -174,10 +191,10 @@ def append_bookings(spark: SparkSession, data_dir: str, store_dir: str | None =
     first. A booking sent without an id is given one. To apply corrections, use ``upsert_bookings``.
     """
     store = open_store(spark, data_dir, store_dir, CUSTOMERS, BOOKINGS)
-    sign_ups, feed = CUSTOMER_FEED.read(spark, data_dir), BOOKING_FEED.read(spark, data_dir)
-    reserve_customer_ids(store, sign_ups, feed)
+    sign_ups, bookings = read_batches(spark, data_dir, CUSTOMERS, BOOKINGS)
+    reserve_customer_ids(store, sign_ups, bookings)
     add_customers(store, sign_ups)
-    add_bookings(store, feed)
+    add_bookings(store, bookings)
     store.publish()
     return store.read(receipts(BOOKINGS)).drop("batch_date")
 
@@ -191,6 +208,6 @@ def append_support_logs(
     and very long texts are stored as they are.
     """
     store = open_store(spark, data_dir, store_dir, CUSTOMERS, SUPPORT_LOGS)
-    add_support_logs(store, SUPPORT_LOG_FEED.read(spark, data_dir), run_time)
+    add_support_logs(store, *read_batches(spark, data_dir, SUPPORT_LOGS), run_time)
     store.publish()
     return store.read(receipts(SUPPORT_LOGS)).drop("batch_date")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from guestkeep.plans.lifecycle.append import quarantine
 from guestkeep.plans.lifecycle.load import load_quarantine
-from guestkeep.plans.lifecycle.upsert import MERGE_QUARANTINE
+from guestkeep.plans.lifecycle.upsert import merge_quarantine
 from guestkeep.session import small_frame
 from guestkeep.sources.store import Store
 from guestkeep.sources.tables import GUEST_TABLES, Table
@@ -31,14 +31,14 @@ def quarantined_rows(spark: SparkSession, store_dir: str) -> DataFrame:
         row = F.to_json(F.struct(*content), {"ignoreNullFields": "false"})
         return store.read(table).select(F.lit(table.name), reason, row).toDF("quarantine", "reason", "row")
 
-    tables = [*map(load_quarantine, GUEST_TABLES), *map(quarantine, GUEST_TABLES), MERGE_QUARANTINE]
+    tables = [held(table) for held in (load_quarantine, quarantine, merge_quarantine) for table in GUEST_TABLES]
     return reduce(DataFrame.union, map(listed, tables))
 
 
 def superseded_folders(spark: SparkSession, store_dir: str) -> DataFrame:
-    """List the store's folders that hold only expired or rewritten rows.
+    """List the store's folders and files that hold only expired or rewritten rows.
 
-    No job deletes them, because a running reader may still need them. Removing them, and the delivered files that
+    No job deletes what an earlier run wrote. Removing these once no reader needs them, and the delivered files that
     the store was filled from, completes the retention.
     """
     return small_frame(spark, zip(_existing_store(spark, store_dir).superseded_folders()), "folder string")

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guestkeep.plans.lifecycle.constraints import with_reasons
+from guestkeep.plans.lifecycle.extents import Snapshot, measure, snapshot
 from guestkeep.session import run_together, small_frame
-from guestkeep.sources.store import Store, count_rows
+from guestkeep.sources.store import Store
 from guestkeep.sources.tables import BOOKINGS, CUSTOMERS, GUEST_TABLES, SUPPORT_LOGS, Table
 
 LOAD_REPORT = "table_name string, rows_read bigint, rows_rejected bigint, rows_stored bigint"
@@ -26,6 +27,7 @@ def open_store(spark: SparkSession, data_dir: str, store_dir: str | None, *table
     return store
 
 
+@cache
 def load_quarantine(table: Table) -> Table:
     return Table(f"{table.name}_load_quarantine", {**table.columns, "reason": "string"})
 
@@ -39,24 +41,27 @@ def load_history(store: Store, inputs: Mapping[Table, DataFrame]) -> None:
 
     def load(table: Table) -> None:
         decided = with_reasons(inputs[table], table, None if table is CUSTOMERS else store.read(CUSTOMERS))
-        run_together(
-            store.spark,
-            lambda: store.append(table, decided.where("reason IS NULL")),
-            lambda: store.append(load_quarantine(table), decided.where("reason IS NOT NULL").hint("rebalance")),
-        )
+        store.append_or_refuse(table, load_quarantine(table), decided, F.col("reason").isNotNull())
 
     for generation in ([CUSTOMERS], [BOOKINGS, SUPPORT_LOGS]):
         if pending := [table for table in generation if table.name not in loaded]:
             run_together(store.spark, *[partial(load, table) for table in pending])
             loaded.extend(table.name for table in pending)
+            if len(loaded) == len(GUEST_TABLES):
+                # Published with the tables, their extents spare later jobs from counting them again.
+                measure(store, _loaded_tables(store))
             store.publish()
 
 
+def _loaded_tables(store: Store) -> Snapshot:
+    return snapshot(store, *GUEST_TABLES, *map(load_quarantine, GUEST_TABLES))
+
+
 def report_load(store: Store, inputs: Mapping[Table, DataFrame]) -> DataFrame:
-    counted = {
-        table.name: [inputs[table], store.read(load_quarantine(table)), store.read(table)] for table in GUEST_TABLES
-    }
-    return small_frame(store.spark, [(name, *counts) for name, counts in count_rows(counted).items()], LOAD_REPORT)
+    (stored,) = measure(store, _loaded_tables(store))
+    read = run_together(store.spark, *[inputs[table].count for table in GUEST_TABLES])
+    lines = [(t.name, rows, stored[load_quarantine(t)].rows, stored[t].rows) for t, rows in zip(GUEST_TABLES, read)]
+    return small_frame(store.spark, lines, LOAD_REPORT)
 
 
 def historical_load(

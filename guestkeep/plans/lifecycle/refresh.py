@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 import logging
-from datetime import date, datetime, time
-from functools import reduce
+from datetime import datetime, time
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from guestkeep.plans.lifecycle.append import add_bookings, add_customers, quarantine, reserve_customer_ids
+from guestkeep.plans.lifecycle.append import add_bookings, add_customers, quarantine, read_batches, reserve_customer_ids
+from guestkeep.plans.lifecycle.batches import Batches
+from guestkeep.plans.lifecycle.extents import measure, snapshot
 from guestkeep.plans.lifecycle.load import open_store
 from guestkeep.plans.lifecycle.retention import cutoff_for, expire
-from guestkeep.session import collect_at_most, small_frame
+from guestkeep.session import small_frame
 from guestkeep.settings import REFRESH_TIME, RETENTION_DAYS
-from guestkeep.sources.store import Store, count_rows
-from guestkeep.sources.tables import BOOKING_FEED, CUSTOMER_FEED, GUEST_TABLES
+from guestkeep.sources.scratch import short_lived_tables
+from guestkeep.sources.store import Store
+from guestkeep.sources.tables import BOOKINGS, CUSTOMERS, GUEST_TABLES
 
 log = logging.getLogger(__name__)
 
@@ -26,53 +27,69 @@ REFRESH_REPORT = (
     "rows_after bigint"
 )
 RUN_TIME_OF_DAY = time(12)
-MAX_BATCHES = 100_000
 
 
-def batch_dates(*feeds: DataFrame) -> list[date]:
-    """The dates of the batches in the feeds, in order."""
-    dates = reduce(DataFrame.union, [feed.select("batch_date") for feed in feeds]).distinct()
-    return sorted(day for (day,) in collect_at_most(dates, MAX_BATCHES, "batch dates"))
+def refresh(store: Store, sign_ups: Batches, bookings: Batches, run_time: datetime, retention_days: int) -> None:
+    """Apply one run, and publish its ``REFRESH_REPORT`` lines with the tables.
 
-
-def refresh(store: Store, sign_ups: DataFrame, bookings: DataFrame, run_time: datetime, retention_days: int) -> list:
-    """Apply and publish one run, and return its ``REFRESH_REPORT`` lines.
-
-    The lines are published with the tables. If the store has them for this run time, nothing is done again.
+    A run that the store has had is not repeated. But messages that have arrived since are appended, and added to its
+    lines.
     """
-    run = run_time.isoformat()
-    if run in store.notes.get("refreshes", {}):
+    run, refreshes = run_time.isoformat(), store.notes.setdefault("refreshes", {})
+    if run in refreshes and not any(batches.new_to(store).dates for batches in (sign_ups, bookings)):
         log.info("The refresh of %s is already applied", run)
-        return store.notes["refreshes"][run]["lines"]
+        return
+
+    counted = [*GUEST_TABLES, *map(quarantine, GUEST_TABLES)]
+    before = snapshot(store, *GUEST_TABLES)
+    cleaned_up = run in refreshes or _clean_up(store, cutoff_for(run_time, retention_days))
+    retained = snapshot(store, *counted)
+    with short_lived_tables():
+        add_customers(store, sign_ups)
+        add_bookings(store, bookings)
+
+    measured = measure(store, before, retained, snapshot(store, *counted))
+    was, kept, now = ({table: extent.rows for table, extent in tables.items()} for tables in measured)
+    lines = [
+        [t.name, was[t], was[t] - kept[t], now[t] - kept[t], now[quarantine(t)] - kept[quarantine(t)], now[t]]
+        for t in GUEST_TABLES
+    ]
+    if run in refreshes:
+        log.warning("The refresh of %s was applied before; what has arrived since is appended now", run)
+        _add_latecomers(refreshes, run, lines)
+    else:
+        refreshes[run] = {"cleaned_up": cleaned_up, "lines": lines}
+    store.publish()
+
 
-    cutoff = cutoff_for(run_time, retention_days)
-    before = {table: store.read(table) for table in GUEST_TABLES}
-    cleaned_up, notes = True, store.notes
+def _clean_up(store: Store, cutoff: datetime) -> bool:
+    notes = store.notes
     try:
         expire(store, cutoff)
     except (PySparkException, Py4JJavaError, OSError):
-        log.exception("The cleanup of %s failed; old rows stay until the next run, and the append goes on", run)
+        log.exception("The cleanup failed; old rows stay until the next run, and the append goes on")
         store.reload()
-        cleaned_up, store.notes = False, notes
-    retained = {table: [store.read(table), store.read(quarantine(table))] for table in GUEST_TABLES}
-    add_customers(store, sign_ups)
-    add_bookings(store, bookings)
-
-    counts = count_rows(
-        {t.name: [before[t], *retained[t], store.read(t), store.read(quarantine(t))] for t in GUEST_TABLES}
-    )
-    lines = [
-        [name, was, was - kept, now - kept, refused_now - refused_earlier, now]
-        for name, (was, kept, refused_earlier, now, refused_now) in counts.items()
-    ]
-    store.notes.setdefault("refreshes", {})[run] = {"cleaned_up": cleaned_up, "lines": lines}
-    store.publish()
-    return lines
+        store.notes = notes
+        return False
+    return True
+
+
+def _add_latecomers(refreshes: dict, run: str, late_lines: list) -> None:
+    """Count late rows under their own run, and in the sizes of the runs after it, so that the reports still add up."""
+    runs = list(refreshes)
+    for later in runs[runs.index(run) :]:
+        for line, (*_, appended, rejected, _) in zip(refreshes[later]["lines"], late_lines):
+            gains = [0, 0, appended, rejected, appended] if later == run else [appended, 0, 0, 0, appended]
+            line[1:] = [count + gain for count, gain in zip(line[1:], gains)]
 
 
-def _open(spark: SparkSession, data_dir: str, store_dir: str | None) -> tuple[Store, DataFrame, DataFrame]:
+def _report(store: Store, run_time: datetime) -> list:
+    return store.notes["refreshes"][run_time.isoformat()]["lines"]
+
+
+def _open(spark: SparkSession, data_dir: str, store_dir: str | None) -> tuple[Store, Batches, Batches]:
     store = open_store(spark, data_dir, store_dir, *GUEST_TABLES)
-    feeds = CUSTOMER_FEED.read(spark, data_dir), BOOKING_FEED.read(spark, data_dir)
+    feeds = read_batches(spark, data_dir, CUSTOMERS, BOOKINGS)
     reserve_customer_ids(store, *feeds)
     return store, *feeds
 
@@ -87,9 +104,12 @@ def weekly_refresh(
     """Expire data older than five years, append all newly arrived customers and bookings, and report the counts.
 
     New rows are checked against the store as the cleanup left it, so a purged guest's booking is refused unless the
-    feed signs that guest up again. A failed cleanup is logged and undone, and the append goes on.
+    feed signs that guest up again. A failed cleanup is logged and undone, and the append goes on. Repeating a run
+    appends only what has arrived since.
     """
-    return small_frame(spark, refresh(*_open(spark, data_dir, store_dir), run_time, retention_days), REFRESH_REPORT)
+    store, sign_ups, bookings = _open(spark, data_dir, store_dir)
+    refresh(store, sign_ups, bookings, run_time, retention_days)
+    return small_frame(spark, _report(store, run_time), REFRESH_REPORT)
 
 
 def weekly_catch_up(
@@ -98,12 +118,11 @@ def weekly_catch_up(
     """Replay missed weekly refreshes in date order, each with its own batch and cutoff, skipping applied ones.
 
     The store is published after every week, so a stopped run loses at most one. A refused message is not tried again
-    in a later week.
+    in a later week. A file that comes late for an applied week is appended and counted under that week.
     """
     store, sign_ups, bookings = _open(spark, data_dir, store_dir)
-    report = []
-    for day in batch_dates(sign_ups, bookings):
-        batch = [feed.where(F.col("batch_date") == day) for feed in (sign_ups, bookings)]
-        lines = refresh(store, *batch, datetime.combine(day, RUN_TIME_OF_DAY), retention_days)
-        report += [(day, *line) for line in lines]
+    run_times = [datetime.combine(day, RUN_TIME_OF_DAY) for day in sorted({*sign_ups.dates, *bookings.dates})]
+    for run_time in run_times:
+        refresh(store, sign_ups.on(run_time.date()), bookings.on(run_time.date()), run_time, retention_days)
+    report = [(run_time.date(), *line) for run_time in run_times for line in _report(store, run_time)]
     return small_frame(spark, report, f"batch_date date, {REFRESH_REPORT}")

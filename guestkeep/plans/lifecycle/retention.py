@@ -6,6 +6,7 @@ back, since purging them would orphan it.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime, time, timedelta
 from functools import partial
 
@@ -14,16 +15,19 @@ from pyspark.sql import functions as F
 
 from guestkeep.functions.dates import moment
 from guestkeep.plans.lifecycle.append import quarantine
+from guestkeep.plans.lifecycle.extents import measure, snapshot
 from guestkeep.plans.lifecycle.load import open_store
-from guestkeep.plans.lifecycle.upsert import MERGE_QUARANTINE
+from guestkeep.plans.lifecycle.upsert import merge_quarantine
 from guestkeep.session import run_together, small_frame
 from guestkeep.settings import REPORT_TIME, RETENTION_DAYS
-from guestkeep.sources.scratch import materialize
-from guestkeep.sources.store import Store, count_rows, quarter_of
+from guestkeep.sources.store import Store, quarter_of
 from guestkeep.sources.tables import BOOKINGS, CUSTOMERS, GUEST_TABLES, SUPPORT_LOGS, Table
 
 CLEANUP_REPORT = "table_name string, rows_before bigint, rows_deleted bigint, rows_held_back bigint, rows_after bigint"
 
+# The remaining customers are written with an extra column, which the table's other readers don't see.
+_WITH_HAS_BOOKING = replace(CUSTOMERS, columns={**CUSTOMERS.columns, "has_booking": "boolean"})
+
 
 def cutoff_for(run_time: datetime, retention_days: int) -> datetime:
     if retention_days < 1:
@@ -59,14 +63,13 @@ def expire(store: Store, cutoff: datetime) -> DataFrame:
     remaining = remaining.groupBy("customer_id").agg(F.bool_or("has_booking").alias("has_booking"))
 
     def purge() -> DataFrame:
-        kept = materialize(store.read(CUSTOMERS).join(remaining, "customer_id"))
-        store.replace(CUSTOMERS, kept)
-        return kept.where("NOT has_booking")
+        store.replace(_WITH_HAS_BOOKING, store.read(CUSTOMERS).join(remaining, "customer_id"))
+        return store.read(_WITH_HAS_BOOKING).where("NOT has_booking")
 
     held_back, *_ = run_together(store.spark, purge, partial(trim, BOOKINGS), partial(trim, SUPPORT_LOGS))
     # Refused messages expire too. Receipts hold only ids and stay, so that an old feed can't bring rows back.
-    for messages in (*map(quarantine, GUEST_TABLES), MERGE_QUARANTINE):
-        store.drop_quarters(messages, lambda quarter: quarter < boundary)
+    for messages in (*map(quarantine, GUEST_TABLES), *map(merge_quarantine, GUEST_TABLES)):
+        store.drop(messages, store.parts(messages, lambda quarter: quarter < boundary))
     return held_back
 
 
@@ -83,13 +86,15 @@ def retention_cleanup(
     unless a log of theirs remains; those are counted as held back.
     """
     store = open_store(spark, data_dir, store_dir, *GUEST_TABLES)
-    before = {table: store.read(table) for table in GUEST_TABLES}
+    before = snapshot(store, *GUEST_TABLES)
     held_back = expire(store, cutoff_for(run_time, retention_days))
-    before_and_after = {table.name: [rows, store.read(table)] for table, rows in before.items()}
-    counts = count_rows({**before_and_after, "held": [held_back]})
+    after = snapshot(store, *GUEST_TABLES)
+    held, (was, now) = run_together(spark, held_back.count, partial(measure, store, before, after))
     store.publish()
-    held = {CUSTOMERS.name: counts.pop("held")[0]}
-    lines = [(name, was, was - now, held.get(name, 0), now) for name, (was, now) in counts.items()]
+    lines = [
+        (t.name, was[t].rows, was[t].rows - now[t].rows, held if t is CUSTOMERS else 0, now[t].rows)
+        for t in GUEST_TABLES
+    ]
     return small_frame(spark, lines, CLEANUP_REPORT)
 
 

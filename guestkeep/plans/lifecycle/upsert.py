@@ -1,4 +1,4 @@
-"""Merging new bookings and corrections into the store, so that the latest version of each booking wins."""
+"""Merging new rows and corrections into the store, so that the latest version of each wins."""
 
 from __future__ import annotations
 
@@ -15,18 +15,20 @@ from guestkeep.plans.lifecycle.load import open_store
 from guestkeep.session import run_together
 from guestkeep.sources.keyed import KeyedTable
 from guestkeep.sources.scratch import materialize
-from guestkeep.sources.store import Store, quarter_column
-from guestkeep.sources.tables import BOOKING_FEED, BOOKINGS, Table
+from guestkeep.sources.store import Store
+from guestkeep.sources.tables import BOOKING_FEED, BOOKINGS, FEED_OF, Table
 
-# The message that each corrected booking comes from, so that an older one arriving in a later run changes nothing.
-MERGED_MESSAGES = KeyedTable(
-    "booking_merged_messages", {"booking_id": "string", "message_id": "bigint"}, keys=["booking_id"]
-)
-MERGE_QUARANTINE = Table(
-    "booking_merge_quarantine", {**BOOKING_FEED.columns, "outcome": "string"}, time_column="batch_date"
-)
-# Rows that a merge writes carry its action in an extra column, which the table's other readers don't see.
-_WITH_ACTION = replace(BOOKINGS, columns={**BOOKINGS.columns, "merge_action": "string"})
+
+def merged_messages(table: Table) -> KeyedTable:
+    """The message that each merged row comes from, so that an older one arriving in a later run changes nothing."""
+    columns = {table.key: table.columns[table.key], "message_id": "bigint"}
+    return KeyedTable(f"{table.name.removesuffix('s')}_merged_messages", columns, [table.key])
+
+
+def merge_quarantine(table: Table) -> Table:
+    """The messages that a merge refused, whole and with their outcome."""
+    columns = {**FEED_OF[table].columns, "outcome": "string"}
+    return Table(f"{table.name.removesuffix('s')}_merge_quarantine", columns, time_column="batch_date")
 
 
 def _usable(feed: DataFrame) -> DataFrame:
@@ -43,55 +45,39 @@ def with_corrections(bookings: DataFrame, feed: DataFrame) -> DataFrame:
     return not_named_by(bookings, _usable(feed), ["booking_id"]).unionByName(latest_versions(feed).drop("message_id"))
 
 
-def _winning_messages(store: Store, feed: DataFrame) -> DataFrame:
-    """The versions newer than any merged before, with the ``old_quarter`` of the stored row that each replaces."""
-    merged = MERGED_MESSAGES.read(store, keys_of=feed).withColumnRenamed("message_id", "merged_id")
-    stored = store.read(BOOKINGS).select("booking_id", quarter_column("check_in_date").alias("old_quarter"))
-    return (
-        latest_versions(feed)
-        .join(merged, "booking_id", "left")
-        .where("merged_id IS NULL OR merged_id < message_id")
-        .drop("merged_id")
-        .join(named_by(stored, feed, ["booking_id"]), "booking_id", "left")
-    )
+def refuse(store: Store, table: Table, judged: DataFrame) -> None:
+    """Stage the messages that have an ``outcome`` in the quarantine, each once however often it comes."""
+    refused, held = judged.where("outcome IS NOT NULL").distinct(), merge_quarantine(table)
+    store.append(held, refused.join(store.read(held), "message_id", "left_anti"))
 
 
-def _overlay(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """The stored rows, each replaced by its winner if it has one, with the ``merge_action``."""
-    content = F.struct(*BOOKINGS.columns)
-    paired = stored.join(winners.select("booking_id", content.alias("new")), "booking_id", "left")
-    versions = paired.select(content.alias("old"), F.coalesce("new", content).alias("new"))
-    return versions.selectExpr("new.*", "if(new <=> old, 'unchanged', 'updated') AS merge_action")
+def merge_rows(store: Store, table: Table, messages: DataFrame) -> DataFrame:
+    """Stage the merge of sound messages with keys, and return the merged table with each row's ``merge_action``.
 
-
-def merge_bookings(store: Store, feed: DataFrame) -> DataFrame:
-    """Stage the merge of a feed, and return the merged table with each row's ``merge_action``.
-
-    Only the quarters that hold a resent booking are rewritten.
+    Only the files that hold a resent key are rewritten, and their other rows are copied without a shuffle.
     """
-    winners, earlier_parts = materialize(_winning_messages(store, feed)), set(store.parts(BOOKINGS))
-    resent = winners.where("old_quarter IS NOT NULL")
-    inserted = BOOKINGS.conform(winners.where("old_quarter IS NULL")).withColumn("merge_action", F.lit("inserted"))
-
-    def write_bookings() -> None:
-        quarters = {quarter for (quarter,) in resent.select("old_quarter").distinct().collect()}
-        if quarters:
-            rewritten = _overlay(store.read(BOOKINGS, quarters.__contains__), resent)
-            store.replace(_WITH_ACTION, rewritten.unionByName(inserted), quarters.__contains__)
-        else:
-            store.append(_WITH_ACTION, inserted)
-
-    refused = feed.withColumn("outcome", value_fault(BOOKINGS)).where("outcome IS NOT NULL").distinct()
-    run_together(
+    key, merged = [table.key], merged_messages(table)
+    earlier = merged.read(store, keys_of=messages).withColumnRenamed("message_id", "merged_id")
+    latest = last_version(messages.select("message_id", *table.columns), key, ["message_id"])
+    winners = materialize(latest.join(earlier, key, "left").where("merged_id IS NULL OR merged_id < message_id"))
+
+    located = store.scan(table, store.parts(table), with_file=True).select(*key, "file")
+    touched_files = [file for (file,) in named_by(located, winners, key).select("file").distinct().collect()]
+    touched, is_laid_out = store.take_files(table, touched_files)
+    content = F.struct(*table.columns)
+    paired = winners.join(named_by(touched, winners, key).select(*key, content.alias("old")), key, "left")
+    action = F.when(F.col("old").isNull(), "inserted").when(content.eqNullSafe(F.col("old")), "unchanged")
+
+    # The winners are written with their action in an extra column, which the table's other readers don't see.
+    with_action = replace(table, columns={**table.columns, "merge_action": "string"})
+    written, *_ = run_together(
         store.spark,
-        write_bookings,
-        lambda: MERGED_MESSAGES.upsert(store, winners),
-        lambda: store.append(MERGE_QUARANTINE, refused.join(store.read(MERGE_QUARANTINE), "message_id", "left_anti")),
+        lambda: store.append(with_action, paired.withColumn("merge_action", action.otherwise("updated"))),
+        lambda: touched_files and store.append(table, not_named_by(touched, winners, key), is_laid_out),
+        lambda: merged.upsert(store, winners),
     )
-    parts = store.parts(BOOKINGS)
-    written = store.scan(_WITH_ACTION, [part for part in parts if part not in earlier_parts])
-    untouched = store.scan(BOOKINGS, [part for part in parts if part in earlier_parts])
-    return written.unionByName(untouched.withColumn("merge_action", F.lit("unchanged")))
+    others = store.scan(table, [part for part in store.parts(table) if part not in written])
+    return store.scan(with_action, written).unionByName(others.withColumn("merge_action", F.lit("unchanged")))
 
 
 def upsert_bookings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -100,7 +86,11 @@ def upsert_bookings(spark: SparkSession, data_dir: str, store_dir: str | None =
     A booking's last sent message replaces its whole row, whenever that message arrives. Messages with a missing
     value or an over-long text are quarantined; whether their customer is known isn't checked.
     """
-    store = open_store(spark, data_dir, store_dir, BOOKINGS)
-    merged = merge_bookings(store, BOOKING_FEED.read(spark, data_dir))
+    store, feed = open_store(spark, data_dir, store_dir, BOOKINGS), BOOKING_FEED.read(spark, data_dir)
+    merged, _ = run_together(
+        spark,
+        lambda: merge_rows(store, BOOKINGS, _usable(feed)),
+        lambda: refuse(store, BOOKINGS, feed.withColumn("outcome", value_fault(BOOKINGS))),
+    )
     store.publish()
     return merged

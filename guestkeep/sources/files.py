@@ -30,6 +30,17 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def plain_path(spark: SparkSession, path: str) -> str:
+    """The absolute path without scheme and host."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toUri().getPath()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in ``folder`` that match a glob pattern; none if the folder is absent."""
     system, location = locate(spark, folder)
@@ -44,6 +55,7 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
     system, target = locate(spark, new_path)
     if system.exists(target):
         raise FileExistsError(f"{new_path} was created by another run")
+    system.mkdirs(target.getParent())
     if not system.rename(locate(spark, path)[1], target):
         raise OSError(f"Could not rename {path} to {new_path}")
 

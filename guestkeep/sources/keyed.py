@@ -4,27 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from guestkeep.operators.key_filters import named_by, not_named_by
-from guestkeep.sources.store import Store
+from guestkeep.operators.key_filters import among_values_of, named_by, not_named_by
+from guestkeep.session import shuffle_partitions
+from guestkeep.sources import files
+from guestkeep.sources.store import Part, Store
 from guestkeep.sources.tables import Table
 
 MAX_PENDING_UPSERTS = 8
+KEY_BUCKETS = 2**16
 
 
 class KeyedTable:
     """A table in which an upsert replaces all rows of the keys it names. A key may have only a few rows.
 
-    An upsert writes just its own rows, and reading lays them over the table's first folder. Every few upserts
-    the folders are folded into one, so neither writing nor reading gets slower as the table ages.
+    An upsert writes just its own rows, and reading lays newer folders over older ones. Every few upserts, the newest
+    folders are folded into one. An older folder joins in only once the newer ones add up to half its size, so small
+    upserts never rewrite a large table. Large folders are sorted by key bucket, so that a few keys are found without
+    reading the rest.
     """
 
     def __init__(self, name: str, columns: Mapping[str, str], keys: Sequence[str]):
         self.columns = list(columns)
         self.keys = list(keys)
-        self._stored = Table(name, {**columns, "upsert_no": "int"})
+        self._stored = Table(name, {**columns, "upsert_no": "int", "bucket": "int"})
 
     def is_empty(self, store: Store) -> bool:
         """Whether nothing was ever written to it."""
@@ -32,18 +37,44 @@ class KeyedTable:
 
     def read(self, store: Store, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``keys_of``, only those whose key occurs in that frame."""
-        parts = store.parts(self._stored)
+        return self._overlaid(store, store.parts(self._stored), keys_of)
+
+    def upsert(self, store: Store, rows: DataFrame) -> None:
+        if self.is_empty(store):
+            return self.overwrite(store, rows)
+        store.append(self._stored, self._marked(rows, upsert_no=len(store.parts(self._stored))))
+        if len(parts := store.parts(self._stored)) > MAX_PENDING_UPSERTS:
+            sizes, kept = [files.size(store.spark, store.location(part)) for part in parts], len(parts) - 1
+            while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
+                kept -= 1
+            if len(parts) - kept > MAX_PENDING_UPSERTS:
+                self._write_sorted(store, self._overlaid(store, parts[kept:]), kept)
+
+    def overwrite(self, store: Store, rows: DataFrame) -> None:
+        self._write_sorted(store, rows, kept=0)
+
+    def _overlaid(self, store: Store, parts: list[Part], keys_of: DataFrame | None = None) -> DataFrame:
         base, upserts = (store.scan(self._stored, some) for some in (parts[:1], parts[1:]))
         if keys_of is not None and parts:
-            base, upserts = (named_by(rows, keys_of, self.keys) for rows in (base, upserts))
+            # Folders from before there were buckets have none, and are read whole.
+            in_reach = among_values_of(keys_of.select(self._bucket())) | F.col("bucket").isNull()
+            base, upserts = (named_by(rows.where(in_reach), keys_of, self.keys) for rows in (base, upserts))
         if len(parts) <= 1:
             return base.select(self.columns)
         recency = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("upsert_no")))
         latest = upserts.withColumn("recency", recency).where("recency = 1").select(self.columns)
         return not_named_by(base, upserts, self.keys).select(self.columns).union(latest)
 
-    def upsert(self, store: Store, rows: DataFrame) -> None:
-        upsert_no = len(store.parts(self._stored))
-        store.append(self._stored, rows.withColumn("upsert_no", F.lit(upsert_no)))
-        if upsert_no >= MAX_PENDING_UPSERTS:
-            store.replace(self._stored, self.read(store).withColumn("upsert_no", F.lit(0)))
+    def _write_sorted(self, store: Store, rows: DataFrame, kept: int) -> None:
+        """Put ``rows`` in the place of all but the first ``kept`` folders."""
+        tasks = min(shuffle_partitions(store.spark), KEY_BUCKETS)
+        ranged = self._marked(rows, kept).repartitionById(tasks, (F.col("bucket") / KEY_BUCKETS * tasks).cast("int"))
+        store.drop(self._stored, store.parts(self._stored)[kept:])
+        store.append(self._stored, ranged.sortWithinPartitions("bucket"))
+
+    def _marked(self, rows: DataFrame, upsert_no: int) -> DataFrame:
+        return rows.select(*self.columns, F.lit(upsert_no).alias("upsert_no"), self._bucket())
+
+    def _bucket(self) -> Column:
+        keys = [F.col(key).cast(self._stored.columns[key]) for key in self.keys]
+        return F.xxhash64(*keys).bitwiseAND(KEY_BUCKETS - 1).cast("int").alias("bucket")

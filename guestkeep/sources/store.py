@@ -2,21 +2,24 @@
 
 Plain Parquet has no transactions. A job therefore writes new rows to new folders and then publishes one small
 manifest that lists the folders of every table. Until then readers see the previous manifest, so a job that stops
-halfway changes nothing. Dated tables are laid out by calendar quarter, which lets expiry and corrections rewrite
-only the quarters that they touch. Published files are never changed or deleted. One job writes at a time.
+halfway changes nothing. Dated tables have a folder per quarter and few weeks per file, so that expiry rewrites one
+quarter and a correction one file. Published files are never changed. One job writes at a time.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import date
 from functools import reduce
+from pathlib import PurePosixPath
 from typing import TYPE_CHECKING, Any, NamedTuple
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from guestkeep.functions.dates import week_start
 from guestkeep.sources import files
 from guestkeep.sources.scratch import new_folder
 
@@ -25,13 +28,17 @@ if TYPE_CHECKING:
 
 QuarterTest = Callable[[int], bool]
 
+# Folder labels that no quarter has.
+_UNDATED, _REFUSED = 0, -1
+
 
 class Part(NamedTuple):
-    """A folder of a table's rows. Without a ``quarter`` it may hold rows of any date."""
+    """A folder of a table's rows, ``without`` some files. If it has no ``quarter``, it may hold rows of any date."""
 
     path: str
     quarter: int | None = None
     adopted: bool = False
+    without: tuple[str, ...] = ()
 
     def may_hold(self, quarters: QuarterTest | None) -> bool:
         return quarters is None or self.quarter is None or quarters(self.quarter)
@@ -57,6 +64,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root) if root else new_folder(spark, "store")
+        self._own_folders: set[str] = set()
         self.reload()
 
     def reload(self) -> None:
@@ -65,7 +73,10 @@ class Store:
         manifest = files.read_json(self.spark, f"{self.root}/_versions/{manifests[-1]}") if manifests else {}
         self.version: int = manifest.get("version", 0)
         self.notes: dict[str, Any] = manifest.get("notes", {})
-        self._parts = {name: [Part(**part) for part in parts] for name, parts in manifest.get("tables", {}).items()}
+        self._parts = {
+            name: [Part(**part | {"without": tuple(part.get("without", ()))}) for part in parts]
+            for name, parts in manifest.get("tables", {}).items()
+        }
 
     def publish(self) -> None:
         """Make all changes visible at once."""
@@ -87,37 +98,83 @@ class Store:
         """Start the table as what a data folder holds now. The files stay where they are and are not copied."""
         other = Store(self.spark, data_dir)
         if other.has(table):
-            parts = [part._replace(path=other._location(part)) for part in other.parts(table)]
+            parts = [part._replace(path=other.location(part)) for part in other.parts(table)]
         else:
             files.require(self.spark, table.path(data_dir), f"{table.name} table")
             parts = [Part(table.path(data_dir))]
-        self._parts[table.name] = [Part(files.absolute(self.spark, p.path), p.quarter, adopted=True) for p in parts]
+        self._parts[table.name] = [p._replace(path=files.absolute(self.spark, p.path), adopted=True) for p in parts]
 
     def read(self, table: Table, quarters: QuarterTest | None = None) -> DataFrame:
         """The table's rows; with ``quarters``, the rows of just those folders that may hold such a quarter."""
         return self.scan(table, self.parts(table, quarters))
 
-    def scan(self, table: Table, parts: list[Part]) -> DataFrame:
+    def scan(self, table: Table, parts: list[Part], with_file: bool = False) -> DataFrame:
+        """The rows of some of the table's folders; ``with_file`` adds the ``file`` that each is in."""
         # Adopted folders may have a partition layout of their own, which Spark can't mix into one scan.
-        layouts = [[self._location(part) for part in parts if part.adopted == adopted] for adopted in (True, False)]
+        layouts = [self.paths([part for part in parts if part.adopted == adopted]) for adopted in (True, False)]
         scans = [self.spark.read.schema(table.ddl).parquet(*paths) for paths in layouts if paths]
-        return reduce(DataFrame.unionByName, scans) if scans else table.empty(self.spark)
+        file = [(F.col("_metadata.file_path") if scans else F.lit("")).alias("file")] if with_file else []
+        return reduce(DataFrame.unionByName, [rows.select("*", *file) for rows in scans or [table.empty(self.spark)]])
+
+    def location(self, part: Part) -> str:
+        return part.path if part.adopted else f"{self.root}/{part.path}"
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        self._parts[table.name] = self.parts(table) + self._write(table, rows)
+    def paths(self, parts: list[Part]) -> list[str]:
+        """What to read for the rows of ``parts``: their folders, or the remaining files of those that lost some."""
+        whole = [self.location(part) for part in parts if not part.without]
+        return whole + [f"{self.location(p)}/{name}" for p in parts if p.without for name in self._file_names(p)]
+
+    def holder_of(self, parts: list[Part]) -> Callable[[str], Part]:
+        """A function that tells which of ``parts`` a scanned ``file`` belongs to."""
+        homes = {PurePosixPath(files.plain_path(self.spark, self.location(part))): part for part in parts}
+        return lambda file: next(homes[path] for path in (_plain(file), *_plain(file).parents) if path in homes)
+
+    def append(self, table: Table, rows: DataFrame, is_laid_out: bool = False) -> list[Part]:
+        """Add rows and return their folders. Rows that come from the store's own files need no new layout."""
+        written = self._write(table, rows, is_laid_out)
+        self._parts.setdefault(table.name, []).extend(written)
+        return written
+
+    def append_or_refuse(self, table: Table, quarantine: Table, rows: DataFrame, is_refused: Column) -> None:
+        """Add each row to the table or to its quarantine, which has further columns, in one pass over the rows."""
+        usual = quarter_column(table.time_column) if table.time_column else F.lit(_UNDATED)
+        labelled = quarantine.conform(rows).withColumn("quarter", F.when(is_refused, _REFUSED).otherwise(usual))
+        self.create(table)
+        for part in self._write_labelled(table, labelled, is_laid_out=False):
+            owner = quarantine if part.quarter == _REFUSED else table
+            dated = part if owner.time_column else Part(part.path)
+            self._parts.setdefault(owner.name, []).append(dated)
 
     def replace(self, table: Table, rows: DataFrame, quarters: QuarterTest | None = None) -> None:
         """Put ``rows`` in the place of what :meth:`read` returns for the same ``quarters``."""
         kept = [part for part in self.parts(table) if not part.may_hold(quarters)]
         self._parts[table.name] = kept + self._write(table, rows)
 
-    def drop_quarters(self, table: Table, quarters: QuarterTest) -> None:
-        """Take whole quarters out of a table without reading them."""
+    def drop(self, table: Table, parts: Collection[Part]) -> None:
+        """Take folders out of a table without reading them."""
         if self.has(table):
-            self._parts[table.name] = [p for p in self.parts(table) if p.quarter is None or not quarters(p.quarter)]
+            self._parts[table.name] = [part for part in self.parts(table) if part not in parts]
+
+    def take_files(self, table: Table, scanned_files: Collection[str]) -> tuple[DataFrame, bool]:
+        """Take files out of a table. Returns their rows, and whether each file held only one quarter.
+
+        Nothing is assumed about the layout of an adopted input, so it is taken whole.
+        """
+        holder, names, taken = self.holder_of(self.parts(table)), {}, []
+        for file in scanned_files:
+            names.setdefault(holder(file), []).append(_plain(file).name)
+        self.drop(table, names)
+        for part, own in names.items():
+            if part.adopted and part.quarter is None:
+                taken.append(part)
+                continue
+            taken += [part._replace(path=f"{part.path}/{name}", without=()) for name in own]
+            if self._file_names(rest := part._replace(without=(*part.without, *sorted(own)))):
+                self._parts[table.name].append(rest)
+        return self.scan(table, taken), all(part.quarter is not None for part in taken)
 
     def superseded_folders(self) -> list[str]:
-        """The folders written for this or an earlier version that this version doesn't use."""
+        """The folders and single files written for this or an earlier version that this version doesn't use."""
         used = {part.path for parts in self._parts.values() for part in parts}
         partly_used = {path.rpartition("/")[0] for path in used}
         candidates = []
@@ -129,30 +186,50 @@ class Store:
                     candidates += [f"{folder}/{quarter}" for quarter in quarters]
                 elif int(name[:10]) <= self.version:
                     candidates.append(folder)
+        own = [part for parts in self._parts.values() for part in parts if not part.adopted]
+        candidates += [f"{part.path}/{name}" for part in own for name in self._file_names(part, taken_out=True)]
         return [f"{self.root}/{folder}" for folder in candidates if folder not in used]
 
-    def _location(self, part: Part) -> str:
-        return part.path if part.adopted else f"{self.root}/{part.path}"
+    def erase_own_superseded(self) -> None:
+        """Delete the folders that this very object wrote and that the published version doesn't use.
+
+        What any other run wrote is never deleted, however long it has been superseded.
+        """
+        used = {part.path for parts in Store(self.spark, self.root)._parts.values() for part in parts}
+        used |= {path.rpartition("/")[0] for path in used}
+        for folder in self._own_folders - used:
+            system, location = files.locate(self.spark, f"{self.root}/{folder}")
+            system.delete(location, True)
+        self._own_folders &= used
+
+    def _file_names(self, part: Part, taken_out: bool = False) -> list[str]:
+        names = set(files.list_names(self.spark, self.location(part), "part-*"))
+        return sorted(names.intersection(part.without) if taken_out else names.difference(part.without))
+
+    def _new_folder(self, table: Table) -> str:
+        return f"{table.name}/{self.version + 1:010d}-{uuid.uuid4().hex}"
 
-    def _write(self, table: Table, rows: DataFrame) -> list[Part]:
-        folder = f"{table.name}/{self.version + 1:010d}-{uuid.uuid4().hex}"
+    def _write(self, table: Table, rows: DataFrame, is_laid_out: bool = False) -> list[Part]:
         rows = table.conform(rows)
-        if table.time_column is None:
-            rows.write.parquet(f"{self.root}/{folder}")
-            return [Part(folder)]
-        dated = rows.withColumn("quarter", quarter_column(table.time_column))
-        if table.mixes_dates:
-            # Otherwise every task would write a small file for every quarter. Spark splits a crowded quarter.
-            dated = dated.hint("rebalance", "quarter")
-        dated.write.partitionBy("quarter").parquet(f"{self.root}/{folder}")
+        if table.time_column:
+            labelled = rows.withColumn("quarter", quarter_column(table.time_column))
+            return self._write_labelled(table, labelled, is_laid_out)
+        folder = self._new_folder(table)
+        rows.write.parquet(f"{self.root}/{folder}")
+        self._own_folders.add(folder)
+        return [Part(folder)]
+
+    def _write_labelled(self, table: Table, rows: DataFrame, is_laid_out: bool) -> list[Part]:
+        if table.mixes_dates and not is_laid_out:
+            # Otherwise every task would write a small file for every quarter. Spark splits a crowded week.
+            week = week_start(F.col(table.time_column).cast("date"))
+            rows = rows.withColumn("week", week).hint("rebalance", "week").drop("week")
+        folder = self._new_folder(table)
+        rows.write.partitionBy("quarter").parquet(f"{self.root}/{folder}")
         names = files.list_names(self.spark, f"{self.root}/{folder}", "quarter=*")
+        self._own_folders.update([folder, *(f"{folder}/{name}" for name in names)])
         return [Part(f"{folder}/{name}", int(name.removeprefix("quarter="))) for name in names]
 
 
-def count_rows(frames: dict[str, list[DataFrame]]) -> dict[str, list[int]]:
-    """The size of every frame in each named list, all counted in one Spark query."""
-    flat = [rows for several in frames.values() for rows in several]
-    tagged = [rows.select(F.lit(number).alias("frame")) for number, rows in enumerate(flat)]
-    counts = dict(reduce(DataFrame.union, tagged).groupBy("frame").count().collect())
-    sizes = (counts.get(number, 0) for number in range(len(flat)))
-    return {name: [next(sizes) for _ in several] for name, several in frames.items()}
+def _plain(scanned_file: str) -> PurePosixPath:
+    return PurePosixPath(unquote(urlparse(scanned_file).path))

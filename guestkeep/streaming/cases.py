@@ -67,6 +67,6 @@ def stream_support_cases(
         CASES.upsert(store, merge_spans(CASES.read(store, keys_of=spans).union(spans), silence))
 
     store = Store(spark, store_dir)
-    logs = read_stream(spark, data_dir, SUPPORT_LOGS, pace).select("customer_id", "logged_at")
+    logs = read_stream(store, data_dir, SUPPORT_LOGS, pace).select("customer_id", "logged_at")
     run_stream("support_cases", logs, store, update_cases, pace)
     return CASES.read(store)

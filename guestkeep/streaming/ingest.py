@@ -83,8 +83,8 @@ def stream_booking_ingest(
 ) -> DataFrame:
     """Land arriving booking messages exactly once, quarantine those that break a rule, and return all outcomes."""
     store = Store(spark, store_dir)
-    messages = read_stream(spark, data_dir, BOOKING_FEED, pace).withColumn("outcome", _outcome(limits))
-    run_stream("booking_ingest", messages, store, _land, pace)
+    messages = read_stream(store, data_dir, BOOKING_FEED, pace).withColumn("outcome", _outcome(limits))
+    run_stream("booking_ingest", messages, store, _land, pace, ignores_repeats=True)
     landed = store.read(LANDED).union(store.read(QUARANTINED))
     return landed.select("message_id", "booking_id", "customer_id", "outcome")
 
@@ -103,7 +103,7 @@ def stream_quality_monitor(
     """
     store = Store(spark, store_dir)
     sent_date = F.col("sent_at").cast("date")
-    deliveries = read_stream(spark, data_dir, BOOKING_FEED, pace).select(
+    deliveries = read_stream(store, data_dir, BOOKING_FEED, pace).select(
         *MONITORED.columns,
         sent_date.alias("sent_date"),
         (F.datediff("batch_date", sent_date) > LATE_AFTER_DAYS).alias("is_late"),

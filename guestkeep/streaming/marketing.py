@@ -70,9 +70,9 @@ def stream_win_back_alerts(
     if not store.has(WATCHED):
         store.append(WATCHED, read_labels(spark, data_dir, as_of).where("is_churned = 1"))
         store.publish()
-    stays = completed_stays(read_stream(spark, data_dir, BOOKING_FEED, pace))
+    stays = completed_stays(read_stream(store, data_dir, BOOKING_FEED, pace))
     returns = stays.select("message_id", "customer_id", "check_in_date")
-    run_stream("win_back_alerts", returns, store, _raise_alerts, pace)
+    run_stream("win_back_alerts", returns, store, _raise_alerts, pace, ignores_repeats=True)
     return ALERTS.read(store)
 
 
@@ -105,10 +105,10 @@ def stream_offer_conversions(
     with each of its stays, so both streams are kept as days and each offer looks up only its next stay.
     """
     store = Store(spark, store_dir)
-    offers = dated_offers(read_stream(spark, data_dir, CAMPAIGN_OFFERS, pace))
-    stays = completed_stays(read_stream(spark, data_dir, BOOKINGS, pace))
+    offers = dated_offers(read_stream(store, data_dir, CAMPAIGN_OFFERS, pace))
+    stays = completed_stays(read_stream(store, data_dir, BOOKINGS, pace))
     events = offers.select("customer_id", F.col("offer_date").alias("day"), "offer_id").unionByName(
         stays.select("customer_id", F.col("check_in_date").alias("day")), allowMissingColumns=True
     )
-    run_stream("offer_conversions", events, store, partial(_match_offers, response_days), pace)
+    run_stream("offer_conversions", events, store, partial(_match_offers, response_days), pace, ignores_repeats=True)
     return CONVERSIONS.read(store)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 
 from guestkeep.sources import files
+from guestkeep.sources.scratch import short_lived_tables
 from guestkeep.sources.store import Store
 from guestkeep.sources.tables import Table
 
@@ -23,16 +26,34 @@ class Pace:
 UNTIL_CAUGHT_UP = Pace()
 
 
-def read_stream(spark: SparkSession, data_dir: str, table: Table, pace: Pace) -> DataFrame:
-    """The rows of the files that appear in ``<data_dir>/<name>.parquet``, with the declared schema."""
+def read_stream(store: Store, data_dir: str, table: Table, pace: Pace) -> DataFrame:
+    """A table's rows as they appear in the data folder, with the declared schema, for a stream into ``store``."""
+    spark, source = store.spark, Store(store.spark, data_dir)
+    path = _stored_files(store, source, table, pace) if source.has(table) else _arriving_files(spark, data_dir, table)
+    limits = {"maxFilesPerTrigger": pace.max_files_per_batch} if pace.max_files_per_batch else {}
+    return spark.readStream.schema(table.ddl).options(**limits).parquet(path)
+
+
+def _arriving_files(spark: SparkSession, data_dir: str, table: Table) -> str:
     path = table.path(data_dir)
     files.require(spark, path, f"{table.name} table")
     system, location = files.locate(spark, path)
-    if system.getFileStatus(location).isFile():
-        # The file source takes a folder or a pattern, so a single file is given as a pattern that only it matches.
-        path = f"{path[:-1]}[{path[-1]}]"
-    limits = {"maxFilesPerTrigger": pace.max_files_per_batch} if pace.max_files_per_batch else {}
-    return spark.readStream.schema(table.ddl).options(**limits).parquet(path)
+    # The file source takes a folder or a pattern, so a single file is given as a pattern that only it matches.
+    return f"{path[:-1]}[{path[-1]}]" if system.getFileStatus(location).isFile() else path
+
+
+def _stored_files(store: Store, source: Store, table: Table, pace: Pace) -> str:
+    """A pattern for the table as ``source`` has published it. Each run takes in what was appended since the last."""
+    if pace.poll_seconds:
+        raise ValueError(f"A stream can't poll the store at {source.root}; run it after each change instead")
+    paths = [files.absolute(store.spark, path) for path in source.paths(source.parts(table))]
+    followed = store.notes.setdefault("followed", {})
+    if not set(followed.get(table.name, [])) <= set(paths):
+        raise ValueError(f"Stored {table.name} that this stream has counted were rewritten; start it in a new store")
+    followed[table.name] = paths
+    escaped = [re.sub(r"[][{}*?,\\]", r"\\\g<0>", path) for path in paths or [f"{source.root}/{table.name}/nothing"]]
+    folder = commonprefix(escaped).rpartition("/")[0]
+    return folder + "/{" + ",".join(path.removeprefix(f"{folder}/") for path in escaped) + "}"
 
 
 def run_stream(
@@ -42,18 +63,30 @@ def run_stream(
     apply_batch: Callable[[Store, DataFrame], None],
     pace: Pace,
     stateful: bool = False,
+    ignores_repeats: bool = False,
 ) -> None:
     """Run ``stream``, letting ``apply_batch`` stage each micro-batch's changes in ``store``.
 
-    The batch's number is published with its changes. Spark replays the last batch if it stopped before noting it
-    as done, and that number tells whether the replay must be skipped.
+    The checkpoint's id and the batch's number are published with its changes. Spark replays the last batch if it
+    stopped before noting it as done, and these tell whether the replay must be skipped.
+
+    A new checkpoint delivers every file again. That is an error unless ``apply_batch`` ``ignores_repeats`` of rows.
     """
+    checkpoint = f"{store.root}/_checkpoints/{name}"
+    progress, known_ids = (store.notes.setdefault(note, {}) for note in ("last_batch", "checkpoint_ids"))
+    if name in progress and not files.exists(store.spark, f"{checkpoint}/metadata"):
+        known_ids[name] = None
 
     def commit(batch: DataFrame, batch_no: int) -> None:
-        progress = store.notes.setdefault("last_batch", {})
-        if batch_no > progress.get(name, -1):
-            apply_batch(store, batch)
-            progress[name] = batch_no
+        checkpoint_id = files.read_json(store.spark, f"{checkpoint}/metadata")["id"]
+        is_same = known_ids.get(name, checkpoint_id) == checkpoint_id
+        last = progress.get(name, -1) if is_same else -1
+        if not (is_same or ignores_repeats) or batch_no not in (last, last + 1):
+            raise ValueError(f"The checkpoint {checkpoint} doesn't match its store; restore it or start a new store")
+        if batch_no > last:
+            with short_lived_tables():
+                apply_batch(store, batch)
+            progress[name], known_ids[name] = batch_no, checkpoint_id
             store.publish()
         elif stateful:
             # Spark's own state only advances if the batch is computed.

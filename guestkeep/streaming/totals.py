@@ -35,7 +35,7 @@ def stream_rfm_state(
     It is the batch jobs' aggregation run as streaming state; each micro-batch upserts the guests that it changed.
     """
     store = Store(spark, store_dir)
-    totals = guest_totals(read_stream(spark, data_dir, BOOKINGS, pace))
+    totals = guest_totals(read_stream(store, data_dir, BOOKINGS, pace))
     run_stream("rfm_state", totals, store, GUEST_STATE.upsert, pace, stateful=True)
     return GUEST_STATE.read(store).select(
         "customer_id",
@@ -52,12 +52,13 @@ def stream_rfm_state(
 
 def _move_bookings(store: Store, batch: DataFrame) -> None:
     """Count each booking's newest version, and take back the version that was counted before."""
-    counted = COUNTED_VERSIONS.read(store).select("booking_id", F.struct("message_id", *_ENTRY).alias("old"))
-    changes = materialize(
-        last_version(batch, ["booking_id"], ["message_id"])
-        .join(counted, "booking_id", "left")
-        .where("old IS NULL OR old.message_id < message_id")
-    )
+    latest, old = last_version(batch, ["booking_id"], ["message_id"]), F.struct("message_id", *_ENTRY).alias("old")
+    if not COUNTED_VERSIONS.is_empty(store):
+        # A micro-batch has no known size, and without one its keys couldn't filter the state in its scan.
+        latest = materialize(latest)
+    counted = COUNTED_VERSIONS.read(store, keys_of=latest).select("booking_id", old)
+    paired = latest.join(counted, "booking_id", "left")
+    changes = materialize(paired.where("old IS NULL OR old.message_id < message_id"))
     added = changes.select(*_ENTRY, F.lit(1))
     taken_back = changes.where("old IS NOT NULL").select("old.week_start", "old.status", -F.col("old.cents"), F.lit(-1))
     totals = (
@@ -82,11 +83,11 @@ def stream_weekly_booking_totals(
     """
     store = Store(spark, store_dir)
     versions = (
-        read_stream(spark, data_dir, BOOKING_FEED, pace)
+        read_stream(store, data_dir, BOOKING_FEED, pace)
         .dropna(subset=["booking_id", "check_in_date", "status"])
         .withColumns({"week_start": week_start(F.col("check_in_date")), "cents": to_cents("amount_spent")})
         .select(COUNTED_VERSIONS.columns)
     )
-    run_stream("weekly_booking_totals", versions, store, _move_bookings, pace)
+    run_stream("weekly_booking_totals", versions, store, _move_bookings, pace, ignores_repeats=True)
     totals = store.read(WEEKLY_TOTALS)
     return totals.select("week_start", "status", "booking_count", from_cents(F.col("cents")).alias("total_amount"))

@@ -139,3 +139,20 @@ def saved_report(folder, name):
 
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def rows_scanned(spark):
+    """Yields a function that, after the block, tells how many rows its stages read from files."""
+    context, none = spark.sparkContext._jsc.sc(), spark._jvm.java.util.ArrayList()
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = context.statusStore().stageList(none, False, False, quantiles, none).iterator()
+        while newest_first.hasNext():
+            yield newest_first.next()
+
+    last, counts = next((stage.stageId() for stage in stages()), -1), []
+    yield lambda: sum(counts)
+    counts += [stage.inputRecords() for stage in itertools.takewhile(lambda stage: stage.stageId() > last, stages())]

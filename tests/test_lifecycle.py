@@ -15,7 +15,7 @@ from guestkeep.plans.lifecycle.inspection import quarantined_rows, superseded_fo
 from guestkeep.plans.lifecycle.load import historical_load, load_quarantine, table_counts
 from guestkeep.plans.lifecycle.refresh import weekly_catch_up, weekly_refresh
 from guestkeep.plans.lifecycle.retention import customer_purge_list, retention_cleanup
-from guestkeep.plans.lifecycle.upsert import MERGE_QUARANTINE, upsert_bookings
+from guestkeep.plans.lifecycle.upsert import merge_quarantine, upsert_bookings
 from guestkeep.plans.quality.findings import orphan_rows
 from guestkeep.session import run_together
 from guestkeep.settings import REFRESH_TIME
@@ -80,7 +80,8 @@ class PlainStore:
 
 def contents(spark, store_dir):
     store = Store(spark, store_dir)
-    tables = [*GUEST_TABLES, *map(quarantine, GUEST_TABLES), *map(load_quarantine, GUEST_TABLES), MERGE_QUARANTINE]
+    quarantines = quarantine, load_quarantine, merge_quarantine
+    tables = [*GUEST_TABLES, *(held(table) for held in quarantines for table in GUEST_TABLES)]
     return {table.name: sorted(store.read(table).collect(), key=repr) for table in tables if store.has(table)}
 
 
@@ -244,7 +245,8 @@ def test_a_failed_cleanup_is_undone_and_the_append_goes_on(spark, small, tmp_pat
     assert "disk full" in caplog.text
 
 
-def test_a_purged_or_unknown_customers_id_is_never_assigned(spark, tmp_path):
+@pytest.mark.parametrize("avoid_all_known_ids, assigned", [(False, 2), (True, 52)])
+def test_purged_and_unknown_customers_ids_are_avoided_on_request(spark, tmp_path, avoid_all_known_ids, assigned):
     folder = write_tables(
         tmp_path,
         customers=[customer(1), customer(50)],
@@ -253,7 +255,14 @@ def test_a_purged_or_unknown_customers_id_is_never_assigned(spark, tmp_path):
     )
     weekly_refresh(spark, folder, folder)
     write_rows(CUSTOMER_FEED.path(folder), CUSTOMER_FEED, [message(1, customer(None))])
-    assert append_customers(spark, folder, folder).first().customer_id == 52
+    assert append_customers(spark, folder, folder, avoid_all_known_ids).first().customer_id == assigned
+
+
+def test_a_used_store_assigns_the_same_ids_as_a_fresh_one(spark, tmp_path):
+    tables = {"customers": [customer(1), customer(50)], "bookings": [booking("b"), booking("orphan", 900_000)]}
+    folder = write_tables(tmp_path / "data", customer_feed=[message(1, customer(None))], **tables)
+    retention_cleanup(spark, folder, f"{tmp_path}/store")
+    assert append_customers(spark, folder, f"{tmp_path}/store").first().customer_id == 51
 
 
 def test_an_old_message_does_not_bring_back_what_has_expired(spark, tmp_path):
@@ -280,7 +289,7 @@ def test_the_latest_sent_correction_wins_across_runs(spark, tmp_path):
         "new": (100, None, "inserted"),
     }
     assert oldest in Store(spark, folder).parts(BOOKINGS)
-    assert Store(spark, folder).read(MERGE_QUARANTINE).count() == 1
+    assert Store(spark, folder).read(merge_quarantine(BOOKINGS)).count() == 1
     assert rfm_features(spark, folder).first().monetary_total_spent == 209
 
 
