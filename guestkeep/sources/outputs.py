@@ -23,8 +23,8 @@ _LOGGED_ROWS = 12
 class Outputs:
     """A job's output folder; without one, a new folder in the cluster's shared folder.
 
-    Saving under a name again replaces that output and leaves the rest of the folder alone. The earlier version
-    stays in place until the new one is complete, and is then kept under ``_replaced``; nothing is deleted.
+    An output gets its name only once it is complete. Saving under a name again replaces that output and leaves the
+    rest of the folder alone. The earlier version is then kept under ``_replaced``; nothing is deleted.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -57,15 +57,13 @@ class Outputs:
     def save(self, name: str, write: Callable[[str], None]) -> str:
         """Have ``write`` create the named output, such as a model, at the path it is given; return where it ends up."""
         path, claim = self.path(name), self.path(f"_written/{name}")
-        if not files.exists(self.spark, path):
-            files.write_json(self.spark, claim, {"output": name})
-            write(path)
-        elif files.exists(self.spark, claim):
-            swap = self.path(f"_replaced/{name}/{datetime.now():%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}")
-            write(f"{swap}.draft")
-            files.rename(self.spark, path, swap)
-            files.rename(self.spark, f"{swap}.draft", path)
-        else:
+        if files.exists(self.spark, path) and not files.exists(self.spark, claim):
             raise FileExistsError(f"{path} exists and is not an earlier output; choose another output folder")
+        stamp = f"{datetime.now():%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
+        write(draft := self.path(f"_drafts/{stamp}"))
+        files.write_json(self.spark, claim, {"output": name})
+        if files.exists(self.spark, path):
+            files.rename(self.spark, path, self.path(f"_replaced/{name}/{stamp}"))
+        files.rename(self.spark, draft, path)
         log.info("Saved %s", path)
         return path

@@ -1,6 +1,8 @@
 """Files, outputs, the store and the database."""
 
 import csv
+from bisect import bisect
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -12,15 +14,15 @@ from pyspark.errors import PySparkException
 from guestkeep.plans.exchange.extract import database_extract, database_import
 from guestkeep.plans.exchange.handover import support_log_csv_exchange
 from guestkeep.session import collect_at_most, small_frame
-from guestkeep.sources import keyed, scratch
+from guestkeep.sources import files, keyed, scratch
 from guestkeep.sources.csv_files import read_csv
-from guestkeep.sources.database import Database, private_database
+from guestkeep.sources.database import Database, private_database, text_cuts
 from guestkeep.sources.keyed import KeyedTable
 from guestkeep.sources.outputs import Outputs
 from guestkeep.sources.store import Store
 from guestkeep.sources.tables import BOOKINGS, CUSTOMERS, GUEST_TABLES
 from tests.samples import AWKWARD_TEXTS
-from tests.support import assert_matches_sql, assert_same_rows, records
+from tests.support import Stopped, assert_matches_sql, assert_same_rows, records
 
 TRICKY_TEXT = st.text(st.sampled_from('",\\\r\n \t\x00#\N{BYTE ORDER MARK}') | st.characters(codec="utf-8"), max_size=8)
 
@@ -64,6 +66,23 @@ def test_outputs_never_overwrite_what_they_did_not_write(spark, tmp_path):
     assert (tmp_path / "notes" / "keep.txt").exists()
 
 
+def test_a_stopped_save_leaves_no_output(spark, tmp_path):
+    def write_half(path):
+        spark.range(1).write.parquet(path)
+        raise Stopped
+
+    with pytest.raises(Stopped):
+        Outputs(spark, str(tmp_path)).save("scores", write_half)
+    assert not (tmp_path / "scores").exists()
+
+
+def test_short_lived_tables_go_and_kept_ones_stay(spark):
+    with scratch.short_lived_tables() as keep:
+        passing = scratch.materialize(spark.range(3))
+        kept = keep(passing)
+    assert kept.count() == 3 and not any(files.exists(spark, file) for file in passing.inputFiles())
+
+
 def test_scratch_tables_go_to_the_configured_folder(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda _, name, default=None: str(tmp_path))
     assert scratch.new_folder(spark, "table").startswith(str(tmp_path))
@@ -103,6 +122,24 @@ def test_upserts_replace_all_rows_of_their_keys(spark, monkeypatch):
         assert_same_rows(table.read(store).collect(), [(key, v) for key, values in wanted.items() for v in values])
 
 
+def test_small_upserts_never_rewrite_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_PENDING_UPSERTS", 2)
+    store, table = Store(spark), KeyedTable("pairs", {"key": "bigint", "value": "int"}, ["key"])
+    table.upsert(store, spark.range(50_000).selectExpr("id AS key", "-1 AS value"))
+    first_files = set(table.read(store).inputFiles())
+    for step in range(7):
+        table.upsert(store, small_frame(spark, [(step % 2, step)], "key bigint, value int"))
+    assert first_files < set(table.read(store).inputFiles()) and len(store.parts(table._stored)) <= 3
+    assert_same_rows(table.read(store, keys_of=spark.range(3).toDF("key")).collect(), [(0, 6), (1, 5), (2, -1)])
+
+
+@pytest.mark.parametrize("form", ["booking-{:07d}", "0190a{:06x}-7000", "K'{:05X}"])
+def test_text_keys_are_cut_between_their_real_ends(form):
+    keys = [form.format(number) for number in range(5_050, 9_050)]
+    cuts = text_cuts(keys[0], keys[-1], 4)
+    assert list(Counter(bisect(cuts, key) for key in keys).values()) == pytest.approx([1000] * 4, abs=2)
+
+
 def test_whole_tables_survive_the_database_with_any_number_of_readers(spark, awkward, tmp_path, monkeypatch):
     with private_database(spark, *GUEST_TABLES) as database:
         for table in GUEST_TABLES:
