@@ -1,4 +1,7 @@
-"""The command line: ``python -m guestkeep <job> [options]``. A job's arguments are its options."""
+"""The command line: ``python -m guestkeep <job> [options]``. A job's arguments are its options.
+
+Times and dates that aren't given are those of the present, not the fixed ones that the jobs default to in Python.
+"""
 
 from __future__ import annotations
 
@@ -16,6 +19,7 @@ from typing import Any, get_args, get_origin, get_type_hints
 
 from guestkeep.jobs import JOBS
 from guestkeep.session import build_session
+from guestkeep.settings import REPORT_DATE
 from guestkeep.sources.outputs import Outputs
 
 log = logging.getLogger(__name__)
@@ -32,6 +36,14 @@ def _day(text: str) -> date:
 _PARSERS = {datetime: _time, date: _day}
 
 
+def _moved_to_the_present(default: Any) -> Any:
+    if isinstance(default, datetime):
+        return _time("now")
+    if isinstance(default, date):
+        return default + (date.today() - REPORT_DATE)
+    return tuple(map(_moved_to_the_present, default)) if isinstance(default, tuple) else default
+
+
 def _parameters(target: Callable) -> Iterator[tuple[str, Any, Any]]:
     """Name, type and default of each parameter of a job or a settings class."""
     hints = get_type_hints(target)
@@ -51,10 +63,10 @@ def _add_options(parser: argparse.ArgumentParser, target: Callable, configured:
         if kind is bool:
             form = {"action": argparse.BooleanOptionalAction}
         elif get_origin(kind) is tuple:
-            form = {"type": get_args(kind)[0], "nargs": "+"}
+            form = {"type": _PARSERS.get(get_args(kind)[0], get_args(kind)[0]), "nargs": "+"}
         else:
             form = {"type": _PARSERS.get(kind, kind)}
-        default = configured.get(name, default)
+        default = configured.get(name, _moved_to_the_present(default))
         required = default is inspect.Parameter.empty
         hint = "required" if required else f"default: {default}".replace("%", "%%")
         parser.add_argument(f"--{name.replace('_', '-')}", default=default, required=required, help=hint, **form)

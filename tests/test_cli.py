@@ -2,7 +2,7 @@
 
 import subprocess
 import sys
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pandas as pd
@@ -42,6 +42,16 @@ def test_a_misspelt_setting_is_refused(tmp_path, content):
         parse_options(["churn_labels", "--data-dir", "any", "--config", str(tmp_path / "settings.toml")])
 
 
+def test_times_default_to_the_present():
+    def default(job, name):
+        return getattr(parse_options([job, "--data-dir", "any"]), name)
+
+    for job, name in (("weekly_refresh", "run_time"), ("weekly_marketing_run", "run_time"), ("churn_labels", "as_of")):
+        assert abs(default(job, name) - datetime.now()) < timedelta(minutes=1)
+    assert default("churn_backtest", "until") == date.today()
+    assert default("forecast_walk_forward", "cutoffs")[-1] == date.today() - timedelta(days=90)
+
+
 def test_the_example_settings_are_valid():
     options = parse_options(["weekly_refresh", "--config", str(ROOT / "guestkeep.example.toml")])
     assert options.retention_days == 1825 and isinstance(options.run_time, datetime)
@@ -49,7 +59,7 @@ def test_the_example_settings_are_valid():
 
 def test_the_stages_chain_through_their_folders(spark, small, tmp_path):
     features, prepared, model = (str(tmp_path / name) for name in ("features", "prepared", "model"))
-    assert main(["master_dataset", "--data-dir", small, "--output-dir", features]) == 0
+    assert main(["master_dataset", "--data-dir", small, "--output-dir", features, "--as-of", "2024-12-31T12"]) == 0
     assert main(["split_saved_master", "--input-dir", features, "--train-ratio", "0.7", "--seed", "1"]) == 0
     assert main(["prepare_saved_splits", "--input-dir", features, "--output-dir", prepared]) == 0
     assert main(["train_on_prepared", "--input-dir", prepared, "--model-dir", model, "--features", "age"]) == 0
