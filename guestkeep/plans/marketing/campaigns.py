@@ -16,7 +16,7 @@ from guestkeep.operators.joins import lookup_join
 from guestkeep.operators.spans import DaySpan
 from guestkeep.plans.features.labels import completed_stays
 from guestkeep.sources.scratch import materialize
-from guestkeep.sources.tables import BOOKINGS, CAMPAIGN_OFFERS, CUSTOMERS
+from guestkeep.sources.tables import BOOKINGS, CAMPAIGN_HOLDOUTS, CAMPAIGN_OFFERS, CUSTOMERS
 
 RESPONSE_DAYS = 30
 
@@ -44,8 +44,8 @@ def with_first_stay(offers: DataFrame, stays: DataFrame, response_days: int) ->
 def campaign_conversion(spark: SparkSession, data_dir: str, response_days: int = RESPONSE_DAYS) -> DataFrame:
     """Measure the share of targeted guests who stay within 30 days of an offer, by segment and offer type.
 
-    The check-in stands for the time of booking, which isn't recorded. There is no control group, so guests who would
-    have come anyway count too.
+    The check-in stands for the time of booking, which isn't recorded. Guests who would have come anyway count too;
+    ``offer_uplift`` tells how many those are.
     """
     sent = dated_offers(CAMPAIGN_OFFERS.read(spark, data_dir)).drop("incentive_cost").distinct()
     segments = CUSTOMERS.read(spark, data_dir).select("customer_id", "job_category")
@@ -101,3 +101,40 @@ def retention_roi(spark: SparkSession, data_dir: str, response_days: int = RESPO
             from_cents(revenue - cost).alias("net_return"),
         )
     )
+
+
+def offer_uplift(spark: SparkSession, data_dir: str, response_days: int = RESPONSE_DAYS) -> DataFrame:
+    """Measure, by segment, how many more offered guests come back than guests who were held out of the campaign.
+
+    A guest has returned after a stay within 30 days of any time that they were picked. Guests in both groups count in
+    neither. An uplift of less than twice its standard error may well be chance.
+    """
+    held_out = CAMPAIGN_HOLDOUTS.read(spark, data_dir).withColumnRenamed("held_out_at", "offered_at")
+    offers, holdouts = (
+        dated_offers(rows).select("customer_id", "offer_date", F.lit(is_offer).alias("is_offer"))
+        for rows, is_offer in ((CAMPAIGN_OFFERS.read(spark, data_dir), True), (held_out, False))
+    )
+    days = offers.union(holdouts).groupBy("customer_id", "offer_date")
+    days = materialize(days.agg(F.every("is_offer").alias("offered"), F.every(~F.col("is_offer")).alias("holdout")))
+    stays = stays_in_campaign(BOOKINGS.read(spark, data_dir), days, response_days)
+    stay_days = stays.select("customer_id", "check_in_date").distinct()
+    answered = nearest_event(days, stay_days, "customer_id", "offer_date", "check_in_date", forward=True)
+
+    groups = ("offered", "holdout")
+    has_returned = F.some(F.datediff("check_in_date", "offer_date") <= response_days).alias("has_returned")
+    guests = answered.groupBy("customer_id").agg(*[F.every(group).alias(group) for group in groups], has_returned)
+    sizes = {group: F.count_if(group) for group in groups}
+    returned = {group: F.count_if(F.col(group) & F.col("has_returned")) for group in groups}
+    rates = {group: F.try_divide(returned[group], sizes[group]) for group in groups}
+    uplift = rates["offered"] - rates["holdout"]
+    variance = sum(F.try_divide(rates[group] * (1 - rates[group]), sizes[group]) for group in groups)
+    segments = guests.join(CUSTOMERS.read(spark, data_dir), "customer_id").groupBy("job_category")
+    return segments.agg(
+        *[sizes[group].alias(f"{group}_guests") for group in groups],
+        (F.count("*") - sum(sizes.values())).alias("mixed_guests"),
+        *[returned[group].alias(f"{group}_returned") for group in groups],
+        *[rates[group].alias(f"{group}_rate") for group in groups],
+        uplift.alias("uplift"),
+        (uplift * sizes["offered"]).alias("extra_guests"),
+        F.sqrt(variance).alias("standard_error"),
+    )

@@ -132,3 +132,21 @@ CAMPAIGN_OFFERS = Table(
         "incentive_cost": "double",
     },
 )
+
+CAMPAIGN_HOLDOUTS = Table(
+    "campaign_holdouts", {"holdout_id": "bigint", "customer_id": "bigint", "held_out_at": "timestamp_ntz"}
+)
+
+RESERVATIONS = Table(
+    "reservations",
+    {
+        "reservation_id": "bigint",
+        "customer_id": "bigint",
+        "booked_at": "timestamp_ntz",
+        "check_in_date": "date",
+        "check_out_date": "date",
+        "amount_spent": "double",
+        "status_changes": "array<struct<status:string,set_at:timestamp_ntz>>",
+    },
+    key="reservation_id",
+)

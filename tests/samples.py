@@ -9,9 +9,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from guestkeep.settings import BOOKING_CHANNELS, ROOM_TYPES, SEGMENTS
-from guestkeep.sources.tables import CAMPAIGN_OFFERS, FEED_OF, GUEST_TABLES, OUTSIDE_SCORES, SEGMENT_RULES
-
-INPUT_TABLES = (SEGMENT_RULES, *GUEST_TABLES, *FEED_OF.values(), OUTSIDE_SCORES, CAMPAIGN_OFFERS)
+from guestkeep.sources.tables import (
+    CAMPAIGN_HOLDOUTS,
+    CAMPAIGN_OFFERS,
+    FEED_OF,
+    GUEST_TABLES,
+    OUTSIDE_SCORES,
+    RESERVATIONS,
+    SEGMENT_RULES,
+)
+
+CAMPAIGN_TABLES = (CAMPAIGN_OFFERS, CAMPAIGN_HOLDOUTS)
+INPUT_TABLES = (SEGMENT_RULES, *GUEST_TABLES, *FEED_OF.values(), OUTSIDE_SCORES, *CAMPAIGN_TABLES, RESERVATIONS)
 BUSINESS, VACATION, OCCASIONAL = SEGMENTS
 RULES = [(BUSINESS, 180, 3, 12), (VACATION, 90, 7, 4), (OCCASIONAL, 365, 5, 1)]
 
@@ -22,6 +31,7 @@ _ARROW_TYPES = {
     "double": pa.float64(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
+    RESERVATIONS.columns["status_changes"]: pa.list_(pa.struct({"status": pa.string(), "set_at": pa.timestamp("us")})),
 }
 
 AWKWARD_TEXTS = [
@@ -156,6 +166,18 @@ class _Awkward:
     def note(self, interaction_id):
         return note(interaction_id, self.rarely(self.guest(), *self.ids[-4:]), self.time(), self.pick(AWKWARD_TEXTS))
 
+    def reservation(self, number):
+        times = [None, datetime(2024, 6, 1), datetime(2024, 12, 31, 12), datetime(2024, 12, 31, 12, 0, 0, 1)]
+        statuses = ["Confirmed", "Confirmed", "confirmed", "Cancelled", None]
+        changes = [self.rarely((self.pick(statuses), self.pick(times)), None) for _ in range(self.pick(range(4)))]
+        check_in = self.pick([self.day(), date.fromisoformat(self.pick(self.BOUNDARY_DAYS[-5:]))])
+        row = number, self.guest(), self.time(), check_in, check_in, self.pick([0.1, 0.2, 99.99]), changes
+        return self.with_gaps(dict(zip(RESERVATIONS.columns, row)), keep=["reservation_id"])
+
+    def holdout(self, number):
+        row = number, self.guest(), self.time()
+        return self.with_gaps(dict(zip(CAMPAIGN_HOLDOUTS.columns, row)), keep=["holdout_id"])
+
     def with_gaps(self, row, keep=()):
         return row | {name: None for name in row if name not in keep and self.random.random() < 0.03}
 
@@ -212,6 +234,8 @@ def write_awkward_tables(folder, seed):
         campaign_offers=make.with_repeats(
             [make.with_gaps(dict(zip(CAMPAIGN_OFFERS.columns, offer)), keep=["offer_id"]) for offer in offers]
         ),
+        campaign_holdouts=make.with_repeats(list(map(make.holdout, range(120)))),
+        reservations=list(map(make.reservation, range(600))),
     )
 
 
@@ -231,4 +255,6 @@ def write_extreme_tables(folder):
         support_log_feed=[message(n, note(None, guest, day)) for n, (guest, day) in visits],
         outside_scores=[(guest, "m", datetime.fromisoformat(day), n % 2 * 5e-324) for n, (guest, day) in visits],
         campaign_offers=[(n, guest, datetime.fromisoformat(day), None, 0.01) for n, (guest, day) in visits],
+        campaign_holdouts=[(n, 1, datetime.fromisoformat(day)) for n, day in enumerate(days)],
+        reservations=[(n, guest, datetime.min, date.fromisoformat(day), None, 0.1, []) for n, (guest, day) in visits],
     )
