@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import time
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
@@ -10,15 +11,27 @@ from unittest import mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from guestkeep.sources import keyed
+from guestkeep.plans.lifecycle.load import historical_load
+from guestkeep.plans.lifecycle.upsert import upsert_bookings
+from guestkeep.plans.quality.findings import orphan_rows
+from guestkeep.sources import files, keyed, scratch
 from guestkeep.sources.store import Store
-from guestkeep.sources.tables import BOOKING_FEED, BOOKINGS, CAMPAIGN_OFFERS, SUPPORT_LOGS
+from guestkeep.sources.tables import (
+    BOOKING_FEED,
+    BOOKINGS,
+    CAMPAIGN_OFFERS,
+    CUSTOMERS,
+    FEED_OF,
+    GUEST_TABLES,
+    SUPPORT_LOGS,
+)
 from guestkeep.streaming.cases import stream_support_cases
 from guestkeep.streaming.ingest import stream_booking_ingest, stream_quality_monitor
 from guestkeep.streaming.marketing import stream_offer_conversions, stream_win_back_alerts
 from guestkeep.streaming.runner import Pace
+from guestkeep.streaming.sync import stream_store_sync
 from guestkeep.streaming.totals import GUEST_STATE, stream_rfm_state, stream_weekly_booking_totals
-from tests.samples import INPUT_TABLES, booking, note, write_rows
+from tests.samples import INPUT_TABLES, booking, customer, message, note, write_rows, write_tables
 from tests.support import Stopped, assert_matches_sql, records, stopping_at
 
 STREAMED = {
@@ -29,6 +42,7 @@ STREAMED = {
     stream_rfm_state: [BOOKINGS],
     stream_support_cases: [SUPPORT_LOGS],
     stream_offer_conversions: [CAMPAIGN_OFFERS, BOOKINGS],
+    stream_store_sync: list(FEED_OF.values()),
 }
 
 
@@ -100,3 +114,82 @@ def test_a_polling_stream_takes_in_files_as_they_come(spark, tmp_path):
         finally:
             for query in spark.streams.active:
                 query.stop()
+
+
+def test_a_new_checkpoint_gives_all_rows_or_a_clear_error(spark, tmp_path):
+    def run(job):
+        return job(spark, str(tmp_path), f"{tmp_path}/{job.__name__}")
+
+    deliver(tmp_path, BOOKING_FEED, 0, [message(1, booking("a"))])
+    for job in (stream_booking_ingest, stream_quality_monitor):
+        run(job)
+        os.rename(tmp_path / job.__name__ / "_checkpoints", tmp_path / job.__name__ / "_mislaid")
+    deliver(tmp_path, BOOKING_FEED, 1, [message(2, booking("b"))])
+    assert sorted(row.message_id for row in run(stream_booking_ingest).collect()) == [1, 2]
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="doesn't match its store"):
+            run(stream_quality_monitor)
+
+
+def test_a_later_batch_shuffles_only_its_own_part_of_the_state(spark, tmp_path, as_if_large, executed_plans):
+    for number in (0, 1):
+        executed_plans.clear()
+        deliver(tmp_path, BOOKING_FEED, number, [message(number * 1000 + n, booking(f"b{n}")) for n in range(1000)])
+        stream_weekly_booking_totals(spark, str(tmp_path), f"{tmp_path}/store")
+    plans = "\n".join(plan for plans in executed_plans.values() for plan in plans)
+    # What stands between each scan of the state and the shuffle above it.
+    *above_scans, _ = re.split(r"FileScan parquet \[booking_id[^]]*message_id[^]]*cents#\d+L\]", plans)
+    steps = [above.rpartition("Exchange hash")[2] for above in above_scans]
+    assert steps and all(re.search("BroadcastHashJoin.*LeftSemi", between) for between in steps)
+
+
+def test_scratch_tables_do_not_pile_up(spark, tmp_path):
+    for number in range(20):
+        deliver(tmp_path, SUPPORT_LOGS, number, [note(str(number), number)])
+    folder, seen = scratch.new_folder(spark, "table").rpartition("/")[0], []
+    before = files.list_names(spark, folder)
+
+    def publish(store, publish=Store.publish):
+        seen.append(files.list_names(spark, folder))
+        publish(store)
+
+    with mock.patch.object(Store, "publish", publish):
+        cases = stream_support_cases(spark, str(tmp_path), f"{tmp_path}/store", Pace(max_files_per_batch=1))
+    assert cases.count() == 20 and seen == [before] * 20
+
+
+def test_a_stream_follows_appends_to_a_store_and_refuses_rewrites(spark, tmp_path):
+    history = [booking("a"), booking("b", 1, "2021-01-01")]
+    folder = write_tables(tmp_path / "data", customers=[customer(1)], bookings=history)
+    store_dir = str(tmp_path / "store")
+
+    def stays():
+        return stream_rfm_state(spark, store_dir, f"{tmp_path}/state").first().completed_count
+
+    historical_load(spark, folder, store_dir)
+    assert stays() == 2
+    write_rows(BOOKING_FEED.path(folder), BOOKING_FEED, [message(1, booking("c"))])
+    upsert_bookings(spark, folder, store_dir)
+    assert stays() == 3
+    write_rows(BOOKING_FEED.path(folder), BOOKING_FEED, [message(2, booking("a", status="Cancelled"))])
+    upsert_bookings(spark, folder, store_dir)
+    with pytest.raises(ValueError, match="rewritten"):
+        stays()
+
+
+def test_a_booking_waits_for_its_guest_and_keys_are_assigned_once(spark, tmp_path):
+    store_dir = f"{tmp_path}/store"
+    for table in GUEST_TABLES:
+        write_rows(table.path(tmp_path), table, [])
+
+    def guests_after(number, sign_ups=(), bookings=(), notes=()):
+        for feed, rows in zip(FEED_OF.values(), (sign_ups, bookings, notes)):
+            deliver(tmp_path, feed, number, rows)
+        summary = stream_store_sync(spark, str(tmp_path), store_dir).collect()
+        assert orphan_rows(spark, store_dir).isEmpty()
+        return [(row.customer_id, row.booking_count, row.log_count) for row in summary]
+
+    assert guests_after(0, [message(1, customer(None))], [message(1, booking(None, 1))], [message(1, note(None))]) == []
+    os.rename(f"{store_dir}/_checkpoints", f"{store_dir}/_mislaid")
+    assert guests_after(1, [message(2, customer(1)), message(3, customer(None))]) == [(1, 1, 1)]
+    assert CUSTOMERS.read(spark, store_dir).select("customer_id").distinct().count() == 3
