@@ -7,6 +7,7 @@ from guestkeep.plans.features import (
     forecast,
     incremental,
     labels,
+    lead_times,
     master,
     rfm,
     stability,
@@ -14,14 +15,14 @@ from guestkeep.plans.features import (
     tiers,
     topics,
 )
-from guestkeep.plans.lifecycle import append, inspection, load, refresh, retention, segments, upsert
-from guestkeep.plans.marketing import campaigns, targeting
+from guestkeep.plans.lifecycle import append, erasure, inspection, load, refresh, retention, segments, upsert
+from guestkeep.plans.marketing import campaigns, targeting, weekly_run
 from guestkeep.plans.personas import drift, grouping, outcomes
 from guestkeep.plans.quality import findings, scorecard, validation
 from guestkeep.plans.reports import bookings, churn, history, returns
 from guestkeep.plans.synthesis import tables
-from guestkeep.plans.training import churn_model, forecasting, preparation, reasons, splitting, tuning
-from guestkeep.streaming import cases, ingest, marketing, totals
+from guestkeep.plans.training import churn_model, forecasting, preparation, reasons, splitting, tuning, walk_forward
+from guestkeep.streaming import cases, ingest, marketing, sync, totals
 
 JOBS = {
     "Store": (
@@ -33,6 +34,7 @@ JOBS = {
         refresh.weekly_catch_up,
         retention.retention_cleanup,
         retention.customer_purge_list,
+        erasure.erase_expired_data,
         append.append_customers,
         append.append_bookings,
         append.append_support_logs,
@@ -69,6 +71,7 @@ JOBS = {
         forecast.forecast_dataset,
         activity.rolling_window_features,
         activity.trailing_booking_history,
+        lead_times.booking_lead_time_features,
         support.support_engagement_features,
         support.support_log_stay_match,
         topics.support_log_topics,
@@ -113,6 +116,7 @@ JOBS = {
         forecasting.logistic_churn_forecast,
         forecasting.boosted_churn_forecast,
         forecasting.neural_churn_forecast,
+        walk_forward.forecast_walk_forward,
     ),
     "Evaluation": (
         classification.confusion_matrix,
@@ -138,12 +142,15 @@ JOBS = {
     "Marketing": (
         targeting.weekly_target_list,
         targeting.forecast_target_list,
+        weekly_run.weekly_marketing_run,
         campaigns.campaign_conversion,
         campaigns.retention_roi,
+        campaigns.offer_uplift,
     ),
     "Streaming": (
         ingest.stream_booking_ingest,
         ingest.stream_quality_monitor,
+        sync.stream_store_sync,
         totals.stream_rfm_state,
         totals.stream_weekly_booking_totals,
         cases.stream_support_cases,

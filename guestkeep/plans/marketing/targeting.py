@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guestkeep.functions.dates import years_before
-from guestkeep.operators.ordering import number_rows
 from guestkeep.plans.evaluation.ranking import TOP_PCT, riskiest
 from guestkeep.plans.evaluation.scores import BY_MODEL, current_scores
 from guestkeep.plans.features.master import read_master
-from guestkeep.plans.training.forecasting import boosted_churn_forecast, forecast_active_guests
+from guestkeep.plans.training.forecasting import boosted_churn_forecast, forecast_active_guests, ranked_by_risk
 from guestkeep.settings import REPORT_TIME
 from guestkeep.sources.outputs import Outputs
 from guestkeep.sources.tables import OUTSIDE_SCORES
@@ -20,7 +19,7 @@ from guestkeep.sources.tables import OUTSIDE_SCORES
 OFFER_FOR_SEGMENT = {"business_traveler": "upgrade", "vacation_traveler": "discount"}
 
 
-def _suggested_offer() -> Column:
+def suggested_offer() -> Column:
     offers = [F.when(F.col("job_category") == segment, offer) for segment, offer in OFFER_FOR_SEGMENT.items()]
     return F.coalesce(*offers).alias("suggested_offer")
 
@@ -34,7 +33,7 @@ def choose_targets(master: DataFrame, scores: DataFrame, top_pct: float = TOP_PC
     profile = ["job_category", "value_tier", "monetary_total_spent"]
     scored = current_scores(scores).join(master.select("customer_id", *profile), "customer_id")
     ranked = riskiest(scored, BY_MODEL, top_pct)
-    return ranked.select("model_name", "customer_id", "risk_rank", "score", *profile, _suggested_offer())
+    return ranked.select("model_name", "customer_id", "risk_rank", "score", *profile, suggested_offer())
 
 
 def weekly_target_list(
@@ -75,8 +74,6 @@ def forecast_target_list(
     shown = ["churn_probability", "persona", "job_category", "total_spent"]
     days_left = (F.col("churn_threshold") - F.col("days_since_last_booking")).alias("days_left")
     active = forecast_active_guests(spark, data_dir, model_dir, as_of.date())
-    forecasts = active.select("customer_id", *shown, days_left)
-    ranked, size = number_rows(forecasts, [F.desc("churn_probability"), "customer_id"], "risk_rank")
-    targets = ranked.where((F.col("risk_rank") - 1) * 100 < size * top_pct)
-    targets = targets.select("customer_id", "risk_rank", *shown, "days_left", _suggested_offer())
+    targets = ranked_by_risk(active.select("customer_id", *shown, days_left), top_pct).where("in_top")
+    targets = targets.select("customer_id", "risk_rank", *shown, "days_left", suggested_offer())
     return Outputs(spark, output_dir).save_parquet(f"forecast_target_list/{_week_folder(as_of)}", targets)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import datetime
@@ -20,6 +19,7 @@ from guestkeep.plans.evaluation.ranking import area_under_roc, precision_recall_
 from guestkeep.plans.features.labels import read_guests
 from guestkeep.plans.features.master import build_master, master_dataset, read_master
 from guestkeep.plans.lifecycle.upsert import with_corrections
+from guestkeep.plans.stages import run_stages
 from guestkeep.plans.training.preparation import (
     ENCODERS_FILE,
     FEATURES,
@@ -38,8 +38,6 @@ from guestkeep.sources.csv_files import read_csv
 from guestkeep.sources.outputs import Outputs
 from guestkeep.sources.tables import BOOKING_FEED, BOOKINGS
 
-log = logging.getLogger(__name__)
-
 MODEL_FOLDER = "churn_model"
 _COEFFICIENTS_FILE = "coefficients.json"
 METRICS_REPORT = (
@@ -143,15 +141,7 @@ def churn_model_end_to_end(
         "prepare": partial(prepare_saved_splits, spark, folder, oversampling=oversampling, seed=seed),
         "train": partial(train_on_prepared, spark, folder, evaluate_on=(VAL, TEST)),
     }
-    for name, run in stages.items():
-        marker = f"{folder}/_finished/{name}.json"
-        if not files.exists(spark, marker):
-            run()
-            files.publish_json(spark, marker, settings)
-        elif (earlier := files.read_json(spark, marker)) != settings:
-            raise ValueError(f"{folder} holds a run with other settings, {earlier}; choose another output folder")
-        else:
-            log.info("Stage %s is already finished", name)
+    run_stages(spark, folder, settings, stages)
     return read_csv(spark, f"{folder}/reports/model_metrics", METRICS_REPORT)
 
 

@@ -13,11 +13,19 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from guestkeep.operators.ordering import number_rows
 from guestkeep.operators.prototypes import Clustering
 from guestkeep.operators.splits import DEFAULT_RATIOS, TRAIN, VAL, split_by_class
 from guestkeep.plans.evaluation.ranking import area_under_roc, score_thresholds, top_precision
 from guestkeep.plans.features.forecast import CUTOFF, HORIZON_DAYS, read_forecast_rows
-from guestkeep.plans.personas.grouping import PERSONA_COUNT, PERSONAS_FILE, fit_personas, guest_traits, persona_of
+from guestkeep.plans.personas.grouping import (
+    PERSONA_COUNT,
+    PERSONAS_FILE,
+    fit_personas,
+    guest_traits,
+    persona_of,
+    profile_personas,
+)
 from guestkeep.session import run_together
 from guestkeep.settings import SEED
 from guestkeep.sources.outputs import Outputs
@@ -26,6 +34,7 @@ from guestkeep.sources.tables import BOOKINGS
 
 LABEL = "will_churn"
 MODEL_FOLDER = "forecast_model"
+_TRAINING_ROWS_PER_TASK = 200_000
 
 # Model inputs as SQL over a forecast row. Counts and totals are heavy-tailed and may be negative in dirty data,
 # so they go in as their inverse hyperbolic sine, which keeps one huge account from setting the scale.
@@ -56,7 +65,7 @@ def _training_rows(rows: DataFrame) -> DataFrame:
     return training
 
 
-def _traits_at(spark: SparkSession, data_dir: str, guests: DataFrame, day: date) -> DataFrame:
+def traits_at(spark: SparkSession, data_dir: str, guests: DataFrame, day: date) -> DataFrame:
     return guest_traits(guests, BOOKINGS.read(spark, data_dir).where(F.col("check_in_date") <= day))
 
 
@@ -78,9 +87,18 @@ def with_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("churn_probability"))
 
 
+def ranked_by_risk(forecasts: DataFrame, top_pct: float) -> DataFrame:
+    """Add ``risk_rank``, by falling probability and rising id, and ``in_top`` for the first percent, rounded up."""
+    ranked, size = number_rows(materialize(forecasts), [F.desc("churn_probability"), "customer_id"], "risk_rank")
+    return ranked.withColumn("in_top", (F.col("risk_rank") - 1) * 100 < size * top_pct)
+
+
 def fit_boosted(training: DataFrame, horizon_days: int, trees: int, depth: int, seed: int) -> PipelineModel:
     personas = {f"persona_{number}": f"int(persona = {number})" for number in range(PERSONA_COUNT)}
     boosting = GBTClassifier(labelCol=LABEL, maxIter=trees, maxDepth=depth, minInstancesPerNode=10, seed=seed)
+    # Spark samples each partition for the trees' split points, so the layout is fixed to make the fit repeatable.
+    tasks = training.count() // _TRAINING_ROWS_PER_TASK + 1
+    training = training.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
     return Pipeline(stages=[*_input_stages(horizon_days, "features", **personas), boosting]).fit(training)
 
 
@@ -124,9 +142,10 @@ def boosted_churn_forecast(
     """Predict churn within 90 days with gradient-boosted trees that know each guest's persona; save both models."""
     outputs = Outputs(spark, model_dir)
     rows = split_forecast_rows(spark, data_dir, cutoff, horizon_days, seed)
-    traits = _traits_at(spark, data_dir, rows, cutoff)
+    traits = traits_at(spark, data_dir, rows, cutoff)
     personas = fit_personas(traits, [PERSONA_COUNT], seed)[PERSONA_COUNT]
     outputs.save(PERSONAS_FILE, partial(personas.save, spark))
+    outputs.save_reports(persona_profiles=profile_personas(traits, personas))
     rows = materialize(rows.join(persona_of(traits, personas), "customer_id"))
     model = fit_boosted(_training_rows(rows), horizon_days, trees, depth, seed)
     return _deliver(outputs, model, rows, "persona")
@@ -168,6 +187,6 @@ def forecast_active_guests(spark: SparkSession, data_dir: str, model_dir: str, d
     personas = Clustering.load(spark, f"{model_dir}/{PERSONAS_FILE}")
     rows = materialize(read_forecast_rows(spark, data_dir, day, horizon_days=0).drop(LABEL))
     traits, model = run_together(
-        spark, lambda: _traits_at(spark, data_dir, rows, day), lambda: PipelineModel.load(f"{model_dir}/{MODEL_FOLDER}")
+        spark, lambda: traits_at(spark, data_dir, rows, day), lambda: PipelineModel.load(f"{model_dir}/{MODEL_FOLDER}")
     )
     return with_probability(model, rows.join(persona_of(traits, personas), "customer_id"))

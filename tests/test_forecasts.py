@@ -3,14 +3,18 @@
 import math
 import random
 from datetime import date, datetime, time
+from itertools import islice, product
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
 from guestkeep.operators.prototypes import Clustering
 from guestkeep.operators.splits import SplitRatios, class_quotas
+from guestkeep.operators.word_mixture import fit_word_mixture
 from guestkeep.plans.features.forecast import CUTOFF, forecast_dataset
 from guestkeep.plans.features.topics import support_log_topics
+from guestkeep.plans.marketing import weekly_run
 from guestkeep.plans.marketing.targeting import forecast_target_list
 from guestkeep.plans.personas.grouping import PERSONAS_FILE, guest_traits
 from guestkeep.plans.training.forecasting import (
@@ -20,9 +24,11 @@ from guestkeep.plans.training.forecasting import (
     neural_churn_forecast,
     with_probability,
 )
-from guestkeep.sources.tables import BOOKINGS
-from tests.samples import customer, note, write_tables
-from tests.support import assert_same_rows, expected, pairwise_auc, records, saved_report
+from guestkeep.plans.training.walk_forward import forecast_walk_forward
+from guestkeep.session import run_together
+from guestkeep.sources.tables import BOOKINGS, CUSTOMERS, SUPPORT_LOGS
+from tests.samples import RULES, customer, note, write_tables
+from tests.support import assert_same_rows, expected, pairwise_auc, records, saved_report, stopping_at
 
 SIZES = ["small", "medium", "large", "awkward"]
 
@@ -115,3 +121,76 @@ def test_note_features_cover_every_customer_and_note(spark, request, size):
     assert dict(zip(found.customer_id, found.note_count)) == dict(zip(wanted.customer_id, wanted.log_count))
     assert found.mean_tone.dropna().between(-1, 1).all()
     assert found.filter(regex=r"topic_\d+_share").dropna().sum(axis=1).to_numpy() == pytest.approx(1)
+
+
+def test_rare_words_negation_and_every_note_count(spark, tmp_path):
+    # Made-up notes with 64,000 different words between them, each commoner than those of the last notes.
+    fillers = ["zz" + "".join(letters) for letters in islice(product("bcdfghjklmnpqrstvw", repeat=4), 64_000)]
+    texts = [" ".join(fillers[start : start + 40]) for start in range(0, 64_000, 40)] * 2
+    texts += ["terrible rude dirty", "good", "not good", "wasn't very good", "not bad", "it did not work"]
+    logs = [note(str(guest), guest, text=text) for guest, text in enumerate(texts)]
+    folder = write_tables(tmp_path, customers=list(map(customer, range(len(texts)))), support_logs=logs)
+    found = support_log_topics(spark, folder, folder, steps=2).toPandas().sort_values("customer_id")
+    complaint, good, not_good, was_not_good, not_bad, did_not_work = found.mean_tone[-6:]
+    assert max(complaint, not_good, was_not_good, did_not_work) < -0.5 and min(good, not_bad) > 0.5
+    assert found.main_topic.notna().all()
+
+
+def test_a_step_of_the_topic_fit_counts_every_word_of_every_text(spark):
+    texts = spark.range(50_000).selectExpr("array(id % 7, 7 + id) AS words")
+    mixture = fit_word_mixture(texts, np.arange(50_007), topics=1, steps=1, seed=0)
+    chances = np.exp(mixture.log_chances[0])
+    assert np.ptp(chances[7:]) == 0 and chances[0] / chances[7] == pytest.approx(7143.05 / 1.05)
+
+
+def test_guests_get_the_same_topics_however_the_notes_are_partitioned(spark, medium, tmp_path):
+    CUSTOMERS.read(spark, medium).write.parquet(CUSTOMERS.path(tmp_path))
+    SUPPORT_LOGS.read(spark, medium).repartition(7).write.parquet(SUPPORT_LOGS.path(tmp_path))
+    first = support_log_topics(spark, medium).collect()
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        assert_same_rows(support_log_topics(spark, str(tmp_path)).collect(), first)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_walking_forward_is_sound_and_blind_to_the_future(spark, medium, tmp_path):
+    until_cutoff = [row for row in records(medium, "bookings") if row["check_in_date"] <= CUTOFF]
+    cut = write_tables(tmp_path / "cut", customers=records(medium, "customers"), bookings=until_cutoff)
+    whole, blind = run_together(
+        spark,
+        lambda: forecast_walk_forward(spark, medium, str(tmp_path)).toPandas(),
+        lambda: forecast_walk_forward(spark, cut, cutoffs=(CUTOFF,)).toPandas(),
+    )
+    assert sorted(map(str, set(whole.cutoff_date))) == ["2024-01-06", "2024-04-05", "2024-07-04", "2024-10-02"]
+    by_risk = whole.sort_values(["churn_probability", "customer_id"], ascending=[False, True])
+    for _, rows in by_risk.groupby("cutoff_date"):
+        top = -(-len(rows) // 5)
+        assert list(rows.in_top) == [True] * top + [False] * (len(rows) - top)
+        assert list(set(rows.top_precision)) == [pytest.approx(rows.will_churn[:top].mean())]
+
+    last = whole[whole.cutoff_date == CUTOFF].merge(expected("forecast_dataset", medium), validate="1:1")
+    rule = pairwise_auc(last.will_churn, last.days_since_last_booking - last.churn_threshold)
+    assert pairwise_auc(last.will_churn, last.churn_probability) >= rule - 0.02
+    assert dict(zip(last.customer_id, last.churn_probability)) == dict(zip(blind.customer_id, blind.churn_probability))
+    assert len(saved_report(tmp_path, "walk_forward")) == 4 * 3
+
+
+def test_the_weekly_run_resumes_to_the_same_list(spark, medium, tmp_path):
+    with stopping_at(weekly_run, "ranked_by_risk"):
+        weekly_run.weekly_marketing_run(spark, medium, output_dir=str(tmp_path))
+    folder = tmp_path / "marketing_runs" / "run_date=2025-01-28"
+    assert (folder / MODEL_FOLDER).exists() and not (folder / "scores").exists()
+    resumed, unbroken = run_together(
+        spark,
+        lambda: weekly_run.weekly_marketing_run(spark, medium, None, str(tmp_path), datetime(2025, 1, 28, 18)),
+        lambda: weekly_run.weekly_marketing_run(spark, medium),
+    )
+    assert_same_rows(resumed.collect(), unbroken.collect())
+    assert not (folder / "_replaced").exists() and len(saved_report(folder, "persona_profiles")) == 4
+
+    rows = resumed.toPandas().sort_values(["churn_probability", "customer_id"], ascending=[False, True])
+    assert list(rows.risk_rank) == list(range(1, len(rows) + 1))
+    assert spark.read.parquet(str(folder / "target_list")).count() == rows.is_target.sum() == -(-len(rows) // 5)
+    can_churn = rows.days_since_last_booking + 90 > rows.job_category.map({name: days for name, days, *_ in RULES})
+    assert rows.churn_probability[can_churn].mean() > rows.churn_probability[~can_churn].mean()
