@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from functools import cached_property
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -24,13 +25,15 @@ from pyspark.sql import functions as F
 
 from guestkeep.llm.batches import as_lists, offsets_of, ranges
 from guestkeep.operators.joins import lookup_join
+from guestkeep.session import shuffle_partitions
 from guestkeep.sources.scratch import materialize
 
-# A block holds about this many vectors or this many components, whichever is reached first.
-BLOCK_VECTORS = 8192
+# A block holds at most about this many vectors or this many components, whichever is reached first.
+BLOCK_VECTORS = 2**16
 BLOCK_COMPONENTS = 2**22
 
-_STRIP_QUERIES = 128
+_MIN_BLOCK_VECTORS = 1024
+_STRIP_PRODUCTS = 2**20
 _OUTPUT_QUERIES = 1024
 _LISTS = pa.schema({"query_id": pa.int64(), "ids": pa.list_(pa.int64()), "scores": pa.list_(pa.float64())})
 
@@ -54,12 +57,13 @@ def nearest_by_inner_product(
     if k < 1:
         raise ValueError("k must be at least 1")
     queries, candidates = (_usable(side, id_column, vector_column) for side in (queries, candidates))
-    per_block = F.least(F.lit(block_vectors), F.ceil(BLOCK_COMPONENTS / F.col("dimension")))
-    rows, columns = (
-        side.groupBy("dimension").count().select("dimension", F.ceil(F.col("count") / per_block).alias(name))
-        for side, name in ((queries, "rows"), (candidates, "columns"))
-    )
-    grid = materialize(rows.join(columns, "dimension"))
+    sizes = [side.groupBy("dimension").count() for side in (queries, candidates)]
+    grid = sizes[0].toDF("dimension", "rows").join(sizes[1].toDF("dimension", "columns"), "dimension")
+    # Larger blocks mean fewer copies of each vector, so they are as large as leaves a tile for every task.
+    square = F.sqrt(F.col("rows") / shuffle_partitions(queries.sparkSession) * F.col("columns"))
+    largest = F.least(F.lit(block_vectors), F.ceil(BLOCK_COMPONENTS / F.col("dimension")))
+    per_block = F.least(largest, F.greatest(square, F.lit(_MIN_BLOCK_VECTORS)))
+    grid = materialize(grid.withColumns({name: F.ceil(F.col(name) / per_block) for name in ("rows", "columns")}))
 
     def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
         """Each vector in its own row (or column) of the grid, once for every column (or row)."""
@@ -74,7 +78,8 @@ def nearest_by_inner_product(
         if not len(asking) or not len(offered):
             return _LISTS.empty_table()
         asking, offered = Quantised.of_block(asking), Quantised.of_block(offered)
-        strips = (asking.strip(start, _STRIP_QUERIES) for start in range(0, len(asking.ids), _STRIP_QUERIES))
+        height = _STRIP_PRODUCTS // len(offered.ids) + 1
+        strips = (asking.strip(start, height) for start in range(0, len(asking.ids), height))
         return pa.concat_tables(_nearest_in_block(strip, offered, k) for strip in strips)
 
     schema = "query_id bigint, ids array<bigint>, scores array<double>"
@@ -121,13 +126,16 @@ class Quantised:
         return cls(ids, vectors, codes.astype(np.int8), peaks / 127, np.linalg.norm(codes, axis=1), rest_norms)
 
     def strip(self, start: int, size: int) -> Quantised:
-        return Quantised(*(values[start : start + size] for values in vars(self).values()))
+        return Quantised(*(getattr(self, field.name)[start : start + size] for field in fields(self)))
+
+    @cached_property
+    def _factors(self) -> np.ndarray:
+        """NumPy has no fast integer product. Floats multiply the codes just as exactly while the sums stay whole."""
+        return self.codes.astype(np.float32 if self.codes.shape[1] * 127**2 < 2**24 else np.float64)
 
     def bounds(self, other: Quantised) -> tuple[np.ndarray, np.ndarray]:
         """Bounds from below and above on the inner products with ``other``, each row in units of its own scale."""
-        # NumPy has no fast integer product. Floats multiply the codes just as exactly while the sums stay whole.
-        exact = np.float32 if self.codes.shape[1] * 127**2 < 2**24 else np.float64
-        products = (self.codes.astype(exact) @ other.codes.astype(exact).T) * other.scales
+        products = (self._factors @ other._factors.T) * other.scales
         other_norms = np.stack([other.rest_norms, other.code_norms + other.rest_norms]) * other.scales
         errors = np.column_stack([self.code_norms, self.rest_norms]) @ other_norms
         return products - errors, products + errors
