@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 import string
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +29,10 @@ def unicode_text(column: str) -> Column:
 
 
 def single_spaced(text: Column) -> Column:
-    """``text`` with one space for each run of ASCII white space."""
-    return F.regexp_replace(text, _UNEVEN_SPACE, " ")
+    """``text`` with one space for each run of ASCII white space. Most texts get there without the slow pattern."""
+    text = F.replace(text, F.lit("\n"), F.lit(" "))
+    is_uneven = reduce(operator.or_, map(text.contains, ["  ", *"\t\v\f\r"]))
+    return F.when(is_uneven, F.regexp_replace(text, _UNEVEN_SPACE, " ")).otherwise(text)
 
 
 def ascii_lower(text: Column) -> Column:
