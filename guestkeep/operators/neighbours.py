@@ -31,7 +31,8 @@ CELL_ROWS = 50_000
 # Fewer rows are still shared out over this many cells, as long as each gets this many rows.
 MIN_CELLS = 16
 MIN_CELL_ROWS = 500
-# Together these bound the sample that is collected and the tree that is broadcast.
+# Together these bound the sample that is collected and the tree that is broadcast. Cells that then have too many rows
+# are dealt into pieces, and a point visits every piece of a cell.
 MAX_CELLS = 2**15
 SAMPLE_PER_CELL = 32
 
@@ -56,9 +57,10 @@ def nearest_neighbours(points: DataFrame, k: int, exact_share: float = 1.0, cell
     residents = materialize(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
     size, most_copies = residents.agg(F.count("*"), F.zeroifnull(F.max("copy_no"))).collect()[0]
 
-    housed = materialize(_search_own_cell(residents, _plan_cells(residents, size, k, cell_rows), k))
+    pieces = size // (MAX_CELLS * cell_rows) + 1
+    housed = materialize(_search_own_cell(residents, _plan_cells(residents, size, k, cell_rows), k, pieces))
     housed = housed.withColumn("travels", (F.size("visits") > 0) & _is_needed(housed, k, exact_share))
-    finds = _listed(housed.where("travels")).union(_listed(_visit_other_cells(housed, k, cell_rows)))
+    finds = _listed(housed.where("travels")).union(_listed(_visit_other_cells(housed, k, cell_rows, pieces)))
     nearness = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
     best = finds.withColumn("neighbour_rank", nearness).where(F.col("neighbour_rank") <= k)
     nearest = _listed(housed.where("NOT travels")).union(best)
@@ -98,7 +100,7 @@ def _plan_cells(residents: DataFrame, size: int, k: int, cell_rows: int) -> KdTr
     return KdTree(sample, SAMPLE_PER_CELL * 3 // 2, k + 1)
 
 
-def _search_own_cell(residents: DataFrame, cells: KdTree, k: int) -> DataFrame:
+def _search_own_cell(residents: DataFrame, cells: KdTree, k: int, pieces: int) -> DataFrame:
     """Each point with its cell, its nearest there, how many of those are certain, and the cells it should visit."""
 
     @F.arrow_udf("int")
@@ -111,8 +113,8 @@ def _search_own_cell(residents: DataFrame, cells: KdTree, k: int) -> DataFrame:
         found, distances = np.zeros((len(ids), k), np.int64), np.full((len(ids), k), np.inf)
         found[asked], distances[asked] = search(ids, vectors, ids[asked], vectors[asked], distances[asked, -1], k)
         clearances = cells.locate(vectors)[1][:, None]
-        certain = ((distances < clearances) | np.isinf(clearances)).sum(axis=1)
-        unsure, own = np.flatnonzero(asked & (certain < k)), cell["cell"][0].as_py()
+        certain = ((distances < clearances) | np.isinf(clearances)).sum(axis=1) * (pieces == 1)
+        unsure, own = np.flatnonzero(asked & (certain < k)), cell["cell"][0].as_py() if pieces == 1 else -1
         reached = {own: unsure[:0]}
         reached |= {at: unsure[rows] for at, rows in cells.reach(vectors[unsure], distances[unsure, -1]) if at != own}
         visitors = np.concatenate(list(reached.values()))
@@ -124,10 +126,15 @@ def _search_own_cell(residents: DataFrame, cells: KdTree, k: int) -> DataFrame:
         return pa.table({**kept, **added, "certain": np.where(counts, certain, k), "visits": visits})
 
     schema = f"id bigint, vector array<double>, is_asked boolean, cell int, {_FOUND}, certain bigint, visits array<int>"
-    return residents.withColumn("cell", home("vector")).groupBy("cell").applyInArrow(search_cell, schema)
+    placed = residents.withColumns({"cell": home("vector"), "piece": _piece(pieces)})
+    return placed.groupBy("cell", "piece").applyInArrow(search_cell, schema)
 
 
-def _visit_other_cells(housed: DataFrame, k: int, cell_rows: int) -> DataFrame:
+def _piece(pieces: int) -> Column:
+    return Draws(0, "id").integer("piece", 0, pieces - 1)
+
+
+def _visit_other_cells(housed: DataFrame, k: int, cell_rows: int, pieces: int) -> DataFrame:
     """What points find in the cells they visit. A cell with many visitors is copied, and they are shared out."""
 
     def search_visited(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
@@ -142,13 +149,16 @@ def _visit_other_cells(housed: DataFrame, k: int, cell_rows: int) -> DataFrame:
         return pa.table([visitors["id"], as_lists(found), as_lists(distances)], ["id", "neighbour_ids", "distances"])
 
     radius = F.col("distances")[k - 1].alias("radius")
-    visitors = housed.where("travels").select("id", "vector", radius, F.explode("visits").alias("cell"))
+    travellers = housed.where("travels").withColumnRenamed("cell", "home")
+    visitors = travellers.select("id", "vector", radius, "home", F.explode("visits").alias("cell"))
     shards = F.broadcast(visitors.groupBy("cell").agg(F.ceil(F.count("*") / cell_rows).alias("shards")))
     visitors = visitors.join(shards, "cell").withColumn("shard", F.pmod(F.xxhash64("id"), "shards"))
-    hosts = housed.select("id", "vector", "cell").join(shards, "cell")
+    visitors = visitors.withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))))
+    visitors = visitors.where((F.col("cell") != F.col("home")) | (F.col("piece") != _piece(pieces)))
+    hosts = housed.select("id", "vector", "cell", _piece(pieces).alias("piece")).join(shards, "cell")
     hosts = hosts.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)))
     # Both sides come from one table, and a cogroup can't tell their columns apart unless they are named anew.
-    visitors, hosts = (side.toDF(*side.columns).groupBy("cell", "shard") for side in (visitors, hosts))
+    visitors, hosts = (side.toDF(*side.columns).groupBy("cell", "piece", "shard") for side in (visitors, hosts))
     return visitors.cogroup(hosts).applyInArrow(search_visited, f"id bigint, {_FOUND}")
 
 

@@ -148,6 +148,13 @@ def test_neighbours_are_exact(spark, as_if_large, size):
     assert_same_rows(found.collect(), brute_force_neighbours(ids, points, 5))
 
 
+def test_neighbours_stay_exact_when_cells_are_dealt_into_pieces(spark, monkeypatch):
+    monkeypatch.setattr("guestkeep.operators.neighbours.MAX_CELLS", 4)
+    ids, points = _awkward_points(1500)
+    found = nearest_neighbours(_as_frame(spark, ids, points), 5, cell_rows=60)
+    assert_same_rows(found.collect(), brute_force_neighbours(ids, points, 5))
+
+
 def test_only_asked_points_get_neighbours(spark):
     ids, points = _awkward_points(900)
     asked = _as_frame(spark, ids, points).withColumn("is_asked", F.col("id") % 50 == 0)
