@@ -24,6 +24,8 @@ from guestkeep.sources.outputs import Outputs
 
 log = logging.getLogger(__name__)
 
+JobsByArea = Mapping[str, Sequence[Callable]]
+
 
 def _time(text: str) -> datetime:
     return datetime.now().replace(microsecond=0) if text == "now" else datetime.fromisoformat(text)
@@ -82,7 +84,7 @@ def _arguments(target: Callable, options: argparse.Namespace) -> dict[str, Any]:
     return arguments
 
 
-def parse_options(argv: Sequence[str]) -> argparse.Namespace:
+def parse_options(argv: Sequence[str], offered: JobsByArea = JOBS) -> argparse.Namespace:
     """Options come from the command line, else from the job's section of ``--config``, else from its top level."""
     common = argparse.ArgumentParser(add_help=False, allow_abbrev=False)
     common.add_argument("--config", help="a TOML file of options")
@@ -93,16 +95,16 @@ def parse_options(argv: Sequence[str]) -> argparse.Namespace:
         with open(path, "rb") as file:
             configured = tomllib.load(file)
 
-    listing = [f"{area}: {', '.join(job.__name__ for job in jobs)}" for area, jobs in JOBS.items()]
+    listing = [f"{area}: {', '.join(job.__name__ for job in jobs)}" for area, jobs in offered.items()]
     parser = argparse.ArgumentParser(
         prog="guestkeep",
-        description="Guest-retention analytics for hotel booking data.",
+        description="Run a job and print the first rows of its result.",
         epilog="\n\n".join(textwrap.fill(line, 100, subsequent_indent="  ") for line in listing),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     commands = parser.add_subparsers(metavar="job", required=True, help="one of the jobs below")
     unknown = set(configured)
-    for job in (job for jobs in JOBS.values() for job in jobs):
+    for job in (job for jobs in offered.values() for job in jobs):
         section = configured.get(job.__name__, {})
         command = commands.add_parser(job.__name__, parents=[common], description=inspect.getdoc(job))
         command.set_defaults(job=job)
@@ -113,9 +115,9 @@ def parse_options(argv: Sequence[str]) -> argparse.Namespace:
     return parser.parse_args(argv)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, offered: JobsByArea = JOBS) -> int:
     """Run one job and return the exit status: 0 on success, 1 on failure."""
-    options = parse_options(sys.argv[1:] if argv is None else argv)
+    options = parse_options(sys.argv[1:] if argv is None else argv, offered)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("guestkeep").setLevel(logging.INFO)
     name = options.job.__name__
