@@ -12,9 +12,9 @@ from guestkeep.sources.scratch import materialize
 def component_roots(edges: DataFrame) -> DataFrame:
     """Each ``node`` with the smallest node of its component as ``root``. Roots themselves aren't listed.
 
-    ``edges`` has the columns ``node`` and ``lower``, a smaller node. In each round, a node hands its lower
+    ``edges`` has the columns ``node`` and ``lower``, a smaller node. In each pass, a node hands its lower
     neighbours over to the smallest of them and jumps one link ahead, so a chain shrinks by a steady factor per
-    round. Each round is written to the shared folder, and the joins are salted where many nodes have one parent.
+    pass. Each pass is written to the shared folder, and the joins are salted where many nodes have one parent.
     """
     while True:
         edges = materialize(edges.distinct())

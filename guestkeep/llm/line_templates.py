@@ -8,7 +8,7 @@ Lines are parsed as log messages are, by a tree of fixed depth:
    constants has the rest generalised to wildcards; any other line is its own template.
 
 Counting takes the place of the usual line-by-line clustering, so the result doesn't depend on the order of the lines.
-A leaf with too few lines can't hold a recurring template, so the tokens of most prose are never shuffled.
+A leaf with too few lines can't hold a recurring template, so its lines are never split into tokens or shuffled.
 """
 
 from __future__ import annotations

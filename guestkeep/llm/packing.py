@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guestkeep.functions.draws import Draws
+from guestkeep.operators.joins import lookup_join
 from guestkeep.settings import SEED
 from guestkeep.sources.scratch import materialize
 
@@ -80,6 +81,26 @@ def pack_sequences(
     return packed.unionByName(pieces.where("n_tokens = 0"), allowMissingColumns=True).withColumnRenamed("id", id_column)
 
 
+def fill_sequences(
+    plan: DataFrame, docs: DataFrame, padding: int, id_column: str = "doc_id", tokens_column: str = "tokens"
+) -> DataFrame:
+    """Carry out a plan: each ``sequence_id`` with its padded ``tokens`` and the ``piece_starts`` within them.
+
+    ``docs`` has one row per id with the array of its tokens, however many copies the plan has. A piece whose tokens
+    aren't there is an error.
+    """
+    arrays = docs.select(id_column, F.col(tokens_column).alias("tokens"))
+    pieces = lookup_join(plan.where("n_tokens > 0"), arrays, [id_column], "left", spread_by="sequence_id")
+    cut = F.slice("tokens", F.col("token_start").cast("int") + 1, F.col("n_tokens").cast("int"))
+    missing = F.raise_error(F.format_string("Document %s lacks tokens that the plan places", id_column))
+    checked = F.when(F.size(cut) == F.col("n_tokens"), cut).otherwise(missing).alias("tokens")
+    in_order = F.sort_array(F.collect_list(F.struct(F.col("sequence_offset").alias("start"), checked))).alias("pieces")
+    tokens = F.flatten("pieces.tokens")
+    padded = F.concat(tokens, F.array_repeat(F.lit(padding), (F.col("sequence_length") - F.size(tokens)).cast("int")))
+    sequences = pieces.groupBy("sequence_id", "sequence_length").agg(in_order)
+    return sequences.select("sequence_id", padded.alias("tokens"), F.col("pieces.start").alias("piece_starts"))
+
+
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Place pieces in the given order. Returns each piece's sequence and offset, and each sequence's final length."""
     by_cost_per_token = sorted(costs, key=lambda length: (costs[length] / length, -length))

@@ -69,7 +69,7 @@ def score_quality(docs: DataFrame, model: LineCrf, text_column: str = "text") ->
     columns pass through unless a result has their name, and no rows give no rows.
     """
 
-    def judge_slice(texts: pa.Array) -> pa.Array:
+    def assess_slice(texts: pa.Array) -> pa.Array:
         lines = Lines.of_texts(texts)
         chances, documents = model.good_chances(lines.features, lines.offsets), owners(np.diff(lines.offsets))
         good, total = (np.bincount(documents, part, len(texts)) for part in (chances * lines.lengths, lines.lengths))
@@ -78,11 +78,11 @@ def score_quality(docs: DataFrame, model: LineCrf, text_column: str = "text") ->
         return pa.StructArray.from_arrays([good / np.maximum(total, 1), bad_lines], ["score", "bad_lines"])
 
     @F.arrow_udf("score double, bad_lines array<int>")
-    def judge(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([judge_slice(texts[rows]) for rows in slices(texts)])
+    def assess(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([assess_slice(texts[rows]) for rows in slices(texts)])
 
     # Marked so that a later filter on the score doesn't make Spark compute it twice.
-    judged = docs.select(boxed(), judge.asNondeterministic()(unicode_text(text_column)).alias("quality"))
+    judged = docs.select(boxed(), assess.asNondeterministic()(unicode_text(text_column)).alias("quality"))
     return unboxed(judged, score=F.col("quality.score"), bad_lines=F.col("quality.bad_lines"))
 
 

@@ -251,3 +251,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One epoch of the documents in random order, with each source weighted by the square root of its size."""
     return mix_sources(read_table(spark, data_dir, "documents"))
+
+
+JOBS = {
+    "Web pages": (archived_pages, url_verdicts),
+    "Cleaning": (quality_scores, texts_without_templates, exact_copies, near_copies, nearest_embeddings),
+    "Training data": (token_counts, source_mix, packed_sequences),
+}

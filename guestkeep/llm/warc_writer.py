@@ -62,14 +62,14 @@ def write_archives(
     originals = named_by(rows, grouped.where(is_first), IDENTITY).dropDuplicates(IDENTITY)
     responses = not_named_by(rows, grouped, IDENTITY).unionByName(originals).withColumns(measures)
     date = F.lit(f"{fetched_at:%Y-%m-%dT%H:%M:%SZ}")
-    reference = {
+    pointer = {
         "WARC-Profile": F.lit(_REVISIT_PROFILE),
         "WARC-Refers-To": _record_id(date, "first.id", "first.variant", F.lit(1)),
         "WARC-Refers-To-Target-URI": F.col("first.url"),
         "WARC-Refers-To-Date": date,
     }
     records = responses.select(_record("response", date, F.lit(1), F.col("html"), {}))
-    records = records.union(grouped.where(~is_first).select(_record("revisit", date, "repeat", F.lit(""), reference)))
+    records = records.union(grouped.where(~is_first).select(_record("revisit", date, "repeat", F.lit(""), pointer)))
     options = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "lineSep": RECORD_END.decode()}
     records.write.options(**options).text(folder)
 

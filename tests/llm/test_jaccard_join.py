@@ -146,7 +146,7 @@ def test_no_rows(spark):
     assert find_near_copies(frame(spark, [])).collect() == []
 
 
-def test_long_chains_take_few_rounds(spark, monkeypatch):
+def test_long_chains_take_few_passes(spark, monkeypatch):
     shuffled, tables = random.Random(5).sample(range(1000, 2000), 1000), []
     edges = [(max(pair), min(pair)) for path in (range(1000), shuffled) for pair in zip(path, path[1:])]
     monkeypatch.setattr(components, "materialize", lambda rows: tables.append(1) or materialize(rows))

@@ -3,8 +3,9 @@
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 
-from guestkeep.llm.packing import SEQUENCE_LENGTHS, best_fit, pack_sequences, training_costs
+from guestkeep.llm.packing import SEQUENCE_LENGTHS, best_fit, fill_sequences, pack_sequences, training_costs
 from guestkeep.llm.queries import packed_sequences, token_counts
 from guestkeep.session import small_frame
 from tests.llm.support import assert_same_bag, with_clashes
@@ -58,6 +59,20 @@ def test_odd_rows_under_any_layout(spark):
     assert pack_sequences(small_frame(spark, [], COUNTS)).collect() == []
 
 
+def test_filled_sequences_give_back_every_document(spark):
+    texts = {n: list(range(100 * n, 100 * n + size)) for n, size in enumerate([0, 3, 5, 8, 19, 2])}
+    docs = small_frame(spark, texts.items(), "doc_id bigint, tokens array<int>")
+    plan = pack_sequences(docs.union(docs).selectExpr("doc_id", "size(tokens) AS n_tokens"), training_costs([4, 8]))
+    filled = {row.sequence_id: row for row in fill_sequences(plan, docs, padding=-1).collect()}
+    for doc_id, _, start, size, sequence, length, offset in plan.dropna().collect():
+        _, tokens, piece_starts = filled[sequence]
+        assert tokens[offset:][:size] == texts[doc_id][start:][:size]
+        assert len(tokens) == length and offset in piece_starts
+    assert sum(token >= 0 for row in filled.values() for token in row.tokens) == 2 * 37
+    with pytest.raises(PySparkException, match="Document 4 lacks"):
+        fill_sequences(plan, docs.where("doc_id <> 4"), padding=-1).collect()
+
+
 def test_the_job_places_every_token_with_little_padding(spark, medium):
     plan = packed_sequences(spark, medium).toPandas()
     counts = token_counts(spark, medium).select("doc_id", "n_tokens").collect()

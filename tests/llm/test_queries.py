@@ -5,6 +5,7 @@ import re
 import duckdb
 import pytest
 
+from guestkeep.cli import main
 from guestkeep.llm import queries
 from tests.support import assert_same_rows
 
@@ -18,7 +19,7 @@ STATED = {
     queries.url_verdicts: queries.URL_VERDICTS_SQL,
 }
 WITHOUT_PYTHON = (queries.exact_copies, queries.texts_without_templates, queries.source_mix)
-JOBS = (*STATED, queries.token_counts, queries.quality_scores, queries.packed_sequences, queries.source_mix)
+JOBS = [job for jobs in queries.JOBS.values() for job in jobs]
 
 
 @pytest.mark.parametrize("job", STATED)
@@ -45,3 +46,8 @@ def test_plans(spark, small, as_if_large, executed_plans, side_by_side, job):
     assert not re.search(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition", plans)
     assert job not in WITHOUT_PYTHON or not re.search("Python|Pandas|Arrow|ExistingRDD", plans)
     assert job not in (queries.token_counts, queries.url_verdicts) or "Join" not in plans
+
+
+def test_the_command_line_saves_a_result(spark, small, tmp_path):
+    assert main(["token_counts", "--data-dir", small, "--save-result", str(tmp_path)], queries.JOBS) == 0
+    assert spark.read.parquet(f"{tmp_path}/token_counts").count() == queries.read_table(spark, small, TABLES[0]).count()
