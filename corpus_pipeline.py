@@ -6,9 +6,12 @@ columns of ``documents``; others are ignored. Nulls, repeated rows and empty tab
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from guestkeep.cli import main
 from guestkeep.llm.jaccard_join import drop_near_copies
 from guestkeep.llm.line_templates import drop_template_lines
 from guestkeep.llm.mixing import mix_sources
@@ -63,3 +66,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(main(offered={"Pipeline": (run,)}))
