@@ -107,7 +107,8 @@ def stream_store_sync(
     missing value or an over-long text are quarantined.
     """
     store = Store(spark, store_dir)
-    if "history_loaded" in store.notes or not any(map(store.parts, GUEST_TABLES)):
+    loaded = store.notes.get("history_loaded", [])
+    if len(loaded) < len(GUEST_TABLES) and (loaded or not any(map(store.parts, GUEST_TABLES))):
         load_history(store, {table: table.read_files(spark, data_dir) for table in GUEST_TABLES})
     feeds = [
         read_stream(store, data_dir, FEED_OF[table], pace).withColumns(
