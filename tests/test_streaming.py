@@ -138,7 +138,7 @@ def test_a_later_batch_shuffles_only_its_own_part_of_the_state(spark, tmp_path,
         stream_weekly_booking_totals(spark, str(tmp_path), f"{tmp_path}/store")
     plans = "\n".join(plan for plans in executed_plans.values() for plan in plans)
     # What stands between each scan of the state and the shuffle above it.
-    *above_scans, _ = re.split(rf"FileScan parquet .*cents#.*file:{re.escape(str(tmp_path)[:40])}", plans)
+    *above_scans, _ = re.split(rf"FileScan parquet \[booking_id#.*cents#.*file:{re.escape(str(tmp_path)[:40])}", plans)
     steps = [above.rpartition("Exchange hash")[2] for above in above_scans]
     assert steps and all(re.search("BroadcastHashJoin.*LeftSemi", between) for between in steps)
 
