@@ -64,10 +64,11 @@ def _match(table: DataFrame, batch: DataFrame, keys: Sequence[str], how: str) ->
 def _sieve(table: DataFrame, batch: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A key's hash picks one word by its low bits, and a few bits of that word by its high ones."""
     hashed = key_hash(keys, typed_as=table)
-    # Unlike a remainder, a bit mask can't be null, so Spark adds no null test that would compute the keys again.
+    # Word and mask are visibly never null, so Spark adds no null test that would compute the keys again.
     places = [F.shiftrightunsigned(hashed, 58 - 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY)]
     bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
-    word, mask = hashed.bitwiseAND(SIEVE_WORDS - 1), reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+    word = F.coalesce(F.pmod(hashed, F.lit(SIEVE_WORDS)), F.lit(0))
+    mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
     words = F.broadcast(batch.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
     marked = table.withColumns({"_own_word": word, "_mask": mask})
     return marked.join(words, F.expr("_own_word = _word AND _bits & _mask = _mask"), how).drop("_own_word", "_mask")
