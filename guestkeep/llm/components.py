@@ -12,20 +12,24 @@ from guestkeep.sources.scratch import materialize
 def component_roots(edges: DataFrame) -> DataFrame:
     """Each ``node`` with the smallest node of its component as ``root``. Roots themselves aren't listed.
 
-    ``edges`` has the columns ``node`` and ``lower``, a smaller node. In each pass, a node hands its lower
-    neighbours over to the smallest of them and jumps one link ahead, so a chain shrinks by a steady factor per
-    pass. Each pass is written to the shared folder, and the joins are salted where many nodes have one parent.
+    ``edges`` has the columns ``node`` and ``lower``, a smaller node; it may repeat an edge, and is read more than
+    once. In each pass, a node hands its lower neighbours over to the smallest of them and jumps one link ahead, so a
+    chain shrinks by a steady factor per pass. A pass writes one row per node and the edges that were handed over to
+    the shared folder, and the joins are salted where many nodes have one parent.
     """
+    is_forked = (F.min("lower") != F.max("lower")).alias("is_forked")
+    root = F.coalesce("grandparent", "parent").alias("root")
+    has_jumped = F.col("grandparent").isNotNull().alias("has_jumped")
     while True:
-        edges = materialize(edges.distinct())
-        parents = edges.groupBy("node").agg(F.min("lower").alias("parent"), F.count("*").alias("lowers"))
+        parents = edges.groupBy("node").agg(F.min("lower").alias("parent"), is_forked)
         above = parents.selectExpr("node AS parent", "parent AS grandparent")
         hooked = lookup_join(parents, above, ["parent"], "left", spread_by="node")
-        is_settled = (F.col("lowers") == 1) & F.col("grandparent").isNull()
-        root = F.coalesce("grandparent", "parent").alias("root")
-        hooks = materialize(hooked.select("node", root, "lowers", is_settled.alias("is_settled")))
-        if not hooks.where("NOT is_settled").count():
-            return hooks.select("node", "root")
-        handed_over = lookup_join(edges, hooks.where("lowers > 1"), ["node"], "inner", spread_by="lower")
-        edges = hooks.select("node", "root").union(handed_over.where("lower != root").select("lower", "root"))
-        edges = edges.toDF("node", "lower")
+        hooks = materialize(hooked.select("node", root, "is_forked", has_jumped))
+        forks, jumps = hooks.agg(F.count_if("is_forked"), F.count_if("has_jumped")).collect()[0]
+        forest = hooks.select("node", "root")
+        if not forks and not jumps:
+            return forest
+        if forks:
+            handed_over = lookup_join(edges, hooks.where("is_forked"), ["node"], "inner", spread_by="lower")
+            forest = forest.union(materialize(handed_over.where("lower != root").select("lower", "root").distinct()))
+        edges = forest.toDF("node", "lower")

@@ -119,7 +119,8 @@ def _link(texts: DataFrame, width: int, percent: int, page_sets: int, count_link
     roots = component_roots(_edges(links))
     if blocks.where(is_large).count():
         more = materialize(_join_pages(_remaining_meetings(paged.where(is_large), roots, page_sets), width, percent))
-        links, roots = links.union(more), component_roots(_edges(more).union(roots))
+        if more.count():
+            links, roots = links.union(more), component_roots(_edges(more).union(roots))
 
     nodes = links.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(roots, "node", "left")
     return lookup_join(rows, nodes, ["node"], "left", spread_by="id").withColumns(
