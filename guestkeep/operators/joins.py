@@ -12,6 +12,8 @@ from guestkeep.functions.literals import number_array
 from guestkeep.session import shuffle_partitions
 
 MAX_INLINED_SETTINGS = 32
+# The columns that `salt_hot_keys` adds.
+WAYS, SALT = "_ways", "_salt"
 
 _SAMPLE_FRACTION = 0.01
 # A key is hot once it would fill this share of an average shuffle partition on its own.
@@ -33,17 +35,31 @@ def lookup_join(
     if not hot:
         return facts.join(lookup, list(keys), how)
 
+    spread = _with_salt(_with_ways(facts, key_hash(keys, typed_as=facts), hot), spread_by)
+    repeated = _with_ways(lookup, key_hash(keys, typed_as=facts), hot)
+    repeated = repeated.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.col(WAYS) - 1)))
+    return spread.drop(WAYS).join(repeated.drop(WAYS), [*keys, SALT], how).drop(SALT)
+
+
+def salt_hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: str | Column) -> DataFrame:
+    """``rows`` dealt by ``spread_by`` into shares that one task can take: the rows of one key and :data:`SALT`.
+
+    :data:`WAYS` is the number of shares of the row's key, which is 1 unless the key is hot.
+    """
+    if hot := hot_keys(rows, keys):
+        return _with_salt(_with_ways(rows, key_hash(keys, typed_as=rows), hot), spread_by)
+    return rows.withColumns({WAYS: F.lit(1), SALT: F.lit(0)})
+
+
+def _with_ways(rows: DataFrame, hashed_key: Column, hot: dict[int, int]) -> DataFrame:
     # There are at most four hot keys per shuffle partition, whatever the size of the data.
     listed = F.map_from_arrays(number_array(hot, "bigint"), number_array(hot.values(), "int"))
-    ways = F.broadcast(facts.sparkSession.range(0, 1, 1, 1).select(F.explode(listed).alias("_key_hash", "_ways")))
+    ways = F.broadcast(rows.sparkSession.range(0, 1, 1, 1).select(F.explode(listed).alias("_key_hash", WAYS)))
+    return rows.join(ways, hashed_key == F.col("_key_hash"), "left").fillna({WAYS: 1}).drop("_key_hash")
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(ways, key_hash(keys, typed_as=facts) == F.col("_key_hash"), "left").fillna({"_ways": 1})
-        return marked.withColumn("_salt", salt).drop("_key_hash", "_ways")
 
-    spread = salted(facts, F.pmod(F.xxhash64(spread_by), F.col("_ways")).cast("int"))
-    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+def _with_salt(rows: DataFrame, spread_by: str | Column) -> DataFrame:
+    return rows.withColumn(SALT, F.pmod(F.xxhash64(spread_by), F.col(WAYS)).cast("int"))
 
 
 def with_settings(facts: DataFrame, settings: DataFrame, key: str, spread_by: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from guestkeep.operators import kd_tree, key_filters
 from guestkeep.operators.as_of import join_as_of_day
 from guestkeep.operators.bayes_search import propose, spread_out
-from guestkeep.operators.joins import hot_keys, lookup_join, with_settings
+from guestkeep.operators.joins import SALT, WAYS, hot_keys, lookup_join, salt_hot_keys, with_settings
 from guestkeep.operators.key_filters import maybe_named_by, named_by, not_named_by
 from guestkeep.operators.neighbours import nearest_neighbours
 from guestkeep.operators.ordering import OrderedGroups, number_rows
@@ -99,6 +99,14 @@ def test_a_hot_key_is_spread_over_tasks(spark, as_if_large):
     assert placed.where("key = 7").select("task").distinct().count() >= 4
 
 
+def test_only_hot_keys_are_dealt_into_shares(spark):
+    rows = spark.range(90_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 1000))
+    shares = salt_hot_keys(rows, ["key"], spread_by="id").groupBy("key", WAYS, SALT).count().collect()
+    assert all((key is None) == (ways > 1) and 0 <= salt < ways and size < 4000 for key, ways, salt, size in shares)
+    assert sum(size for *_, size in shares) == 90_000
+    assert salt_hot_keys(rows, ["id"], spread_by="id").select(WAYS, SALT).distinct().collect() == [(1, 0)]
+
+
 @pytest.mark.parametrize("words, most_sieved", [(2**21, 1100), (100, 15_000), (1, 50_001)])
 def test_key_filters_are_exact_however_full_the_sieve(spark, as_if_large, monkeypatch, words, most_sieved):
     monkeypatch.setattr(key_filters, "SIEVE_WORDS", words)
