@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guestkeep.llm.columns import IDENTITY, LAST_ID, boxed, identity, single_spaced, unboxed, whole_text
-from guestkeep.llm.selection import is_first_repeat, keep_chosen
+from guestkeep.llm.selection import drop_surplus, row_hash, surplus_of
 from guestkeep.operators.joins import lookup_join
 from guestkeep.operators.key_filters import maybe_named_by, not_named_by
 from guestkeep.sources.scratch import materialize, short_lived_tables
@@ -31,9 +31,8 @@ def find_exact_copies(
     keyed, hashed = _refine(docs, id_column, text_column, prefix_chars)
     verdict = {"keep_id": F.col("id"), "group_size": F.lit(1), "chosen": F.lit(True)}
     alone = not_named_by(keyed, hashed, ["id"]).withColumns(verdict)
-    judged = hashed.withColumn("chosen", F.col("chosen") & is_first_repeat())
     return unboxed(
-        judged.select("row", *verdict).union(alone.select("row", *verdict)),
+        hashed.select("row", *verdict).union(alone.select("row", *verdict)),
         keep_id=F.nullif(F.col("keep_id"), F.lit(LAST_ID)),
         group_size=F.col("group_size"),
         kept=F.col("chosen"),
@@ -45,12 +44,12 @@ def drop_exact_copies(
 ) -> DataFrame:
     """The rows that :func:`find_exact_copies` keeps, unchanged."""
     _, hashed = _refine(docs.select(id_column, text_column), id_column, text_column, prefix_chars)
-    return keep_chosen(docs, hashed.where("group_size > 1"), id_column, text_column)
+    return drop_surplus(docs, materialize(surplus_of(hashed.where("group_size > 1"))), id_column, text_column)
 
 
 def _refine(docs: DataFrame, id_column: str, text_column: str, prefix_chars: int) -> tuple[DataFrame, DataFrame]:
     """All rows with their short keys, and the survivors with ``keep_id``, ``group_size`` and who is ``chosen``."""
-    text, own = F.col("text"), F.struct(IDENTITY)
+    text, own = F.col("text"), F.struct(*IDENTITY, row_hash(), "place")
     rows = docs.select(boxed(), *identity(id_column, text_column), single_spaced(whole_text(text_column)).alias("text"))
     rows = rows.withColumn("row", F.col("row").dropFields(text_column))
     keyed = rows.select("id", "row", F.octet_length(text), F.xxhash64(F.left(text, F.lit(prefix_chars))))
@@ -58,11 +57,13 @@ def _refine(docs: DataFrame, id_column: str, text_column: str, prefix_chars: int
     with short_lived_tables() as keep:
         # A Bloom filter picks the survivors out of the scan. Its false alarms are hashed too, and end up alone.
         survivors = maybe_named_by(rows, materialize(_alike_so_far(keyed.drop("row"))), ["id"])
-        hashed = materialize(survivors.withColumn("digest", F.unhex(F.sha2(text, 256))).drop("text"))
+        # The place tells apart even rows that are equal in every column.
+        marks = {"digest": F.unhex(F.sha2(text, 256)), "place": F.monotonically_increasing_id()}
+        hashed = materialize(survivors.withColumns(marks).drop("text"))
         groups = hashed.groupBy("digest").agg(F.min(own).alias("first"), F.count("*").alias("group_size"))
-        members = lookup_join(hashed, groups, ["digest"], "inner", spread_by="id").drop("digest")
-        members = members.withColumns({"keep_id": F.col("first.id"), "chosen": own == F.col("first")})
-        return keyed, keep(members.drop("first"))
+        members = lookup_join(hashed, groups, ["digest"], "inner", spread_by="place").drop("digest")
+        members = members.withColumns({"keep_id": F.col("first.id"), "chosen": F.col("place") == F.col("first.place")})
+        return keyed, keep(members.drop("first", "place"))
 
 
 def _alike_so_far(keyed: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ from guestkeep.llm.batches import as_lists, offsets_of, slices
 from guestkeep.llm.columns import IDENTITY, LAST_ID, identity, unicode_text
 from guestkeep.llm.components import component_roots
 from guestkeep.llm.count_tree import CountTree, Overlaps, is_similar
-from guestkeep.llm.selection import keep_chosen
+from guestkeep.llm.selection import drop_surplus, surplus_of
 from guestkeep.llm.shingles import ShingleSets, group_bits
 from guestkeep.operators.joins import lookup_join
 from guestkeep.operators.key_filters import maybe_named_by, not_named_by
@@ -87,8 +87,8 @@ def drop_near_copies(
     with short_lived_tables() as keep:
         linked = _link(_texts(docs, id_column, text_column), shingle_words, percent, page_sets, count_links=False)
         chosen = (F.struct(IDENTITY) == F.col("root")).alias("chosen")
-        members = keep(linked.where("n_links > 0").select(*IDENTITY, chosen))
-    return keep_chosen(docs, members, id_column, text_column)
+        surplus = keep(surplus_of(linked.where("n_links > 0").select(*IDENTITY, chosen)))
+    return drop_surplus(docs, surplus, id_column, text_column)
 
 
 def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:

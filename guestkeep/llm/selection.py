@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guestkeep.llm.columns import IDENTITY, boxed, identity, unboxed
-from guestkeep.operators.key_filters import named_by, not_named_by
+from guestkeep.operators.key_filters import maybe_named_by, not_named_by
+from guestkeep.sources.scratch import materialize
 
 
-def is_first_repeat() -> Column:
-    """True for one of the boxed rows that have the same id and text, and for the same one in every run."""
-    return F.row_number().over(Window.partitionBy(IDENTITY).orderBy(F.xxhash64(F.col("row").cast("string")))) == 1
+def row_hash() -> Column:
+    """Orders boxed rows that have the same id and text, so that the same one stays in every run."""
+    return F.xxhash64(F.col("row").cast("string")).alias("row_hash")
 
 
-def keep_chosen(docs: DataFrame, members: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """The documents that the table ``members`` doesn't list, and one row of each that it lists as ``chosen``.
+def surplus_of(members: DataFrame) -> DataFrame:
+    """The identities that lose rows, given whether each row's is ``chosen``. A chosen one loses all but one."""
+    verdicts = members.groupBy(IDENTITY).agg(F.max("chosen").alias("chosen"), F.count("*").alias("rows"))
+    return verdicts.where("NOT chosen OR rows > 1").drop("rows")
 
-    A Bloom filter lets most unlisted documents pass in the scan, so their texts aren't shuffled.
+
+def drop_surplus(docs: DataFrame, surplus: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """The documents without the rows that ``surplus``, a table of :func:`surplus_of`, stands for.
+
+    A Bloom filter lets most documents that stay pass in the scan, so their texts aren't shuffled. Each task reduces the
+    repeats of a row to one before they meet, however many there are.
     """
-    rows = docs.select(boxed(), *identity(id_column, text_column))
-    chosen = named_by(rows, members.where("chosen"), IDENTITY).withColumn("is_first", is_first_repeat())
-    return unboxed(not_named_by(rows, members, IDENTITY)).union(unboxed(chosen.where("is_first")))
+    rows, repeated = docs.select(boxed(), *identity(id_column, text_column)), materialize(surplus.where("chosen"))
+    once = maybe_named_by(rows, repeated, IDENTITY).groupBy(IDENTITY).agg(F.min_by("row", row_hash()).alias("row"))
+    return unboxed(not_named_by(rows, surplus, IDENTITY)).union(unboxed(once.join(repeated, IDENTITY, "left_semi")))

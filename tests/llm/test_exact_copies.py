@@ -46,5 +46,13 @@ def test_a_third_of_the_rows_in_one_group(spark, as_if_large):
     assert_same_bag(found, [(n, n, 1, True) if n % 3 else (n, 0, 2000, n == 0) for n in range(6000)])
 
 
+def test_one_row_repeated_for_a_third_of_the_table_is_never_gathered(spark, as_if_large, executed_plans):
+    rows = [(n, f"text {n}") if n % 3 else (None, "copy") for n in range(6000)]
+    found = find_exact_copies(frame(spark, rows)).where("doc_id IS NULL").collect()
+    assert_same_bag(found, [(None, None, 2000, n == 0) for n in range(2000)])
+    assert_same_bag(drop_exact_copies(frame(spark, rows)).collect(), set(rows))
+    assert not any("Window" in plan for plans in executed_plans.values() for plan in plans)
+
+
 def test_no_rows(spark):
     assert find_exact_copies(frame(spark, [])).collect() == []
