@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from guestkeep.functions.draws import name_uuid
 from guestkeep.llm.columns import IDENTITY, LAST_ID, unicode_text, whole_text
 from guestkeep.llm.warc_records import RECORD_END
-from guestkeep.operators.joins import lookup_join
+from guestkeep.operators.joins import SALT, WAYS, lookup_join, salt_hot_keys
 from guestkeep.operators.key_filters import maybe_named_by, named_by, not_named_by
 from guestkeep.sources.scratch import materialize, short_lived_tables
 
@@ -58,31 +58,39 @@ def write_archives(
     grouped = _sharing_a_payload(rows.withColumns(measures).where(F.col("size") >= min_revisit_bytes))
 
     # Only the first pages of groups have their payloads shuffled. Revisit records need none.
-    is_first = (F.struct(*IDENTITY, "url") == F.col("first")) & (F.col("repeat") == 1)
+    is_first = F.col("place") == F.col("first.place")
     originals = named_by(rows, grouped.where(is_first), IDENTITY).dropDuplicates(IDENTITY)
     responses = not_named_by(rows, grouped, IDENTITY).unionByName(originals).withColumns(measures)
     date = F.lit(f"{fetched_at:%Y-%m-%dT%H:%M:%SZ}")
     pointer = {
         "WARC-Profile": F.lit(_REVISIT_PROFILE),
-        "WARC-Refers-To": _record_id(date, "first.id", "first.variant", F.lit(1)),
+        "WARC-Refers-To": _record_id(date, "first.id", "first.variant", F.lit(0)),
         "WARC-Refers-To-Target-URI": F.col("first.url"),
         "WARC-Refers-To-Date": date,
     }
-    records = responses.select(_record("response", date, F.lit(1), F.col("html"), {}))
+    records = responses.select(_record("response", date, F.lit(0), F.col("html"), {}))
     records = records.union(grouped.where(~is_first).select(_record("revisit", date, "repeat", F.lit(""), pointer)))
     options = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "lineSep": RECORD_END.decode()}
     records.write.options(**options).text(folder)
 
 
 def _sharing_a_payload(rows: DataFrame) -> DataFrame:
-    """The rows whose payload another has too, without it, and with the ``first`` of them and a ``repeat`` number."""
+    """The rows whose payload another has too, without it, and with the ``first`` of them.
+
+    Rows of one id, URL and payload differ in their positive ``repeat`` number. If they are very many, several tasks
+    give out the numbers in turn.
+    """
     with short_lived_tables() as keep:
         # SHA-1 collisions can be made on purpose, so equality is decided by SHA-256.
-        hashed = materialize(rows.withColumn("content", F.unhex(F.sha2("html", 256))).drop("html"))
-        first = F.min(F.struct(*IDENTITY, "url")).alias("first")
+        marks = {"content": F.unhex(F.sha2("html", 256)), "place": F.monotonically_increasing_id()}
+        hashed = materialize(rows.withColumns(marks).drop("html"))
+        first = F.min(F.struct(*IDENTITY, "url", "place")).alias("first")
         groups = materialize(hashed.groupBy("content").agg(first, F.count("*").alias("pages")).where("pages > 1"))
-        members = lookup_join(maybe_named_by(hashed, groups, ["content"]), groups, ["content"], "inner", spread_by="id")
-        return keep(members.withColumn("repeat", F.row_number().over(Window.partitionBy(IDENTITY).orderBy("id"))))
+        salted = maybe_named_by(salt_hot_keys(hashed, IDENTITY, "place"), groups, ["content"])
+        salted = salted.withColumnsRenamed({SALT: "share", WAYS: "shares"})
+        members = lookup_join(salted, groups, ["content"], "inner", spread_by="place")
+        number = F.row_number().over(Window.partitionBy(*IDENTITY, "share").orderBy("place")).cast("long")
+        return keep(members.withColumn("repeat", number * F.col("shares") + F.col("share")))
 
 
 def _encoded(url: Column) -> Column:

@@ -55,6 +55,14 @@ def test_odd_pages_come_back_and_repeats_become_revisits(spark, tmp_path, as_if_
     )
 
 
+def test_a_much_repeated_row_gets_one_response_and_distinct_record_ids(spark, tmp_path, as_if_large):
+    rows = [(n, "u", f"page {n}") if n % 3 else (0, "u", "again") for n in range(6000)]
+    found = round_trip(spark, small_frame(spark, rows, PAGES).repartition(3), tmp_path)
+    (response,) = [row.record_id for row in found if row.payload == b"again"]
+    assert len({row.record_id for row in found}) == len(found) == 6000
+    assert [row.refers_to for row in found if row.record_type == "revisit"] == [response] * 1999
+
+
 def test_small_payloads_are_always_responses(spark, tmp_path):
     pages = small_frame(spark, [(1, "u", "abc"), (2, "u", "abc"), (3, "u", "abcd"), (4, "u", "abcd")], PAGES)
     found = round_trip(spark, pages, tmp_path, min_revisit_bytes=4)
