@@ -8,7 +8,9 @@ Lines are parsed as log messages are, by a tree of fixed depth:
    constants has the rest generalised to wildcards; any other line is its own template.
 
 Counting takes the place of the usual line-by-line clustering, so the result doesn't depend on the order of the lines.
-A leaf with too few lines can't hold a recurring template, so its lines are never split into tokens or shuffled.
+A leaf with too few lines can't hold a recurring template, so its lines are never split into tokens or shuffled. The
+others, which in a large corpus hold most of its prose, are shuffled once to have their tokens counted. After that a
+line is only a hash, unless its leaf has enough constants to generalise it.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guestkeep.llm.columns import IDENTITY, boxed, identity, let, single_spaced, unboxed
-from guestkeep.operators.joins import lookup_join
+from guestkeep.operators.joins import SALT, WAYS, lookup_join, salt_hot_keys
 from guestkeep.operators.key_filters import maybe_named_by
 from guestkeep.sources.scratch import materialize, short_lived_tables
 
@@ -63,7 +65,7 @@ def drop_template_lines(
     """
     with short_lived_tables() as keep:
         _, uses, recurring = _parse(docs, rules, id_column, text_column)
-        doomed = lookup_join(uses, recurring, ["template_id"], "inner", spread_by=F.xxhash64("id", "line_no"))
+        doomed = lookup_join(uses, recurring, ["template_id"], "inner", spread_by=_position())
         if keep_first:
             doomed = doomed.where(F.struct(IDENTITY) != F.col("first"))
         doomed = keep(doomed.groupBy(IDENTITY).agg(F.collect_set("line_no").alias("doomed")))
@@ -83,13 +85,14 @@ def recurring_templates(
 ) -> DataFrame:
     """Each ``template`` that :func:`drop_template_lines` acts on, with the number of ``documents`` that have it."""
     with short_lived_tables() as keep:
-        wordings, _, recurring = _parse(docs, rules, id_column, text_column)
-        templates = wordings.select("template_id", "template").distinct()
+        templates, _, recurring = _parse(docs, rules, id_column, text_column)
+        recurring = materialize(recurring)
+        templates = maybe_named_by(templates, recurring, ["template_id"]).distinct()
         return keep(templates.join(recurring, "template_id").select("template", "documents"))
 
 
 def _parse(docs: DataFrame, rules: TemplateRules, id_column: str, text_column: str) -> tuple[DataFrame, ...]:
-    """The template of each wording, the lines that use each template, and the templates that recur."""
+    """The texts of templates, the lines that use a template which may recur, and the templates that do."""
     if rules.min_documents < 2 or rules.leading_tokens < 1 or rules.constant_share <= 0:
         raise ValueError("Templates need two documents, a leading token and a positive share for constants")
     texts = docs.select(*identity(id_column, text_column), F.col(text_column).alias("text"))
@@ -98,55 +101,91 @@ def _parse(docs: DataFrame, rules: TemplateRules, id_column: str, text_column: s
     lines = lines.withColumn("leaf", _leaf(rules))
     leaves = lines.groupBy("leaf").agg(F.count("*").alias("leaf_lines"))
     busy = materialize(leaves.where(F.col("leaf_lines") >= rules.min_documents))
-    lines = materialize(maybe_named_by(lines, busy, ["leaf"]).withColumn("line", _masked(F.col("line"))))
-
-    wordings = lines.groupBy("leaf", "line").agg(F.count("*").alias("lines"))
-    wordings = materialize(lookup_join(wordings, busy, ["leaf"], "inner", spread_by="line"))
-    wordings = materialize(_generalise(wordings, rules))
-
-    uses = lookup_join(
-        lines.select(*IDENTITY, "line_no", F.xxhash64("line").alias("wording")),
-        wordings.select("wording", "template_id"),
-        ["wording"],
-        "inner",
-        spread_by=F.xxhash64("id", "line_no"),
-    )
-    uses = materialize(uses.drop("wording"))
+    lines = maybe_named_by(lines, busy, ["leaf"]).withColumn("line", _masked(F.col("line")))
+    # Wildcards alone say nothing about a line, so it has no wording by which it could recur.
+    lines = materialize(lines.withColumn("wording", F.when(_has_words(F.col("line")), F.xxhash64("line"))))
+    worded = lines.where("wording IS NOT NULL")
+    generalised = _generalise(worded, materialize(_constants(lines, busy, rules)), rules)
+
+    wordings = materialize(_possible_templates(worded, generalised, rules))
+    uses = maybe_named_by(worded.select(*IDENTITY, "line_no", "wording"), wordings, ["wording"])
+    uses = materialize(lookup_join(uses, wordings, ["wording"], "inner", spread_by=_position()).drop("wording"))
     users = uses.select("template_id", *IDENTITY).distinct().groupBy("template_id")
     counted = users.agg(F.count("*").alias("documents"), F.min(F.struct(IDENTITY)).alias("first"))
-    return wordings, uses, counted.where(F.col("documents") >= rules.min_documents)
+    templates = generalised.select("template_id", "template").union(worded.select("wording", "line"))
+    return templates, uses, counted.where(F.col("documents") >= rules.min_documents)
+
+
+def _position() -> Column:
+    return F.xxhash64(*IDENTITY, "line_no")
 
 
 def _masked(tokens: Column) -> Column:
     return F.regexp_replace(tokens, _VARIABLE_TOKEN, WILDCARD)
 
 
-def _leaf(rules: TemplateRules) -> Column:
-    gaps = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
-    return F.xxhash64(gaps, _masked(F.substring_index("line", " ", rules.leading_tokens)))
+def _token_count() -> Column:
+    return F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "))) + 1
 
 
-def _generalise(wordings: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The ``template`` of each ``wording``. One of wildcards alone says nothing about a line, and is left out."""
-    tokens = F.split("line", " ")
-    placed = wordings.select("leaf", "leaf_lines", "lines", F.posexplode(tokens).alias("place", "token"))
-    counted = placed.groupBy("leaf", "leaf_lines", "place", "token").agg(F.sum("lines").alias("lines"))
-    is_constant = F.col("lines") >= F.greatest(F.col("leaf_lines") * rules.constant_share, F.lit(rules.min_documents))
+def _leaf(rules: TemplateRules) -> Column:
+    return F.xxhash64(_token_count(), _masked(F.substring_index("line", " ", rules.leading_tokens)))
+
+
+def _frequent_tokens(lines: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Each ``token`` that enough ``lines`` of a leaf have in one ``place``, with the ``size`` of these lines."""
+    total, is_frequent = F.sum("lines").alias("lines"), F.col("lines") >= rules.min_documents
+    salted = salt_hot_keys(lines, ["leaf"], _position())
+    share = ["share", "leaf", WAYS]
+    gathered = salted.select(F.xxhash64("leaf", SALT).alias("share"), "leaf", WAYS, "line").repartition("share")
+    wordings = gathered.groupBy(*share, "line").agg(F.count("*").alias("lines"), _token_count().alias("size"))
+    placed = wordings.select(*share, "size", "lines", F.posexplode(F.split("line", " ")).alias("place", "token"))
+    # A leaf that is all in one task has its final counts there, so its rare tokens are never shuffled.
+    counted = placed.groupBy(*share, "size", "place", "token").agg(total).where(is_frequent | (F.col(WAYS) > 1))
+    return counted.groupBy("leaf", "size", "place", "token").agg(total).where(is_frequent)
+
+
+def _constants(lines: DataFrame, busy: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The ``constants`` of each place, or null, for the leaves that have enough of them and some other tokens too."""
+    frequent = materialize(_frequent_tokens(lines, rules))
+    frequent = lookup_join(frequent, busy, ["leaf"], "inner", spread_by=F.xxhash64("place", "token"))
+    constant = frequent.where(F.col("lines") >= F.col("leaf_lines") * rules.constant_share)
     # A place has at most 1 / constant_share constants, so a leaf's list is no longer than a few of its lines.
-    places = counted.groupBy("leaf", "place").agg(F.collect_list(F.when(is_constant, F.col("token"))).alias("tokens"))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "tokens")))["tokens"]
-    constants = places.groupBy("leaf").agg(in_order.alias("constants"))
+    is_fixed = (F.sum("lines") == F.max("leaf_lines")).alias("is_fixed")
+    places = constant.groupBy("leaf", "size", "place").agg(F.collect_list("token").alias("tokens"), is_fixed)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "tokens"))).alias("places")
+    is_useful = _is_similar(F.count("*"), F.col("size"), rules) & (F.count_if("is_fixed") < F.col("size"))
+    leaves = places.groupBy("leaf", "size").agg(in_order, is_useful.alias("is_useful")).where("is_useful")
+
+    def after_gap(entry: Column, number: Column) -> Column:
+        gap = entry["place"] - F.zeroifnull(F.get("places", number - 1)["place"] + 1)
+        return F.concat(F.array_repeat(F.lit(None).cast("array<string>"), gap), F.array(entry["tokens"]))
+
+    return leaves.select("leaf", F.flatten(F.transform("places", after_gap)).alias("constants"))
 
+
+def _generalise(lines: DataFrame, constants: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The ``wording`` and ``template`` of each line whose leaf has ``constants``."""
+    lines = lookup_join(maybe_named_by(lines, constants, ["leaf"]), constants, ["leaf"], "inner", _position())
+    tokens = F.split("line", " ")
     kept = F.zip_with(tokens, "constants", lambda token, allowed: F.when(F.array_contains(allowed, token), token))
-    worded = wordings.where(_has_words(F.col("line")))
-    matched = lookup_join(worded, constants, ["leaf"], "inner", spread_by="line").withColumn("kept", kept)
-    matches = F.size(F.array_compact("kept"))
-    is_similar = (matches > rules.leading_tokens) & (matches >= F.size("kept") * rules.min_similarity)
+    is_similar = _is_similar(F.size(F.array_compact("kept")), F.size("kept"), rules)
     general = F.array_join("kept", " ", WILDCARD)
     template = F.when(is_similar & _has_words(general), general).otherwise(F.col("line")).alias("template")
-    templated = matched.select(F.xxhash64("line").alias("wording"), template)
-    return templated.withColumn("template_id", F.xxhash64("template"))
+    return lines.withColumn("kept", kept).select("wording", template).withColumn("template_id", F.xxhash64("template"))
+
+
+def _possible_templates(lines: DataFrame, generalised: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The ``template_id`` of each ``wording`` that shares a leaf with generalised lines or is frequent by itself."""
+    both = lines.select("wording").unionByName(generalised.drop("template"), allowMissingColumns=True)
+    wordings = both.groupBy("wording").agg(F.max("template_id").alias("template_id"), F.count("*").alias("lines"))
+    possible = wordings.where(F.col("template_id").isNotNull() | (F.col("lines") >= rules.min_documents))
+    return possible.select("wording", F.coalesce("template_id", "wording").alias("template_id"))
+
+
+def _is_similar(constants: Column, size: Column, rules: TemplateRules) -> Column:
+    return (constants > rules.leading_tokens) & (constants >= size * rules.min_similarity)
 
 
 def _has_words(template: Column) -> Column:
-    return F.size(F.array_remove(F.split(template, " "), WILDCARD)) > 0
+    return F.replace(F.concat(template, F.lit(" ")), F.lit(f"{WILDCARD} ")) != ""

@@ -2,7 +2,11 @@
 
 import random
 
+import duckdb
+
+from guestkeep.llm import line_templates
 from guestkeep.llm.line_templates import TemplateRules, drop_template_lines, recurring_templates
+from guestkeep.llm.queries import TEXTS_WITHOUT_TEMPLATES_SQL
 from tests.llm.support import assert_passed_through, assert_same_bag, frame, prose, with_clashes, words
 
 
@@ -27,6 +31,34 @@ def test_variable_fields_are_generalised(spark, as_if_large):
     assert_same_bag(cleaned, [(n, body, 2) for n, body in enumerate(bodies)])
 
 
+def test_leaves_split_over_tasks_with_tokens_near_the_limits(spark, as_if_large):
+    rng = random.Random(2)
+
+    def line():
+        head = rng.choices(["Hot leaf", "12 34", "Rare leaf", f"Leaf {rng.choice('abcdefgh')}"], [20, 6, 1, 4])[0]
+        tokens = [rng.choices(["on", "at", "7", *words(rng, 1)], [4, 4, 4, 9])[0] for _ in range(rng.randint(0, 7))]
+        return " ".join([head, *tokens])
+
+    docs = frame(spark, [(n, "\n".join(line() for _ in range(8))) for n in range(1000)])
+    with duckdb.connect() as connection:
+        wanted = connection.register("documents", docs.toArrow()).sql(TEXTS_WITHOUT_TEMPLATES_SQL).fetchall()
+    assert 2000 < sum(dropped for *_, dropped in wanted) < 6000
+    assert_same_bag(drop_template_lines(docs).collect(), wanted)
+
+
+def test_prose_and_plain_copies_are_not_matched_with_constants(spark, monkeypatch):
+    def watching(lines, constants, rules, generalise=line_templates._generalise):
+        leaves.extend(row.constants for row in constants.collect())
+        return generalise(lines, constants, rules)
+
+    rng, leaves = random.Random(3), []
+    monkeypatch.setattr(line_templates, "_generalise", watching)
+    texts = [f"It was {' '.join(words(rng, 9))}\nBack to top\nSent by {words(rng, 1)[0]} today" for _ in range(200)]
+    found = drop_template_lines(frame(spark, enumerate(texts)), keep_first=False).collect()
+    assert {row.dropped_lines for row in found} == {2}
+    assert leaves == [[["Sent"], ["by"], None, ["today"]]]
+
+
 def test_odd_rows(spark):
     rng = random.Random(1)
     long_line = " ".join(words(rng, 30_000))
