@@ -6,16 +6,21 @@ Lines are parsed as log messages are, by a tree of fixed depth:
 2. The number of tokens and the leading tokens lead to a leaf.
 3. Within a leaf, a token is constant if a good share of the lines have it in that place. A line that is mostly
    constants has the rest generalised to wildcards; any other line is its own template.
+4. That settles the templates which dominate their leaf. Every other line is judged against the lines like it only.
+   What no template takes is counted again, and a leaf that yields nothing is split by a further frequent token, until
+   nothing changes.
 
 Counting takes the place of the usual line-by-line clustering, so the result doesn't depend on the order of the lines.
 A leaf with too few lines can't hold a recurring template, so its lines are never split into tokens or shuffled. The
 others, which in a large corpus hold most of its prose, are shuffled once to have their tokens counted. After that a
-line is only a hash, unless its leaf has enough constants to generalise it.
+line is only a hash, unless enough of its tokens are frequent in its leaf to generalise it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +33,7 @@ from guestkeep.sources.scratch import materialize, short_lived_tables
 WILDCARD = "<*>"
 # A whole token with a digit, an at sign or a URL scheme in it.
 _VARIABLE_TOKEN = r"(?<![^ ])(?=[^ ]*?(?:[0-9@]|://))[^ ]++"
+_PLACED_TOKEN = ["leaf", "place", "token"]
 
 
 @dataclass(frozen=True)
@@ -38,7 +44,7 @@ class TemplateRules:
     min_documents: int = 10
     # The levels of the tree below the token count.
     leading_tokens: int = 2
-    # A constant is in its place in at least this share of the leaf's lines, and in `min_documents` of them.
+    # A constant is in its place in at least this share of a cluster of similar lines, and in `min_documents` of them.
     constant_share: float = 0.2
     # A line is generalised if this share of its tokens are constants, and more than just the leading ones.
     min_similarity: float = 0.5
@@ -105,15 +111,32 @@ def _parse(docs: DataFrame, rules: TemplateRules, id_column: str, text_column: s
     # Wildcards alone say nothing about a line, so it has no wording by which it could recur.
     lines = materialize(lines.withColumn("wording", F.when(_has_words(F.col("line")), F.xxhash64("line"))))
     worded = lines.where("wording IS NOT NULL")
-    generalised = _generalise(worded, materialize(_constants(lines, busy, rules)), rules)
+    frequent = materialize(_frequent_tokens(lines, rules))
+    crowded = materialize(_crowded_leaves(frequent, rules))
+    frequent = materialize(maybe_named_by(frequent, crowded, ["leaf"]))
+    generalised = _generalise(worded, materialize(_constants(frequent, busy, rules)), rules)
 
     wordings = materialize(_possible_templates(worded, generalised, rules))
     uses = maybe_named_by(worded.select(*IDENTITY, "line_no", "wording"), wordings, ["wording"])
-    uses = materialize(lookup_join(uses, wordings, ["wording"], "inner", spread_by=_position()).drop("wording"))
+    uses = materialize(lookup_join(uses, wordings, ["wording"], "inner", spread_by=_position()))
+    templates = generalised.select("template_id", "template").union(worded.select("wording", "line"))
+    recurring = materialize(_recurring(uses, rules))
+
+    settled = lookup_join(wordings.where("template_id != wording"), recurring, ["template_id"], "left_semi", "wording")
+    unsettled = materialize(_unsettled(maybe_named_by(worded, crowded, ["leaf"]), settled, frequent, rules))
+    if passes := list(_cluster(unsettled, frequent, rules)):
+        taken = reduce(lambda some, more: some.unionByName(more), passes)
+        others = lookup_join(uses, taken.select("wording").distinct(), ["wording"], "left_anti", _position())
+        uses = materialize(others.unionByName(taken.select(uses.columns)))
+        templates, recurring = templates.union(taken.select(templates.columns)), _recurring(uses, rules)
+    return templates, uses, recurring
+
+
+def _recurring(uses: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Each ``template_id`` that enough ``documents`` use, with the ``first`` of them."""
     users = uses.select("template_id", *IDENTITY).distinct().groupBy("template_id")
     counted = users.agg(F.count("*").alias("documents"), F.min(F.struct(IDENTITY)).alias("first"))
-    templates = generalised.select("template_id", "template").union(worded.select("wording", "line"))
-    return templates, uses, counted.where(F.col("documents") >= rules.min_documents)
+    return counted.where(F.col("documents") >= rules.min_documents)
 
 
 def _position() -> Column:
@@ -145,9 +168,8 @@ def _frequent_tokens(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     return counted.groupBy("leaf", "size", "place", "token").agg(total).where(is_frequent)
 
 
-def _constants(lines: DataFrame, busy: DataFrame, rules: TemplateRules) -> DataFrame:
+def _constants(frequent: DataFrame, busy: DataFrame, rules: TemplateRules) -> DataFrame:
     """The ``constants`` of each place, or null, for the leaves that have enough of them and some other tokens too."""
-    frequent = materialize(_frequent_tokens(lines, rules))
     frequent = lookup_join(frequent, busy, ["leaf"], "inner", spread_by=F.xxhash64("place", "token"))
     constant = frequent.where(F.col("lines") >= F.col("leaf_lines") * rules.constant_share)
     # A place has at most 1 / constant_share constants, so a leaf's list is no longer than a few of its lines.
@@ -183,8 +205,98 @@ def _possible_templates(lines: DataFrame, generalised: DataFrame, rules: Templat
     return possible.select("wording", F.coalesce("template_id", "wording").alias("template_id"))
 
 
+def _crowded_leaves(frequent: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Each ``leaf`` that has ``frequent`` tokens in enough places for a template, and more than one wording."""
+    is_varied = (F.count("*") != F.col("size")) | (F.min("lines") < F.max("lines"))
+    is_crowded = _is_similar(F.size(F.collect_set("place")), F.col("size"), rules) & is_varied
+    return frequent.groupBy("leaf", "size").agg(is_crowded.alias("is_crowded")).where("is_crowded").select("leaf")
+
+
+def _unsettled(lines: DataFrame, settled: DataFrame, frequent: DataFrame, rules: TemplateRules) -> DataFrame:
+    """At least the lines that have enough ``frequent`` tokens to be generalised, without the ``settled`` wordings."""
+    # Tokens are sieved in the scan, so that those of prose aren't shuffled.
+    hits = maybe_named_by(_placed(lines), frequent, _PLACED_TOKEN)
+    hits = hits.groupBy("wording", "size").agg(F.size(F.collect_set("place")).alias("hits"))
+    likely = hits.where(_is_similar(F.col("hits"), F.col("size"), rules)).select("wording")
+    likely = materialize(likely.join(settled, "wording", "left_anti"))
+    return lookup_join(maybe_named_by(lines, likely, ["wording"]), likely, ["wording"], "left_semi", _position())
+
+
+def _placed(lines: DataFrame) -> DataFrame:
+    sized = lines.withColumn("size", _token_count())
+    return sized.select("leaf", "wording", "size", F.posexplode(F.split("line", " ")).alias("place", "token"))
+
+
+def _cluster(lines: DataFrame, frequent: DataFrame, rules: TemplateRules) -> Iterator[DataFrame]:
+    """Pass by pass, the lines that a recurring ``template`` takes. Every leaf shrinks or splits, so the passes end."""
+    is_recounted = False
+    while not (frequent.isEmpty() or lines.isEmpty()):
+        # What the first pass leaves may differ in fields of few values, so from then on only common tokens are kept.
+        judged = materialize(_judge(lines, frequent, 1.0 if is_recounted else rules.constant_share, rules))
+        lines = materialize(lookup_join(lines, judged, ["wording"], "inner", _position()))
+        recurring = materialize(_recurring(lines, rules).drop("first"))
+        lines = materialize(lookup_join(lines, recurring, ["template_id"], "left", _position()))
+        yield lines.where("documents IS NOT NULL")
+        # The first counts include the settled lines, so a leaf that yielded nothing by them may yet do so unsplit.
+        lines = (_split_barren_leaves(lines) if is_recounted else lines).where("documents IS NULL")
+        lines = materialize(lines.drop("template", "template_id", "branch", "documents"))
+        if lines.isEmpty():
+            return
+        frequent, is_recounted = materialize(_frequent_tokens(lines, rules)), True
+
+
+def _judge(lines: DataFrame, frequent: DataFrame, share: float, rules: TemplateRules) -> DataFrame:
+    """The ``template`` of each ``wording`` with enough frequent tokens, and its ``branch`` should its leaf be split.
+
+    Of the commonest tokens that a line needs to be generalised, the rarest tells how many lines can be like it.
+    A constant is in a ``share`` of that ``cluster``, whatever else the leaf holds. The branch goes by a token of about
+    that count which at most half of the leaf has, and is null if there is none.
+    """
+    wordings = lines.select("leaf", "wording", "line").distinct()
+    frequent = maybe_named_by(frequent.drop("size"), lines, ["leaf"])
+    hits = lookup_join(_placed(wordings), frequent, _PLACED_TOKEN, "inner", spread_by="wording")
+    ranked = F.sort_array(F.collect_list(F.struct("lines", "place")), asc=False).alias("ranked")
+    wordings = wordings.join(hits.groupBy("wording", "size").agg(ranked), "wording")
+    wordings = wordings.where(_is_similar(F.size("ranked"), F.col("size"), rules))
+    cluster = F.get("ranked", _fewest_constants(F.col("size"), rules) - 1)["lines"]
+    wordings = wordings.withColumns({"cluster": cluster, "tokens": F.split("line", " ")})
+
+    def spelled(places: Column) -> Column:
+        def after_gap(place: Column, number: Column) -> Column:
+            gap = F.array_repeat(F.lit(WILDCARD), place - F.zeroifnull(F.get(places, number - 1) + 1))
+            return F.concat(gap, F.slice("tokens", place + 1, 1))
+
+        return F.array_join(F.flatten(F.transform(F.array_append(places, F.col("size")), after_gap)), " ")
+
+    constants = F.filter("ranked", lambda hit: hit["lines"] >= F.col("cluster") * share)
+    telling = F.filter("ranked", lambda hit: 2 * hit["lines"] <= F.col("ranked")[0]["lines"])
+    own = F.filter(telling, lambda hit: hit["lines"] <= F.col("cluster"))
+    pivot = F.get(F.concat(own, telling), 0)["place"]
+    wordings = wordings.withColumns({"general": let(F.sort_array(constants["place"]), spelled), "pivot": pivot})
+    template = F.when(_has_words(F.col("general")), F.col("general")).otherwise(F.col("line")).alias("template")
+    branch = F.when(F.col("pivot").isNotNull(), F.xxhash64("leaf", "pivot", F.get("tokens", F.col("pivot"))))
+    judged = wordings.select("wording", template, branch.alias("branch"))
+    return judged.withColumn("template_id", F.xxhash64("template"))
+
+
+def _split_barren_leaves(lines: DataFrame) -> DataFrame:
+    """``lines`` with their branch as their leaf, unless some of the leaf was taken and a recount may find more.
+
+    Lines without a branch stay together. A leaf that nothing leaves has no more to give, and is left out.
+    """
+    changes = [(F.count("documents") > 0).alias("is_thinned"), (F.count("branch") > 0).alias("is_split")]
+    changed = materialize(lines.groupBy("leaf").agg(*changes).where("is_thinned OR is_split"))
+    lines = lookup_join(lines, changed, ["leaf"], "inner", _position())
+    leaf = F.coalesce(F.when(~F.col("is_thinned"), F.col("branch")), "leaf")
+    return lines.withColumn("leaf", leaf).drop("is_thinned", "is_split")
+
+
+def _fewest_constants(size: Column, rules: TemplateRules) -> Column:
+    return F.greatest(F.lit(rules.leading_tokens + 1), F.ceil(size * rules.min_similarity)).cast("int")
+
+
 def _is_similar(constants: Column, size: Column, rules: TemplateRules) -> Column:
-    return (constants > rules.leading_tokens) & (constants >= size * rules.min_similarity)
+    return constants >= _fewest_constants(size, rules)
 
 
 def _has_words(template: Column) -> Column:

@@ -125,7 +125,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TEXTS_WITHOUT_TEMPLATES_SQL = r"""
-WITH split AS (
+WITH RECURSIVE split AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
 ), lines AS (
@@ -136,21 +136,58 @@ WITH split AS (
     SELECT doc_id, line_no, len(tokens) AS size, tokens[1:2] AS head, unnest(tokens) AS token,
         generate_subscripts(tokens, 1) AS place
     FROM lines
-), judged AS (
-    SELECT *, count(*) OVER (PARTITION BY size, head, place, token)
-        >= greatest(10, count(*) OVER (PARTITION BY size, head, place) * 0.2::DOUBLE) AS is_constant
-    FROM placed
+), counted AS (
+    SELECT doc_id, line_no, concat(size, ' ', array_to_string(head, ' ')) AS leaf, 10 AS needed,
+        greatest(3, (size + 1) // 2) AS fewest, list(token ORDER BY place) AS tokens, list(n ORDER BY place) AS counts
+    FROM (SELECT *, count(*) OVER (PARTITION BY size, head, place, token) AS n FROM placed)
+    GROUP BY doc_id, line_no, size, head HAVING bool_or(token <> '<*>')
+), generalised AS (
+    SELECT *, greatest(needed, counts[1] * 0.2::DOUBLE) AS bar,
+        [if(counts[p] >= bar, tokens[p], '<*>') FOR p IN range(1, len(tokens) + 1)] AS general
+    FROM counted
+), by_leaf AS (
+    SELECT *, if(len([n FOR n IN counts IF n >= bar]) >= fewest AND list_distinct(general) <> ['<*>'], general, tokens)
+        AS template
+    FROM generalised
+), passes AS (
+    SELECT doc_id, line_no, leaf, needed, fewest, tokens, counts, 1 AS pass, NULL::VARCHAR[] AS taken_by FROM by_leaf
+    QUALIFY template = tokens OR count(DISTINCT doc_id) OVER (PARTITION BY template) < needed
+    UNION ALL (
+        WITH clustered AS (
+            SELECT *, list_reverse_sort(counts)[fewest] AS cluster, range(1, len(tokens) + 1) AS places
+            FROM passes WHERE taken_by IS NULL
+        ), judged AS (
+            SELECT *, greatest(needed, cluster * if(pass = 1, 0.2, 1)::DOUBLE) AS bar,
+                [if(counts[p] >= bar, tokens[p], '<*>') FOR p IN places] AS general,
+                list_reverse_sort([[(counts[p] <= cluster)::BIGINT, counts[p], p]
+                    FOR p IN places IF counts[p] >= needed AND 2 * counts[p] <= counts[1]])[1][3] AS fork
+            FROM clustered WHERE cluster >= needed
+        ), tried AS (
+            SELECT * REPLACE (if(count(DISTINCT doc_id) OVER (PARTITION BY template) >= needed, template, NULL)
+                AS taken_by)
+            FROM (SELECT *, if(list_distinct(general) <> ['<*>'], general, tokens) AS template FROM judged)
+        ), moved AS (
+            SELECT * REPLACE (CASE WHEN pass = 1 OR count(taken_by) OVER (PARTITION BY leaf) > 0 THEN leaf
+                WHEN fork IS NOT NULL THEN leaf || ' ' || fork || ' ' || tokens[fork]
+                WHEN count(fork) OVER (PARTITION BY leaf) > 0 THEN leaf END AS leaf)
+            FROM tried
+        ), recounted AS (
+            SELECT *, count(*) OVER (PARTITION BY leaf, is_taken, place, token) AS n
+            FROM (SELECT doc_id, line_no, leaf, needed, fewest, pass, taken_by IS NOT NULL AS is_taken,
+                unnest(coalesce(taken_by, tokens)) AS token, unnest(places) AS place FROM moved WHERE leaf IS NOT NULL)
+        )
+        SELECT doc_id, line_no, leaf, needed, fewest, list(token ORDER BY place), list(n ORDER BY place), pass + 1,
+            list(token ORDER BY place) FILTER (is_taken)
+        FROM recounted GROUP BY doc_id, line_no, leaf, needed, fewest, pass
+    )
 ), templates AS (
-    SELECT doc_id, line_no, CASE
-        WHEN count_if(is_constant) > 2 AND 2 * count_if(is_constant) >= count(*)
-            AND bool_or(is_constant AND token <> '<*>')
-        THEN string_agg(if(is_constant, token, '<*>'), ' ' ORDER BY place)
-        ELSE string_agg(token, ' ' ORDER BY place) END AS template
-    FROM judged GROUP BY doc_id, line_no HAVING bool_or(token <> '<*>')
+    SELECT doc_id, line_no, needed, coalesce(taken_by, template) AS template
+    FROM by_leaf
+    LEFT JOIN (SELECT doc_id, line_no, taken_by FROM passes WHERE taken_by IS NOT NULL) USING (doc_id, line_no)
 ), doomed AS (
     SELECT doc_id, line_no, template FROM templates
     WINDOW users AS (PARTITION BY template)
-    QUALIFY count(DISTINCT doc_id) OVER users >= 10 AND doc_id > min(doc_id) OVER users
+    QUALIFY count(DISTINCT doc_id) OVER users >= needed AND doc_id > min(doc_id) OVER users
 ), rebuilt AS (
     SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (template IS NULL), '') AS text,
         count(template) AS dropped_lines

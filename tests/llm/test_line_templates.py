@@ -3,6 +3,7 @@
 import random
 
 import duckdb
+import pytest
 
 from guestkeep.llm import line_templates
 from guestkeep.llm.line_templates import TemplateRules, drop_template_lines, recurring_templates
@@ -10,6 +11,16 @@ from guestkeep.llm.queries import TEXTS_WITHOUT_TEMPLATES_SQL
 from tests.llm.support import assert_passed_through, assert_same_bag, frame, prose, with_clashes, words
 
 
+def unchanged_ids(spark, texts):
+    """The numbers of the texts that lose no line, by Spark and by SQL alike."""
+    docs = frame(spark, enumerate(texts))
+    found = drop_template_lines(docs).collect()
+    with duckdb.connect() as connection:
+        wanted = connection.register("documents", docs.toArrow()).sql(TEXTS_WITHOUT_TEMPLATES_SQL).fetchall()
+    assert_same_bag(found, wanted)
+    return sorted(row.doc_id for row in found if not row.dropped_lines)
+
+
 def test_variable_fields_are_generalised(spark, as_if_large):
     rng, days = random.Random(0), "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
     # The last lines share a leaf of the tree, but nothing more.
@@ -46,6 +57,25 @@ def test_leaves_split_over_tasks_with_tokens_near_the_limits(spark, as_if_large)
     assert_same_bag(drop_template_lines(docs).collect(), wanted)
 
 
+def test_a_hot_line_hides_no_template_of_its_leaf(spark):
+    rng = random.Random(4)
+    # The bylines and names are made up for the test.
+    texts = [f"Posted by {''.join(words(rng, 3))} on Monday in the forum" for _ in range(1000)]
+    texts += ["Posted by the staff of our own site"] * 5000
+    texts += [f"Posted by {' '.join(words(rng, 6))}" for _ in range(50)]
+    assert unchanged_ids(spark, texts) == [0, 1000, *range(6000, 6050)]
+
+
+@pytest.mark.parametrize("templates, uses", [(6, 100), (40, 12)])
+def test_many_templates_in_one_leaf(spark, templates, uses):
+    rng = random.Random(5)
+    # Made-up bylines that all have the same names. With 40 templates, a name is commoner than any template's words.
+    names = ["".join(words(rng, 3)) for _ in range(uses)]
+    endings = [" ".join("".join(words(rng, 2)) for _ in range(5)) for _ in range(templates)]
+    texts = [f"Posted by {name} {ending}" for ending in endings for name in names]
+    assert unchanged_ids(spark, texts) == list(range(0, len(texts), uses))
+
+
 def test_prose_and_plain_copies_are_not_matched_with_constants(spark, monkeypatch):
     def watching(lines, constants, rules, generalise=line_templates._generalise):
         leaves.extend(row.constants for row in constants.collect())
