@@ -48,6 +48,9 @@ class TemplateRules:
     constant_share: float = 0.2
     # A line is generalised if this share of its tokens are constants, and more than just the leading ones.
     min_similarity: float = 0.5
+    # Lines of more tokens than this aren't alike by chance, so `min_documents` is at most `long_documents` for them.
+    long_tokens: int = 50
+    long_documents: int = 2
 
 
 DEFAULT_RULES = TemplateRules()
@@ -99,14 +102,14 @@ def recurring_templates(
 
 def _parse(docs: DataFrame, rules: TemplateRules, id_column: str, text_column: str) -> tuple[DataFrame, ...]:
     """The texts of templates, the lines that use a template which may recur, and the templates that do."""
-    if rules.min_documents < 2 or rules.leading_tokens < 1 or rules.constant_share <= 0:
+    if min(rules.min_documents, rules.long_documents) < 2 or rules.leading_tokens < 1 or rules.constant_share <= 0:
         raise ValueError("Templates need two documents, a leading token and a positive share for constants")
     texts = docs.select(*identity(id_column, text_column), F.col(text_column).alias("text"))
     lines = texts.select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.where(F.col("line").rlike(r"\S")).withColumn("line", F.trim(single_spaced(F.col("line"))))
-    lines = lines.withColumn("leaf", _leaf(rules))
-    leaves = lines.groupBy("leaf").agg(F.count("*").alias("leaf_lines"))
-    busy = materialize(leaves.where(F.col("leaf_lines") >= rules.min_documents))
+    lines = lines.withColumns({"leaf": _leaf(rules), "needed": _needed(_token_count(), rules)})
+    leaves = lines.groupBy("leaf", "needed").agg(F.count("*").alias("leaf_lines"))
+    busy = materialize(leaves.where("leaf_lines >= needed").drop("needed"))
     lines = maybe_named_by(lines, busy, ["leaf"]).withColumn("line", _masked(F.col("line")))
     # Wildcards alone say nothing about a line, so it has no wording by which it could recur.
     lines = materialize(lines.withColumn("wording", F.when(_has_words(F.col("line")), F.xxhash64("line"))))
@@ -116,11 +119,11 @@ def _parse(docs: DataFrame, rules: TemplateRules, id_column: str, text_column: s
     frequent = materialize(maybe_named_by(frequent, crowded, ["leaf"]))
     generalised = _generalise(worded, materialize(_constants(frequent, busy, rules)), rules)
 
-    wordings = materialize(_possible_templates(worded, generalised, rules))
-    uses = maybe_named_by(worded.select(*IDENTITY, "line_no", "wording"), wordings, ["wording"])
+    wordings = materialize(_possible_templates(worded, generalised))
+    uses = maybe_named_by(worded.select(*IDENTITY, "line_no", "wording", "needed"), wordings, ["wording"])
     uses = materialize(lookup_join(uses, wordings, ["wording"], "inner", spread_by=_position()))
     templates = generalised.select("template_id", "template").union(worded.select("wording", "line"))
-    recurring = materialize(_recurring(uses, rules))
+    recurring = materialize(_recurring(uses))
 
     settled = lookup_join(wordings.where("template_id != wording"), recurring, ["template_id"], "left_semi", "wording")
     unsettled = materialize(_unsettled(maybe_named_by(worded, crowded, ["leaf"]), settled, frequent, rules))
@@ -128,15 +131,15 @@ def _parse(docs: DataFrame, rules: TemplateRules, id_column: str, text_column: s
         taken = reduce(lambda some, more: some.unionByName(more), passes)
         others = lookup_join(uses, taken.select("wording").distinct(), ["wording"], "left_anti", _position())
         uses = materialize(others.unionByName(taken.select(uses.columns)))
-        templates, recurring = templates.union(taken.select(templates.columns)), _recurring(uses, rules)
+        templates, recurring = templates.union(taken.select(templates.columns)), _recurring(uses)
     return templates, uses, recurring
 
 
-def _recurring(uses: DataFrame, rules: TemplateRules) -> DataFrame:
+def _recurring(uses: DataFrame) -> DataFrame:
     """Each ``template_id`` that enough ``documents`` use, with the ``first`` of them."""
-    users = uses.select("template_id", *IDENTITY).distinct().groupBy("template_id")
+    users = uses.select("template_id", "needed", *IDENTITY).distinct().groupBy("template_id", "needed")
     counted = users.agg(F.count("*").alias("documents"), F.min(F.struct(IDENTITY)).alias("first"))
-    return counted.where(F.col("documents") >= rules.min_documents)
+    return counted.where("documents >= needed").drop("needed")
 
 
 def _position() -> Column:
@@ -151,13 +154,19 @@ def _token_count() -> Column:
     return F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "))) + 1
 
 
+def _needed(size: Column, rules: TemplateRules) -> Column:
+    """The number of documents in which a template of ``size`` tokens recurs."""
+    for_long_lines = min(rules.long_documents, rules.min_documents)
+    return F.when(size > rules.long_tokens, for_long_lines).otherwise(rules.min_documents)
+
+
 def _leaf(rules: TemplateRules) -> Column:
     return F.xxhash64(_token_count(), _masked(F.substring_index("line", " ", rules.leading_tokens)))
 
 
 def _frequent_tokens(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     """Each ``token`` that enough ``lines`` of a leaf have in one ``place``, with the ``size`` of these lines."""
-    total, is_frequent = F.sum("lines").alias("lines"), F.col("lines") >= rules.min_documents
+    total, is_frequent = F.sum("lines").alias("lines"), F.col("lines") >= _needed(F.col("size"), rules)
     salted = salt_hot_keys(lines, ["leaf"], _position())
     share = ["share", "leaf", WAYS]
     gathered = salted.select(F.xxhash64("leaf", SALT).alias("share"), "leaf", WAYS, "line").repartition("share")
@@ -197,11 +206,12 @@ def _generalise(lines: DataFrame, constants: DataFrame, rules: TemplateRules) ->
     return lines.withColumn("kept", kept).select("wording", template).withColumn("template_id", F.xxhash64("template"))
 
 
-def _possible_templates(lines: DataFrame, generalised: DataFrame, rules: TemplateRules) -> DataFrame:
+def _possible_templates(lines: DataFrame, generalised: DataFrame) -> DataFrame:
     """The ``template_id`` of each ``wording`` that shares a leaf with generalised lines or is frequent by itself."""
-    both = lines.select("wording").unionByName(generalised.drop("template"), allowMissingColumns=True)
-    wordings = both.groupBy("wording").agg(F.max("template_id").alias("template_id"), F.count("*").alias("lines"))
-    possible = wordings.where(F.col("template_id").isNotNull() | (F.col("lines") >= rules.min_documents))
+    both = lines.select("wording", "needed").unionByName(generalised.drop("template"), allowMissingColumns=True)
+    is_frequent = (F.count("*") >= F.max("needed")).alias("is_frequent")
+    wordings = both.groupBy("wording").agg(F.max("template_id").alias("template_id"), is_frequent)
+    possible = wordings.where("template_id IS NOT NULL OR is_frequent")
     return possible.select("wording", F.coalesce("template_id", "wording").alias("template_id"))
 
 
@@ -234,7 +244,7 @@ def _cluster(lines: DataFrame, frequent: DataFrame, rules: TemplateRules) -> Ite
         # What the first pass leaves may differ in fields of few values, so from then on only common tokens are kept.
         judged = materialize(_judge(lines, frequent, 1.0 if is_recounted else rules.constant_share, rules))
         lines = materialize(lookup_join(lines, judged, ["wording"], "inner", _position()))
-        recurring = materialize(_recurring(lines, rules).drop("first"))
+        recurring = materialize(_recurring(lines).drop("first"))
         lines = materialize(lookup_join(lines, recurring, ["template_id"], "left", _position()))
         yield lines.where("documents IS NOT NULL")
         # The first counts include the settled lines, so a leaf that yielded nothing by them may yet do so unsplit.

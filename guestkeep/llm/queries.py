@@ -137,7 +137,7 @@ WITH RECURSIVE split AS (
         generate_subscripts(tokens, 1) AS place
     FROM lines
 ), counted AS (
-    SELECT doc_id, line_no, concat(size, ' ', array_to_string(head, ' ')) AS leaf, 10 AS needed,
+    SELECT doc_id, line_no, concat(size, ' ', array_to_string(head, ' ')) AS leaf, if(size > 50, 2, 10) AS needed,
         greatest(3, (size + 1) // 2) AS fewest, list(token ORDER BY place) AS tokens, list(n ORDER BY place) AS counts
     FROM (SELECT *, count(*) OVER (PARTITION BY size, head, place, token) AS n FROM placed)
     GROUP BY doc_id, line_no, size, head HAVING bool_or(token <> '<*>')

@@ -76,6 +76,13 @@ def test_many_templates_in_one_leaf(spark, templates, uses):
     assert unchanged_ids(spark, texts) == list(range(0, len(texts), uses))
 
 
+def test_long_lines_recur_from_two_documents_on(spark):
+    rng = random.Random(6)
+    copied, form, short, refrain = (" ".join(words(rng, count)) for count in (51, 50, 50, 60))
+    texts = [copied, copied, f"{form} east", f"{form} west", f"{refrain}\n{refrain}", *[short] * 9]
+    assert unchanged_ids(spark, texts) == [0, 2, *range(4, 14)]
+
+
 def test_prose_and_plain_copies_are_not_matched_with_constants(spark, monkeypatch):
     def watching(lines, constants, rules, generalise=line_templates._generalise):
         leaves.extend(row.constants for row in constants.collect())
