@@ -11,13 +11,15 @@ Lines are parsed as log messages are, by a tree of fixed depth:
    nothing changes.
 
 Counting takes the place of the usual line-by-line clustering, so the result doesn't depend on the order of the lines.
-A leaf with too few lines can't hold a recurring template, so its lines are never split into tokens or shuffled. The
-others, which in a large corpus hold most of its prose, are shuffled once to have their tokens counted. After that a
-line is only a hash, unless enough of its tokens are frequent in its leaf to generalise it.
+A leaf with too few lines can't hold a recurring template, and one with only copies of a line has nothing to generalise,
+so their lines are never split into tokens or shuffled. The others, which in a large corpus hold most of its prose, are
+shuffled once to have their tokens counted. After that a line is only a hash, unless different lines of its leaf share
+enough tokens to generalise it.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -33,6 +35,8 @@ from guestkeep.sources.scratch import materialize, short_lived_tables
 WILDCARD = "<*>"
 # A whole token with a digit, an at sign or a URL scheme in it.
 _VARIABLE_TOKEN = r"(?<![^ ])(?=[^ ]*?(?:[0-9@]|://))[^ ]++"
+# Every variable token has one of these characters, which are far quicker to look for.
+_VARIABLE_SIGN = "[0-9@:]"
 _PLACED_TOKEN = ["leaf", "place", "token"]
 
 
@@ -106,18 +110,19 @@ def _parse(docs: DataFrame, rules: TemplateRules, id_column: str, text_column: s
         raise ValueError("Templates need two documents, a leading token and a positive share for constants")
     texts = docs.select(*identity(id_column, text_column), F.col(text_column).alias("text"))
     lines = texts.select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(F.col("line").rlike(r"\S")).withColumn("line", F.trim(single_spaced(F.col("line"))))
+    lines = lines.where(F.col("line").rlike(r"\S")).withColumn("line", _tidied(F.col("line")))
     lines = lines.withColumns({"leaf": _leaf(rules), "needed": _needed(_token_count(), rules)})
-    leaves = lines.groupBy("leaf", "needed").agg(F.count("*").alias("leaf_lines"))
+    is_varied = (F.min(F.xxhash64("line")) < F.max(F.xxhash64("line"))).alias("is_varied")
+    leaves = lines.groupBy("leaf", "needed").agg(F.count("*").alias("leaf_lines"), is_varied)
     busy = materialize(leaves.where("leaf_lines >= needed").drop("needed"))
     lines = maybe_named_by(lines, busy, ["leaf"]).withColumn("line", _masked(F.col("line")))
     # Wildcards alone say nothing about a line, so it has no wording by which it could recur.
     lines = materialize(lines.withColumn("wording", F.when(_has_words(F.col("line")), F.xxhash64("line"))))
     worded = lines.where("wording IS NOT NULL")
-    frequent = materialize(_frequent_tokens(lines, rules))
+    frequent = materialize(_frequent_tokens(maybe_named_by(lines, busy.where("is_varied"), ["leaf"]), rules))
     crowded = materialize(_crowded_leaves(frequent, rules))
-    frequent = materialize(maybe_named_by(frequent, crowded, ["leaf"]))
-    generalised = _generalise(worded, materialize(_constants(frequent, busy, rules)), rules)
+    constants = materialize(_constants(maybe_named_by(frequent, crowded, ["leaf"]), busy, rules))
+    generalised = _generalise(worded, constants, rules)
 
     wordings = materialize(_possible_templates(worded, generalised))
     uses = maybe_named_by(worded.select(*IDENTITY, "line_no", "wording", "needed"), wordings, ["wording"])
@@ -126,7 +131,7 @@ def _parse(docs: DataFrame, rules: TemplateRules, id_column: str, text_column: s
     recurring = materialize(_recurring(uses))
 
     settled = lookup_join(wordings.where("template_id != wording"), recurring, ["template_id"], "left_semi", "wording")
-    unsettled = materialize(_unsettled(maybe_named_by(worded, crowded, ["leaf"]), settled, frequent, rules))
+    unsettled = materialize(_unsettled(worded, crowded, settled, frequent, rules))
     if passes := list(_cluster(unsettled, frequent, rules)):
         taken = reduce(lambda some, more: some.unionByName(more), passes)
         others = lookup_join(uses, taken.select("wording").distinct(), ["wording"], "left_anti", _position())
@@ -146,8 +151,14 @@ def _position() -> Column:
     return F.xxhash64(*IDENTITY, "line_no")
 
 
+def _tidied(line: Column) -> Column:
+    """``line`` with single spaces between its tokens and none around them. Bytes are searched faster than text."""
+    signs = [F.contains(line.cast("binary"), F.lit(sign.encode())) for sign in ("  ", *"\t\v\f\r")]
+    return F.trim(F.when(reduce(operator.or_, signs), single_spaced(line)).otherwise(line))
+
+
 def _masked(tokens: Column) -> Column:
-    return F.regexp_replace(tokens, _VARIABLE_TOKEN, WILDCARD)
+    return F.when(tokens.rlike(_VARIABLE_SIGN), F.regexp_replace(tokens, _VARIABLE_TOKEN, WILDCARD)).otherwise(tokens)
 
 
 def _token_count() -> Column:
@@ -165,16 +176,22 @@ def _leaf(rules: TemplateRules) -> Column:
 
 
 def _frequent_tokens(lines: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Each ``token`` that enough ``lines`` of a leaf have in one ``place``, with the ``size`` of these lines."""
-    total, is_frequent = F.sum("lines").alias("lines"), F.col("lines") >= _needed(F.col("size"), rules)
-    salted = salt_hot_keys(lines, ["leaf"], _position())
-    share = ["share", "leaf", WAYS]
-    gathered = salted.select(F.xxhash64("leaf", SALT).alias("share"), "leaf", WAYS, "line").repartition("share")
-    wordings = gathered.groupBy(*share, "line").agg(F.count("*").alias("lines"), _token_count().alias("size"))
-    placed = wordings.select(*share, "size", "lines", F.posexplode(F.split("line", " ")).alias("place", "token"))
-    # A leaf that is all in one task has its final counts there, so its rare tokens are never shuffled.
-    counted = placed.groupBy(*share, "size", "place", "token").agg(total).where(is_frequent | (F.col(WAYS) > 1))
-    return counted.groupBy("leaf", "size", "place", "token").agg(total).where(is_frequent)
+    """Each ``token`` that enough ``lines`` of a leaf have in one ``place``, with the ``size`` of these lines.
+
+    ``wordings`` is the number of different lines among them, or more in a leaf that is spread over several tasks.
+    """
+    salted = salt_hot_keys(lines, ["leaf"], _position()).withColumn("share", F.xxhash64("leaf", SALT))
+    total, keys = F.sum("lines").alias("lines"), ["leaf", "size", "place", "token"]
+
+    def counted(shares: DataFrame) -> DataFrame:
+        gathered = shares.select("share", "leaf", "line").repartition("share").groupBy("share", "leaf", "line")
+        wordings = gathered.agg(F.count("*").alias("lines"), _token_count().alias("size"))
+        placed = wordings.select("*", F.posexplode(F.split("line", " ")).alias("place", "token"))
+        return placed.groupBy("share", *keys).agg(total, F.count("*").alias("wordings")).drop("share")
+
+    # A leaf that is all in one task has its final counts there, so its tokens are never shuffled.
+    spread = counted(salted.where(F.col(WAYS) > 1)).groupBy(keys).agg(total, F.sum("wordings").alias("wordings"))
+    return counted(salted.where(F.col(WAYS) == 1)).union(spread).where(F.col("lines") >= _needed(F.col("size"), rules))
 
 
 def _constants(frequent: DataFrame, busy: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -182,17 +199,19 @@ def _constants(frequent: DataFrame, busy: DataFrame, rules: TemplateRules) -> Da
     frequent = lookup_join(frequent, busy, ["leaf"], "inner", spread_by=F.xxhash64("place", "token"))
     constant = frequent.where(F.col("lines") >= F.col("leaf_lines") * rules.constant_share)
     # A place has at most 1 / constant_share constants, so a leaf's list is no longer than a few of its lines.
-    is_fixed = (F.sum("lines") == F.max("leaf_lines")).alias("is_fixed")
-    places = constant.groupBy("leaf", "size", "place").agg(F.collect_list("token").alias("tokens"), is_fixed)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "tokens"))).alias("places")
-    is_useful = _is_similar(F.count("*"), F.col("size"), rules) & (F.count_if("is_fixed") < F.col("size"))
-    leaves = places.groupBy("leaf", "size").agg(in_order, is_useful.alias("is_useful")).where("is_useful")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "token"))).alias("entries")
+    has_others = (F.sum("lines") < F.max("leaf_lines") * F.col("size")).alias("has_others")
+    leaves = constant.groupBy("leaf", "size").agg(in_order, has_others).where("has_others")
+    leaves = leaves.where(_is_similar(F.size(F.array_distinct("entries.place")), F.col("size"), rules))
 
     def after_gap(entry: Column, number: Column) -> Column:
-        gap = entry["place"] - F.zeroifnull(F.get("places", number - 1)["place"] + 1)
-        return F.concat(F.array_repeat(F.lit(None).cast("array<string>"), gap), F.array(entry["tokens"]))
+        gap = entry["place"] - F.coalesce(F.get("entries", number - 1)["place"], F.lit(0))
+        return F.concat(F.repeat(F.lit("\n"), gap), F.lit(" "), entry["token"])
 
-    return leaves.select("leaf", F.flatten(F.transform("places", after_gap)).alias("constants"))
+    # Tokens hold no white space, so line feeds can part the places, and spaces the tokens of one place.
+    places = F.split(F.array_join(F.transform("entries", after_gap), ""), "\n")
+    constants = F.transform(places, lambda tokens: F.when(tokens != "", F.split(F.ltrim(tokens), " ")))
+    return leaves.select("leaf", constants.alias("constants"))
 
 
 def _generalise(lines: DataFrame, constants: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -216,18 +235,28 @@ def _possible_templates(lines: DataFrame, generalised: DataFrame) -> DataFrame:
 
 
 def _crowded_leaves(frequent: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Each ``leaf`` that has ``frequent`` tokens in enough places for a template, and more than one wording."""
-    is_varied = (F.count("*") != F.col("size")) | (F.min("lines") < F.max("lines"))
-    is_crowded = _is_similar(F.size(F.collect_set("place")), F.col("size"), rules) & is_varied
-    return frequent.groupBy("leaf", "size").agg(is_crowded.alias("is_crowded")).where("is_crowded").select("leaf")
+    """Each ``leaf`` whose wordings share enough ``frequent`` tokens for a template. Elsewhere a line is its own.
 
+    The leaf ``is_dense`` if these make up half of all its tokens.
+    """
+    is_crowded = _is_similar(F.count_if(F.col("wordings") > 1), F.col("size"), rules).alias("is_crowded")
+    is_dense = (2 * F.sum("lines") >= F.max("lines") * F.col("size")).alias("is_dense")
+    return frequent.groupBy("leaf", "size").agg(is_crowded, is_dense).where("is_crowded").select("leaf", "is_dense")
 
-def _unsettled(lines: DataFrame, settled: DataFrame, frequent: DataFrame, rules: TemplateRules) -> DataFrame:
-    """At least the lines that have enough ``frequent`` tokens to be generalised, without the ``settled`` wordings."""
-    # Tokens are sieved in the scan, so that those of prose aren't shuffled.
-    hits = maybe_named_by(_placed(lines), frequent, _PLACED_TOKEN)
-    hits = hits.groupBy("wording", "size").agg(F.size(F.collect_set("place")).alias("hits"))
+
+def _unsettled(
+    lines: DataFrame, crowded: DataFrame, settled: DataFrame, frequent: DataFrame, rules: TemplateRules
+) -> DataFrame:
+    """At least the lines of ``crowded`` leaves with enough ``frequent`` tokens, without the ``settled`` wordings."""
+    # Tokens are sieved in the scan, so that those of prose aren't shuffled. In a dense leaf most would pass.
+    sparse = materialize(crowded.where("NOT is_dense"))
+    placed, sought = _placed(maybe_named_by(lines, sparse, ["leaf"])), maybe_named_by(frequent, sparse, ["leaf"])
+    hits = maybe_named_by(placed, sought, _PLACED_TOKEN)
+    # A leaf's first token is always frequent, so its hits count the copies of a wording.
+    per_copy = F.try_divide(F.count("*"), F.count_if(F.col("place") == 0))
+    hits = hits.groupBy("wording", "size").agg(per_copy.alias("hits"))
     likely = hits.where(_is_similar(F.col("hits"), F.col("size"), rules)).select("wording")
+    likely = likely.union(maybe_named_by(lines, crowded.where("is_dense"), ["leaf"]).select("wording")).distinct()
     likely = materialize(likely.join(settled, "wording", "left_anti"))
     return lookup_join(maybe_named_by(lines, likely, ["wording"]), likely, ["wording"], "left_semi", _position())
 
@@ -263,26 +292,35 @@ def _judge(lines: DataFrame, frequent: DataFrame, share: float, rules: TemplateR
     that count which at most half of the leaf has, and is null if there is none.
     """
     wordings = lines.select("leaf", "wording", "line").distinct()
-    frequent = maybe_named_by(frequent.drop("size"), lines, ["leaf"])
-    hits = lookup_join(_placed(wordings), frequent, _PLACED_TOKEN, "inner", spread_by="wording")
-    ranked = F.sort_array(F.collect_list(F.struct("lines", "place")), asc=False).alias("ranked")
+    # Tokens are joined by a hash, and a hit's count and place are ranked as one number, since numbers sort fastest.
+    slot, size = F.xxhash64(*_PLACED_TOKEN).alias("slot"), F.col("size")
+    frequent = maybe_named_by(frequent, lines, ["leaf"]).select(slot, "leaf", "lines")
+    placed = _placed(wordings).select(slot, "leaf", "wording", "size", "place")
+    hits = lookup_join(placed, frequent, ["slot", "leaf"], "inner", spread_by="wording")
+    ranked = F.sort_array(F.collect_list(F.col("lines") * size + F.col("place")), asc=False).alias("ranked")
     wordings = wordings.join(hits.groupBy("wording", "size").agg(ranked), "wording")
-    wordings = wordings.where(_is_similar(F.size("ranked"), F.col("size"), rules))
-    cluster = F.get("ranked", _fewest_constants(F.col("size"), rules) - 1)["lines"]
-    wordings = wordings.withColumns({"cluster": cluster, "tokens": F.split("line", " ")})
+    wordings = wordings.where(_is_similar(F.size("ranked"), size, rules))
 
-    def spelled(places: Column) -> Column:
-        def after_gap(place: Column, number: Column) -> Column:
-            gap = F.array_repeat(F.lit(WILDCARD), place - F.zeroifnull(F.get(places, number - 1) + 1))
-            return F.concat(gap, F.slice("tokens", place + 1, 1))
+    def lines_at(rank: Column | int) -> Column:
+        return F.call_function("div", F.get("ranked", rank), size)
 
-        return F.array_join(F.flatten(F.transform(F.array_append(places, F.col("size")), after_gap)), " ")
+    def commonest_within(most_lines: Column) -> Column:
+        return let((most_lines + 1) * size, lambda bound: F.get(F.filter("ranked", lambda hit: hit < bound), 0))
 
-    constants = F.filter("ranked", lambda hit: hit["lines"] >= F.col("cluster") * share)
-    telling = F.filter("ranked", lambda hit: 2 * hit["lines"] <= F.col("ranked")[0]["lines"])
-    own = F.filter(telling, lambda hit: hit["lines"] <= F.col("cluster"))
-    pivot = F.get(F.concat(own, telling), 0)["place"]
-    wordings = wordings.withColumns({"general": let(F.sort_array(constants["place"]), spelled), "pivot": pivot})
+    def spelled(places: Column) -> Column:
+        def after_gap(place: Column, number: Column) -> Column:
+            gap = place - F.coalesce(F.get(places, number - 1) + 1, F.lit(0))
+            return F.concat(F.repeat(F.lit(f"{WILDCARD} "), gap), F.get("tokens", place))
+
+        rest = F.repeat(F.lit(f" {WILDCARD}"), size - F.coalesce(F.array_max(places) + 1, F.lit(0)))
+        return F.ltrim(F.concat(F.array_join(F.transform(places, after_gap), " "), rest))
+
+    cluster, half = lines_at(_fewest_constants(size, rules) - 1), F.shiftright(lines_at(0), 1)
+    constants = let(F.ceil(cluster * share) * size, lambda bar: F.filter("ranked", lambda hit: hit >= bar))
+    places = F.sort_array(F.transform(constants, lambda hit: (hit % size).cast("int")))
+    pivot = (F.coalesce(commonest_within(F.least(cluster, half)), commonest_within(half)) % size).cast("int")
+    wordings = wordings.withColumn("tokens", F.split("line", " "))
+    wordings = wordings.withColumns({"general": let(places, spelled), "pivot": pivot})
     template = F.when(_has_words(F.col("general")), F.col("general")).otherwise(F.col("line")).alias("template")
     branch = F.when(F.col("pivot").isNotNull(), F.xxhash64("leaf", "pivot", F.get("tokens", F.col("pivot"))))
     judged = wordings.select("wording", template, branch.alias("branch"))
@@ -310,4 +348,4 @@ def _is_similar(constants: Column, size: Column, rules: TemplateRules) -> Column
 
 
 def _has_words(template: Column) -> Column:
-    return F.replace(F.concat(template, F.lit(" ")), F.lit(f"{WILDCARD} ")) != ""
+    return ~template.startswith(WILDCARD) | (F.replace(F.concat(template, F.lit(" ")), F.lit(f"{WILDCARD} ")) != "")

@@ -18,6 +18,8 @@ WAYS, SALT = "_ways", "_salt"
 _SAMPLE_FRACTION = 0.01
 # A key is hot once it would fill this share of an average shuffle partition on its own.
 _HOT_PARTITION_SHARE = 0.25
+# A split of compressed rows takes many times its size in hash tables, so several tasks share it.
+_TASKS_PER_SPLIT = 8
 
 
 def lookup_join(
@@ -35,10 +37,33 @@ def lookup_join(
     if not hot:
         return facts.join(lookup, list(keys), how)
 
-    spread = _with_salt(_with_ways(facts, key_hash(keys, typed_as=facts), hot), spread_by)
-    repeated = _with_ways(lookup, key_hash(keys, typed_as=facts), hot)
-    repeated = repeated.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.col(WAYS) - 1)))
-    return spread.drop(WAYS).join(repeated.drop(WAYS), [*keys, SALT], how).drop(SALT)
+    spread, repeated = _salted_sides(facts, lookup, keys, hot, spread_by)
+    return spread.drop(WAYS).join(repeated, [*keys, SALT], how).drop(SALT)
+
+
+def join_in_shares(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str | Column) -> DataFrame:
+    """An inner lookup join of two table scans, which leaves each share of :func:`salt_hot_keys` whole in one task.
+
+    Grouping the result by key and :data:`SALT` takes no further shuffle. Nothing is broadcast and the number of tasks
+    grows with the tables, so the memory of a task does not.
+    """
+    splits = max(table.rdd.getNumPartitions() for table in (facts, lookup))
+    tasks = max(shuffle_partitions(facts.sparkSession), splits * _TASKS_PER_SPLIT)
+    if hot := hot_keys(facts, keys):
+        facts, lookup = _salted_sides(facts, lookup, keys, hot, spread_by)
+    else:
+        facts = facts.withColumns({WAYS: F.lit(1), SALT: F.lit(0)})
+    share = [*keys, SALT] if hot else list(keys)
+    return facts.repartition(tasks, *share).join(lookup.repartition(tasks, *share).hint("shuffle_hash"), share)
+
+
+def merge_join(rows: DataFrame, others: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A join of two tables that both grow with the number of keys, so that neither may be broadcast.
+
+    Spark judges a table by its compressed size. A few megabytes of Parquet can hold millions of keys, whose hash table
+    takes hundreds of megabytes in the one process that builds every broadcast.
+    """
+    return rows.join(others.hint("merge"), key, how)
 
 
 def salt_hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: str | Column) -> DataFrame:
@@ -51,6 +76,14 @@ def salt_hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: str | Column)
     return rows.withColumns({WAYS: F.lit(1), SALT: F.lit(0)})
 
 
+def _salted_sides(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: dict[int, int], spread_by: str | Column
+) -> tuple[DataFrame, DataFrame]:
+    spread = _with_salt(_with_ways(facts, key_hash(keys, typed_as=facts), hot), spread_by)
+    repeated = _with_ways(lookup, key_hash(keys, typed_as=facts), hot)
+    return spread, repeated.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.col(WAYS) - 1))).drop(WAYS)
+
+
 def _with_ways(rows: DataFrame, hashed_key: Column, hot: dict[int, int]) -> DataFrame:
     # There are at most four hot keys per shuffle partition, whatever the size of the data.
     listed = F.map_from_arrays(number_array(hot, "bigint"), number_array(hot.values(), "int"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from guestkeep.functions.dates import days_until
 from guestkeep.functions.money import from_cents, to_cents
 from guestkeep.functions.stays import is_completed, is_lost, nights
+from guestkeep.operators.joins import merge_join
 from guestkeep.plans.features.labels import has_churned, read_guests
 from guestkeep.settings import REPORT_DATE
 from guestkeep.sources.outputs import Outputs
@@ -47,7 +48,7 @@ def build_forecast_rows(guests: DataFrame, bookings: DataFrame, cutoff: date, ho
             F.max(F.when(is_completed(), F.col("check_in_date"))).alias("last_stay_date"),
         )
     )
-    active = guests.join(totals, "customer_id").where(F.col("days_since_last_booking") <= F.col("churn_threshold"))
+    active = merge_join(guests, totals, "customer_id").where("days_since_last_booking <= churn_threshold")
     will_churn = has_churned(outcome_day, "last_stay_date").alias("will_churn")
     return active.select("customer_id", "job_category", "age", "churn_threshold", *history, will_churn)
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guestkeep.functions.stays import is_completed
+from guestkeep.operators.joins import merge_join
 from guestkeep.operators.prototypes import Clustering, fit_prototypes
 from guestkeep.operators.silhouette import silhouettes
 from guestkeep.plans.features.labels import read_guests
@@ -39,9 +40,10 @@ def guest_traits(guests: DataFrame, bookings: DataFrame) -> DataFrame:
         return F.min(F.when(F.col("trait") == column, F.struct(-F.col("count"), "value")))["value"]
 
     favourites = uses.groupBy("customer_id").agg(*[most_used(of).alias(name) for name, of in FAVOURITES.items()])
-    totals = guest_totals(bookings).join(guests, "customer_id", "left_semi")
+    # Spark could move a semi join below the totals, which would send all bookings of a busy account to one task.
+    totals = merge_join(guest_totals(bookings), guests.select("customer_id").distinct(), "customer_id")
     habits = totals.withColumns({**stay_features(), "log_stays": F.log1p("completed_count")})
-    return materialize(habits.select("customer_id", *NUMERIC_TRAITS).join(favourites, "customer_id"))
+    return materialize(merge_join(habits.select("customer_id", *NUMERIC_TRAITS), favourites, "customer_id"))
 
 
 def fit_personas(traits: DataFrame, counts: Sequence[int], seed: int) -> dict[int, Clustering]:
@@ -52,6 +54,10 @@ def persona_of(traits: DataFrame, personas: Clustering) -> DataFrame:
     return traits.select("customer_id", personas.cluster().alias("persona"))
 
 
+def with_persona(guests: DataFrame, traits: DataFrame, personas: Clustering) -> DataFrame:
+    return merge_join(guests, persona_of(traits, personas), "customer_id")
+
+
 def profile_personas(traits: DataFrame, personas: Clustering) -> DataFrame:
     """Each persona's size and prototype, in the traits' own units."""
     habits = traits.groupBy(personas.cluster().alias("persona")).agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from guestkeep.functions.ratios import percent
 from guestkeep.functions.stays import nights
-from guestkeep.operators.joins import lookup_join
+from guestkeep.operators.joins import SALT, WAYS, join_in_shares, lookup_join
 from guestkeep.plans.features.labels import completed_stays
 from guestkeep.settings import DEFAULT_LIMITS
 from guestkeep.sources.scratch import materialize
@@ -25,14 +25,23 @@ def segment_booking_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     value = ["attribute_name", "attribute_value"]
     bookings = BOOKINGS.read(spark, data_dir).fillna({"special_requests": "None"}).withColumn("nights", nights())
     segments = CUSTOMERS.read(spark, data_dir).select("customer_id", "job_category")
+    share = ["customer_id", SALT, WAYS, "job_category"]
+    named = [part for name in MIX_ATTRIBUTES for part in (F.lit(name), F.col(name))]
+    # After `unpivot` Spark would forget that a guest's rows lie together, and shuffle them again.
+    by_guest = (
+        join_in_shares(bookings, segments, ["customer_id"], spread_by="booking_id")
+        .select(*share, "nights", F.stack(F.lit(len(MIX_ATTRIBUTES)), *named).alias(*value))
+        .groupBy(*share, *value)
+        .agg(F.count("*").alias("bookings"), F.sum("nights").alias("nights"), F.count("nights").alias("dated"))
+    )
+    # Only a guest whose bookings were dealt over several tasks can have several rows for one value.
+    is_whole = F.col(WAYS) == 1
+    guests = F.count_if(is_whole) + F.count_distinct(F.when(~is_whole, F.col("customer_id")))
     mix = materialize(
-        lookup_join(bookings, segments, ["customer_id"], "inner", spread_by="booking_id")
-        .unpivot(["job_category", "customer_id", "nights"], MIX_ATTRIBUTES, *value)
-        .groupBy("job_category", *value)
-        .agg(
-            F.count("*").alias("booking_count"),
-            F.count_distinct("customer_id").alias("guest_count"),
-            F.avg("nights").alias("avg_nights"),
+        by_guest.groupBy("job_category", *value).agg(
+            F.sum("bookings").alias("booking_count"),
+            guests.alias("guest_count"),
+            F.try_divide(F.sum("nights"), F.sum("dated")).alias("avg_nights"),
         )
     )
     sizes = mix.where("attribute_name = 'status'").groupBy("job_category").agg(F.sum("booking_count").alias("size"))

@@ -23,8 +23,8 @@ from guestkeep.plans.personas.grouping import (
     PERSONAS_FILE,
     fit_personas,
     guest_traits,
-    persona_of,
     profile_personas,
+    with_persona,
 )
 from guestkeep.session import run_together
 from guestkeep.settings import SEED
@@ -146,7 +146,7 @@ def boosted_churn_forecast(
     personas = fit_personas(traits, [PERSONA_COUNT], seed)[PERSONA_COUNT]
     outputs.save(PERSONAS_FILE, partial(personas.save, spark))
     outputs.save_reports(persona_profiles=profile_personas(traits, personas))
-    rows = materialize(rows.join(persona_of(traits, personas), "customer_id"))
+    rows = materialize(with_persona(rows, traits, personas))
     model = fit_boosted(_training_rows(rows), horizon_days, trees, depth, seed)
     return _deliver(outputs, model, rows, "persona")
 
@@ -189,4 +189,4 @@ def forecast_active_guests(spark: SparkSession, data_dir: str, model_dir: str, d
     traits, model = run_together(
         spark, lambda: traits_at(spark, data_dir, rows, day), lambda: PipelineModel.load(f"{model_dir}/{MODEL_FOLDER}")
     )
-    return with_probability(model, rows.join(persona_of(traits, personas), "customer_id"))
+    return with_probability(model, with_persona(rows, traits, personas))

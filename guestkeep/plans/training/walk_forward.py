@@ -16,7 +16,7 @@ from guestkeep.plans.evaluation.ranking import (
     top_precision,
 )
 from guestkeep.plans.features.forecast import CUTOFF, HORIZON_DAYS, read_forecast_rows
-from guestkeep.plans.personas.grouping import PERSONA_COUNT, fit_personas, persona_of
+from guestkeep.plans.personas.grouping import PERSONA_COUNT, fit_personas, with_persona
 from guestkeep.plans.training.forecasting import LABEL, fit_boosted, ranked_by_risk, traits_at, with_probability
 from guestkeep.session import run_together
 from guestkeep.settings import SEED
@@ -65,7 +65,7 @@ def forecast_walk_forward(
             scored = present[0].withColumn("churn_probability", F.lit(0.5))
         else:
             personas = fit_personas(past[1], [PERSONA_COUNT], seed)[PERSONA_COUNT]
-            training, active = (rows.join(persona_of(own, personas), "customer_id") for rows, own in (past, present))
+            training, active = (with_persona(rows, own, personas) for rows, own in (past, present))
             scored = with_probability(fit_boosted(materialize(training), horizon_days, trees, depth, seed), active)
         ranked = ranked_by_risk(scored.select("customer_id", "job_category", LABEL, "churn_probability"), top_pct)
         precision = ranked.where("in_top").agg(F.avg(LABEL)).scalar().alias("top_precision")

@@ -96,6 +96,32 @@ def test_prose_and_plain_copies_are_not_matched_with_constants(spark, monkeypatc
     assert leaves == [[["Sent"], ["by"], None, ["today"]]]
 
 
+def test_copied_paragraphs_are_not_counted_by_token_or_clustered(spark, monkeypatch):
+    def watch(name):
+        def watching(lines, *others, step=getattr(line_templates, name)):
+            heads.setdefault(name, set()).update(row.line.split()[0] for row in lines.collect())
+            return step(lines, *others)
+
+        monkeypatch.setattr(line_templates, name, watching)
+
+    rng, heads = random.Random(7), {}
+    watch("_frequent_tokens")
+    watch("_judge")
+    starts = ("Alone here", "Unlike lines", "Unlike lines", "Nearly equal")
+    alone, one, other, form = (" ".join([start, *words(rng, 60)]) for start in starts)
+    texts = [alone, alone, one, one, other, f"{form} east", f"{form} east", f"{form} west"]
+    assert unchanged_ids(spark, texts) == [0, 2, 4, 5, 7]
+    assert heads == {"_frequent_tokens": {"Unlike", "Nearly"}, "_judge": {"Nearly"}}
+
+
+def test_a_template_among_much_prose_of_its_leaf(spark, as_if_large):
+    rng = random.Random(8)
+    # The bylines and names are made up for the test.
+    texts = [f"Posted by {''.join(words(rng, 3))} on Monday in the forum" for _ in range(6)] * 2
+    texts += [f"Posted by {' '.join(''.join(words(rng, 2)) for _ in range(6))}" for _ in range(200)]
+    assert unchanged_ids(spark, texts) == [0, *range(12, 212)]
+
+
 def test_odd_rows(spark):
     rng = random.Random(1)
     long_line = " ".join(words(rng, 30_000))

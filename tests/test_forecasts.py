@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from datetime import date, datetime, time
 from itertools import islice, product
 
@@ -176,6 +177,12 @@ def test_walking_forward_is_sound_and_blind_to_the_future(spark, medium, tmp_pat
     assert len(saved_report(tmp_path, "walk_forward")) == 4 * 3
 
 
+def test_walking_forward_broadcasts_no_table_of_guests(spark, small, executed_plans):
+    forecast_walk_forward(spark, small, cutoffs=(CUTOFF,), trees=1)
+    joins = re.findall(r"(\w+Join) \[customer_id#", "\n".join(plan for run in executed_plans.values() for plan in run))
+    assert set(joins) == {"SortMergeJoin"}
+
+
 def test_the_weekly_run_resumes_to_the_same_list(spark, medium, tmp_path):
     with stopping_at(weekly_run, "ranked_by_risk"):
         weekly_run.weekly_marketing_run(spark, medium, output_dir=str(tmp_path))

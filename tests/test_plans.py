@@ -11,9 +11,11 @@ from guestkeep.plans.features.labels import read_guests, read_labels
 from guestkeep.plans.features.master import untiered_master
 from guestkeep.plans.quality.findings import failure_cases
 from guestkeep.plans.quality.scorecard import quality_scorecard
+from guestkeep.plans.reports.bookings import segment_booking_mix
 from guestkeep.settings import REPORT_TIME
 from guestkeep.sources.tables import BOOKINGS
-from tests.support import plan_of
+from tests.samples import booking, customer, write_tables
+from tests.support import assert_matches_sql, plan_of
 
 DATA_JOBS = [job for jobs in JOBS.values() for job in jobs if "data_dir" in inspect.signature(job).parameters]
 
@@ -63,6 +65,17 @@ def test_labels_and_features_share_one_scan_and_one_shuffle_of_bookings(spark, s
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+@pytest.mark.parametrize("busy_bookings", [0, 5000])
+def test_the_booking_mix_counts_guests_where_it_joined_them(spark, tmp_path, executed_plans, busy_bookings):
+    owners = [*range(200), *range(200), *[7] * busy_bookings]
+    bookings = [booking(f"b{n}", owner, nights=n % 5, room_type=f"Room {n % 3}") for n, owner in enumerate(owners)]
+    data_dir = write_tables(tmp_path, customers=[customer(n) for n in range(190)], bookings=bookings)
+    assert_matches_sql(segment_booking_mix(spark, data_dir), "segment_booking_mix", data_dir)
+    (plan,) = [plan for plan in executed_plans[None] if "Join [customer_id#" in plan]
+    above, join, _ = plan.partition("ShuffledHashJoin [customer_id#")
+    assert join and "HashAggregate(keys=[customer_id#" in above.rpartition("Exchange ")[2]
+
+
 def test_listing_failures_shuffles_nothing(spark, small):
     assert "Exchange" not in plan_of(failure_cases(spark, small))
 
