@@ -49,7 +49,7 @@ def join_in_shares(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spr
     """
     splits = max(table.rdd.getNumPartitions() for table in (facts, lookup))
     tasks = max(shuffle_partitions(facts.sparkSession), splits * _TASKS_PER_SPLIT)
-    if hot := hot_keys(facts, keys):
+    if hot := hot_keys(facts, keys, tasks):
         facts, lookup = _salted_sides(facts, lookup, keys, hot, spread_by)
     else:
         facts = facts.withColumns({WAYS: F.lit(1), SALT: F.lit(0)})
@@ -124,9 +124,12 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """For the hash of each hot key, the number of tasks to spread it over, as estimated from a sample."""
-    slots = math.ceil(shuffle_partitions(facts.sparkSession) / _HOT_PARTITION_SHARE)
+def hot_keys(facts: DataFrame, keys: Sequence[str], tasks: int | None = None) -> dict[int, int]:
+    """For the hash of each hot key, the number of tasks to spread it over, as estimated from a sample.
+
+    ``tasks`` is the width of the shuffle, if that isn't the session's.
+    """
+    slots = math.ceil((tasks or shuffle_partitions(facts.sparkSession)) / _HOT_PARTITION_SHARE)
     sample = facts.select(F.xxhash64(*keys).alias("key_hash")).sample(_SAMPLE_FRACTION, seed=0)
     counts = sample.groupBy("key_hash").count()
     ways = F.ceil(F.col("count") * slots / counts.agg(F.sum("count")).scalar())

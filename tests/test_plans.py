@@ -6,6 +6,7 @@ import re
 import pytest
 
 from guestkeep.jobs import JOBS
+from guestkeep.operators.joins import SALT, join_in_shares
 from guestkeep.plans.features.activity import rolling_window_features
 from guestkeep.plans.features.labels import read_guests, read_labels
 from guestkeep.plans.features.master import untiered_master
@@ -76,6 +77,15 @@ def test_the_booking_mix_counts_guests_where_it_joined_them(spark, tmp_path, exe
     assert join and "HashAggregate(keys=[customer_id#" in above.rpartition("Exchange ")[2]
 
 
+def test_a_busy_key_is_dealt_into_more_shares_as_the_table_grows(spark):
+    rows_per_split, splits = 20_000, 32
+    facts = spark.range(0, rows_per_split * splits, 1, splits).selectExpr("id", "if(id % 2 = 0, 0, id % 999) AS key")
+    joined = join_in_shares(facts, spark.range(999).toDF("key"), ["key"], spread_by="id")
+    shares = [row["count"] for row in joined.groupBy("key", SALT).count().collect()]
+    assert sum(shares) == rows_per_split * splits
+    assert max(shares) < rows_per_split / 8
+
+
 def test_listing_failures_shuffles_nothing(spark, small):
     assert "Exchange" not in plan_of(failure_cases(spark, small))
 
