@@ -37,6 +37,8 @@ WILDCARD = "<*>"
 _VARIABLE_TOKEN = r"(?<![^ ])(?=[^ ]*?(?:[0-9@]|://))[^ ]++"
 # Every variable token has one of these characters, which are far quicker to look for.
 _VARIABLE_SIGN = "[0-9@:]"
+# The white space that a line can hold besides plain spaces.
+_ODD_SPACES = "\t\v\f\r"
 _PLACED_TOKEN = ["leaf", "place", "token"]
 
 
@@ -110,7 +112,7 @@ def _parse(docs: DataFrame, rules: TemplateRules, id_column: str, text_column: s
         raise ValueError("Templates need two documents, a leading token and a positive share for constants")
     texts = docs.select(*identity(id_column, text_column), F.col(text_column).alias("text"))
     lines = texts.select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(F.col("line").rlike(r"\S")).withColumn("line", _tidied(F.col("line")))
+    lines = lines.where(F.ltrim("line", F.lit(f" {_ODD_SPACES}")) != "").withColumn("line", _tidied(F.col("line")))
     lines = lines.withColumns({"leaf": _leaf(rules), "needed": _needed(_token_count(), rules)})
     is_varied = (F.min(F.xxhash64("line")) < F.max(F.xxhash64("line"))).alias("is_varied")
     leaves = lines.groupBy("leaf", "needed").agg(F.count("*").alias("leaf_lines"), is_varied)
@@ -153,7 +155,7 @@ def _position() -> Column:
 
 def _tidied(line: Column) -> Column:
     """``line`` with single spaces between its tokens and none around them. Bytes are searched faster than text."""
-    signs = [F.contains(line.cast("binary"), F.lit(sign.encode())) for sign in ("  ", *"\t\v\f\r")]
+    signs = [F.contains(line.cast("binary"), F.lit(sign.encode())) for sign in ("  ", *_ODD_SPACES)]
     return F.trim(F.when(reduce(operator.or_, signs), single_spaced(line)).otherwise(line))
 
 
@@ -205,13 +207,16 @@ def _constants(frequent: DataFrame, busy: DataFrame, rules: TemplateRules) -> Da
     leaves = leaves.where(_is_similar(F.size(F.array_distinct("entries.place")), F.col("size"), rules))
 
     def after_gap(entry: Column, number: Column) -> Column:
-        gap = entry["place"] - F.coalesce(F.get("entries", number - 1)["place"], F.lit(0))
-        return F.concat(F.repeat(F.lit("\n"), gap), F.lit(" "), entry["token"])
+        gap = entry["place"] - F.coalesce(F.get("entries", number - 1)["place"], F.lit(-1))
+        mark = F.when(gap == 0, " ").otherwise(F.repeat(F.lit("\n"), gap - 1))
+        return F.when(gap == 1, entry["token"]).otherwise(F.concat(mark, entry["token"]))
+
+    def listed(tokens: Column) -> Column:
+        return F.when(tokens.contains(" "), F.split(tokens, " ")).when(tokens != "", F.array(tokens))
 
     # Tokens hold no white space, so line feeds can part the places, and spaces the tokens of one place.
-    places = F.split(F.array_join(F.transform("entries", after_gap), ""), "\n")
-    constants = F.transform(places, lambda tokens: F.when(tokens != "", F.split(F.ltrim(tokens), " ")))
-    return leaves.select("leaf", constants.alias("constants"))
+    places = F.replace(F.array_join(F.transform("entries", after_gap), "\n"), F.lit("\n "), F.lit(" "))
+    return leaves.select("leaf", F.transform(F.split(places, "\n"), listed).alias("constants"))
 
 
 def _generalise(lines: DataFrame, constants: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -309,8 +314,8 @@ def _judge(lines: DataFrame, frequent: DataFrame, share: float, rules: TemplateR
 
     def spelled(places: Column) -> Column:
         def after_gap(place: Column, number: Column) -> Column:
-            gap = place - F.coalesce(F.get(places, number - 1) + 1, F.lit(0))
-            return F.concat(F.repeat(F.lit(f"{WILDCARD} "), gap), F.get("tokens", place))
+            gap, token = place - F.coalesce(F.get(places, number - 1) + 1, F.lit(0)), F.get("tokens", place)
+            return F.when(gap == 0, token).otherwise(F.concat(F.repeat(F.lit(f"{WILDCARD} "), gap), token))
 
         rest = F.repeat(F.lit(f" {WILDCARD}"), size - F.coalesce(F.array_max(places) + 1, F.lit(0)))
         return F.ltrim(F.concat(F.array_join(F.transform(places, after_gap), " "), rest))

@@ -96,6 +96,22 @@ def test_prose_and_plain_copies_are_not_matched_with_constants(spark, monkeypatc
     assert leaves == [[["Sent"], ["by"], None, ["today"]]]
 
 
+def test_constants_keep_their_places_across_gaps_and_choices(spark):
+    tokens = [(1, "by"), (2, "car"), (2, "rail"), (2, "sea"), (5, "on"), (6, "time"), (6, "trial")]
+    rows = [(1, 8, place, token, 10) for place, token in reversed(tokens)]
+    frequent = spark.createDataFrame(rows, "leaf long, size int, place int, token string, lines long")
+    busy = spark.createDataFrame([(1, 30)], "leaf long, leaf_lines long")
+    (leaf,) = line_templates._constants(frequent, busy, TemplateRules()).collect()
+    assert leaf.constants == [None, ["by"], ["car", "rail", "sea"], None, None, ["on"], ["time", "trial"]]
+
+
+def test_blank_lines_stay_without_a_pattern_reading_every_line(spark, executed_plans):
+    blanks = "\n".join(["", " ", "\t", "\v", "\f", "\r", " \t \r"])
+    docs = frame(spark, [(n, f"{blanks}\n\t\N{NO-BREAK SPACE}") for n in range(10)])
+    assert_same_bag(drop_template_lines(docs, keep_first=False).collect(), [(n, blanks, 1) for n in range(10)])
+    assert not any("Filter RLIKE(line#" in plan for plan in executed_plans[None])
+
+
 def test_copied_paragraphs_are_not_counted_by_token_or_clustered(spark, monkeypatch):
     def watch(name):
         def watching(lines, *others, step=getattr(line_templates, name)):
