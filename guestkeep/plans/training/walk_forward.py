@@ -18,7 +18,7 @@ from guestkeep.plans.evaluation.ranking import (
 from guestkeep.plans.features.forecast import CUTOFF, HORIZON_DAYS, read_forecast_rows
 from guestkeep.plans.personas.grouping import PERSONA_COUNT, fit_personas, with_persona
 from guestkeep.plans.training.forecasting import LABEL, fit_boosted, ranked_by_risk, traits_at, with_probability
-from guestkeep.session import run_together
+from guestkeep.session import run_in_turns, run_together
 from guestkeep.settings import SEED
 from guestkeep.sources.outputs import Outputs
 from guestkeep.sources.scratch import materialize
@@ -73,8 +73,8 @@ def forecast_walk_forward(
 
     horizon, outputs = timedelta(days=horizon_days), Outputs(spark, output_dir)
     days = sorted({*cutoffs, *(cutoff - horizon for cutoff in cutoffs)})
-    periods = dict(zip(days, run_together(spark, *[partial(guests_at, day) for day in days])))
-    forecasts = run_together(spark, *[partial(forecast, cutoff) for cutoff in sorted(set(cutoffs))])
+    periods = dict(zip(days, run_in_turns(spark, *[partial(guests_at, day) for day in days])))
+    forecasts = run_in_turns(spark, *[partial(forecast, cutoff) for cutoff in sorted(set(cutoffs))])
     scored = outputs.save_parquet("walk_forward_scores", reduce(DataFrame.union, forecasts), ["cutoff_date"])
     outputs.save_reports(walk_forward=_report(scored, top_pct))
     return scored

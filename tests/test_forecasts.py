@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
+from guestkeep import session
 from guestkeep.operators.prototypes import Clustering
 from guestkeep.operators.splits import SplitRatios, class_quotas
 from guestkeep.operators.word_mixture import fit_word_mixture
@@ -18,6 +19,7 @@ from guestkeep.plans.features.topics import support_log_topics
 from guestkeep.plans.marketing import weekly_run
 from guestkeep.plans.marketing.targeting import forecast_target_list
 from guestkeep.plans.personas.grouping import PERSONAS_FILE, guest_traits
+from guestkeep.plans.training import walk_forward
 from guestkeep.plans.training.forecasting import (
     MODEL_FOLDER,
     boosted_churn_forecast,
@@ -183,6 +185,23 @@ def test_walking_forward_broadcasts_no_table_of_guests(spark, small, executed_pl
     assert set(joins) == {"SortMergeJoin"}
 
 
+def test_walking_forward_holds_two_periods_in_memory_at_a_time(spark, awkward, monkeypatch):
+    def watch(name):
+        def watching(*arguments, step=getattr(walk_forward, name)):
+            turns[-1].append(name)
+            return step(*arguments)
+
+        monkeypatch.setattr(walk_forward, name, watching)
+
+    turns = [[]]
+    watch("traits_at")
+    watch("ranked_by_risk")
+    monkeypatch.setattr(session, "release_memory", lambda _: turns.append([]), raising=False)
+    forecast_walk_forward(spark, awkward, trees=1)
+    periods, forecasts = ["traits_at"] * 2, ["ranked_by_risk"] * 2
+    assert turns == [periods, periods, ["traits_at"], forecasts, forecasts, []]
+
+
 def test_the_weekly_run_resumes_to_the_same_list(spark, medium, tmp_path):
     with stopping_at(weekly_run, "ranked_by_risk"):
         weekly_run.weekly_marketing_run(spark, medium, output_dir=str(tmp_path))
