@@ -47,14 +47,20 @@ def not_named_by(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def maybe_named_by(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At least the rows whose key occurs in ``batch``. ``table`` is never shuffled, so its keys may be hot."""
-    if is_small(batch.select(*keys)):
-        return _match(table, batch, keys, "left_semi")
-    return _sieve(table, batch, keys, "left_semi") if _is_worth_sieving(batch, keys) else table
+    """At least the rows whose key occurs in ``batch``. ``table`` is never shuffled, so its keys may be hot.
+
+    A small batch becomes a Bloom filter too, so a trial on few rows runs the plan that many rows get. No row passes
+    twice, however often either side repeats its key.
+    """
+    return _sieve(table, batch, keys, "left_semi") if _fits_sieve(batch, keys) else table
 
 
 def _is_worth_sieving(batch: DataFrame, keys: Sequence[str]) -> bool:
-    return not is_small(batch.select(*keys)) and estimated_bytes(batch.select(*keys)) <= MAX_SIEVED_BYTES
+    return not is_small(batch.select(*keys)) and _fits_sieve(batch, keys)
+
+
+def _fits_sieve(batch: DataFrame, keys: Sequence[str]) -> bool:
+    return estimated_bytes(batch.select(*keys)) <= MAX_SIEVED_BYTES
 
 
 def _match(table: DataFrame, batch: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -22,7 +22,7 @@ from guestkeep.operators.quantiles import exact_quantiles
 from guestkeep.operators.splits import SplitRatios, class_quotas, split_by_class, split_in_order
 from guestkeep.session import small_frame
 from guestkeep.sources.scratch import materialize
-from tests.support import assert_same_rows, brute_force_neighbours
+from tests.support import assert_same_rows, brute_force_neighbours, plan_of
 
 PROBABILITIES = [0, 0.25, 0.5, 0.75, 0.999, 1]
 
@@ -118,6 +118,15 @@ def test_key_filters_are_exact_however_full_the_sieve(spark, as_if_large, monkey
     assert maybe_named_by(table, batch, ["key"]).count() <= most_sieved
 
 
+@pytest.mark.parametrize("copies", [10, 50])
+def test_a_small_batch_is_sieved_like_a_large_one_and_multiplies_no_rows(spark, copies):
+    table = spark.range(100 * copies).withColumn("key", F.col("id") % 100)
+    batch = table.where("key < 20")
+    passed = maybe_named_by(table, batch, ["key"])
+    assert "bit_or" in plan_of(passed) and "Join [key#" not in plan_of(passed)
+    assert_same_rows(passed.collect(), batch.collect())
+
+
 @pytest.mark.parametrize("forward", [False, True])
 def test_as_of_join(spark, as_if_large, forward):
     rng, start = random.Random(3), date(2024, 1, 1)
