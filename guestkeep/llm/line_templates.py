@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from guestkeep.llm.columns import IDENTITY, boxed, identity, let, single_spaced, unboxed
 from guestkeep.operators.joins import SALT, WAYS, lookup_join, salt_hot_keys
 from guestkeep.operators.key_filters import maybe_named_by
+from guestkeep.session import release_memory
 from guestkeep.sources.scratch import materialize, short_lived_tables
 
 WILDCARD = "<*>"
@@ -134,6 +135,7 @@ def _parse(docs: DataFrame, rules: TemplateRules, id_column: str, text_column: s
 
     settled = lookup_join(wordings.where("template_id != wording"), recurring, ["template_id"], "left_semi", "wording")
     unsettled = materialize(_unsettled(worded, crowded, settled, frequent, rules))
+    release_memory(docs.sparkSession)
     if passes := list(_cluster(unsettled, frequent, rules)):
         taken = reduce(lambda some, more: some.unionByName(more), passes)
         others = lookup_join(uses, taken.select("wording").distinct(), ["wording"], "left_anti", _position())
@@ -284,6 +286,8 @@ def _cluster(lines: DataFrame, frequent: DataFrame, rules: TemplateRules) -> Ite
         # The first counts include the settled lines, so a leaf that yielded nothing by them may yet do so unsplit.
         lines = (_split_barren_leaves(lines) if is_recounted else lines).where("documents IS NULL")
         lines = materialize(lines.drop("template", "template_id", "branch", "documents"))
+        # A pass runs a dozen queries, and the texts decide how many passes there are.
+        release_memory(lines.sparkSession)
         if lines.isEmpty():
             return
         frequent, is_recounted = materialize(_frequent_tokens(lines, rules)), True

@@ -5,6 +5,7 @@ import random
 import duckdb
 import pytest
 
+from guestkeep import session
 from guestkeep.llm import line_templates
 from guestkeep.llm.line_templates import TemplateRules, drop_template_lines, recurring_templates
 from guestkeep.llm.queries import TEXTS_WITHOUT_TEMPLATES_SQL
@@ -138,6 +139,27 @@ def test_a_template_among_much_prose_of_its_leaf(spark, as_if_large):
     assert unchanged_ids(spark, texts) == [0, *range(12, 212)]
 
 
+def test_every_pass_gives_its_memory_back(spark, monkeypatch):
+    def judging(*arguments, judge=line_templates._judge):
+        events.append("pass")
+        return judge(*arguments)
+
+    def releasing(spark):
+        events.append("release")
+        session.release_memory(spark)
+
+    rng, events = random.Random(9), []
+    monkeypatch.setattr(line_templates, "_judge", judging)
+    monkeypatch.setattr(line_templates, "release_memory", releasing, raising=False)
+    # Made-up bylines. A name is commoner than any template's words, so one pass doesn't settle them.
+    names = ["".join(words(rng, 3)) for _ in range(12)]
+    endings = [" ".join("".join(words(rng, 2)) for _ in range(5)) for _ in range(40)]
+    texts = [f"Posted by {name} {ending}" for ending in endings for name in names]
+    assert unchanged_ids(spark, texts) == list(range(0, len(texts), 12))
+    passes = events.count("pass")
+    assert passes > 1 and events == ["release", *["pass", "release"] * passes]
+
+
 def test_odd_rows(spark):
     rng = random.Random(1)
     long_line = " ".join(words(rng, 30_000))
