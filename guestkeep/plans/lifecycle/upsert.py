@@ -61,11 +61,16 @@ def merge_rows(store: Store, table: Table, messages: DataFrame) -> DataFrame:
     latest = last_version(messages.select("message_id", *table.columns), key, ["message_id"])
     winners = materialize(latest.join(earlier, key, "left").where("merged_id IS NULL OR merged_id < message_id"))
 
-    located = store.scan(table, store.parts(table), with_file=True).select(*key, "file")
-    touched_files = [file for (file,) in named_by(located, winners, key).select("file").distinct().collect()]
+    # One resent key rewrites an adopted input whole, so the search fetches its old rows too. Elsewhere it reads only
+    # the keys, since few files may hold one. Later steps filter by the keys that were found, not by all that were sent.
+    is_taken_whole = any(part.adopted and part.quarter is None for part in store.parts(table))
+    located = store.scan(table, store.parts(table), with_file=True)
+    resent = materialize(named_by(located if is_taken_whole else located.select(*key, "file"), winners, key))
+    touched_files = [file for (file,) in resent.select("file").distinct().collect()]
     touched, is_laid_out = store.take_files(table, touched_files)
+    replaced = resent if is_taken_whole else named_by(touched, resent, key)
     content = F.struct(*table.columns)
-    paired = winners.join(named_by(touched, winners, key).select(*key, content.alias("old")), key, "left")
+    paired = winners.join(replaced.select(*key, content.alias("old")), key, "left")
     action = F.when(F.col("old").isNull(), "inserted").when(content.eqNullSafe(F.col("old")), "unchanged")
 
     # The winners are written with their action in an extra column, which the table's other readers don't see.
@@ -73,7 +78,7 @@ def merge_rows(store: Store, table: Table, messages: DataFrame) -> DataFrame:
     written, *_ = run_together(
         store.spark,
         lambda: store.append(with_action, paired.withColumn("merge_action", action.otherwise("updated"))),
-        lambda: touched_files and store.append(table, not_named_by(touched, winners, key), is_laid_out),
+        lambda: touched_files and store.append(table, not_named_by(touched, resent, key), is_laid_out),
         lambda: merged.upsert(store, winners),
     )
     others = store.scan(table, [part for part in store.parts(table) if part not in written])

@@ -54,6 +54,25 @@ def test_a_few_corrections_rewrite_a_small_share_of_the_rows(spark, busy_hotel,
     assert retention_cleanup(spark, busy_hotel, busy_hotel).collect()[1].rows_before == HISTORY
 
 
+def test_the_first_merge_finds_files_and_old_rows_in_one_pass(spark, busy_hotel, as_if_large):
+    send(busy_hotel, message(1, booking("new")), message(2, booking("b900")))
+    with rows_scanned(spark) as scanned:
+        merged = upsert_bookings(spark, busy_hotel)
+    actions = dict(merged.groupBy("merge_action").count().collect())
+    assert actions == {"inserted": 1, "updated": 1, "unchanged": HISTORY - 1}
+    assert scanned() < 3.5 * HISTORY
+
+
+def test_merges_keep_stored_rows_with_a_repeated_or_missing_key(spark, tmp_path):
+    # These faulty stored rows are made up for the test.
+    folder = write_tables(tmp_path, bookings=[booking("twice"), booking("twice", amount=1), booking(None)])
+    for number, actions in ((1, ["unchanged", "updated"]), (2, ["updated", "updated"])):
+        send(folder, message(number, booking("twice", amount=number)), message(9, booking(None, amount=9)))
+        merged = upsert_bookings(spark, folder, folder).select("booking_id", "amount_spent", "merge_action")
+        wanted = [(None, 100.0, "unchanged"), *[("twice", float(number), action) for action in actions]]
+        assert_same_rows(merged.collect(), wanted)
+
+
 def test_a_small_batch_of_features_reads_less_than_a_rebuild(spark, busy_hotel):
     rfm_incremental_update(spark, busy_hotel, busy_hotel)
     # The last booking is its guest's dearest, so withdrawing it sends the job to their history.
