Search the history once per run in rfm_incremental_update

Symptom: Applying four weekly batches read 15 times as many rows as there are stored bookings.
Evidence: Each batch scanned all 2.4 million stored versions and the whole ledger again, over half of all rows read, and the start scanned the input four times.
Fix: One pass finds what each pending batch replaces, and one keeps the ledger of the guests who may lose a maximum. Totals are summed from the ledger as written. Batches are still applied and published one by one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1171 -> 810 s, shuffle 2.86 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 7.96 -> 3.93 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 462 -> 184 MB; at 6 GB of input CPU 3212 -> 2718 s, shuffle 17.79 -> 18.06 GB, spill 0.00 -> 0.00 GB, read 46.74 -> 22.87 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 773 -> 773 MB; with hot keys, at 1 GB of input CPU 1034 -> 896 s, shuffle 3.03 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 8.00 -> 4.01 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 462 -> 184 MB.

@@ -3,16 +3,18 @@
 A batch adds its new versions to its guests' stored totals and subtracts the versions they replace. A maximum can't be
 subtracted from, so a guest's history is read again only when a correction withdraws their latest check-in, latest stay
 or largest amount and brings nothing to match it. For these two lookups the state holds narrow copies of the history,
-one sorted by booking and one by guest, of which a small batch reads only a few pieces.
+one sorted by booking and one by guest, of which a small batch reads only a few pieces. A run searches each copy once,
+however many batches it applies.
 """
 
 from __future__ import annotations
 
 import operator
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from guestkeep.operators.key_filters import among_values_of, maybe_named_by, named_by
@@ -45,19 +47,55 @@ def start_state(store: Store, bookings: DataFrame) -> None:
     order = ["customer_id", F.xxhash64(*_MEASURED)]
     entries = bookings.select(*_MEASURED, F.lit(1).alias("weight"))
     by_guest = entries.repartitionByRange(shuffle_partitions(store.spark), *order).sortWithinPartitions("customer_id")
-    run_together(
-        store.spark,
-        partial(TOTALS.overwrite, store, guest_totals(bookings)),
-        partial(VERSIONS.overwrite, store, bookings.withColumn("message_id", F.lit(None))),
-        partial(store.replace, LEDGER, by_guest),
+
+    def start_guests() -> None:
+        store.replace(LEDGER, by_guest)
+        # A guest's entries lie together, so tasks sum them up before the shuffle.
+        TOTALS.overwrite(store, guest_totals(store.read(LEDGER)))
+
+    start_versions = partial(VERSIONS.overwrite, store, bookings.withColumn("message_id", F.lit(None)))
+    run_together(store.spark, start_guests, start_versions)
+
+
+def _newer_versions(store: Store, messages: DataFrame) -> DataFrame:
+    """Each batch's versions that supersede what is known by its date, with the one they replace, if any, as ``old``."""
+
+    def supersedes(message_id: str, known_id: str) -> Column:
+        return F.col(known_id).isNull() | (F.col(known_id) < F.col(message_id))
+
+    version = F.struct("message_id", *_MEASURED)
+    # A booking has one row per batch here, however often it was sent.
+    by_date = Window.partitionBy("booking_id").orderBy("batch_date")
+    sent = (
+        latest_versions(messages, ["booking_id", *_MEASURED], per=["batch_date"])
+        .withColumn("earlier_id", F.max("message_id").over(by_date.rowsBetween(Window.unboundedPreceding, -1)))
+        .where(supersedes("message_id", "earlier_id"))
+        .withColumn("previous", F.lag(version).over(by_date))
     )
+    known = VERSIONS.read(store, keys_of=messages).select("booking_id", version.alias("stored"))
+    newer = sent.join(known, "booking_id", "left").where(supersedes("message_id", "stored.message_id"))
+    previous_counts = F.col("previous").isNotNull() & supersedes("previous.message_id", "stored.message_id")
+    old = F.when(previous_counts, F.col("previous")).otherwise(F.col("stored"))
+    return newer.select("batch_date", *VERSIONS.columns, old.alias("old"))
+
+
+def _history_of(guests: DataFrame, ledger: DataFrame) -> DataFrame:
+    """At least the ledger entries of these guests."""
+    return maybe_named_by(ledger.where(among_values_of(guests.select("customer_id"))), guests, ["customer_id"])
 
 
-def _newer_versions(store: Store, batch: DataFrame) -> DataFrame:
-    """The batch's versions that supersede what is known, each with the one it replaces, if any, as ``old``."""
-    known = VERSIONS.read(store, keys_of=batch).select("booking_id", F.struct("message_id", *_MEASURED).alias("old"))
-    versions = latest_versions(batch, ["booking_id", *_MEASURED]).join(known, "booking_id", "left")
-    return versions.where("old.message_id IS NULL OR old.message_id < message_id")
+def _narrowed_ledger(store: Store, changes: DataFrame) -> Callable[[], DataFrame]:
+    """A function that reads the current ledger, at least of the guests whose maxima ``changes`` may lower.
+
+    A maximum only rises until it is first withdrawn, so a guest who loses only smaller values never gets stale.
+    """
+    withdrawn = changes.where("old IS NOT NULL").select("old.*")
+    gone, stored = guest_totals(withdrawn).alias("gone"), TOTALS.read(store, keys_of=withdrawn).alias("stored")
+    reaches_maximum = reduce(operator.or_, [F.col(f"gone.{name}") >= F.col(f"stored.{name}") for name in LARGEST])
+    lacks_maximum = reduce(operator.or_, [F.col(f"stored.{name}").isNull() for name in LARGEST])
+    at_risk = gone.join(stored, "customer_id", "left").where(reaches_maximum | lacks_maximum).select("customer_id")
+    searched, history = store.parts(LEDGER), materialize(_history_of(materialize(at_risk), store.read(LEDGER)))
+    return lambda: history.union(store.scan(LEDGER, [part for part in store.parts(LEDGER) if part not in searched]))
 
 
 def _adjusted_totals(store: Store, entries: DataFrame) -> DataFrame:
@@ -88,26 +126,37 @@ def _adjusted_totals(store: Store, entries: DataFrame) -> DataFrame:
 def _repaired(totals: DataFrame, ledger: DataFrame) -> DataFrame:
     """``totals`` with the true maxima of the stale guests, from the versions that they still have."""
     stale = totals.where("is_stale").drop(*LARGEST)
-    theirs = maybe_named_by(ledger.where(among_values_of(stale.select("customer_id"))), stale, ["customer_id"])
-    standing = theirs.groupBy(*_MEASURED).agg(F.sum("weight").alias("weight")).where("weight > 0")
+    standing = _history_of(stale, ledger).groupBy(*_MEASURED).agg(F.sum("weight").alias("weight")).where("weight > 0")
     maxima = guest_totals(standing).select("customer_id", *LARGEST)
     return totals.where("NOT is_stale").unionByName(stale.join(maxima, "customer_id", "left"))
 
 
-def apply_batch(store: Store, batch: DataFrame, customers: DataFrame, as_of: datetime) -> None:
-    """Stage one batch of messages, up to the features of the guests that it touches. A repeat changes nothing."""
-    changes = materialize(_newer_versions(store, batch))
+def apply_batch(
+    store: Store, changes: DataFrame, read_ledger: Callable[[], DataFrame], customers: DataFrame, as_of: datetime
+) -> None:
+    """Stage one batch's newer versions, up to the features of the guests that they touch."""
     withdrawn = changes.where("old IS NOT NULL").select("old.*")
     entries = changes.select(*_MEASURED, F.lit(1).alias("weight")).union(withdrawn.select(*_MEASURED, F.lit(-1)))
-    ledger = store.read(LEDGER).union(entries)
 
     def update_guests() -> None:
-        totals = materialize(_repaired(materialize(_adjusted_totals(store, entries)), ledger))
+        entered = store.scan(LEDGER, store.append(LEDGER, entries))
+        totals = materialize(_repaired(materialize(_adjusted_totals(store, entered)), read_ledger()))
         features = features_from_totals(named_by(customers, totals, ["customer_id"]), totals, as_of)
         run_together(store.spark, partial(TOTALS.upsert, store, totals), partial(FEATURES.upsert, store, features))
 
-    note_versions, note_entries = partial(VERSIONS.upsert, store, changes), partial(store.append, LEDGER, entries)
-    run_together(store.spark, update_guests, note_versions, note_entries)
+    run_together(store.spark, update_guests, partial(VERSIONS.upsert, store, changes))
+
+
+def apply_batches(store: Store, pending: Batches, customers: DataFrame, as_of: datetime) -> None:
+    """Apply and publish the batches one by one, in date order. A repeat changes nothing."""
+    # Sorted by date, so that each batch's scan skips the changes of the others.
+    changes = materialize(_newer_versions(store, pending.messages).sortWithinPartitions("batch_date"))
+    read_ledger = _narrowed_ledger(store, changes) if len(pending.dates) > 1 else partial(store.read, LEDGER)
+    for day in pending.dates:
+        with short_lived_tables():
+            apply_batch(store, changes.where(F.col("batch_date") == day), read_ledger, customers, as_of)
+        pending.on(day).note_as_applied(store)
+        store.publish()
 
 
 def rfm_incremental_update(
@@ -126,9 +175,7 @@ def rfm_incremental_update(
     store.publish()
 
     pending = Batches.of(BOOKING_FEED.name, BOOKING_FEED.read(spark, data_dir)).new_to(store)
-    for batch in map(pending.on, pending.dates):
+    if pending.dates:
         with short_lived_tables():
-            apply_batch(store, batch.messages, customers, as_of)
-        batch.note_as_applied(store)
-        store.publish()
+            apply_batches(store, pending, customers, as_of)
     return FEATURES.read(store)

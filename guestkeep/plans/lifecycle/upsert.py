@@ -35,9 +35,14 @@ def _usable(feed: DataFrame) -> DataFrame:
     return feed.where(value_fault(BOOKINGS).isNull())
 
 
-def latest_versions(feed: DataFrame, columns: Sequence[str] = tuple(BOOKINGS.columns)) -> DataFrame:
-    """``message_id`` and ``columns`` of each booking's last sent message that could be stored as it is."""
-    return last_version(_usable(feed).select("message_id", *columns), ["booking_id"], ["message_id"])
+def latest_versions(
+    feed: DataFrame, columns: Sequence[str] = tuple(BOOKINGS.columns), per: Sequence[str] = ()
+) -> DataFrame:
+    """``message_id`` and ``columns`` of each booking's last sent message that could be stored as it is.
+
+    With ``per``, a booking has one for each value of those columns.
+    """
+    return last_version(_usable(feed).select("message_id", *per, *columns), ["booking_id", *per], ["message_id"])
 
 
 def with_corrections(bookings: DataFrame, feed: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from tests.samples import booking, customer, message, write_rows, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, expected, rows_scanned, stopping_at
 
 HISTORY = 120_000
+WEEKS = ["2025-01-07", "2025-01-14", "2025-01-21"]
 
 
 @pytest.fixture
@@ -83,6 +84,38 @@ def test_a_small_batch_of_features_reads_less_than_a_rebuild(spark, busy_hotel):
     assert_matches_sql(features, "rfm_incremental_update", busy_hotel)
 
 
+def test_several_batches_of_features_search_the_history_once(spark, tmp_path):
+    guests = 600
+    stays = [booking(f"b{n}", n % guests, date(2020, 1, 1) + timedelta(n // guests), amount=n) for n in range(HISTORY)]
+    folder = write_tables(tmp_path, customers=list(map(customer, range(guests))), bookings=stays)
+    rfm_incremental_update(spark, folder, folder)
+    corrected = [*range(guests), HISTORY - 1]
+    send(folder, *[message(n, booking(f"b{n}", n % guests, amount=1), WEEKS[n % 2]) for n in corrected])
+    with rows_scanned(spark) as scanned:
+        features = rfm_incremental_update(spark, folder, folder)
+    assert scanned() < 1.6 * HISTORY
+    assert_matches_sql(features, "rfm_incremental_update", folder)
+
+
+def test_batches_of_one_run_build_on_each_other_also_with_faulty_stored_rows(spark, tmp_path):
+    # The repeated and missing keys are made up for the test. Each copy of a stored booking takes its correction.
+    stays = [booking("twice", 1, amount=900), booking("twice", 1, amount=900), booking(None, 1), booking("stray", None)]
+    folder = write_tables(tmp_path, customers=list(map(customer, (1, 2, 3))), bookings=stays)
+    send(
+        folder,
+        message(5, booking("twice", 2, amount=800), WEEKS[0]),
+        message(6, booking("new", 3, amount=700), WEEKS[0]),
+        message(4, booking("twice", 1, amount=5000), WEEKS[1]),
+        message(7, booking("stray", 3, amount=30), WEEKS[1]),
+        message(8, booking(None, 3), WEEKS[1]),
+        message(9, booking("twice", 2, amount=50), WEEKS[2]),
+        message(10, booking("new", 3, amount=20), WEEKS[2]),
+    )
+    features = rfm_incremental_update(spark, folder)
+    shown = features.select("customer_id", "frequency_total_bookings", "monetary_total_spent", "monetary_max_booking")
+    assert sorted(shown.collect()) == [(1, 1, 100, 100), (2, 2, 100, 50), (3, 2, 50, 30)]
+
+
 def test_stored_features_are_right_after_every_batch_and_a_late_file(spark, tmp_path):
     stays = [booking("top", 1, "2024-12-20", amount=900), booking("rest", 1, "2024-01-01")]
     folder = write_tables(tmp_path, customers=[customer(1), customer(2)], bookings=stays)
