Read untouched quarters once in weekly_catch_up

Symptom: Every replayed week read all stored bookings twice, although a week changes only the oldest quarter and its own appends.
Evidence: Retention scanned the table for its guests and the append scanned it for taken keys; a run of four weeks made 11 full passes in all.
Fix: Quarters after the last cutoff are condensed once per run, to each guest's latest date and to the resent keys. A week without receipts is no longer joined with them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1367 -> 1486 s, shuffle 3.34 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 6.32 -> 3.56 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 215 -> 219 MB; at 6 GB of input CPU 4414 -> 4552 s, shuffle 24.00 -> 22.37 GB, spill 0.00 -> 0.00 GB, read 37.92 -> 21.50 GB, longest task 9 -> 19 s, peak JVM execution memory of a task 268 -> 358 MB; with hot keys, at 1 GB of input CPU 1307 -> 1587 s, shuffle 3.31 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 6.36 -> 3.57 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 213 -> 216 MB.

@@ -61,7 +61,8 @@ def _faults(store: Store, table: Table, batches: Batches, defaulted: tuple[str,
     messages = feed.select(*dict.fromkeys(["message_id", table.key, "customer_id"]), fault).distinct()
     if store.has(receipts(table)):
         decided = store.read(receipts(table)).where(F.col("batch_date").isin(batches.dates))
-        messages = messages.join(named_by(decided, feed, ["message_id"]), "message_id", "left_anti")
+        if not decided.isEmpty():
+            messages = messages.join(named_by(decided, feed, ["message_id"]), "message_id", "left_anti")
     if table is CUSTOMERS:
         return messages
     known = store.read(CUSTOMERS).select("customer_id", F.lit(True).alias("is_known"))
@@ -69,18 +70,21 @@ def _faults(store: Store, table: Table, batches: Batches, defaulted: tuple[str,
     return messages.withColumn("fault", F.coalesce("fault", F.when(F.col("is_known").isNull(), UNKNOWN_CUSTOMER)))
 
 
-def decide(store: Store, table: Table, batches: Batches, defaulted: tuple[str, ...] = ()) -> DataFrame:
+def decide(
+    store: Store, table: Table, batches: Batches, defaulted: tuple[str, ...] = (), stored: DataFrame | None = None
+) -> DataFrame:
     """Each new message once, with its ``outcome``. Of the sound messages for a free key, the first sent gets it.
 
-    Outcomes are decided on ids and keys alone, so that whole messages are shuffled only once.
+    Outcomes are decided on ids and keys alone, so that whole messages are shuffled only once. ``stored`` may stand in
+    for the table if it has every key of it that the batches name.
     """
-    batches = batches.new_to(store)
+    batches, stored = batches.new_to(store), store.read(table) if stored is None else stored
     feed, checked = batches.messages, _faults(store, table, batches, defaulted)
     admitted = (
         checked.where(F.col("fault").isNull() & F.col(table.key).isNotNull())
         .groupBy(table.key)
         .agg(F.min("message_id").alias("message_id"))
-        .join(named_by(store.read(table).select(table.key), feed, [table.key]), table.key, "left_anti")
+        .join(named_by(stored.select(table.key), feed, [table.key]), table.key, "left_anti")
         .select("message_id", F.lit(True).alias("has_key"))
     )
     key_is_taken = F.col(table.key).isNotNull() & F.col("has_key").isNull()
@@ -143,9 +147,10 @@ def add_customers(store: Store, batches: Batches, above: int | None = None) -> N
     _land(store, CUSTOMERS, batches, everyone, {"customer_id": "stored_id"})
 
 
-def add_bookings(store: Store, batches: Batches) -> None:
-    """Stage bookings."""
-    decided = decide(store, BOOKINGS, batches).withColumn("stored_id", _if_appended("booking_id", new_uuid(BOOKINGS)))
+def add_bookings(store: Store, batches: Batches, stored: DataFrame | None = None) -> None:
+    """Stage bookings. ``stored`` is as in :func:`decide`."""
+    stored_id = _if_appended("booking_id", new_uuid(BOOKINGS))
+    decided = decide(store, BOOKINGS, batches, stored=stored).withColumn("stored_id", stored_id)
     _land(store, BOOKINGS, batches, materialize(decided), {"booking_id": "stored_id"})
 
 

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime, time
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from guestkeep.operators.key_filters import named_by
 from guestkeep.plans.lifecycle.append import add_bookings, add_customers, quarantine, read_batches, reserve_customer_ids
 from guestkeep.plans.lifecycle.batches import Batches
 from guestkeep.plans.lifecycle.extents import measure, snapshot
 from guestkeep.plans.lifecycle.load import open_store
-from guestkeep.plans.lifecycle.retention import cutoff_for, expire
+from guestkeep.plans.lifecycle.retention import cutoff_for, expire, owner_summaries
+from guestkeep.plans.lifecycle.summaries import Summary
 from guestkeep.session import small_frame
 from guestkeep.settings import REFRESH_TIME, RETENTION_DAYS
 from guestkeep.sources.scratch import short_lived_tables
@@ -29,11 +32,19 @@ REFRESH_REPORT = (
 RUN_TIME_OF_DAY = time(12)
 
 
-def refresh(store: Store, sign_ups: Batches, bookings: Batches, run_time: datetime, retention_days: int) -> None:
+def refresh(
+    store: Store,
+    sign_ups: Batches,
+    bookings: Batches,
+    run_time: datetime,
+    retention_days: int,
+    owners: Sequence[Summary] = (),
+    resent_keys: Summary | None = None,
+) -> None:
     """Apply one run, and publish its ``REFRESH_REPORT`` lines with the tables.
 
     A run that the store has had is not repeated. But messages that have arrived since are appended, and added to its
-    lines.
+    lines. Runs in a row may share summaries of the stored rows' ``owners`` and of the bookings' ``resent_keys``.
     """
     run, refreshes = run_time.isoformat(), store.notes.setdefault("refreshes", {})
     if run in refreshes and not any(batches.new_to(store).dates for batches in (sign_ups, bookings)):
@@ -42,11 +53,13 @@ def refresh(store: Store, sign_ups: Batches, bookings: Batches, run_time: dateti
 
     counted = [*GUEST_TABLES, *map(quarantine, GUEST_TABLES)]
     before = snapshot(store, *GUEST_TABLES)
-    cleaned_up = run in refreshes or _clean_up(store, cutoff_for(run_time, retention_days))
+    cleaned_up = run in refreshes or _clean_up(store, cutoff_for(run_time, retention_days), *owners)
     retained = snapshot(store, *counted)
+    # Read outside the block, since the summary must outlive this run's scratch tables.
+    stored_keys = resent_keys.read(store) if resent_keys else None
     with short_lived_tables():
         add_customers(store, sign_ups)
-        add_bookings(store, bookings)
+        add_bookings(store, bookings, stored_keys)
 
     measured = measure(store, before, retained, snapshot(store, *counted))
     was, kept, now = ({table: extent.rows for table, extent in tables.items()} for tables in measured)
@@ -62,10 +75,10 @@ def refresh(store: Store, sign_ups: Batches, bookings: Batches, run_time: dateti
     store.publish()
 
 
-def _clean_up(store: Store, cutoff: datetime) -> bool:
+def _clean_up(store: Store, cutoff: datetime, *owners: Summary) -> bool:
     notes = store.notes
     try:
-        expire(store, cutoff)
+        expire(store, cutoff, *owners)
     except (PySparkException, Py4JJavaError, OSError):
         log.exception("The cleanup failed; old rows stay until the next run, and the append goes on")
         store.reload()
@@ -94,6 +107,18 @@ def _open(spark: SparkSession, data_dir: str, store_dir: str | None) -> tuple[St
     return store, *feeds
 
 
+def _shared_summaries(
+    store: Store, bookings: Batches, run_times: list[datetime], retention_days: int
+) -> tuple[list[Summary], Summary | None]:
+    """The ``owners`` and ``resent_keys`` for these runs, if several of them are still to be applied."""
+    missed = [run_time for run_time in run_times if run_time.isoformat() not in store.notes.get("refreshes", {})]
+    if len(missed) < 2:
+        return [], None
+    last_cutoff, sent, key = cutoff_for(missed[-1], retention_days), bookings.new_to(store).messages, [BOOKINGS.key]
+    resent_keys = Summary(BOOKINGS, last_cutoff, lambda rows: named_by(rows.select(*key), sent, key))
+    return owner_summaries(last_cutoff), resent_keys
+
+
 def weekly_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -122,7 +147,9 @@ def weekly_catch_up(
     """
     store, sign_ups, bookings = _open(spark, data_dir, store_dir)
     run_times = [datetime.combine(day, RUN_TIME_OF_DAY) for day in sorted({*sign_ups.dates, *bookings.dates})]
+    owners, resent_keys = _shared_summaries(store, bookings, run_times, retention_days)
     for run_time in run_times:
-        refresh(store, sign_ups.on(run_time.date()), bookings.on(run_time.date()), run_time, retention_days)
+        day = run_time.date()
+        refresh(store, sign_ups.on(day), bookings.on(day), run_time, retention_days, owners, resent_keys)
     report = [(run_time.date(), *line) for run_time in run_times for line in _report(store, run_time)]
     return small_frame(spark, report, f"batch_date date, {REFRESH_REPORT}")

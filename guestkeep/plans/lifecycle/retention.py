@@ -17,6 +17,7 @@ from guestkeep.functions.dates import moment
 from guestkeep.plans.lifecycle.append import quarantine
 from guestkeep.plans.lifecycle.extents import measure, snapshot
 from guestkeep.plans.lifecycle.load import open_store
+from guestkeep.plans.lifecycle.summaries import Summary
 from guestkeep.plans.lifecycle.upsert import merge_quarantine
 from guestkeep.session import run_together, small_frame
 from guestkeep.settings import REPORT_TIME, RETENTION_DAYS
@@ -44,19 +45,31 @@ def survives(table: Table, cutoff: datetime) -> Column:
     return F.col(table.time_column) >= (_first_whole_day(cutoff) if table is BOOKINGS else moment(cutoff))
 
 
-def expire(store: Store, cutoff: datetime) -> DataFrame:
+def owner_summaries(last_cutoff: datetime) -> list[Summary]:
+    """Each customer's latest booking and latest log, which tell for any cutoff whether one of theirs survives."""
+
+    def latest(table: Table, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("customer_id").agg(F.max(table.time_column).alias(table.time_column))
+
+    return [Summary(table, last_cutoff, partial(latest, table)) for table in (BOOKINGS, SUPPORT_LOGS)]
+
+
+def expire(store: Store, cutoff: datetime, *summaries: Summary) -> DataFrame:
     """Stage the cleanup of all three tables, and return the customers who are held back.
 
     Quarters before the cutoff's are dropped unread and later ones are kept unwritten; only its own is rewritten.
+    Cleanups in a row may share their :func:`owner_summaries`.
     """
     boundary = quarter_of(cutoff.date())
+    readers = {summary.table: partial(summary.read, store) for summary in summaries}
 
     def trim(table: Table) -> None:
         kept = store.read(table, lambda quarter: quarter == boundary).where(survives(table, cutoff))
         store.replace(table, kept, lambda quarter: quarter <= boundary)
 
     def owners(table: Table) -> DataFrame:
-        kept = store.read(table, lambda quarter: quarter >= boundary).where(survives(table, cutoff))
+        read = readers.get(table, partial(store.read, table))
+        kept = read(lambda quarter: quarter >= boundary).where(survives(table, cutoff))
         return kept.select("customer_id", F.lit(table is BOOKINGS).alias("has_booking"))
 
     remaining = owners(BOOKINGS).union(owners(SUPPORT_LOGS))

@@ -30,7 +30,7 @@ from guestkeep.sources.tables import (
     SUPPORT_LOGS,
 )
 from tests.samples import booking, customer, message, note, write_rows, write_tables
-from tests.support import assert_matches_sql, assert_same_rows, records, stopping_at
+from tests.support import assert_matches_sql, assert_same_rows, records, rows_scanned, stopping_at
 
 
 class PlainStore:
@@ -131,6 +131,39 @@ def test_weekly_catch_up(spark, data_dir):
     assert_same_rows(weekly_catch_up(spark, data_dir).collect(), wanted)
 
 
+def test_catching_up_reads_untouched_quarters_no_more_often_than_one_refresh(spark, tmp_path):
+    stays = [booking(f"b{n}", n % 20) for n in range(10_000)]
+    feed = [message(1, booking("b1"), "2025-01-07"), message(2, booking("b2"), "2025-01-14")]
+    folder = write_tables(tmp_path, customers=list(map(customer, range(20))), bookings=stays, booking_feed=feed)
+    retention_cleanup(spark, folder, folder)
+    with rows_scanned(spark) as scanned:
+        report = weekly_catch_up(spark, folder, folder).where("table_name = 'bookings'").collect()
+    assert [line[2:] for line in report] == [(len(stays), 0, 0, 1, len(stays))] * 2
+    assert scanned() < 2.5 * len(stays)
+
+
+def test_catching_up_follows_keys_and_owners_from_week_to_week_also_with_faulty_stored_rows(spark, tmp_path):
+    # The repeated and missing values are made up for the test.
+    faulty = [booking("twice"), booking("twice"), booking(None), booking("stray", None)]
+    folder = write_tables(
+        tmp_path,
+        customers=[customer(1), customer(2), customer(None)],
+        bookings=[*faulty, booking("undated", check_in_date=None), booking("expiring", 2, "2020-04-02")],
+        booking_feed=[
+            message(1, booking("expiring"), "2025-03-25"),
+            message(2, booking("new"), "2025-03-25"),
+            message(3, booking("expiring"), "2025-04-08"),
+            message(4, booking("new"), "2025-04-08"),
+            message(5, booking("twice"), "2025-04-08"),
+            message(6, booking("of a purged guest", 2), "2025-04-08"),
+            *[message(7, booking(None), "2025-04-08")] * 2,
+        ],
+    )
+    report = weekly_catch_up(spark, folder).collect()
+    assert [line[2:] for line in report if line.table_name == "bookings"] == [(6, 1, 1, 1, 6), (6, 1, 2, 3, 7)]
+    assert [line[2:] for line in report if line.table_name == "customers"] == [(3, 1, 0, 0, 2), (2, 1, 0, 0, 1)]
+
+
 @pytest.mark.parametrize(
     "job, publication",
     [
